@@ -1,0 +1,59 @@
+"""Reports on the quality table and on what reached the warehouse incomplete."""
+
+from __future__ import annotations
+
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from martwright.operators.combine import union_all
+from martwright.quality.checks import AREAS
+from martwright.reports.marts import Mart
+
+
+def quality_kpis(quality: DataFrame) -> DataFrame:
+    """Checks, areas, orphaned rows and the number of checks for missing values, in one row."""
+    return quality.selectExpr(
+        "count(*) AS total_checks",
+        "count(DISTINCT area) AS areas_count",
+        "coalesce(sum(if(area = 'relationships', try_cast(value AS bigint), 0)), 0)"
+        " AS relationship_issues",
+        "count_if(area = 'missing') AS missing_checks",
+    )
+
+
+def checks_by_area(quality: DataFrame) -> DataFrame:
+    """The number of checks in each area."""
+    return quality.groupBy("area").agg(F.count("*").alias("checks_count"))
+
+
+def area_values(quality: DataFrame, areas: Collection[str] = AREAS) -> DataFrame:
+    """The checks of the chosen areas as numbers for charts, lowest first. Notes count as 0."""
+    return (
+        quality.where(F.col("area").isin(*areas))
+        .withColumn("value_num", F.expr("coalesce(try_cast(value AS double), 0)"))
+        .withColumn("checks_count", F.count("*").over(Window.partitionBy("area")))
+        .orderBy("value_num", "area", "check_name")
+    )
+
+
+def completeness(mart: Mart) -> DataFrame:
+    """Orders, products and converted leads that are in the model with something missing."""
+    per_order = (
+        mart.sales("payment_value_total", "review_count")
+        .selectExpr("order_id", "isnull(payment_value_total) unpaid", "isnull(review_count) unrated")
+        .where("unpaid OR unrated")
+        .distinct()
+    )
+    gaps = [
+        per_order.selectExpr(
+            "count_if(unpaid) AS orders_without_payment",
+            "count_if(unrated) AS orders_without_review",
+        ),
+        mart.products().selectExpr("count_if(category_key IS NULL) AS products_without_category"),
+        mart.leads("seller_ref").selectExpr(
+            "count_if(is_converted = 1 AND seller_ref IS NULL) AS converted_leads_without_seller_key"
+        ),
+    ]
+    return union_all(gap.unpivot([], gap.columns, "check_name", "value") for gap in gaps)
