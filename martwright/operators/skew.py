@@ -22,10 +22,14 @@ SAMPLED_ROWS_PER_TASK = 200
 SALTS_PER_TASK = 4
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """The optimiser's estimate of a frame's size. No job is run."""
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def is_small(frame: DataFrame) -> bool:
-    """Whether Spark's size estimate lies within the session's broadcast threshold."""
-    threshold = frame.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    """Whether a frame lies within the session's broadcast threshold."""
+    return estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 class HotKeys:

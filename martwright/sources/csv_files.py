@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from martwright.operators.combine import concurrently
 from martwright.operators.ranking import number_rows
+from martwright.operators.skew import estimated_bytes
 from martwright.sources.fields import ISO_TIMES, typed_field
-from martwright.sources.schemas import LINE_NO, SOURCES
+from martwright.sources.schemas import LINE_NO, SOURCES, require_source_names
 from martwright.sources.tables import Sources, empty_table
 from martwright.storage import files
 
@@ -36,18 +37,14 @@ class MissingSourcesError(FileNotFoundError):
 
 @dataclass(frozen=True)
 class CsvFolder:
-    """Where the CSV exports lie and how they may be read.
-
-    `file_names` gives the file of each source that does not go by its default name.
-
-    A file whose fields may hold line breaks is read by one task, so large exports should come as
-    part files. Sources in `single_line` promise one record per line, and their files are split.
-    """
+    """The CSV exports in `folder`. `file_names` holds those not named after their table."""
 
     spark: SparkSession
     folder: str
     file_names: Mapping[str, str] = field(default_factory=dict)
-    single_line: Collection[str] = ()
+
+    def __post_init__(self) -> None:
+        require_source_names(self.file_names)
 
     def path(self, name: str) -> str:
         """The file or folder of a source."""
@@ -74,20 +71,48 @@ class CsvFolder:
         concurrently(self.spark, {name: partial(export, name) for name in names})
 
     def _read_source(self, name: str) -> DataFrame:
-        """Bind columns by header name. Part files that disagree on their header fail the read."""
         schema = SOURCES[name].schema
-        text = self.spark.read.options(**_DIALECT).csv(
-            self.path(name), multiLine=name not in self.single_line, enforceSchema=False
-        )
-        if not text.columns:
+        text = _read_as_text(self.spark, self.path(name))
+        if text is None:
             return empty_table(self.spark, schema)
-        if LINE_NO in schema.names and LINE_NO not in text.columns:
-            text = _number_lines(text, [column for column in schema.names if column in text.columns])
+        present = [column for column in schema.names if column in text.columns]
+        if LINE_NO in schema.names and LINE_NO not in present:
+            text = _number_lines(text, present)
         absent = [column for column in schema.names if column not in text.columns]
         text = text.withColumns({column: F.lit(None).cast("string") for column in absent})
         return text.select(*[typed_field(column, ISO_TIMES) for column in schema])
 
 
+def _read_as_text(spark: SparkSession, path: str) -> DataFrame | None:
+    """An export's fields under the names in its header, or None if it lacks even a header.
+
+    The part files of one export share their header and line ending; a different header fails.
+    """
+    header = spark.read.text(path, lineSep="\n").where(r"value RLIKE r'\S'").first()
+    if header is None:
+        return None
+    reader = spark.read.options(**_DIALECT, enforceSchema=False)
+    if _should_split(spark, path):
+        return reader.csv(path)
+    # Left to detect the line ending, the parser would also rewrite the ones inside quotes.
+    return reader.csv(path, multiLine=True, lineSep="\r\n" if header.value.endswith("\r") else "\n")
+
+
+def _should_split(spark: SparkSession, path: str) -> bool:
+    """Whether some file is too large for one task, and every line is a whole record.
+
+    A quoted line break cannot be told from a record's end in the middle of a file. Exports that have
+    any are read one file per task, and so should come as many part files.
+    """
+    lines = spark.read.text(path)
+    task_bytes = spark._jconf.filesMaxPartitionBytes()
+    if estimated_bytes(lines) <= task_bytes:
+        return False
+    oversized = spark.read.format("binaryFile").load(path).where(F.col("length") > task_bytes)
+    open_quotes = lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1)
+    return not oversized.isEmpty() and open_quotes.isEmpty()
+
+
 def _number_lines(text: DataFrame, columns: list[str]) -> DataFrame:
     """Add `line_no` in reading order: by file name, then by place in the file."""
     place = F.struct(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql.types import (
@@ -161,3 +162,9 @@ SOURCES = {
 CSV_DROPS = Source(
     "csv_drops", _columns(file_name=TEXT, source_name=TEXT, received_at=TIME, csv_text=TEXT)
 )
+
+
+def require_source_names(names: Iterable[str]) -> None:
+    """Raise `ValueError` unless each name is that of a source."""
+    if unknown := sorted(set(names) - SOURCES.keys()):
+        raise ValueError(f"Not a source: {', '.join(unknown)}. Choose from {', '.join(SOURCES)}")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martwright.operators.skew import HotKeys
-from martwright.sources.schemas import SOURCES, Source
+from martwright.sources.schemas import SOURCES, Source, require_source_names
 from martwright.storage import files
 
 
@@ -39,8 +39,7 @@ class Sources:
 
     def replace(self, **frames: DataFrame) -> Sources:
         """The same sources with some tables exchanged."""
-        if unknown := sorted(frames.keys() - SOURCES.keys()):
-            raise ValueError(f"Not a source: {', '.join(unknown)}")
+        require_source_names(frames)
         return Sources(self.spark, lambda name: frames[name] if name in frames else self[name])
 
     def hot_keys(self, name: str, column: str) -> HotKeys:
