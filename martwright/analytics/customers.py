@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.measures import orders_count
+from martwright.functions.measures import exact_revenue, orders_count
 from martwright.functions.times import month_label, month_number
 from martwright.operators.components import connected_components
 from martwright.operators.ranking import running_total
@@ -57,7 +57,7 @@ def value_scores(sources: Sources) -> DataFrame:
         .agg(
             F.max(PURCHASED).alias("last_purchase_at"),
             orders_count().alias("orders_count"),
-            F.sum("item_total_value").alias("value"),
+            exact_revenue().alias("value"),
         )
     )
     revenue = F.col("value").cast("double").alias("revenue")

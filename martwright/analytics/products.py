@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.labels import or_unknown
+from martwright.functions.measures import exact_revenue
 from martwright.functions.times import month_label, month_number
 from martwright.operators.ranking import running_total
 from martwright.sources.tables import Sources
@@ -19,7 +20,7 @@ def category_growth(sources: Sources) -> DataFrame:
         sales(sources, "category", PURCHASED, "item_total_value")
         .where(F.col(PURCHASED).isNotNull())
         .groupBy(or_unknown("category").alias("category"), month_number(PURCHASED).alias("month"))
-        .agg(F.sum("item_total_value").alias("value"))
+        .agg(exact_revenue().alias("value"))
     )
     # Both windows see one row per month, however much a category sells.
     months = Window.partitionBy("category").orderBy("month")
@@ -45,7 +46,7 @@ def revenue_classes(sources: Sources, a_percent: int = 80, b_percent: int = 95)
         sales(sources, "product_id", "item_total_value")
         .where("product_id IS NOT NULL")
         .groupBy("product_id")
-        .agg(F.sum("item_total_value").alias("value"))
+        .agg(exact_revenue().alias("value"))
     )
     before = (F.col("running") - F.col("value")).cast("decimal(32, 2)") * 100
     total = F.col("total").cast("decimal(32, 2)")

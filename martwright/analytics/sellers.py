@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.labels import or_unknown
 from martwright.functions.measures import (
+    exact_revenue,
     mean_amount,
     mean_over_sales,
     orders_count,
@@ -44,7 +45,7 @@ def scorecard(sources: Sources) -> DataFrame:
         .groupBy("seller_id")
         .agg(
             *service_figures(),
-            F.sum("item_total_value").alias("value"),
+            exact_revenue().alias("value"),
             percent_of_sales("missed_limit").alias("missed_limit_pct"),
         )
     )
@@ -122,7 +123,7 @@ def rolling_sales(sources: Sources, spans: tuple[int, ...] = (7, 28)) -> DataFra
         sales(sources, "seller_id", PURCHASED, "item_total_value")
         .where(f"seller_id IS NOT NULL AND {PURCHASED} IS NOT NULL")
         .groupBy("seller_id", F.to_date(PURCHASED).alias("purchase_day"))
-        .agg(orders_count().alias("orders_count"), F.sum("item_total_value").alias("value"))
+        .agg(orders_count().alias("orders_count"), exact_revenue().alias("value"))
     )
     # The window sees one row per day, so the largest seller weighs no more than the calendar.
     days = Window.partitionBy("seller_id").orderBy("day_number")

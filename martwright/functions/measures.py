@@ -22,9 +22,14 @@ def item_total_value() -> Column:
     return F.expr("coalesce(price, 0) + coalesce(freight_value, 0)")
 
 
+def exact_revenue() -> Column:
+    """Value of the items sold as a decimal, for ranking and for further sums."""
+    return F.sum("item_total_value")
+
+
 def revenue() -> Column:
-    """Value of the items sold, summed exactly to the cent."""
-    return F.expr("double(sum(item_total_value))")
+    """Value of the items sold, as reports show it."""
+    return exact_revenue().cast("double")
 
 
 def orders_count() -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import reduce
 from typing import TypeVar
 
@@ -32,7 +33,7 @@ def concurrently(
     """Submit independent Spark jobs together, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         running = {
-            name: pool.submit(inheritable_thread_target(spark)(step))
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
             for name, step in steps.items()
         }
         return {name: future.result() for name, future in running.items()}

@@ -9,7 +9,8 @@ where rows are processed, never which rows come out.
 from __future__ import annotations
 
 import math
-from functools import cached_property
+import operator
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from martwright.operators.combine import union_all
 # A key is hot when it alone fills this share of an average shuffle task.
 HOT_TASK_SHARE = 0.5
 SAMPLED_ROWS_PER_TASK = 200
+MIN_SIGHTINGS = 5
 SALTS_PER_TASK = 4
 
 
@@ -56,30 +58,32 @@ class HotKeys:
         tasks = self._table.sparkSession._jconf.numShufflePartitions()
         per_task = min(SAMPLED_ROWS_PER_TASK, rows / tasks)
         sample = self._table.sample(min(per_task * tasks / rows, 1.0), seed=0)
-        hot = sample.groupBy(self._key).count().where(F.col("count") > HOT_TASK_SHARE * per_task)
+        threshold = max(HOT_TASK_SHARE * per_task, MIN_SIGHTINGS)
+        hot = sample.groupBy(self._key).count().where(F.col("count") > threshold)
         return {key: count / per_task for key, count in hot.collect()}
 
+    def holds(self, key: str) -> Column:
+        """Whether a row's `key` is hot."""
+        listed = F.col(key).isin([value for value in self.loads if value is not None])
+        return listed | F.isnull(key) if None in self.loads else listed
+
     def salt(self, key: str) -> Column:
         """The part of its key that a row belongs to; 0 unless the key is hot.
 
         The salt comes from the row's partition: unlike a hash it also spreads identical rows, and
         unlike a random number it is the same when a lost task is run again.
         """
-        return F.when(self._is_hot(key), F.spark_partition_id() % self._salts).otherwise(0)
+        return F.when(self.holds(key), F.spark_partition_id() % self._salts).otherwise(0)
 
     def every_salt(self, key: str) -> Column:
         """Repeats a row for each part of its key."""
-        last = F.when(self._is_hot(key), self._salts - 1).otherwise(0)
+        last = F.when(self.holds(key), self._salts - 1).otherwise(0)
         return F.explode(F.sequence(F.lit(0), last))
 
     @property
     def _salts(self) -> int:
         return math.ceil(SALTS_PER_TASK * max(self.loads.values()))
 
-    def _is_hot(self, key: str) -> Column:
-        listed = F.col(key).isin([value for value in self.loads if value is not None])
-        return listed | F.isnull(key) if None in self.loads else listed
-
 
 def lookup(
     rows: DataFrame, table: DataFrame, key: str, hot: HotKeys, how: str = "left"
@@ -126,11 +130,15 @@ def with_group_total(
 ) -> DataFrame:
     """Add as `name` the sum of `value` over all rows with the same non-null key.
 
-    A window does this in one pass, but takes each group through one task. If any of `hot` holds a
-    key, the totals are aggregated and joined back instead.
+    A window does this in one pass, but takes each group through one task. So the groups of `hot`
+    keys are cut up for the window, and get their totals from an aggregate instead.
     """
-    if not any(keys.loads for keys in hot):
+    tests = [keys.holds(key) for keys in hot if keys.loads]
+    if not tests:
         return rows.withColumn(name, F.sum(value).over(Window.partitionBy(key)))
-    found = [keys for keys in hot if keys.loads]
-    totals = rows.groupBy(key).agg(F.sum(value).alias(name))
-    return lookup(rows, totals, key, found[0] if len(found) == 1 else HotKeys(rows, key))
+    is_hot = reduce(operator.or_, tests)
+    # One row per hot key: a few per shuffle task at most, whatever the size of the table.
+    hot_totals = F.broadcast(rows.where(is_hot).groupBy(key).agg(F.sum(value).alias("_total")))
+    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id()))
+    total = F.coalesce("_total", F.sum(value).over(Window.partitionBy(key, "_salt")))
+    return salted.join(hot_totals, key, "left").select(*rows.columns, total.alias(name))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from martwright.functions.times import date_key
 from martwright.operators.combine import union_all
 from martwright.sources.tables import Sources
-from martwright.storage.scratch import scratch_folder
+from martwright.storage.scratch import scratch_folder, scratch_scope
 from martwright.storage.table import StoredTable
 from martwright.warehouse import catalog, facts, sales, summaries, validation
 from martwright.warehouse.dimensions import (
@@ -126,15 +126,13 @@ def fact_order_performance(
 ) -> DataFrame:
     """Build and store the order fact: one row per item sold."""
     sources = Sources.from_parquet(spark, folder)
-    dimensions = build_dimensions(sources, facts.ORDER_FACT_DIMENSIONS)
-    return _store(facts.order_fact(sources, dimensions), output)
+    return _store_fact(sources, facts.order_fact, facts.ORDER_FACT_DIMENSIONS, output)
 
 
 def fact_lead_conversion(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Build and store the lead fact: one row per lead, converted or not."""
     sources = Sources.from_parquet(spark, folder)
-    dimensions = build_dimensions(sources, facts.LEAD_FACT_DIMENSIONS)
-    return _store(facts.lead_fact(sources, dimensions), output)
+    return _store_fact(sources, facts.lead_fact, facts.LEAD_FACT_DIMENSIONS, output)
 
 
 def warehouse_sql(
@@ -166,7 +164,13 @@ def _load(spark: SparkSession, folder: str, output: str | None) -> Warehouse:
     return load_warehouse(Sources.from_parquet(spark, folder), path)
 
 
-def _store(rows: DataFrame, output: str | None) -> DataFrame:
-    table = StoredTable(rows.sparkSession, output or scratch_folder(rows.sparkSession, "fact"))
-    table.replace(rows)
+def _store_fact(
+    sources: Sources,
+    build: Callable[[Sources, facts.Dimensions], DataFrame],
+    dimensions: Collection[str],
+    output: str | None,
+) -> DataFrame:
+    table = StoredTable(sources.spark, output or scratch_folder(sources.spark, "fact"))
+    with scratch_scope():
+        table.replace(build(sources, build_dimensions(sources, dimensions)))
     return table.read()

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from martwright.operators.combine import union_all
+from martwright.quality.findings import Check, evaluate
 from martwright.quality.ids import count_offences
 from martwright.sources.schemas import SOURCES
 from martwright.sources.tables import Sources
@@ -14,6 +13,7 @@ from martwright.warehouse.dimensions import DIMENSIONS
 from martwright.warehouse.leads import leads
 from martwright.warehouse.sales import sales
 from martwright.warehouse.schemas import LEAD_FACT, ORDER_FACT
+from martwright.warehouse.store import Warehouse
 
 AREAS = (
     "raw_rows",
@@ -25,69 +25,64 @@ AREAS = (
     "missing",
 )
 
-# The source columns whose nulls limit the reports, by check name.
-MISSING_CHECKS = {
-    "orders_missing_delivered_customer_date": ("orders", "order_delivered_customer_date"),
-    "products_missing_category": ("products", "product_category_name"),
-    "reviews_missing_score": ("reviews", "review_score"),
-    "closed_deals_missing_declared_revenue": ("closed_deals", "declared_monthly_revenue"),
-}
-
 # The two notes on the optional category translations.
 TRANSLATIONS_AVAILABLE = "available"
 TRANSLATIONS_MISSING = "missing_optional_using_original_category_names"
 
+_ROW_COUNTS = [Check("raw_rows", name, name) for name in SOURCES]
+_TRANSLATION_NOTE = Check(
+    "source_notes",
+    "product_category_name_translation",
+    "categories",
+    f"if(count(*) > 0, '{TRANSLATIONS_AVAILABLE}', '{TRANSLATIONS_MISSING}')",
+)
+# The source columns whose nulls limit the reports.
+_MISSING_VALUES = [
+    Check("missing", name, source, f"count_if({column} IS NULL)")
+    for name, source, column in (
+        ("orders_missing_delivered_customer_date", "orders", "order_delivered_customer_date"),
+        ("products_missing_category", "products", "product_category_name"),
+        ("reviews_missing_score", "reviews", "review_score"),
+        ("closed_deals_missing_declared_revenue", "closed_deals", "declared_monthly_revenue"),
+    )
+]
+_DIMENSION_ROWS = [Check("dimension_rows", name, name) for name in DIMENSIONS]
+
 
 def quality_table(sources: Sources, model_rows: DataFrame) -> DataFrame:
     """All findings on the sources together with `model_rows`, with values as text."""
-    counts = union_all([model_rows, count_offences(sources), missing_values(sources)])
-    return source_rows(sources).unionByName(_as_text(counts))
+    counts = model_rows.union(count_offences(sources)).withColumn("value", F.expr("string(value)"))
+    per_source = [*_ROW_COUNTS, _TRANSLATION_NOTE, *_MISSING_VALUES]
+    return evaluate(per_source, sources.table, "string").union(counts)
 
 
 def source_rows(sources: Sources) -> DataFrame:
     """The rows of each source, and the note on translations."""
-    counts = union_all(_finding(sources[name], "raw_rows", name) for name in SOURCES)
-    return _as_text(counts).unionByName(source_notes(sources))
+    return evaluate([*_ROW_COUNTS, _TRANSLATION_NOTE], sources.table, "string")
 
 
 def source_notes(sources: Sources) -> DataFrame:
     """Whether categories can be reported in English."""
-    note = f"if(count(*) > 0, '{TRANSLATIONS_AVAILABLE}', '{TRANSLATIONS_MISSING}')"
-    return _finding(sources["categories"], "source_notes", "product_category_name_translation", note)
+    return evaluate([_TRANSLATION_NOTE], sources.table, "string")
 
 
 def missing_values(sources: Sources) -> DataFrame:
     """Nulls in the columns that reports depend on, before any cleaning."""
-    return union_all(
-        _finding(sources[source], "missing", name, f"count_if({column} IS NULL)")
-        for name, (source, column) in MISSING_CHECKS.items()
-    )
+    return evaluate(_MISSING_VALUES, sources.table)
 
 
-def stored_model_rows(table: Callable[[str], DataFrame]) -> DataFrame:
-    """The rows of each dimension and fact, as `table` returns them."""
-    areas = {"dimension_rows": DIMENSIONS, "fact_rows": (ORDER_FACT, LEAD_FACT)}
-    return union_all(
-        _finding(table(name), area, name) for area, names in areas.items() for name in names
-    )
+def stored_model_rows(warehouse: Warehouse) -> DataFrame:
+    """The rows of each stored dimension and fact."""
+    fact_rows = [Check("fact_rows", name, name) for name in (ORDER_FACT, LEAD_FACT)]
+    return evaluate([*_DIMENSION_ROWS, *fact_rows], warehouse.table)
 
 
 def expected_model_rows(sources: Sources) -> DataFrame:
     """The rows that a load of these sources gives each dimension and fact, without writing any."""
-    dimensions = [
-        _finding(dimension.members(sources), "dimension_rows", name)
-        for name, dimension in DIMENSIONS.items()
-    ]
-    facts = [
-        _finding(sales(sources), "fact_rows", ORDER_FACT, "coalesce(sum(units), 0)"),
-        _finding(leads(sources), "fact_rows", LEAD_FACT),
+    tables = {name: dimension.members(sources) for name, dimension in DIMENSIONS.items()}
+    tables.update(sales=sales(sources), leads=leads(sources))
+    fact_rows = [
+        Check("fact_rows", ORDER_FACT, "sales", "coalesce(sum(units), 0)"),
+        Check("fact_rows", LEAD_FACT, "leads"),
     ]
-    return union_all(dimensions + facts)
-
-
-def _finding(rows: DataFrame, area: str, name: str, figure: str = "count(*)") -> DataFrame:
-    return rows.selectExpr(f"'{area}' AS area", f"'{name}' AS check_name", f"{figure} AS value")
-
-
-def _as_text(findings: DataFrame) -> DataFrame:
-    return findings.selectExpr("area", "check_name", "string(value) AS value")
+    return evaluate([*_DIMENSION_ROWS, *fact_rows], tables.get)

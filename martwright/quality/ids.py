@@ -6,7 +6,7 @@ shuffle of pre-aggregated rows and no join, however often an id repeats.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.combine import concurrently, union_all
 from martwright.operators.skew import HotKeys, lookup
+from martwright.quality.findings import Check, evaluate
 from martwright.sources.tables import Sources
 from martwright.storage.scratch import materialize
 from martwright.storage.table import StoredTable
@@ -60,17 +61,12 @@ ID_CHECKS = ORPHAN_CHECKS + DUPLICATE_CHECKS
 
 def count_offences(sources: Sources, checks: Sequence[IdCheck] = ID_CHECKS) -> DataFrame:
     """`area`, `check_name` and the number of failing rows as `value`, 0 included."""
-
-    def total(check: IdCheck) -> Column:
-        return F.expr(
-            f"struct('{check.area}' AS area, '{check.name}' AS check_name,"
-            f" coalesce(sum({check.offending_rows}), 0) AS value)"
-        )
-
-    return union_all(
-        census.agg(F.array(*map(total, group)).alias("checks")).select(F.inline("checks"))
-        for census, group in _censuses(sources, checks)
-    )
+    totals = [
+        Check(check.area, check.name, check.id_column, f"coalesce(sum({check.offending_rows}), 0)")
+        for check in checks
+    ]
+    groups = _by_id_column(checks)
+    return evaluate(totals, lambda column: _census(sources, column, groups[column]))
 
 
 def offending_ids(sources: Sources, checks: Sequence[IdCheck] = ID_CHECKS) -> DataFrame:
@@ -80,8 +76,8 @@ def offending_ids(sources: Sources, checks: Sequence[IdCheck] = ID_CHECKS) -> Da
         return F.expr(f"struct('{check.name}' AS check_name, {check.offending_rows} AS row_count)")
 
     verdicts = union_all(
-        census.select("id", F.inline(F.array(*map(verdict, group))))
-        for census, group in _censuses(sources, checks)
+        _census(sources, column, group).select("id", F.inline(F.array(*map(verdict, group))))
+        for column, group in _by_id_column(checks).items()
     )
     return verdicts.where("row_count > 0").selectExpr("check_name", "id offending_id", "row_count")
 
@@ -127,17 +123,12 @@ def _by_id_column(checks: Sequence[IdCheck]) -> dict[str, list[IdCheck]]:
     return groups
 
 
-def _censuses(
-    sources: Sources, checks: Sequence[IdCheck]
-) -> Iterator[tuple[DataFrame, list[IdCheck]]]:
-    """For each id column: one row per `id` with its row count in each source, and its checks."""
-    for column, group in _by_id_column(checks).items():
-        names = sorted({name for check in group for name in (check.source, check.partner) if name})
-        sightings = union_all(
-            sources[name].selectExpr(f"{column} AS id", f"{index} AS seen_in")
-            for index, name in enumerate(names)
-        )
-        counts = [
-            F.expr(f"count_if(seen_in = {index}) AS {name}") for index, name in enumerate(names)
-        ]
-        yield sightings.groupBy("id").agg(*counts), group
+def _census(sources: Sources, column: str, checks: Sequence[IdCheck]) -> DataFrame:
+    """One row per `id`, with its row count in each source that the checks involve."""
+    names = sorted({name for check in checks for name in (check.source, check.partner) if name})
+    sightings = union_all(
+        sources[name].selectExpr(f"{column} AS id", f"{index} AS seen_in")
+        for index, name in enumerate(names)
+    )
+    counts = [F.expr(f"count_if(seen_in = {index}) AS {name}") for index, name in enumerate(names)]
+    return sightings.groupBy("id").agg(*counts)

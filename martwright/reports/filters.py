@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.measures import revenue
+from martwright.functions.measures import exact_revenue
 from martwright.functions.times import key_year
 from martwright.operators.combine import side_by_side, union_all
 from martwright.reports.marts import Mart
@@ -72,11 +72,12 @@ def top_sellers_for_every_filter(mart: Mart, k: int = 10) -> DataFrame:
     totals = (
         _under_every_choice(value_by_seller(mart, sold, *_CHOICE))
         .groupBy(*_CHOICE, "seller_id")
-        .agg(revenue().alias("revenue"))
+        .agg(exact_revenue().alias("revenue"))
     )
     # Spark applies the rank limit in every task before the shuffle, so no task sees all sellers.
     rank = F.row_number().over(Window.partitionBy(*_CHOICE).orderBy(F.desc("revenue"), "seller_id"))
-    ranked = totals.select(*_CHOICE, rank.alias("revenue_rank"), "seller_id", "revenue")
+    revenue = F.col("revenue").cast("double")
+    ranked = totals.select(*_CHOICE, rank.alias("revenue_rank"), "seller_id", revenue)
     return ranked.where(F.col("revenue_rank") <= k)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.labels import or_unknown
 from martwright.functions.measures import (
+    exact_revenue,
     mean_over_sales,
     orders_count,
     percent_of_sales,
@@ -76,7 +77,7 @@ def category_performance(mart: Mart) -> DataFrame:
             rounded(mean_over_sales("review_score_avg")).alias("avg_review_score"),
             rounded(percent_of_sales("is_late_delivery")).alias("late_delivery_rate_pct"),
         )
-        .orderBy(F.desc("revenue"), "category")
+        .orderBy(exact_revenue().desc(), "category")
     )
 
 
@@ -111,7 +112,7 @@ def top_categories(
         mart.sales("category", "item_total_value", year=year, state=state)
         .groupBy(or_unknown("category").alias("category"))
         .agg(orders_count().alias("orders_count"), revenue().alias("revenue"))
-        .orderBy(F.desc("revenue"), "category")
+        .orderBy(exact_revenue().desc(), "category")
         .limit(k)
     )
 
@@ -125,7 +126,7 @@ def top_sellers(
         value_by_seller(mart, sold)
         .groupBy("seller_id")
         .agg(revenue().alias("revenue"))
-        .orderBy(F.desc("revenue"), "seller_id")
+        .orderBy(exact_revenue().desc(), "seller_id")
         .limit(k)
     )
 
@@ -135,7 +136,7 @@ def value_by_seller(mart: Mart, sold: DataFrame, *by: str) -> DataFrame:
 
     Sales are added up before the sellers are joined, so the largest seller is as cheap as any.
     """
-    value = F.sum("item_total_value").alias("item_total_value")
+    value = exact_revenue().alias("item_total_value")
     totals = sold.groupBy("seller_ref", *by).agg(value).join(mart.sellers(), "seller_ref", "left")
     return totals.select(*by, or_unknown("seller_id").alias("seller_id"), "item_total_value")
 

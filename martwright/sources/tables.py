@@ -32,11 +32,14 @@ class Sources:
         """Sources given as frames; those left out are empty."""
         return cls(spark, lambda name: empty_table(spark, SOURCES[name].schema)).replace(**frames)
 
-    def __getitem__(self, name: str) -> DataFrame:
+    def table(self, name: str) -> DataFrame:
+        """A source by name; `sources[name]` is short for this."""
         if name not in self._tables:
             self._tables[name] = self._open_table(name)
         return self._tables[name]
 
+    __getitem__ = table
+
     def replace(self, **frames: DataFrame) -> Sources:
         """The same sources with some tables exchanged."""
         require_source_names(frames)

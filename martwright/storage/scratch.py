@@ -3,20 +3,39 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.storage import files
+from martwright.storage.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Give back the scratch space taken within a block or decorated function when it ends.
+
+    This is for work that stores its results elsewhere: frames materialized inside die with it.
+    """
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder that all executors can reach, kept until the application ends."""
-    folder = f"{_shared_root(spark).rstrip('/')}/martwright-{purpose}-{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, folder)
-    return folder
+    """A new, empty folder that all executors can reach.
+
+    It lasts as long as the enclosing `scratch_scope` or, without one, the application.
+    """
+    folder = TemporaryFolder(spark, _shared_root(spark), f"martwright-{purpose}")
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return folder.path
 
 
 def materialize(frame: DataFrame) -> DataFrame:

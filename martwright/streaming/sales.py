@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.labels import or_unknown
+from martwright.functions.measures import exact_revenue
 from martwright.functions.times import year_month
 from martwright.operators.skew import lookup
 from martwright.sources.tables import Sources
@@ -42,7 +43,7 @@ def monthly_sales(items: DataFrame, at_rest: Sources, path: str) -> LiveTable:
         changes = (
             lookup(placed_orders, item_summary(batch), "order_id", repeated, "inner")
             .groupBy("year", "month", "customer_state")
-            .agg(F.sum("units").alias("items_count"), F.sum("item_total_value").alias("revenue"))
+            .agg(F.sum("units").alias("items_count"), exact_revenue().alias("revenue"))
             .withColumn("year_month", year_month("year", "month"))
             .drop("year", "month")
         )

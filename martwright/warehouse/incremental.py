@@ -13,7 +13,7 @@ from martwright.operators.skew import lookup
 from martwright.sources.csv_drops import read_drops
 from martwright.sources.schemas import LINE_NO, SOURCES
 from martwright.sources.tables import Sources
-from martwright.storage.scratch import materialize
+from martwright.storage.scratch import materialize, scratch_scope
 from martwright.storage.table import StoredTable
 from martwright.warehouse.sales import allocate_payments, sales
 from martwright.warehouse.schemas import column_names
@@ -33,6 +33,7 @@ class OrderBook:
         origin = ["string(NULL) AS file_name", "cast(NULL AS timestamp_ntz) AS received_at"]
         self._orders.replace(orders.selectExpr(*self._COLUMNS, *origin))
 
+    @scratch_scope()
     def merge(self, drops: DataFrame) -> None:
         """Let the latest record of each order replace all stored rows of that order.
 
@@ -65,6 +66,7 @@ class CustomerDimension:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = StoredTable(spark, path, key="customer_key")
 
+    @scratch_scope()
     def merge(self, batch: DataFrame) -> None:
         """Update known accounts and give new ones the next keys, in order of first appearance."""
         latest = F.struct(*self._ATTRIBUTES, F.col(LINE_NO).alias("last_line_no"))
@@ -108,6 +110,7 @@ class IncrementalOrderFact:
         """Store the fact of all the given rows."""
         self._table.replace(self._rows(sources))
 
+    @scratch_scope()
     def merge(self, earlier: Sources, late: Sources) -> None:
         """Recompute just the orders that `late` touches, from their earlier and their late rows."""
         ids = union_all(late[name].select("order_id") for name in self._SOURCES)

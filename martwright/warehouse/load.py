@@ -15,7 +15,7 @@ from martwright.sources.csv_files import CsvFolder
 from martwright.sources.schemas import SOURCES
 from martwright.sources.tables import Sources
 from martwright.storage.commits import CommitLog, Kind
-from martwright.storage.scratch import materialize
+from martwright.storage.scratch import materialize, scratch_scope
 from martwright.warehouse import catalog
 from martwright.warehouse.dimensions import DIMENSIONS, build_dimensions
 from martwright.warehouse.facts import lead_fact, order_fact
@@ -37,11 +37,13 @@ class WarehouseLoad:
         self._commit = self._log.begin(Kind.REPLACE)
         self._draft = Warehouse(sources.spark, self._log.folder(self._commit))
 
+    @scratch_scope()
     def write_dimensions(self) -> None:
         """Store the twelve dimensions."""
         dimensions = build_dimensions(self._sources)
         self._write({name: partial(dimensions.get, name) for name in dimensions})
 
+    @scratch_scope()
     def write_facts(self) -> None:
         """Store both facts, with the keys of the stored dimensions."""
         dimensions = {name: self._draft.table(name) for name in DIMENSIONS}
@@ -54,7 +56,7 @@ class WarehouseLoad:
 
     def write_quality_table(self) -> None:
         """Store the findings on the sources and the stored tables. None of them stops the load."""
-        model_rows = stored_model_rows(self._draft.table)
+        model_rows = stored_model_rows(self._draft)
         self._write({QUALITY_TABLE: partial(quality_table, self._sources, model_rows)})
 
     def publish(self) -> Warehouse:
@@ -80,6 +82,7 @@ def load_warehouse(sources: Sources, path: str) -> Warehouse:
     return load.publish()
 
 
+@scratch_scope()
 def full_refresh(exports: CsvFolder, warehouse_path: str, report_path: str) -> Warehouse:
     """Load CSV exports into the warehouse, expose it to SQL and write the quality report."""
     spark = exports.spark

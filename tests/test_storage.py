@@ -6,8 +6,15 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from martwright.operators.combine import concurrently
+from martwright.storage import files
 from martwright.storage.commits import CommitLog
-from martwright.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
+from martwright.storage.scratch import (
+    CHECKPOINT_SETTING,
+    materialize,
+    scratch_folder,
+    scratch_scope,
+)
 from martwright.storage.table import MissingTableError, StoredTable
 from tests.support import assert_same_rows, settings
 
@@ -73,6 +80,14 @@ def test_intermediate_tables_lie_in_the_checkpoint_folder(spark, tmp_path):
     assert Path(written.inputFiles()[0]).parent.parent.name == tmp_path.name
 
 
+def test_a_scope_gives_back_its_own_scratch_space_and_no_other(spark):
+    outside = scratch_folder(spark, "outside")
+    with scratch_scope():
+        inside = concurrently(spark, {"step": lambda: scratch_folder(spark, "inside")})["step"]
+        assert files.exists(spark, inside)
+    assert files.exists(spark, outside) and not files.exists(spark, inside)
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_checkpoint_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
