@@ -51,9 +51,9 @@ class Baskets:
         for side in "ab":
             counts = self.product_orders().toDF(f"product_{side}", f"orders_{side}")
             pairs = lookup(pairs, counts, f"product_{side}", self._hot_products)
-        lift = f"double(shared_orders) * {self.orders_count} / (double(orders_a) * orders_b) AS lift"
+        lift = f"double(shared_orders) * {self.orders_count} / (double(orders_a) * orders_b)"
         return pairs.selectExpr(
-            "product_a", "product_b", "shared_orders", "orders_a", "orders_b", lift
+            "product_a", "product_b", "shared_orders", "orders_a", "orders_b", f"{lift} AS lift"
         )
 
     def copurchase_rank(self, iterations: int = 10, damping: float = 0.85) -> DataFrame:
@@ -114,9 +114,10 @@ class Baskets:
         )
         inside = self._large_lines.selectExpr("order_id", "product_id AS partner")
         elsewhere = met.join(inside, ["order_id", "partner"], "left_anti")
-        aside = self._large_lines.where("NOT is_open").selectExpr("product_id", "size - 1 AS others")
         return (
-            aside.union(elsewhere.selectExpr("product_id", "1L AS others"))
+            self._large_lines.where("NOT is_open")
+            .selectExpr("product_id", "size - 1 AS others")
+            .union(elsewhere.selectExpr("product_id", "1L AS others"))
             .groupBy("product_id")
             .agg(F.sum("others").alias("neighbours"))
         )
@@ -150,7 +151,7 @@ class Baskets:
     def _large_lines(self) -> DataFrame:
         """The lines of large orders, with the columns described at `_marked`."""
         large = self.lines.where(F.col("size") > self._large)
-        largest = large.groupBy("product_id").agg(F.max(F.struct("size", "order_id")).alias("aside"))
+        largest = large.groupBy("product_id").agg(F.expr("max(struct(size, order_id)) AS aside"))
         marked = lookup(large, largest, "product_id", self._hot_products)
         marked = marked.withColumn("is_open", F.expr("order_id != aside.order_id"))
         is_open = F.col("is_open").cast("int")

@@ -69,18 +69,17 @@ def _scores(people: DataFrame) -> list[Column]:
     graded = ", ".join(f"'{score}', {value}" for score, value in _GRADED.items())
     values = people.selectExpr(f"stack({len(_GRADED)}, {graded}) AS (score, level)")
     levels = running_total(values.groupBy("score", "level").count(), "count", ["score", "level"])
-    # Every score lists all people once, so the people of earlier scores drop out modulo their number.
+    # Each score lists all people once, so those of earlier scores drop out modulo their number.
     everyone = f"(total div {len(_GRADED)})"
-    grade = F.expr(f"1 + {_GRADES} * ((running - count) % {everyone}) div {everyone}")
-    limits = levels.groupBy("score", grade.alias("grade")).agg(F.max("level")).collect()
+    grade = F.expr(f"1 + {_GRADES} * ((running - count) % {everyone}) div {everyone} AS grade")
+    limits = sorted(levels.groupBy("score", grade).agg(F.max("level").alias("level")).collect())
 
-    def score(name: str, value: str) -> Column:
-        grades = [
-            F.when(F.expr(value) <= limit, grade) for of, grade, limit in sorted(limits) if of == name
-        ]
-        return F.coalesce(*grades, F.lit(_GRADES)).alias(name)
+    def score(name: str) -> Column:
+        value = F.expr(_GRADED[name])
+        reached = [F.when(value <= top.level, top.grade) for top in limits if top.score == name]
+        return F.coalesce(*reached, F.lit(_GRADES)).alias(name)
 
-    return [score(name, value) for name, value in _GRADED.items()]
+    return [score(name) for name in _GRADED]
 
 
 def identity_groups(sources: Sources) -> DataFrame:

@@ -15,7 +15,7 @@ from martwright.warehouse.summaries import PURCHASED
 
 
 def category_growth(sources: Sources) -> DataFrame:
-    """Monthly revenue per category beside the month before, the year before and the year to date."""
+    """Monthly revenue per category beside a month before, a year before and the year to date."""
     monthly = (
         sales(sources, "category", PURCHASED, "item_total_value")
         .where(F.col(PURCHASED).isNotNull())

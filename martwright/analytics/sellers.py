@@ -66,7 +66,7 @@ def scorecard(sources: Sources) -> DataFrame:
 
 
 def acquired_revenue(sources: Sources) -> DataFrame:
-    """Per marketing origin: its leads, the sellers it won first, and all that those sellers sold."""
+    """Per marketing origin: its leads, the sellers it won first, and all that they sold."""
     funnel = leads(sources)
     first_win = F.min(F.expr("struct(won_date IS NULL, won_date, origin)"))
     credited = materialize(
@@ -89,7 +89,7 @@ def acquired_revenue(sources: Sources) -> DataFrame:
 
 
 def activation(sources: Sources, first_days: int = 90) -> DataFrame:
-    """For each seller won: how soon they sold, and their first revenue beside what they declared."""
+    """For each seller won: how soon they sold, and their early and their declared revenue."""
     won = materialize(
         sources["closed_deals"]
         .groupBy("seller_id")

@@ -16,8 +16,8 @@ from martwright.plans.registry import JOBS
 from martwright.reports.marts import WarehouseMart
 from martwright.reports.registry import REPORTS
 from martwright.session import build_session
+from martwright.sources.control_totals import control_totals
 from martwright.sources.csv_files import CsvFolder, MissingSourcesError
-from martwright.sources.schemas import SOURCES
 from martwright.storage.commits import CommitLog
 from martwright.storage.table import MissingTableError
 from martwright.warehouse import catalog
@@ -27,11 +27,21 @@ from martwright.warehouse.validation import InvalidWarehouseError, validate
 
 _USER_ERRORS = (MissingSourcesError, MissingTableError, InvalidWarehouseError, AnalysisException)
 
+
+def _or_all(read: Callable[[str], object]) -> Callable[[str], object]:
+    """Read a filter's value, where the word 'all' switches the filter off."""
+
+    def filter_value(text: str) -> object:
+        return None if text == "all" else read(text)
+
+    return filter_value
+
+
 # The parameters of jobs and reports that can be set on the command line, and how to read them.
 _OPTION_TYPES: dict[str, Callable[[str], object]] = {
-    "year": int,
-    "state": str,
-    "origin": str,
+    "year": _or_all(int),
+    "state": _or_all(str),
+    "origin": _or_all(str),
     "k": int,
     "min_orders": int,
     "min_leads": int,
@@ -56,8 +66,12 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the warehouse with one built from a folder of CSV exports."""
-    exports = CsvFolder(spark, args.sources, dict(args.file))
-    full_refresh(exports, args.warehouse, args.quality_report)
+    full_refresh(_exports(spark, args), args.warehouse, args.quality_report)
+
+
+def _totals(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Give control totals for every column of a folder of CSV exports."""
+    _deliver(control_totals(_exports(spark, args).read()), args)
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -89,6 +103,10 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(JOBS[args.name](spark, args.sources, **_options(args)), args)
 
 
+def _exports(spark: SparkSession, args: argparse.Namespace) -> CsvFolder:
+    return CsvFolder(spark, args.sources, dict(args.file))
+
+
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.save:
         result.write.parquet(args.save)
@@ -112,7 +130,10 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     refresh = add("refresh", _refresh, "sources", "warehouse", "quality_report")
-    _add_assignments(refresh, "--file", "SOURCE=NAME", "a source's file name, if not the default")
+    totals = add("totals", _totals, "sources")
+    _add_delivery(totals)
+    for reader in (refresh, totals):
+        _add_assignments(reader, "--file", "SOURCE=NAME", "a source's file, if not the default")
     add("validate", _validate, "warehouse")
     add("superseded", _superseded, "warehouse")
     sql = add("sql", _sql, "warehouse", "statement")
@@ -155,4 +176,4 @@ def _add_assignments(parser: argparse.ArgumentParser, flag: str, form: str, purp
 
 def _add_delivery(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--save", metavar="PATH", help="write the whole result here as Parquet")
-    parser.add_argument("--rows", type=int, default=50, help="rows to show otherwise")
+    parser.add_argument("--rows", type=int, default=100, help="rows to show otherwise")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.labels import or_unknown
 from martwright.functions.measures import revenue
-from martwright.models.linear import Features, predict_value
+from martwright.models.linear import predict_value
 from martwright.sources.tables import Sources
 from martwright.storage.scratch import materialize
 from martwright.warehouse.sales import sales
@@ -26,12 +26,15 @@ _HARMONICS = 16
 # Without most of a year's days, a season cannot be told from the trend.
 _MIN_DAYS_FOR_SEASONS = 365
 
-_TREND_AND_WEEK = ["offset / 365", *[f"int(weekday(day) = {weekday})" for weekday in range(6)]]
-_SEASONS = [
-    f"{wave}({harmonic} * 2 * pi() * unix_date(day) / 365.25)"
+_TREND_AND_WEEK = {
+    "trend": "offset / 365",
+    **{f"weekday{weekday}": f"int(weekday(day) = {weekday})" for weekday in range(6)},
+}
+_SEASONS = {
+    f"{wave}{harmonic}": f"{wave}({harmonic} * 2 * pi() * unix_date(day) / 365.25)"
     for harmonic in range(1, _HARMONICS + 1)
     for wave in ("sin", "cos")
-]
+}
 
 
 def revenue_forecast(sources: Sources, start: date, days: int = 28) -> DataFrame:
@@ -63,24 +66,22 @@ def revenue_forecast(sources: Sources, start: date, days: int = 28) -> DataFrame
 
 def _daily_weights(history: DataFrame, start: date, days: int) -> list[float]:
     """The marketplace's expected revenue on each forecast day, as a share of the recent days'."""
-    day = F.date_add(F.lit(start), F.col("offset").cast("int"))
     market = materialize(
         history.where(F.col("offset") >= -_HISTORY_DAYS)
         .groupBy("offset")
         .agg(F.sum("revenue").alias("revenue"))
         .where("revenue > 0")
-        .withColumn("day", day)
     )
     trading_days, first_offset = market.agg(F.count("*"), F.min("offset")).first()
-    seasons = _SEASONS if trading_days >= _MIN_DAYS_FOR_SEASONS else []
+    inputs = _TREND_AND_WEEK | (_SEASONS if trading_days >= _MIN_DAYS_FOR_SEASONS else {})
+
+    def with_inputs(offsets: DataFrame) -> DataFrame:
+        dated = offsets.withColumn("day", F.date_add(F.lit(start), F.col("offset").cast("int")))
+        return dated.withColumns({name: F.expr(value) for name, value in inputs.items()})
+
     calendar = history.sparkSession.range(max(first_offset or -1, -_RECENT_DAYS), days)
-    curve = predict_value(
-        market,
-        calendar.toDF("offset").withColumn("day", day),
-        F.ln("revenue"),
-        Features([*_TREND_AND_WEEK, *seasons]),
-        ridge=0.01,
-    )
+    training, scoring = with_inputs(market), with_inputs(calendar.toDF("offset"))
+    curve = predict_value(training, scoring, F.ln("revenue"), list(inputs), ridge=0.01)
     expected = dict(curve.select("offset", F.exp("prediction")).collect())
     recent = sum(value for offset, value in expected.items() if offset < 0)
     return [expected[offset] / recent for offset in range(days)]

@@ -9,16 +9,17 @@ from pyspark.sql import functions as F
 
 from martwright.functions.labels import label_or_unknown
 from martwright.functions.times import midnight
-from martwright.models.linear import Features, predict_probability, with_track_record
+from martwright.models.linear import predict_probability, with_track_record
 from martwright.sources.tables import Sources
 from martwright.storage.scratch import materialize
 
-# The track record is the landing page's conversion rate. A deal's columns would give the label away.
-_AT_FIRST_CONTACT = Features(numbers=["track_record"], categories=["origin"])
-
 
 def lead_conversion(sources: Sources, cutoff: date) -> DataFrame:
-    """The chance of a deal for each lead first contacted from `cutoff` on, learned from earlier ones."""
+    """The chance of a deal for each lead first contacted from `cutoff` on.
+
+    It is learned from the origins and landing pages of earlier leads. Nothing from the deals goes
+    into the inputs, since any of their columns would give the label away.
+    """
     contact = F.struct(
         "first_contact_date", label_or_unknown("origin").alias("origin"), "landing_page_id"
     )
@@ -34,7 +35,6 @@ def lead_conversion(sources: Sources, cutoff: date) -> DataFrame:
         .withColumn("is_training", F.col("first_contact_date") < midnight(cutoff))
     )
     leads = with_track_record(leads, "landing_page_id", F.col("is_converted"), prior_rows=30)
-    scored = predict_probability(
-        leads.where("is_training"), leads.where("NOT is_training"), "is_converted", _AT_FIRST_CONTACT
-    )
+    training, scoring = leads.where("is_training"), leads.where("NOT is_training")
+    scored = predict_probability(training, scoring, "is_converted", ["origin", "track_record"])
     return scored.selectExpr("mql_id", "is_converted", "probability AS conversion_probability")

@@ -1,9 +1,12 @@
-"""Regularised linear models over numeric and categorical columns, tolerant of missing values."""
+"""Regularised linear models that tolerate missing and unseen values.
+
+Text inputs are categories. They are hashed, which needs no list of them. All other inputs are
+numbers; a missing one counts as 0, so they should be centred on a typical value.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
@@ -20,40 +23,8 @@ _MAX_ITERATIONS = 30
 _MAX_MAGNITUDE = 20
 
 
-@dataclass(frozen=True)
-class Features:
-    """A model's inputs, as SQL expressions.
-
-    A missing number counts as 0, so numbers should be centred on a typical value. Categories are
-    hashed, which needs no list of them and takes unseen ones in its stride.
-    """
-
-    numbers: Sequence[str]
-    categories: Sequence[str] = ()
-
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """Add the vector column `features`."""
-        numbers = ", ".join(
-            f"greatest(least(coalesce(nanvl(double({number}), NULL), 0), {_MAX_MAGNITUDE}),"
-            f" -{_MAX_MAGNITUDE})"
-            for number in self.numbers
-        )
-        vector = array_to_vector(F.expr(f"array({numbers})"))
-        if not self.categories:
-            return rows.withColumn("features", vector)
-        labels = {
-            f"_label{index}": F.expr(f"coalesce(string({category}), '')")
-            for index, category in enumerate(self.categories)
-        }
-        size = {"ml_attr": {"num_attrs": len(self.numbers)}}
-        parts = rows.withColumns(labels).select("*", vector.alias("_numbers", metadata=size))
-        hasher = FeatureHasher(numFeatures=_HASH_BUCKETS, inputCols=[*labels], outputCol="_hashed")
-        assembler = VectorAssembler(inputCols=["_numbers", "_hashed"], outputCol="features")
-        return assembler.transform(hasher.transform(parts)).select(*rows.columns, "features")
-
-
 def predict_probability(
-    training: DataFrame, scoring: DataFrame, label: str, features: Features, ridge: float = 0.003
+    training: DataFrame, scoring: DataFrame, label: str, inputs: Sequence[str], ridge: float = 0.003
 ) -> DataFrame:
     """Add to `scoring` the `probability` that the 0/1 `label` is 1; 0.5 without training rows."""
     if training.isEmpty():
@@ -61,19 +32,23 @@ def predict_probability(
     learner = LogisticRegression(
         labelCol=label, family="binomial", regParam=ridge, maxIter=_MAX_ITERATIONS, tol=1e-4
     )
-    scored = learner.fit(features.encode(training)).transform(features.encode(scoring))
+    scored = learner.fit(_encode(training, inputs)).transform(_encode(scoring, inputs))
     return scored.select(*scoring.columns, vector_to_array("probability")[1].alias("probability"))
 
 
 def predict_value(
-    training: DataFrame, scoring: DataFrame, label: Column, features: Features, ridge: float = 0.003
+    training: DataFrame,
+    scoring: DataFrame,
+    label: Column,
+    inputs: Sequence[str],
+    ridge: float = 0.003,
 ) -> DataFrame:
     """Add to `scoring` the least-squares `prediction` of `label`; 0 without training rows."""
     if training.isEmpty():
         return scoring.withColumn("prediction", F.lit(0.0))
     learner = LinearRegression(labelCol="_target", regParam=ridge, solver="normal")
-    model = learner.fit(features.encode(training.withColumn("_target", label)))
-    return model.transform(features.encode(scoring)).drop("features")
+    model = learner.fit(_encode(training.withColumn("_target", label), inputs))
+    return model.transform(_encode(scoring, inputs)).drop("features")
 
 
 def with_track_record(rows: DataFrame, key: str, outcome: Column, prior_rows: int) -> DataFrame:
@@ -90,3 +65,24 @@ def with_track_record(rows: DataFrame, key: str, outcome: Column, prior_rows: in
     other_rows = F.col("_rows") - gap.isNotNull().cast("int")
     track_record = (other_gaps / (other_rows + prior_rows)).alias("track_record")
     return lookup(rows, records, key, HotKeys(rows, key)).select(*rows.columns, track_record)
+
+
+def _encode(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    """Add the vector column `features`."""
+    types = dict(rows.dtypes)
+    categories = [name for name in inputs if types[name] == "string"]
+    numbers = [_bounded(name) for name in inputs if name not in categories]
+    vector = array_to_vector(F.array(*numbers))
+    if not categories:
+        return rows.withColumn("features", vector)
+    # Stating the vector's size saves the assembler a job to find it out.
+    size = {"ml_attr": {"num_attrs": len(numbers)}}
+    parts = rows.select("*", vector.alias("_numbers", metadata=size))
+    hasher = FeatureHasher(numFeatures=_HASH_BUCKETS, inputCols=categories, outputCol="_hashed")
+    assembler = VectorAssembler(inputCols=["_numbers", "_hashed"], outputCol="features")
+    return assembler.transform(hasher.transform(parts)).select(*rows.columns, "features")
+
+
+def _bounded(number: str) -> Column:
+    known = f"coalesce(nanvl(double({number}), NULL), 0)"
+    return F.expr(f"greatest(least({known}, {_MAX_MAGNITUDE}), -{_MAX_MAGNITUDE})")

@@ -6,6 +6,7 @@ that day on, with the true label beside the prediction where it is known.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.labels import clean_label
 from martwright.functions.times import days_between, midnight
-from martwright.models.linear import Features, predict_probability, predict_value, with_track_record
+from martwright.models.linear import predict_probability, predict_value, with_track_record
 from martwright.operators.dedup import keep_first
 from martwright.operators.skew import lookup
 from martwright.sources.tables import Sources
@@ -32,39 +33,35 @@ from martwright.warehouse.summaries import (
 
 LOW_SCORE = 2
 
-# All known when the order is placed. The track record is the seller's usual handling time.
-_AT_PURCHASE = Features(
-    numbers=[
-        "ln(promised_days / 20)",
-        "ln(heaviest_g / 1000)",
-        "ln(first_item.weight_g / 1000)",
-        "ln(units)",
-        "ln(freight / units / 15)",
-        "int(first_item.seller_state = customer_state) - 0.5",
-        "track_record",
-    ],
-    categories=["customer_state", f"weekofyear({PURCHASED})"],
-)
-
-# Known once the delivery is over or overdue. The track record is the seller's rate of bad reviews.
-_AFTER_DELIVERY = Features(
-    numbers=[
-        "is_late_delivery",
-        f"int({DELIVERED} IS NULL)",
-        "ln(delivery_delay_days / 12)",
-        "ln(1 + greatest(delivery_difference_days, 0))",
-        "ln(units)",
-        "track_record",
-    ],
-    categories=["order_status", "first_item.category"],
-)
+# Inputs that are known when the order is placed.
+_AT_PURCHASE = {
+    "promised_time": "ln(promised_days / 20)",
+    "heaviest_weight": "ln(heaviest_g / 1000)",
+    "first_weight": "ln(first_item.product_weight_g / 1000)",
+    "size": "ln(units)",
+    "freight_per_unit": "ln(freight / units / 15)",
+    "same_state": "int(first_item.seller_state = customer_state) - 0.5",
+    "destination": "customer_state",
+    "season": f"string(weekofyear({PURCHASED}))",
+}
+
+# Inputs that are known once the delivery is over or overdue.
+_AFTER_DELIVERY = {
+    "late": "is_late_delivery",
+    "undelivered": f"int({DELIVERED} IS NULL)",
+    "delivery_time": "ln(delivery_delay_days / 12)",
+    "time_overdue": "ln(1 + greatest(delivery_difference_days, 0))",
+    "size": "ln(units)",
+    "status": "order_status",
+    "category": "first_item.category",
+}
 
 
 def late_delivery(sources: Sources, cutoff: date) -> DataFrame:
     """How likely each order is to arrive after its promised day, as seen at purchase."""
     orders = _shipments(sources).withColumnRenamed("is_late_delivery", "is_late")
-    training, scoring = _split(orders, "is_late", cutoff, _handling_time(), prior_rows=3)
-    scored = predict_probability(training, scoring, "is_late", _AT_PURCHASE)
+    training, scoring = _examples(orders, "is_late", _AT_PURCHASE, cutoff, prior_rows=3)
+    scored = predict_probability(training, scoring, "is_late", [*_AT_PURCHASE, "track_record"])
     return scored.selectExpr("order_id", "is_late", "probability AS late_probability")
 
 
@@ -74,31 +71,35 @@ def delivery_days(sources: Sources, cutoff: date) -> DataFrame:
     The fit is on a logarithmic scale, so it aims at the typical delivery and shrugs off stragglers.
     """
     orders = _shipments(sources).withColumnRenamed("delivery_delay_days", "delivery_days")
-    training, scoring = _split(orders, "delivery_days", cutoff, _handling_time(), prior_rows=3)
+    training, scoring = _examples(orders, "delivery_days", _AT_PURCHASE, cutoff, prior_rows=3)
     plausible = training.where("delivery_days >= 0")
-    scored = predict_value(plausible, scoring, F.log1p("delivery_days"), _AT_PURCHASE)
+    inputs = [*_AT_PURCHASE, "track_record"]
+    scored = predict_value(plausible, scoring, F.log1p("delivery_days"), inputs)
     predicted = "greatest(expm1(prediction), 0) AS predicted_days"
     return scored.selectExpr("order_id", "delivery_days", predicted)
 
 
 def low_review(sources: Sources, cutoff: date) -> DataFrame:
     """How likely each order is to get a mean score of 2 or less, given how its delivery went."""
+    is_low = (F.col("review_score_avg") <= LOW_SCORE).cast("int")
     orders = (
         _orders(sources["orders"], clean_label("order_status").alias("order_status"))
         .join(_contents(sources, item_rows(sources)), "order_id", "left")
         .join(review_summary(sources["reviews"]), "order_id", "left")
-        .withColumn("is_low", (F.col("review_score_avg") <= LOW_SCORE).cast("int"))
+        .withColumns({"is_low": is_low, "seller_outcome": is_low})
     )
-    training, scoring = _split(orders, "is_low", cutoff, F.col("is_low"), prior_rows=30)
-    scored = predict_probability(training, scoring, "is_low", _AFTER_DELIVERY)
+    training, scoring = _examples(orders, "is_low", _AFTER_DELIVERY, cutoff, prior_rows=30)
+    scored = predict_probability(training, scoring, "is_low", [*_AFTER_DELIVERY, "track_record"])
     return scored.selectExpr("order_id", "is_low", "probability AS low_probability")
 
 
 def _shipments(sources: Sources) -> DataFrame:
-    """Orders with their contents and the states that they travel between."""
+    """Orders with their contents, their route, and their handling time as `seller_outcome`."""
     orders = _orders(order_rows(sources, {"customer_state"}), F.col("customer_state"))
     contents = _contents(sources, item_rows(sources, {"seller_state"}), "seller_state")
-    return orders.join(contents, "order_id", "left")
+    handling_days = days_between(PURCHASED, SHIPPED)
+    handling = F.when(handling_days >= 0, F.log1p(handling_days))
+    return orders.join(contents, "order_id", "left").withColumn("seller_outcome", handling)
 
 
 def _orders(rows: DataFrame, attribute: Column) -> DataFrame:
@@ -112,31 +113,33 @@ def _orders(rows: DataFrame, attribute: Column) -> DataFrame:
 
 def _contents(sources: Sources, items: DataFrame, *details: str) -> DataFrame:
     """Per order: its units, freight and heaviest item, and the details of its `first_item`."""
-    products = keep_first(sources["products"], "product_id", CATEGORY, "product_weight_g").select(
-        "product_id", clean_label(CATEGORY).alias("category"), F.expr("product_weight_g AS weight_g")
-    )
+    products = keep_first(sources["products"], "product_id", CATEGORY, "product_weight_g")
+    products = products.withColumn("category", clean_label(CATEGORY))
     items = lookup(items, products, "product_id", sources.hot_keys("order_items", "product_id"))
     place = (F.isnull("order_item_id"), "order_item_id")
+    item = F.struct(*place, "seller_id", "category", "product_weight_g", *details)
     return items.groupBy("order_id").agg(
         F.count("*").alias("units"),
         F.sum("freight_value").cast("double").alias("freight"),
-        F.max("weight_g").alias("heaviest_g"),
-        F.min(F.struct(*place, "seller_id", "category", "weight_g", *details)).alias("first_item"),
+        F.max("product_weight_g").alias("heaviest_g"),
+        F.min(item).alias("first_item"),
     )
 
 
-def _handling_time() -> Column:
-    days = days_between(PURCHASED, SHIPPED)
-    return F.when(days >= 0, F.log1p(days))
-
-
-def _split(
-    orders: DataFrame, label: str, cutoff: date, seller_outcome: Column, prior_rows: int
+def _examples(
+    orders: DataFrame, label: str, inputs: Mapping[str, str], cutoff: date, prior_rows: int
 ) -> tuple[DataFrame, DataFrame]:
-    """The training and the scoring orders, each with its seller's track record."""
+    """Training and scoring rows: the inputs, and the seller's track record on `seller_outcome`."""
     before = F.col(PURCHASED) < midnight(cutoff)
-    marked = orders.withColumns(
-        {"is_training": before & F.col(label).isNotNull(), "seller": F.col("first_item.seller_id")}
+    examples = materialize(
+        orders.where(~before | F.col(label).isNotNull()).select(
+            "order_id",
+            label,
+            before.alias("is_training"),
+            "first_item.seller_id",
+            "seller_outcome",
+            *[F.expr(value).alias(name) for name, value in inputs.items()],
+        )
     )
-    rows = materialize(with_track_record(materialize(marked), "seller", seller_outcome, prior_rows))
-    return rows.where("is_training"), rows.where(~before)
+    examples = with_track_record(examples, "seller_id", F.col("seller_outcome"), prior_rows)
+    return examples.where("is_training"), examples.where("NOT is_training")

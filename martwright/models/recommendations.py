@@ -32,7 +32,7 @@ _PAGE_SIZE = 16
 
 
 def recommend_products(sources: Sources, k: int = 5) -> DataFrame:
-    """For each buyer, the `k` best catalogue products that they have not bought, with the `reason`."""
+    """Each buyer's `k` best catalogue products among those not yet bought, with the `reason`."""
     stars = F.expr(f"greatest(least(coalesce(avg(review_score_avg), {_USUAL_STARS}), 5), 1)")
     purchases = materialize(
         sales(sources, PERSON, "product_id", "review_score_avg")
@@ -58,7 +58,7 @@ def recommend_products(sources: Sources, k: int = 5) -> DataFrame:
 
 
 def _ranked_lists(sources: Sources, purchases: DataFrame) -> DataFrame:
-    """`list`, `product_id`, `appeal` and `place`. Appeal is chance of purchase times star rating."""
+    """`list`, `product_id`, `place` and `appeal`: the chance of purchase times the rating."""
     baskets = Baskets(sources)
     companions = baskets.bought_together().selectExpr(
         f"""stack(2,
@@ -97,7 +97,10 @@ def _page_requests(purchases: DataFrame, entries: DataFrame, k: int) -> DataFram
     wanted = (
         lookup(own_lists, lengths, "product_id", HotKeys(purchases, "product_id"), "inner")
         .selectExpr(
-            PERSON, "least(depth, count) AS depth", f"'{_COMPANIONS}' || product_id AS list", "liking"
+            PERSON,
+            "least(depth, count) AS depth",
+            f"'{_COMPANIONS}' || product_id AS list",
+            "liking",
         )
         .union(depths.select(PERSON, "depth", F.lit(_CATALOGUE), F.lit(1.0)))
     )

@@ -18,7 +18,7 @@ _MIN_SPREAD = 1e-9
 
 
 def seller_segments(sources: Sources, segments: int = 5, seed: int = 0) -> DataFrame:
-    """Each seller's volume, review score and lateness, and their k-means `segment` on those three."""
+    """Each seller's volume, review score and lateness, and a k-means `segment` on the three."""
     sellers = materialize(
         sales(sources, "seller_id", "review_score_avg", "is_late_delivery")
         .where("seller_id IS NOT NULL")

@@ -126,19 +126,26 @@ def pair_rows(
 
 
 def with_group_total(
-    rows: DataFrame, key: str, value: Column | str, name: str, *hot: HotKeys
+    rows: DataFrame,
+    key: str,
+    value: Column | str,
+    name: str,
+    *hot: HotKeys,
+    subtotals: DataFrame | None = None,
 ) -> DataFrame:
     """Add as `name` the sum of `value` over all rows with the same non-null key.
 
     A window does this in one pass, but takes each group through one task. So the groups of `hot`
-    keys are cut up for the window, and get their totals from an aggregate instead.
+    keys are cut up for the window, and get their totals from an aggregate instead: over
+    `subtotals`, a cheaper frame with the same sums, if there is one.
     """
     tests = [keys.holds(key) for keys in hot if keys.loads]
     if not tests:
         return rows.withColumn(name, F.sum(value).over(Window.partitionBy(key)))
     is_hot = reduce(operator.or_, tests)
+    hot_rows = (rows if subtotals is None else subtotals).where(is_hot)
     # One row per hot key: a few per shuffle task at most, whatever the size of the table.
-    hot_totals = F.broadcast(rows.where(is_hot).groupBy(key).agg(F.sum(value).alias("_total")))
+    hot_totals = F.broadcast(hot_rows.groupBy(key).agg(F.sum(value).alias("_total")))
     salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id()))
     total = F.coalesce("_total", F.sum(value).over(Window.partitionBy(key, "_salt")))
     return salted.join(hot_totals, key, "left").select(*rows.columns, total.alias(name))

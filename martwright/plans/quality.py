@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.quality import audits, checks, ids, summary
+from martwright.quality import audits, checks, ids
+from martwright.reports import data_quality
 from martwright.reports.marts import SourceMart
 from martwright.sources.tables import Sources
 from martwright.storage.scratch import scratch_folder
@@ -37,30 +38,29 @@ def quality_missing(spark: SparkSession, folder: str) -> DataFrame:
 
 def etl_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """The whole quality table that a load of these sources would store."""
-    sources = Sources.from_parquet(spark, folder)
-    return checks.quality_table(sources, checks.expected_model_rows(sources))
+    return _mart(spark, folder).quality()
 
 
 def quality_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """The quality table summed up in one row."""
-    return summary.quality_kpis(etl_quality_report(spark, folder))
+    return data_quality.quality_kpis(_mart(spark, folder))
 
 
 def quality_checks_by_area(spark: SparkSession, folder: str) -> DataFrame:
     """The number of checks in each area of the quality table."""
-    return summary.checks_by_area(etl_quality_report(spark, folder))
+    return data_quality.checks_by_area(_mart(spark, folder))
 
 
 def quality_area_values(
     spark: SparkSession, folder: str, areas: tuple[str, ...] = checks.AREAS
 ) -> DataFrame:
     """The checks of the chosen areas as numbers for charts."""
-    return summary.area_values(etl_quality_report(spark, folder), areas)
+    return data_quality.area_values(_mart(spark, folder), areas)
 
 
 def warehouse_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, products and converted leads that reach the warehouse with something missing."""
-    return summary.completeness(SourceMart(Sources.from_parquet(spark, folder)))
+    return data_quality.completeness(_mart(spark, folder))
 
 
 def quality_offending_rows(
@@ -79,3 +79,7 @@ def normalize_labels(spark: SparkSession, folder: str) -> DataFrame:
 def order_timeline_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Orders whose times contradict each other or their status."""
     return audits.timeline_issues(Sources.from_parquet(spark, folder)["orders"])
+
+
+def _mart(spark: SparkSession, folder: str) -> SourceMart:
+    return SourceMart(Sources.from_parquet(spark, folder))

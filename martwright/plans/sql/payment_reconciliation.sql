@@ -9,7 +9,8 @@ SELECT order_id, items_total, payment_value_total AS payments_total,
        END AS verdict
 FROM (
     SELECT order_id,
-           (coalesce(sum(price), 0) + coalesce(sum(freight_value), 0))::DECIMAL(28, 2) AS items_total
+           (coalesce(sum(price), 0) + coalesce(sum(freight_value), 0))::DECIMAL(28, 2)
+               AS items_total
     FROM order_items WHERE order_id IS NOT NULL GROUP BY order_id
 )
 FULL JOIN paid USING (order_id)

@@ -7,7 +7,8 @@ FROM (
         'dim_sales_team'
     )
     UNION ALL SELECT 'etl_quality_report', 'table', 39
-    UNION ALL SELECT 'vw_sales_monthly', 'view', count(DISTINCT [purchase_date_key // 100]) FROM sale
+    UNION ALL SELECT 'vw_sales_monthly', 'view', count(DISTINCT [purchase_date_key // 100])
+    FROM sale
     UNION ALL SELECT 'vw_category_performance', 'view', count(DISTINCT category) FROM sale
     UNION ALL SELECT 'vw_lead_funnel', 'view', count(DISTINCT origin) FROM lead
 )

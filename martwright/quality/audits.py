@@ -1,4 +1,4 @@
-"""Closer looks at single sources: label spellings and order timelines."""
+"""Closer looks at single sources: label spellings, translations and order timelines."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from martwright.functions.labels import clean_label, label_or_unknown
 from martwright.operators.combine import union_all
+from martwright.quality.checks import source_notes
 from martwright.sources.tables import Sources
+from martwright.warehouse.dimensions import build_dimension
 from martwright.warehouse.summaries import APPROVED, DELIVERED, PURCHASED, SHIPPED
 
 LABEL_COLUMNS = {
@@ -32,14 +34,21 @@ def label_spellings(sources: Sources) -> DataFrame:
     )
 
 
+def translated_categories(sources: Sources) -> DataFrame:
+    """The category dimension, with a `source_note` on whether it has been translated."""
+    note = F.lit(source_notes(sources).first().value)
+    return build_dimension(sources, "dim_product_category").withColumn("source_note", note)
+
+
 def timeline_issues(orders: DataFrame) -> DataFrame:
     """Per order and `issue`, the rows whose times contradict each other or their status."""
+    marked_delivered = clean_label("order_status") == "delivered"
     issues = {
         "approved_before_purchase": F.col(APPROVED) < F.col(PURCHASED),
         "carrier_before_purchase": F.col(SHIPPED) < F.col(PURCHASED),
         "delivered_before_purchase": F.col(DELIVERED) < F.col(PURCHASED),
         "delivered_before_carrier": F.col(DELIVERED) < F.col(SHIPPED),
-        "delivered_without_date": (clean_label("order_status") == "delivered") & F.isnull(DELIVERED),
+        "delivered_without_date": marked_delivered & F.isnull(DELIVERED),
     }
     found = F.array(*[F.when(test, name) for name, test in issues.items()])
     return (

@@ -48,7 +48,9 @@ ORPHAN_CHECKS = (
     IdCheck("orders_without_reviews", "order_id", "orders", "reviews"),
     IdCheck("items_without_order", "order_id", "order_items", "orders"),
     IdCheck("deals_without_mql", "mql_id", "closed_deals", "mql"),
-    IdCheck("closed_deal_sellers_not_in_marketplace_sellers", "seller_id", "closed_deals", "sellers"),
+    IdCheck(
+        "closed_deal_sellers_not_in_marketplace_sellers", "seller_id", "closed_deals", "sellers"
+    ),
 )
 DUPLICATE_CHECKS = (
     IdCheck("duplicated_order_ids", "order_id", "orders"),

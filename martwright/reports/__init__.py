@@ -1,4 +1,4 @@
-"""The standing reports on sales, delivery, satisfaction and the marketing funnel.
+"""The standing reports on sales, delivery, satisfaction, the marketing funnel and data quality.
 
 Each takes a mart, so it runs on the stored warehouse or straight on the sources. Filters that are
 left out are off. Labels that are missing or unmatched are reported as 'unknown'.

@@ -12,9 +12,9 @@ from martwright.quality.checks import AREAS
 from martwright.reports.marts import Mart
 
 
-def quality_kpis(quality: DataFrame) -> DataFrame:
+def quality_kpis(mart: Mart) -> DataFrame:
     """Checks, areas, orphaned rows and the number of checks for missing values, in one row."""
-    return quality.selectExpr(
+    return mart.quality().selectExpr(
         "count(*) AS total_checks",
         "count(DISTINCT area) AS areas_count",
         "coalesce(sum(if(area = 'relationships', try_cast(value AS bigint), 0)), 0)"
@@ -23,15 +23,16 @@ def quality_kpis(quality: DataFrame) -> DataFrame:
     )
 
 
-def checks_by_area(quality: DataFrame) -> DataFrame:
+def checks_by_area(mart: Mart) -> DataFrame:
     """The number of checks in each area."""
-    return quality.groupBy("area").agg(F.count("*").alias("checks_count"))
+    return mart.quality().groupBy("area").agg(F.count("*").alias("checks_count"))
 
 
-def area_values(quality: DataFrame, areas: Collection[str] = AREAS) -> DataFrame:
+def area_values(mart: Mart, areas: Collection[str] = AREAS) -> DataFrame:
     """The checks of the chosen areas as numbers for charts, lowest first. Notes count as 0."""
     return (
-        quality.where(F.col("area").isin(*areas))
+        mart.quality()
+        .where(F.col("area").isin(*areas))
         .withColumn("value_num", F.expr("coalesce(try_cast(value AS double), 0)"))
         .withColumn("checks_count", F.count("*").over(Window.partitionBy("area")))
         .orderBy("value_num", "area", "check_name")
@@ -40,20 +41,21 @@ def area_values(quality: DataFrame, areas: Collection[str] = AREAS) -> DataFrame
 
 def completeness(mart: Mart) -> DataFrame:
     """Orders, products and converted leads that are in the model with something missing."""
-    per_order = (
+    incomplete_orders = (
         mart.sales("payment_value_total", "review_count")
-        .selectExpr("order_id", "isnull(payment_value_total) unpaid", "isnull(review_count) unrated")
-        .where("unpaid OR unrated")
+        .withColumn("unpaid", F.isnull("payment_value_total"))
+        .withColumn("unreviewed", F.isnull("review_count"))
+        .where("unpaid OR unreviewed")
+        .select("order_id", "unpaid", "unreviewed")
         .distinct()
     )
+    converted = mart.leads("seller_ref").where("is_converted = 1")
     gaps = [
-        per_order.selectExpr(
+        incomplete_orders.selectExpr(
             "count_if(unpaid) AS orders_without_payment",
-            "count_if(unrated) AS orders_without_review",
+            "count_if(unreviewed) AS orders_without_review",
         ),
         mart.products().selectExpr("count_if(category_key IS NULL) AS products_without_category"),
-        mart.leads("seller_ref").selectExpr(
-            "count_if(is_converted = 1 AND seller_ref IS NULL) AS converted_leads_without_seller_key"
-        ),
+        converted.selectExpr("count_if(seller_ref IS NULL) AS converted_leads_without_seller_key"),
     ]
     return union_all(gap.unpivot([], gap.columns, "check_name", "value") for gap in gaps)

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from martwright.operators.combine import union_all
 from martwright.operators.dedup import keep_first
 from martwright.operators.skew import HotKeys, lookup
+from martwright.quality.checks import expected_model_rows, quality_table
 from martwright.sources.tables import Sources
 from martwright.warehouse import members
 from martwright.warehouse.dimensions import build_dimension, resolve_key
 from martwright.warehouse.leads import leads
 from martwright.warehouse.members import CATEGORY, ENGLISH_CATEGORY
 from martwright.warehouse.sales import sales
-from martwright.warehouse.schemas import LEAD_FACT, column_names
+from martwright.warehouse.schemas import LEAD_FACT, QUALITY_TABLE, column_names
 from martwright.warehouse.store import Warehouse
 
 
@@ -51,6 +52,9 @@ class Mart(Protocol):
     def origins(self) -> DataFrame:
         """One row per `origin` of leads."""
 
+    def quality(self) -> DataFrame:
+        """The quality table: `area`, `check_name` and `value`."""
+
 
 class SourceMart:
     """A mart over the raw tables, for answers without a load."""
@@ -84,6 +88,9 @@ class SourceMart:
     def origins(self) -> DataFrame:
         return members.lead_labels(self._sources, "mql", "origin")
 
+    def quality(self) -> DataFrame:
+        return quality_table(self._sources, expected_model_rows(self._sources))
+
 
 class WarehouseMart:
     """A mart over the stored star schema, for answering many questions from one load."""
@@ -122,6 +129,9 @@ class WarehouseMart:
     def origins(self) -> DataFrame:
         return self._warehouse.table("dim_lead_origin")
 
+    def quality(self) -> DataFrame:
+        return self._warehouse.table(QUALITY_TABLE)
+
     def _star(self, fact: DataFrame, columns: tuple[str, ...], **filters: str | None) -> DataFrame:
         """Join the dimensions that the columns and the set filters need."""
         rows = fact

@@ -6,8 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from martwright.quality.summary import completeness
-from martwright.reports import delivery, executive, filters, funnel, sales
+from martwright.reports import data_quality, delivery, executive, filters, funnel, sales
 
 REPORTS: dict[str, Callable[..., DataFrame]] = {
     report.__name__: report
@@ -43,6 +42,9 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         filters.filter_values,
         filters.sales_kpis_for_every_filter,
         filters.top_sellers_for_every_filter,
-        completeness,
+        data_quality.quality_kpis,
+        data_quality.checks_by_area,
+        data_quality.area_values,
+        data_quality.completeness,
     )
 }

@@ -62,7 +62,7 @@ class CsvFolder:
         return Sources.from_frames(self.spark, concurrently(self.spark, readers))
 
     def write(self, sources: Sources, names: Collection[str] = tuple(SOURCES)) -> None:
-        """Export the named sources in the form that `read` expects, to paths that are still free."""
+        """Export the named sources in the form that `read` expects. Nothing is overwritten."""
 
         def export(name: str) -> None:
             writer = sources[name].write.options(**_DIALECT, timestampNTZFormat=_TIME_FORMAT)
@@ -101,8 +101,8 @@ def _read_as_text(spark: SparkSession, path: str) -> DataFrame | None:
 def _should_split(spark: SparkSession, path: str) -> bool:
     """Whether some file is too large for one task, and every line is a whole record.
 
-    A quoted line break cannot be told from a record's end in the middle of a file. Exports that have
-    any are read one file per task, and so should come as many part files.
+    A quoted line break cannot be told from a record's end in the middle of a file. Exports that
+    have any are read one file per task, and so should come as many part files.
     """
     lines = spark.read.text(path)
     task_bytes = spark._jconf.filesMaxPartitionBytes()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from martwright.session import is_local
 from martwright.sources.schemas import SOURCES
 from martwright.storage.table import StoredTable
 
 MAX_BATCH_BYTES = 8 * 2**30
 
 # State that is never expired has to live on disk rather than on the heap.
-_STATE_DEFAULTS = {
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -80,7 +81,7 @@ class LiveTable:
 
         writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(process)
         writer = writer.option("checkpointLocation", f"{self.path}/checkpoint").trigger(**trigger)
-        with _session_defaults(self.stream.sparkSession, _STATE_DEFAULTS):
+        with _state_defaults(self.stream.sparkSession):
             return writer.start()
 
 
@@ -92,8 +93,12 @@ def add_to_totals(table: StoredTable, changes: DataFrame, by: list[str], batch_i
 
 
 @contextmanager
-def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in settings that the session leaves open. A query copies them when it starts."""
+    defaults = dict(_STATE_ON_DISK)
+    if is_local(spark):
+        # State partitions are never coalesced, and each opens stores of its own.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, defaults[name])

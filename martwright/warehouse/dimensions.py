@@ -71,11 +71,13 @@ def build_dimension(sources: Sources, name: str) -> DataFrame:
 def resolve_key(rows: DataFrame, dimension: DataFrame, *labels: str) -> DataFrame:
     """Add the key of a label dimension: null finds the null member, and a miss gives null.
 
-    A built dimension is a written table, so Spark broadcasts it only if its real size allows.
+    A built dimension is a written table, so Spark broadcasts it if its real size allows, and
+    otherwise splits a dominant label itself.
     """
-    key = dimension.columns[0]
-    known = dimension.select(key, F.array(*labels).alias("_labels"))
-    return rows.join(known, F.array(*labels) == F.col("_labels"), "left").drop("_labels")
+    renamed = {label: f"_{label}" for label in labels}
+    keys = dimension.select(dimension.columns[0], *labels).withColumnsRenamed(renamed)
+    matches = [F.col(label).eqNullSafe(F.col(member)) for label, member in renamed.items()]
+    return rows.join(keys, matches, "left").drop(*renamed.values())
 
 
 def _keyed(sources: Sources, name: str) -> DataFrame:

@@ -44,7 +44,12 @@ class OrderBook:
         self._set_aside.upsert(records.where("order_id IS NULL"))
 
         incoming = records.where("order_id IS NOT NULL").withColumn("stored", F.lit(False))
-        merged = self._orders.read().where("file_name IS NOT NULL").withColumn("stored", F.lit(True))
+        merged = (
+            self._orders.read()
+            .where("file_name IS NOT NULL")
+            .join(incoming.select("order_id").distinct(), "order_id", "left_semi")
+            .withColumn("stored", F.lit(True))
+        )
         recency = F.struct("received_at", "file_name", *self._COLUMNS, "stored")
         winners = union_all([incoming, merged]).groupBy("order_id").agg(F.max(recency).alias("row"))
         self._orders.upsert(winners.select("row.*").where("NOT stored").drop("stored"))
@@ -92,7 +97,9 @@ class CustomerDimension:
         stored = self.read().selectExpr(
             "customer_key AS known_key", "customer_id AS known_id", "last_line_no AS known_line_no"
         )
-        matched = accounts.join(stored, F.expr("customer_id <=> known_id"), "left")
+        same_id = F.expr("customer_id <=> known_id")
+        # Narrowing the stored rows first lets a small batch be broadcast instead of shuffling them.
+        matched = accounts.join(stored.join(accounts, same_id, "left_semi"), same_id, "left")
         news = matched.where("known_key IS NULL OR last_line_no > known_line_no")
         last_key = stored.agg(F.max("known_key")).first()[0]
         return news.drop("known_id", "known_line_no"), last_key or 0

@@ -114,11 +114,16 @@ def product_categories(sources: Sources) -> DataFrame:
 def allocate_payments(sources: Sources, sold: DataFrame) -> DataFrame:
     """Add `allocated_payment_value`: each sale's share of what was paid for its order.
 
-    Shares follow `item_total_value` and are not rounded. An order that is not worth more than 0
-    has no shares.
+    `sold` holds all sales of `sources`. Shares follow `item_total_value` and are not rounded. An
+    order that is not worth more than 0 has no shares.
     """
     rows = with_group_total(
-        sold, "order_id", "item_total_value", "order_value", *_hot_orders(sources)
+        sold,
+        "order_id",
+        "item_total_value",
+        "order_value",
+        *_hot_orders(sources),
+        subtotals=sales(sources, "item_total_value"),
     )
     share = F.expr("double(payment_value_total) * double(item_total_value) / double(order_value)")
     allocated = F.when(F.col("order_value") > 0, share)

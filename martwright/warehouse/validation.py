@@ -57,7 +57,7 @@ def audit(warehouse: Warehouse, tables: Collection[str] = REQUIRED_TABLES) -> Da
 
 
 def validate(spark: SparkSession, path: str) -> None:
-    """Raise `InvalidWarehouseError` unless the warehouse at `path` is complete and its keys sound."""
+    """Raise `InvalidWarehouseError` unless the warehouse at `path` is complete and sound."""
     faulty = audit(Warehouse.open(spark, path)).where(
         "NOT present OR null_keys > 0 OR duplicate_keys > 0"
     )

@@ -44,7 +44,8 @@ def test_recurring_pairs_whichever_orders_count_as_large(spark, orders, shared,
         for (a, b), count in shared.items()
         if a < b and count >= 2
     ]
-    assert_same_rows(Baskets(basket_sources(spark, orders), large, tile).bought_together(), expected)
+    baskets = Baskets(basket_sources(spark, orders), large, tile)
+    assert_same_rows(baskets.bought_together(), expected)
 
 
 @pytest.mark.parametrize("plans", [None, "large_table_plans"])

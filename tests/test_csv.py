@@ -50,8 +50,10 @@ def parse_in_python(text, source):
         return value
 
     records = csv.DictReader(io.StringIO(text.removeprefix("\N{BYTE ORDER MARK}"), newline=""))
-    schema = SOURCES[source].schema
-    return [tuple(typed(row.get(field.name), field.dataType) for field in schema) for row in records]
+    return [
+        tuple(typed(record.get(field.name), field.dataType) for field in SOURCES[source].schema)
+        for record in records
+    ]
 
 
 def parse_drop(spark, text, source, *columns):
@@ -68,7 +70,9 @@ def test_received_files_parse_as_python_parses_them(spark, full_folder, source,
         f"SELECT file_name, csv_text FROM csv_drops WHERE source_name = '{source}'"
     )
     expected = [
-        (name, *record) for name, text in files.fetchall() for record in parse_in_python(text, source)
+        (name, *record)
+        for name, text in files.fetchall()
+        for record in parse_in_python(text, source)
     ]
     assert_same_rows(job(spark, full_folder), expected)
 
@@ -193,7 +197,8 @@ def test_control_totals_by_column_type(spark):
         {"order_id": "", "price": -0.25, "shipping_limit_date": "2024-01-01"},
         {},
     ]
-    found = {row[:2]: row[2:] for row in rows(control_totals(make_sources(spark, order_items=items)))}
+    totals = control_totals(make_sources(spark, order_items=items))
+    found = {row[:2]: row[2:] for row in rows(totals)}
     first, last = datetime(2024, 1, 1), datetime(2024, 1, 2)
     assert found["order_items", "order_id"] == (3, 1, 2, None, None, None)
     assert found["order_items", "price"] == (3, 1, None, 1.0, None, None)

@@ -41,7 +41,9 @@ def test_a_day_has_24_hours_in_every_zone(spark, zone):
     orders = source_frame(spark, "orders", [{PURCHASED: "2017-10-15", DELIVERED: "2017-10-16"}])
     with settings(spark, {"spark.sql.session.timeZone": zone}):
         measured = orders.select(
-            date_key(PURCHASED), days_between(PURCHASED, DELIVERED), days_between(DELIVERED, PURCHASED)
+            date_key(PURCHASED),
+            days_between(PURCHASED, DELIVERED),
+            days_between(DELIVERED, PURCHASED),
         )
         assert rows(measured) == [(20171015, 1.0, -1.0)]
 

@@ -25,11 +25,12 @@ def test_the_latest_record_wins_in_whatever_order_files_are_merged(spark, tmp_pa
         order_file("a.csv", 2, "known,shipped", "tied,", "tied,b", "tied,a"),
         order_file("b.csv", 2, "known,NULL"),
     ]
-    stored = ["known", "known", "untouched", "untouched", None]
+    stored = [
+        {"order_id": order, "order_status": "old"}
+        for order in ("known", "known", "untouched", "untouched", None)
+    ]
     book = OrderBook(spark, str(tmp_path))
-    book.start_from(
-        source_frame(spark, "orders", [{"order_id": order, "order_status": "old"} for order in stored])
-    )
+    book.start_from(source_frame(spark, "orders", stored))
     for batch in arrivals:
         book.merge(source_frame(spark, "csv_drops", [files[index] for index in batch]))
 
@@ -81,7 +82,7 @@ def test_customer_keys_never_change_and_repeated_batches_do_nothing(
 
 
 @pytest.mark.usefixtures("large_table_plans")
-def test_late_rows_of_every_source_bring_the_fact_level_with_a_rebuild(spark, messy_folder, tmp_path):
+def test_merging_late_rows_of_every_source_equals_a_rebuild(spark, messy_folder, tmp_path):
     sources = Sources.from_parquet(spark, messy_folder)
     names = ("orders", "order_items", "payments", "reviews")
     is_late = F.expr("hash(*) % 5 = 0")
@@ -90,7 +91,8 @@ def test_late_rows_of_every_source_bring_the_fact_level_with_a_rebuild(spark, me
     fact = IncrementalOrderFact(spark, str(tmp_path))
     fact.rebuild(early)
 
-    rebuilt = sql.with_shared_relations(f"SELECT {', '.join(fact.read().columns)} FROM allocated_sale")
+    columns = ", ".join(fact.read().columns)
+    rebuilt = sql.with_shared_relations(f"SELECT {columns} FROM allocated_sale")
     for _ in range(2):
         fact.merge(early, late)
         assert_matches_sql(fact.read(), rebuilt, messy_folder)

@@ -1,4 +1,4 @@
-"""Models are judged on rows that they did not learn from, and must cope with messy input."""
+"""Models are scored on rows that they did not learn from, and must cope with messy input."""
 
 import math
 from collections import Counter, defaultdict
@@ -21,7 +21,8 @@ from tests.support import assert_same_rows, duckdb_over, make_sources, rows
 
 LABELS = """
     SELECT order_id, max(bought_at) >= '2024-07-01' AS held_out,
-           (max(order_delivered_customer_date) > max(order_estimated_delivery_date))::INT AS is_late,
+           (max(order_delivered_customer_date) > max(order_estimated_delivery_date))::INT
+               AS is_late,
            epoch(max(order_delivered_customer_date) - max(bought_at)) / 86400 AS delivery_days,
            (max(review_score_avg) <= 2)::INT AS is_low
     FROM order_row LEFT JOIN reviewed USING (order_id)
@@ -62,7 +63,8 @@ def test_classifiers_rank_held_out_rows_well(spark, full_folder, model, floor):
 
 
 def test_delivery_days_beat_the_median(spark, full_folder):
-    ((median,),) = ask(full_folder, f"SELECT median(delivery_days) FROM ({LABELS}) WHERE NOT held_out")
+    training_median = f"SELECT median(delivery_days) FROM ({LABELS}) WHERE NOT held_out"
+    ((median,),) = ask(full_folder, training_median)
     scored = models.delivery_days_model(spark, full_folder).toPandas().dropna()
     error = (scored.delivery_days - scored.predicted_days).abs().mean()
     assert error <= 0.7 * (scored.delivery_days - median).abs().mean()
@@ -94,14 +96,16 @@ def test_predictions_at_purchase_ignore_what_happened_afterwards(spark, sample_f
 @pytest.mark.parametrize("earlier_leads", [0, 3])
 def test_leads_are_scored_without_history_or_without_any_deal(spark, earlier_leads):
     history = [{"mql_id": str(n), "first_contact_date": "2023-01-01"} for n in range(earlier_leads)]
-    sources = make_sources(spark, mql=[*history, {"mql_id": "new", "first_contact_date": "2024-07-01"}])
+    new = {"mql_id": "new", "first_contact_date": "2024-07-01"}
+    sources = make_sources(spark, mql=[*history, new])
     ((lead, label, probability),) = rows(lead_conversion(sources, models.DEFAULT_CUTOFF))
     assert (lead, label) == ("new", 0) and 0 <= probability <= 0.5
 
 
 def test_segments_are_compact(spark, full_folder):
     sellers = models.seller_segments(spark, full_folder).toPandas()
-    points = sellers[["avg_review_score", "late_rate_pct"]].assign(size=np.log(sellers.orders_count))
+    sellers["size"] = np.log(sellers.orders_count)
+    points = sellers[["size", "avg_review_score", "late_rate_pct"]]
     points = points.fillna(points.mean())
     points = (points - points.mean()) / points.std()
     centres = points.groupby(sellers.segment).mean()
@@ -115,7 +119,8 @@ def test_segments_are_compact(spark, full_folder):
 def test_every_messy_seller_gets_its_figures_and_a_segment(spark, messy_folder):
     sellers = rows(models.seller_segments(spark, messy_folder))
     figures = """
-        SELECT seller_id, count(DISTINCT order_id), avg(review_score_avg), avg(100 * is_late_delivery)
+        SELECT seller_id, count(DISTINCT order_id), avg(review_score_avg),
+               avg(100 * is_late_delivery)
         FROM sale WHERE seller_id IS NOT NULL GROUP BY seller_id
     """
     assert_same_rows([row[:-1] for row in sellers], ask(messy_folder, figures))

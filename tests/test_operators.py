@@ -36,7 +36,8 @@ def test_numbers_restart_in_each_group(spark):
 
 
 def test_running_totals_are_exact_across_partitions(spark):
-    amounts = spark.range(0, 200, 1, 5).selectExpr("cast((id - 50) * 1234567890123.01 AS dec(18, 2)) v")
+    amount = "cast((id - 50) * 1234567890123.01 AS decimal(18, 2)) AS v"
+    amounts = spark.range(0, 200, 1, 5).selectExpr(amount)
     ordered = sorted((value for (value,) in rows(amounts)), reverse=True)
     expected = [
         (value, position, running, sum(ordered))

@@ -2,8 +2,8 @@
 
 import pytest
 
-from martwright.quality import ids, summary
-from martwright.reports import delivery, funnel, sales
+from martwright.quality import ids
+from martwright.reports import data_quality, delivery, funnel, sales
 from martwright.reports.marts import SourceMart
 from martwright.sources.tables import Sources
 from martwright.warehouse.summaries import DELIVERED, PROMISED, PURCHASED
@@ -22,7 +22,9 @@ def test_an_order_weighs_once_per_item_and_undated_sales_come_first(spark):
             {"order_id": "one", PURCHASED: "2024-05-31 23:59"},
             {"order_id": "undated"},
         ],
-        order_items=[{"order_id": order, "price": 2} for order in ["three"] * 3 + ["one", "undated"]],
+        order_items=[
+            {"order_id": order, "price": 2} for order in ["three"] * 3 + ["one", "undated"]
+        ],
         reviews=[{"order_id": "three", "review_score": 5}, {"order_id": "one", "review_score": 1}],
     )
     assert rows(sales.monthly_sales(shop)) == [
@@ -93,7 +95,8 @@ def test_equally_converting_segments_rank_by_name(spark):
         spark,
         mql=[{"mql_id": str(number)} for number in range(len(segments))],
         closed_deals=[
-            {"mql_id": str(number), "business_segment": name} for number, name in enumerate(segments)
+            {"mql_id": str(number), "business_segment": name}
+            for number, name in enumerate(segments)
         ],
     )
     expected = [(name, 5, 5, 100.0, None) for name in names[:15]]
@@ -121,7 +124,7 @@ def test_reports_come_sorted(spark, sample_folder, report, column, descending):
 
 
 @pytest.mark.usefixtures("large_table_plans")
-def test_monthly_sales_shuffle_each_table_once_and_read_no_spare_column(spark, sample_folder, capsys):
+def test_monthly_sales_shuffle_each_table_once_and_prune_columns(spark, sample_folder, capsys):
     sales.monthly_sales(SourceMart(Sources.from_parquet(spark, sample_folder))).explain("formatted")
     plan = capsys.readouterr().out
     shuffles = [line for line in plan.splitlines() if "hashpartitioning" in line]
@@ -144,10 +147,7 @@ def test_quality_checks_count_rows_and_treat_null_as_an_id(spark):
 
 
 def test_chosen_quality_areas_come_as_numbers_lowest_first(spark):
-    quality = spark.sql(
-        "VALUES ('missing', 'a', '10'), ('missing', 'b', '9'), ('source_notes', 'c', 'available'),"
-        " ('raw_rows', 'd', '1') AS t(area, check_name, value)"
-    )
-    chosen = summary.area_values(quality, ["missing", "source_notes"])
-    expected = [("c", 0.0, 1), ("b", 9.0, 2), ("a", 10.0, 2)]
-    assert rows(chosen, "check_name", "value_num", "checks_count") == expected
+    shop = mart(spark, orders=[{}] * 10, reviews=[{}] * 9)
+    chosen = data_quality.area_values(shop, ["missing", "source_notes"])
+    expected = [(0.0, 4), (0.0, 4), (0.0, 1), (9.0, 4), (10.0, 4)]
+    assert rows(chosen, "value_num", "checks_count") == expected

@@ -65,10 +65,10 @@ def test_a_small_table_is_not_sampled(spark):
         assert HotKeys(unreadable, "key").loads == {}
 
 
-def test_group_totals_avoid_a_window_over_a_hot_key(spark, capsys):
-    facts = table(spark, 600, "'7'").dropna()
-    totalled = with_group_total(facts, "key", "value", "total", HotKeys(facts, "key"))
-    expected = facts.withColumn("total", F.sum("value").over(Window.partitionBy("key")))
-    assert_same_rows(totalled, rows(expected))
-    totalled.explain()
-    assert "Window" not in capsys.readouterr().out
+def test_group_totals_are_whole_although_the_hot_group_is_cut_up(spark):
+    facts = table(spark, 6000, "'7'").dropna()
+    expected = rows(facts.withColumn("total", F.sum("value").over(Window.partitionBy("key"))))
+    with settings(spark, {"spark.sql.shuffle.partitions": 32}):
+        totalled = with_group_total(facts, "key", "value", "total", HotKeys(facts, "key"))
+        assert_same_rows(totalled, expected)
+        assert largest_task_share(totalled.where("total >= 0")) < 0.1

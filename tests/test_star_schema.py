@@ -54,8 +54,10 @@ def test_sellers_known_only_from_deals_come_last(spark):
         sellers=lines({"seller_id": "s2", "seller_state": "KAV"}, {"seller_state": "ORU"}),
         closed_deals=[{"seller_id": seller} for seller in ("s2", "s1", "s1", "s0", None)],
     )
-    sellers = build_dimension(sources, "dim_seller").select("seller_key", "seller_id", "seller_state")
-    assert_same_rows(sellers, [(1, "s2", "KAV"), (2, None, "ORU"), (3, "s0", None), (4, "s1", None)])
+    assert_same_rows(
+        build_dimension(sources, "dim_seller").select("seller_key", "seller_id", "seller_state"),
+        [(1, "s2", "KAV"), (2, None, "ORU"), (3, "s0", None), (4, "s1", None)],
+    )
 
 
 def test_spellings_of_a_category_share_one_member_and_null_has_the_last_key(spark):
@@ -71,7 +73,8 @@ def test_spellings_of_a_category_share_one_member_and_null_has_the_last_key(spar
         ),
     )
     built = build_dimensions(sources, ["dim_product_category", "dim_product"])
-    assert_same_rows(built["dim_product_category"], [(1, "a", "a"), (2, "b", "bees"), (3, None, None)])
+    members = [(1, "a", "a"), (2, "b", "bees"), (3, None, None)]
+    assert_same_rows(built["dim_product_category"], members)
     keys = built["dim_product"].select("product_key", "category_key")
     assert_same_rows(keys, [(1, 2), (2, 2), (3, 1), (4, 3)])
 
@@ -147,8 +150,9 @@ def test_order_fact_grain_and_payment_shares(spark):
         customers=lines({}),
     )
     fact = order_fact(sources, build_dimensions(sources, ORDER_FACT_DIMENSIONS))
+    payment_columns = ("payment_value_total", "allocated_payment_value", "payment_type_key")
     assert_same_rows(
-        fact.select("order_id", "payment_value_total", "allocated_payment_value", "payment_type_key"),
+        fact.select("order_id", *payment_columns),
         [
             ("split", 120, 30.0, 1),
             ("split", 120, 90.0, 1),
@@ -164,7 +168,7 @@ def test_order_fact_grain_and_payment_shares(spark):
 def test_any_deal_converts_a_lead_and_unknown_is_not_invented(spark):
     sources = make_sources(
         spark,
-        mql=[{"mql_id": lead, "first_contact_date": "2024-03-02"} for lead in ("a", "b", "c", None)],
+        mql=[{"mql_id": lead, "first_contact_date": "2024-03-02"} for lead in (*"abc", None)],
         closed_deals=[
             {"mql_id": "a", "business_segment": "toys"},
             {"mql_id": "b", "business_segment": "Toys", "won_date": "2024-03-01"},
@@ -172,9 +176,13 @@ def test_any_deal_converts_a_lead_and_unknown_is_not_invented(spark):
         ],
     )
     fact = lead_fact(sources, build_dimensions(sources, LEAD_FACT_DIMENSIONS))
+    keys = ("business_segment_key", "lead_type_key")
     assert_same_rows(
-        fact.select(
-            "mql_id", "is_converted", "conversion_delay_days", "business_segment_key", "lead_type_key"
-        ),
-        [("a", 1, None, 1, 1), ("b", 1, -1.0, 1, 1), ("c", 0, None, None, 1), (None, 0, None, None, 1)],
+        fact.select("mql_id", "is_converted", "conversion_delay_days", *keys),
+        [
+            ("a", 1, None, 1, 1),
+            ("b", 1, -1.0, 1, 1),
+            ("c", 0, None, None, 1),
+            (None, 0, None, None, 1),
+        ],
     )

@@ -48,9 +48,10 @@ def test_stops_before_and_after_a_write_neither_lose_nor_repeat_rows(
 
     arrive(1)
     for stop in (stop_before_publishing, stop_after_publishing):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-            patch.setattr(CommitLog, "publish", stop)
+        monkeypatch.setattr(CommitLog, "publish", stop)
+        with pytest.raises(StreamingQueryException, match="stopped"):
             JOBS[job](spark, str(folder), output)
+    monkeypatch.undo()
 
     arrive(2)
     assert_matches_sql(JOBS[job](spark, str(folder), output), sql.statement(job), str(folder))

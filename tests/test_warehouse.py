@@ -73,7 +73,8 @@ def test_reports_agree_between_warehouse_and_sources(spark, home, warehouse, nam
 
 def test_a_year_filter_reads_only_that_year(warehouse, capsys):
     WarehouseMart(warehouse).sales(year=2024).explain("formatted")
-    (pruning,) = [line for line in capsys.readouterr().out.splitlines() if "PartitionFilters" in line]
+    plan = capsys.readouterr().out
+    (pruning,) = [line for line in plan.splitlines() if "PartitionFilters" in line]
     assert "= 2024" in pruning
 
 
@@ -95,7 +96,7 @@ def test_invalid_sql_is_reported(warehouse):
         catalog.run_sql(warehouse, "SELECT no_such_column FROM dim_date")
 
 
-def test_a_stopped_load_shows_nothing_and_a_rerun_leaves_nothing_stale(spark, home, tmp_path, capsys):
+def test_a_stopped_load_is_invisible_and_a_rerun_replaces_all(spark, home, tmp_path, capsys):
     path = str(shutil.copytree(home / "dw", tmp_path / "dw"))
     customers_before = Warehouse.open(spark, path).table("dim_customer").count()
     sources = make_sources(
@@ -150,6 +151,9 @@ def test_commands_show_or_save_their_results(spark, home, messy_folder, tmp_path
     assert main(["sql", f"{home}/dw", "SELECT :word AS said", "--param", "word=a=b"]) == 0
     assert "a=b" in capsys.readouterr().out
 
+    assert main(["totals", f"{home}/csv", "--file", "categories=absent.csv"]) == 0
+    assert "product_category_name_english|0 " in capsys.readouterr().out
+
     top = ["report", "top_sellers", f"{home}/dw", "--year", "2024", "--k", "3"]
     assert main([*top, "--save", f"{tmp_path}/top"]) == 0
     assert spark.read.parquet(f"{tmp_path}/top").count() == 3
