@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from martwright.session import build_session
 from tests.messy_tables import messy_tables
-from tests.support import ALL_SOURCES, add_source_file, settings
+from tests.support import ALL_SOURCES, LARGE_TABLE_SETTINGS, add_source_file, settings
 
 
 @pytest.fixture(scope="session")
@@ -31,13 +31,7 @@ def spark() -> SparkSession:
 
 @pytest.fixture
 def large_table_plans(spark: SparkSession) -> Iterator[None]:
-    """Plan small tables like huge ones: no broadcasts, several partitions, hot keys salted."""
-    values = {
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.coalescePartitions.enabled": False,
-        "spark.sql.shuffle.partitions": 3,
-    }
-    with settings(spark, values):
+    with settings(spark, LARGE_TABLE_SETTINGS):
         yield
 
 

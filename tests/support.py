@@ -22,6 +22,13 @@ Record = Mapping[str, object]
 
 ALL_SOURCES = {**SOURCES, "csv_drops": CSV_DROPS}
 
+# Plan small tables like huge ones: no broadcasts, several partitions, hot keys salted.
+LARGE_TABLE_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.shuffle.partitions": 3,
+}
+
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 

@@ -1,42 +1,43 @@
 """Every job with a fixed result against its independent statement in SQL."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from martwright.plans import sql
 from martwright.plans.registry import JOBS
 from martwright.warehouse.schemas import LEAD_FACT, ORDER_FACT
-from tests.support import assert_matches_sql, rows
+from tests.support import LARGE_TABLE_SETTINGS, assert_matches_sql, rows, settings
 
 UNSCALABLE_STEPS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython")
+JOBS_AT_ONCE = 6
 
 
 def check_job(spark, job, folder):
     result = JOBS[job](spark, folder)
+    assert not UNSCALABLE_STEPS.search(result._jdf.queryExecution().executedPlan().toString())
     if job in (ORDER_FACT, LEAD_FACT):
         keys = sorted(key for (key,) in rows(result, result.columns[0]))
         assert keys == list(range(1, len(keys) + 1))
         result = result.drop(result.columns[0])
     assert_matches_sql(result, sql.statement(job), folder)
-    return result
 
 
-@pytest.mark.parametrize("job", sql.stated_jobs())
-def test_on_sample_tables(spark, job, sample_folder):
-    check_job(spark, job, sample_folder)
+@pytest.fixture(scope="module", params=["sample_folder", "messy_folder", "empty_folder"])
+def outcomes(spark, request):
+    """Each job's finished check on one set of tables. Jobs this small leave most cores idle."""
+    folder = request.getfixturevalue(request.param)
+    plans = LARGE_TABLE_SETTINGS if request.param == "messy_folder" else {}
+    with settings(spark, plans), ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        return {job: pool.submit(check_job, spark, job, folder) for job in sql.stated_jobs()}
 
 
-@pytest.mark.usefixtures("large_table_plans")
 @pytest.mark.parametrize("job", sql.stated_jobs())
-def test_on_messy_and_skewed_tables(spark, job, messy_folder, capsys):
-    check_job(spark, job, messy_folder).explain()
-    assert not UNSCALABLE_STEPS.search(capsys.readouterr().out)
+def test_the_result_equals_the_statement(outcomes, job):
+    outcomes[job].result()
 
 
-@pytest.mark.parametrize("job", JOBS)
-def test_on_empty_tables(spark, job, empty_folder):
-    if job in sql.stated_jobs():
-        check_job(spark, job, empty_folder)
-    else:
-        assert rows(JOBS[job](spark, empty_folder)) == []
+@pytest.mark.parametrize("job", sorted(JOBS.keys() - sql.stated_jobs()))
+def test_other_jobs_give_no_rows_for_empty_tables(spark, empty_folder, job):
+    assert rows(JOBS[job](spark, empty_folder)) == []
