@@ -17,7 +17,8 @@ from martwright.reports.marts import WarehouseMart
 from martwright.reports.registry import REPORTS
 from martwright.session import build_session
 from martwright.sources.control_totals import control_totals
-from martwright.sources.csv_files import CsvFolder, MissingSourcesError
+from martwright.sources.csv_files import CsvFolder, MissingSourcesError, UnreadableSourceError
+from martwright.sources.schemas import UnknownSourceError
 from martwright.storage.commits import CommitLog
 from martwright.storage.table import MissingTableError
 from martwright.warehouse import catalog
@@ -25,7 +26,14 @@ from martwright.warehouse.load import full_refresh
 from martwright.warehouse.store import Warehouse
 from martwright.warehouse.validation import InvalidWarehouseError, validate
 
-_USER_ERRORS = (MissingSourcesError, MissingTableError, InvalidWarehouseError, AnalysisException)
+_USER_ERRORS = (
+    AnalysisException,
+    InvalidWarehouseError,
+    MissingSourcesError,
+    MissingTableError,
+    UnknownSourceError,
+    UnreadableSourceError,
+)
 
 
 def _or_all(read: Callable[[str], object]) -> Callable[[str], object]:
@@ -56,8 +64,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("martwright").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session(settings=dict(args.conf))
     try:
-        args.command(SparkSession.getActiveSession() or build_session(), args)
+        args.command(spark, args)
     except _USER_ERRORS as error:
         print(error, file=sys.stderr)
         return 1
@@ -120,6 +129,7 @@ def _options(args: argparse.Namespace) -> dict[str, object]:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="martwright", description=__doc__)
+    _add_assignments(parser, "--conf", "KEY=VALUE", "a Spark setting, over the recommended ones")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, command: Callable[..., None], *positionals: str) -> argparse.ArgumentParser:

@@ -44,7 +44,7 @@ def recommend_products(sources: Sources, k: int = 5) -> DataFrame:
     requests = materialize(_page_requests(purchases, entries, k))
     pages = entries.withColumn("page", _page(F.expr(f"(place - 1) div {_PAGE_SIZE}")))
     candidates = (
-        lookup(requests, pages, "page", HotKeys(requests, "page"), "inner")
+        lookup(requests, pages, "page", HotKeys(requests, "page", spread_by=[PERSON]), "inner")
         .where("place <= depth")
         .join(purchases, [PERSON, "product_id"], "left_anti")
         .groupBy(PERSON, "product_id")

@@ -14,6 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martwright.operators.sizing import is_small
 from martwright.operators.skew import HotKeys, lookup
 from martwright.storage.scratch import materialize
 
@@ -71,7 +72,7 @@ def _place(frame: DataFrame, order_by: Ordering) -> DataFrame:
 
 
 def _row_number(placed: DataFrame) -> Column:
-    if len(placed.inputFiles()) <= 1:
+    if is_small(placed) and len(placed.inputFiles()) <= 1:
         return F.col("_place")
     return _by_range(_range_starts(placed, F.count("*")), "bigint") + F.col("_place")
 

@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import math
 import operator
+from collections.abc import Sequence
 from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.operators.combine import union_all
+from martwright.operators.sizing import is_small, shuffle_tasks
 
 # A key is hot when it alone fills this share of an average shuffle task.
 HOT_TASK_SHARE = 0.5
@@ -24,25 +26,17 @@ MIN_SIGHTINGS = 5
 SALTS_PER_TASK = 4
 
 
-def estimated_bytes(frame: DataFrame) -> int:
-    """The optimiser's estimate of a frame's size. No job is run."""
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-
-
-def is_small(frame: DataFrame) -> bool:
-    """Whether a frame lies within the session's broadcast threshold."""
-    return estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
 class HotKeys:
     """The keys of a table that are too frequent for one task, found on first use.
 
     `table` should be cheap to scan. Its hot keys also serve frames filtered or widened from it.
+    Where a join multiplies the hot rows, `spread_by` names columns that cut them up more finely.
     """
 
-    def __init__(self, table: DataFrame, key: Column | str) -> None:
+    def __init__(self, table: DataFrame, key: Column | str, spread_by: Sequence[str] = ()) -> None:
         self._table = table
         self._key = key
+        self._spread_by = spread_by
 
     @cached_property
     def possible(self) -> bool:
@@ -55,7 +49,7 @@ class HotKeys:
         rows = self._table.count() if self.possible else 0
         if not rows:
             return {}
-        tasks = self._table.sparkSession._jconf.numShufflePartitions()
+        tasks = shuffle_tasks(self._table.sparkSession)
         per_task = min(SAMPLED_ROWS_PER_TASK, rows / tasks)
         sample = self._table.sample(min(per_task * tasks / rows, 1.0), seed=0)
         threshold = max(HOT_TASK_SHARE * per_task, MIN_SIGHTINGS)
@@ -73,7 +67,10 @@ class HotKeys:
         The salt comes from the row's partition: unlike a hash it also spreads identical rows, and
         unlike a random number it is the same when a lost task is run again.
         """
-        return F.when(self.holds(key), F.spark_partition_id() % self._salts).otherwise(0)
+        part = F.spark_partition_id()
+        if self._spread_by:
+            part = F.hash(part, *self._spread_by)
+        return F.when(self.holds(key), F.pmod(part, F.lit(self._salts))).otherwise(0)
 
     def every_salt(self, key: str) -> Column:
         """Repeats a row for each part of its key."""

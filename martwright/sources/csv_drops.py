@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.sources.fields import PLAIN_TIMES, typed_field
+from martwright.sources.fields import STRICT, typed_field
 from martwright.sources.schemas import SOURCES
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -43,7 +43,7 @@ def read_drops(drops: DataFrame, source_name: str) -> DataFrame:
         _unquote(F.expr(f"get(fields, places[{index}] - 1)")).alias(name)
         for index, name in enumerate(schema.names)
     ]
-    typed = [typed_field(field, PLAIN_TIMES) for field in schema]
+    typed = [typed_field(field, STRICT) for field in schema]
     return records.select(*origin, *bound).select(*origin, *typed)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from functools import partial
@@ -11,12 +12,14 @@ from pyspark.sql import functions as F
 
 from martwright.operators.combine import concurrently
 from martwright.operators.ranking import number_rows
-from martwright.operators.skew import estimated_bytes
-from martwright.sources.fields import ISO_TIMES, typed_field
+from martwright.operators.sizing import bytes_per_scan_task, estimated_bytes
+from martwright.sources.fields import LENIENT, typed_field
 from martwright.sources.schemas import LINE_NO, SOURCES, require_source_names
 from martwright.sources.tables import Sources, empty_table
 from martwright.storage import files
 
+logger = logging.getLogger(__name__)
+
 # RFC 4180: quotes are doubled, and backslashes and padding are plain data.
 _DIALECT = {
     "header": True,
@@ -35,6 +38,10 @@ class MissingSourcesError(FileNotFoundError):
         self.missing = missing
 
 
+class UnreadableSourceError(ValueError):
+    """An export has none of its columns, as happens with a wrong file or delimiter."""
+
+
 @dataclass(frozen=True)
 class CsvFolder:
     """The CSV exports in `folder`. `file_names` holds those not named after their table."""
@@ -76,11 +83,14 @@ class CsvFolder:
         if text is None:
             return empty_table(self.spark, schema)
         present = [column for column in schema.names if column in text.columns]
+        if not present:
+            raise UnreadableSourceError(f"{self.path(name)} has none of {', '.join(schema.names)}")
         if LINE_NO in schema.names and LINE_NO not in present:
             text = _number_lines(text, present)
-        absent = [column for column in schema.names if column not in text.columns]
-        text = text.withColumns({column: F.lit(None).cast("string") for column in absent})
-        return text.select(*[typed_field(column, ISO_TIMES) for column in schema])
+        if absent := [column for column in schema.names if column not in text.columns]:
+            logger.warning("%s lacks %s; reading null", self.path(name), ", ".join(absent))
+            text = text.withColumns({column: F.lit(None).cast("string") for column in absent})
+        return text.select(*[typed_field(column, LENIENT) for column in schema])
 
 
 def _read_as_text(spark: SparkSession, path: str) -> DataFrame | None:
@@ -105,7 +115,7 @@ def _should_split(spark: SparkSession, path: str) -> bool:
     have any are read one file per task, and so should come as many part files.
     """
     lines = spark.read.text(path)
-    task_bytes = spark._jconf.filesMaxPartitionBytes()
+    task_bytes = bytes_per_scan_task(spark)
     if estimated_bytes(lines) <= task_bytes:
         return False
     oversized = spark.read.format("binaryFile").load(path).where(F.col("length") > task_bytes)

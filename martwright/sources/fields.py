@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegralType, StringType, StructField, TimestampNTZType
@@ -29,26 +31,38 @@ MISSING_MARKERS = (
     "null",
 )
 
+
+@dataclass(frozen=True)
+class Notation:
+    """The patterns that times and integers must match to be read."""
+
+    time: str
+    integer: str
+
+
 _DAY = r"(?!0000)\d{4}-\d{2}-\d{2}"
-_INTEGER = r"[+-]?\d+"
 
-# 2025-01-07 or 2025-01-07 09:30:00.
-PLAIN_TIMES = _DAY + r"( \d{2}:\d{2}:\d{2})?"
-# Also with a T before the time, without seconds, or with fractions of a second.
-ISO_TIMES = _DAY + r"([ T]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?"
+# 2025-01-07 or 2025-01-07 09:30:00, and integers in digits.
+STRICT = Notation(_DAY + r"( \d{2}:\d{2}:\d{2})?", r"[+-]?\d+")
+
+# Also padding, other ISO times, and integers such as 5.0, which exporters write for a column that
+# has gaps.
+LENIENT = Notation(" *" + _DAY + r"([ T]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)? *", r" *[+-]?\d+(\.0*)? *")
 
 
-def typed_field(field: StructField, time_pattern: str) -> Column:
+def typed_field(field: StructField, notation: Notation) -> Column:
     """The text column named like `field`, converted to the field's type."""
     text = f"`{field.name}`"
-    value = f"try_cast({text} AS {field.dataType.simpleString()})"
+    data_type = field.dataType.simpleString()
+    value = f"try_cast({text} AS {data_type})"
     match field.dataType:
         case StringType():
             readable = f"{text} NOT IN ({', '.join(map(repr, MISSING_MARKERS))})"
         case TimestampNTZType():
-            readable = rf"{text} RLIKE r'\A{time_pattern}\z'"
+            readable = rf"{text} RLIKE r'\A{notation.time}\z'"
         case IntegralType():
-            readable = rf"{text} RLIKE r'\A{_INTEGER}\z'"
+            readable = rf"{text} RLIKE r'\A{notation.integer}\z'"
+            value = f"try_cast(substring_index({text}, '.', 1) AS {data_type})"
         case DoubleType():
             readable = f"NOT isnan({value})"
         case _:

@@ -164,7 +164,11 @@ CSV_DROPS = Source(
 )
 
 
+class UnknownSourceError(ValueError):
+    """A name is not that of a source."""
+
+
 def require_source_names(names: Iterable[str]) -> None:
-    """Raise `ValueError` unless each name is that of a source."""
+    """Raise `UnknownSourceError` unless each name is that of a source."""
     if unknown := sorted(set(names) - SOURCES.keys()):
-        raise ValueError(f"Not a source: {', '.join(unknown)}. Choose from {', '.join(SOURCES)}")
+        raise UnknownSourceError(f"Unknown sources {unknown}; choose from {', '.join(SOURCES)}")

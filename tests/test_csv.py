@@ -13,7 +13,7 @@ from martwright.plans import ingest
 from martwright.quality.checks import TRANSLATIONS_MISSING, source_notes
 from martwright.sources.control_totals import control_totals
 from martwright.sources.csv_drops import read_drops
-from martwright.sources.csv_files import CsvFolder, MissingSourcesError
+from martwright.sources.csv_files import CsvFolder, MissingSourcesError, UnreadableSourceError
 from martwright.sources.fields import MISSING_MARKERS
 from martwright.sources.schemas import INT, SOURCES, TIME
 from martwright.sources.tables import Sources
@@ -99,7 +99,7 @@ def test_a_bad_value_never_costs_a_record(spark, tmp_path):
         "\r\n"
         'five,x,2025-02-30,"NA"\r\n'
         "2147483648,x,2025-01-07 09:30:00,na,surplus\r\n"
-        "4.0,x,2025-01-07 25:00:00\r\n"
+        "4.5,x,2025-01-07 25:00:00\r\n"
         ",,,\r\n"
         "3"
     )
@@ -119,6 +119,21 @@ def test_a_bad_value_never_costs_a_record(spark, tmp_path):
     assert_same_rows(from_folder.select(*columns), expected)
 
 
+def test_whole_numbers_written_as_decimals_count_in_exports_only(spark, tmp_path):
+    text = "review_score,review_creation_date\n4.0,2025-01-07T09:30\n"
+    (tmp_path / "order_reviews.csv").write_text(text)
+    columns = ("review_score", "review_creation_date")
+    from_folder = CsvFolder(spark, str(tmp_path)).read(["reviews"])["reviews"]
+    assert rows(from_folder, *columns) == [(4, datetime(2025, 1, 7, 9, 30))]
+    assert parse_drop(spark, text, "reviews", *columns) == [(None, None)]
+
+
+def test_an_export_with_another_delimiter_is_refused(spark, tmp_path):
+    (tmp_path / "market_orders.csv").write_text("order_id;customer_id\no;c")
+    with pytest.raises(UnreadableSourceError, match="market_orders.csv"):
+        CsvFolder(spark, str(tmp_path)).read(["orders"])
+
+
 @pytest.mark.parametrize("text", ["", "\n\n", "order_id,customer_id", "order_id\r\n\r\n"])
 def test_a_file_without_records_gives_no_rows(spark, tmp_path, text):
     (tmp_path / "market_orders.csv").write_bytes(text.encode())
