@@ -100,6 +100,7 @@ class Baskets:
                 "if(aside <=> least(aside, partner_aside), partner, product_id) AS product_id",
             )
         )
+        # Both sides are shuffled afresh, here and in `_neighbours`, so Spark can split hot keys.
         checked = pairs.join(self._large_lines, ["order_id", "product_id"], "left")
         shared = F.expr("count + int(size IS NOT NULL) AS shared_orders")
         return checked.select("product_a", "product_b", shared).where("shared_orders > 1")

@@ -22,6 +22,8 @@ ABANDONED_STATUSES = ("canceled", "sold_out")
 def open_backlog(orders: DataFrame) -> DataFrame:
     """New, undelivered and overdue orders on each day from the first purchase to the last.
 
+    Repeated rows of an order give it the latest of each time; one abandoned row leaves it out.
+
     An order adds 1 to a count on the day it enters that state and takes 1 away on the day it
     leaves, so no order is ever paired with the days that it stays open.
     """

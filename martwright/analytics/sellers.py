@@ -36,7 +36,10 @@ def service_figures() -> list[Column]:
 
 
 def scorecard(sources: Sources) -> DataFrame:
-    """Each seller's revenue and rank, reviews, late deliveries and missed shipping limits."""
+    """Each seller's revenue and rank, reviews, late deliveries and missed shipping limits.
+
+    A limit is missed when the carrier got the order after it. Equal revenues share a rank.
+    """
     measured = ("item_total_value", "review_score_avg", "is_late_delivery")
     cards = materialize(
         sales(sources, "seller_id", *measured, SHIPPED, "shipping_limit_date")
@@ -66,7 +69,10 @@ def scorecard(sources: Sources) -> DataFrame:
 
 
 def acquired_revenue(sources: Sources) -> DataFrame:
-    """Per marketing origin: its leads, the sellers it won first, and all that they sold."""
+    """Per marketing origin: its leads, the sellers it won first, and all that they sold.
+
+    A seller with several deals is credited once, to the origin of the earliest.
+    """
     funnel = leads(sources)
     first_win = F.min(F.expr("struct(won_date IS NULL, won_date, origin)"))
     credited = materialize(
@@ -89,7 +95,10 @@ def acquired_revenue(sources: Sources) -> DataFrame:
 
 
 def activation(sources: Sources, first_days: int = 90) -> DataFrame:
-    """For each seller won: how soon they sold, and their early and their declared revenue."""
+    """For each seller won: how soon they sold, and their early and their declared revenue.
+
+    Time runs from a seller's first deal, and sales before it do not count.
+    """
     won = materialize(
         sources["closed_deals"]
         .groupBy("seller_id")

@@ -18,33 +18,46 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _RECORD = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n)|")++'
 _FIELD = r'((?:"[^"]*+"|[^",]++|")*+),'
 
+_ORIGIN = ("file_name", "received_at")
+_LINES_PER_CHUNK = 1000
 
-def read_drops(drops: DataFrame, source_name: str) -> DataFrame:
+
+def read_drops(drops: DataFrame, source_name: str, large_file_bytes: int = 2**22) -> DataFrame:
     """One typed row per record in the files of a source, after `file_name` and `received_at`.
 
     Empty lines and extra columns are skipped. Absent fields, missing markers and unreadable values
-    are null; all other text stays as written.
+    are null; all other text stays as written. Files are parsed where they are read, except that the
+    records of a large one are first spread over all tasks.
     """
     schema = SOURCES[source_name].schema
-    origin = ["file_name", "received_at"]
-    text = F.ltrim("csv_text", F.lit(_BYTE_ORDER_MARK))
-    header = F.transform(_fields(F.get("lines", 0)), _unquote)
-    places = [F.nullif(F.array_position("header", name), F.lit(0)) for name in schema.names]
-    records = (
-        drops.where(F.col("source_name") == source_name)
-        .select(*origin, F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("lines"))
-        .withColumn("header", header)
-        .withColumn("places", F.array(*places).cast("array<int>"))
-        .select(*origin, "places", F.posexplode("lines").alias("line_no", "line"))
-        .where("line_no > 0")
-        .select(*origin, "places", _fields("line").alias("fields"))
-    )
+    files = drops.where(F.col("source_name") == source_name)
+    is_large = F.octet_length("csv_text") > large_file_bytes
+    chunk = F.expr(f"line_no div {_LINES_PER_CHUNK}")
+    spread = _records(files.where(is_large), schema.names).repartition("file_name", chunk)
+    records = _records(files.where(~is_large), schema.names).union(spread)
     bound = [
-        _unquote(F.expr(f"get(fields, places[{index}] - 1)")).alias(name)
+        _unquote(F.expr(f"get(fields, places[{index}])")).alias(name)
         for index, name in enumerate(schema.names)
     ]
-    typed = [typed_field(field, STRICT) for field in schema]
-    return records.select(*origin, *bound).select(*origin, *typed)
+    return (
+        records.withColumn("fields", _fields("line"))
+        .select(*_ORIGIN, *bound)
+        .select(*_ORIGIN, *[typed_field(field, STRICT) for field in schema])
+    )
+
+
+def _records(files: DataFrame, columns: list[str]) -> DataFrame:
+    """Each record's `line`, with the `places` of `columns` in its file's header; -1 if absent."""
+    text = F.ltrim("csv_text", F.lit(_BYTE_ORDER_MARK))
+    places = F.array(*[F.array_position("header", name) - 1 for name in columns])
+    return (
+        files.withColumn("lines", F.regexp_extract_all(text, F.lit(_RECORD), 0))
+        .withColumn("header", F.transform(_fields(F.get("lines", 0)), _unquote))
+        .withColumn("places", places.cast("array<int>"))
+        # For the inner form, Spark would split each file twice more just to see that it has lines.
+        .select(*_ORIGIN, "places", F.posexplode_outer("lines").alias("line_no", "line"))
+        .where("line_no > 0")
+    )
 
 
 def _fields(line: Column | str) -> Column:

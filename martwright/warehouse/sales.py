@@ -17,6 +17,7 @@ from martwright.functions.times import date_key, in_year
 from martwright.operators.dedup import keep_first
 from martwright.operators.skew import HotKeys, lookup, pair_rows, with_group_total
 from martwright.sources.tables import Sources
+from martwright.storage.scratch import materialize
 from martwright.warehouse import members
 from martwright.warehouse.members import CATEGORY, ENGLISH_CATEGORY
 from martwright.warehouse.summaries import (
@@ -60,10 +61,10 @@ def order_rows(
     if year is not None:
         orders = orders.where(in_year(PURCHASED, year))
     if state is not None:
-        orders = with_customers(sources, orders, wanted | {"customer_state"})
+        orders = _with_customers(sources, orders, wanted | {"customer_state"})
         orders = orders.where(F.col("customer_state") == state)
     elif wanted & _CUSTOMER_COLUMNS:
-        orders = with_customers(sources, orders, wanted)
+        orders = _with_customers(sources, orders, wanted)
 
     repeated = sources.hot_keys("orders", "order_id")
     if wanted & _PAYMENT_COLUMNS:
@@ -81,7 +82,7 @@ def item_rows(sources: Sources, wanted: Collection[str] = ()) -> DataFrame:
         items = lookup(items, states, "seller_id", sources.hot_keys("order_items", "seller_id"))
     if "category" in wanted:
         bestsellers = sources.hot_keys("order_items", "product_id")
-        items = lookup(items, product_categories(sources), "product_id", bestsellers)
+        items = lookup(items, _product_categories(sources), "product_id", bestsellers)
     return items.withColumns({"units": F.expr("1L"), "item_total_value": item_total_value()})
 
 
@@ -90,27 +91,6 @@ def pair_items_with_orders(sources: Sources, items: DataFrame, orders: DataFrame
     return pair_rows(items, orders, "order_id", *_hot_orders(sources))
 
 
-def with_customers(sources: Sources, orders: DataFrame, wanted: set[str]) -> DataFrame:
-    """Add the wanted columns of each account's first row, and `customer_ref` if it has one."""
-    customers = sources["customers"]
-    attributes = [name for name in customers.columns if name in wanted - {"customer_id"}]
-    if attributes:
-        accounts = keep_first(customers, "customer_id", *attributes)
-    else:
-        accounts = customers.select("customer_id").distinct()
-    accounts = accounts.withColumn("customer_ref", F.col("customer_id"))
-    return lookup(orders, accounts, "customer_id", sources.hot_keys("orders", "customer_id"))
-
-
-def product_categories(sources: Sources) -> DataFrame:
-    """Each product's `category`: in English where possible, null if it has none."""
-    cleaned = clean_label(CATEGORY)
-    products = keep_first(sources["products"], "product_id", CATEGORY).withColumn(CATEGORY, cleaned)
-    crowded = HotKeys(sources["products"], cleaned)
-    named = lookup(products, members.categories(sources), CATEGORY, crowded)
-    return named.select("product_id", F.col(ENGLISH_CATEGORY).alias("category"))
-
-
 def allocate_payments(sources: Sources, sold: DataFrame) -> DataFrame:
     """Add `allocated_payment_value`: each sale's share of what was paid for its order.
 
@@ -130,5 +110,30 @@ def allocate_payments(sources: Sources, sold: DataFrame) -> DataFrame:
     return rows.withColumn("allocated_payment_value", allocated).drop("order_value")
 
 
+def _with_customers(sources: Sources, orders: DataFrame, wanted: set[str]) -> DataFrame:
+    """Add the wanted columns of each account's first row, and `customer_ref` if it has one."""
+    customers = sources["customers"]
+    attributes = [name for name in customers.columns if name in wanted - {"customer_id"}]
+    if attributes:
+        accounts = keep_first(customers, "customer_id", *attributes)
+    else:
+        accounts = customers.select("customer_id").distinct()
+    accounts = accounts.withColumn("customer_ref", F.col("customer_id"))
+    return lookup(orders, accounts, "customer_id", sources.hot_keys("orders", "customer_id"))
+
+
+def _product_categories(sources: Sources) -> DataFrame:
+    """Each product's `category`: in English where possible, null if it has none."""
+    cleaned = clean_label(CATEGORY)
+    products = keep_first(sources["products"], "product_id", CATEGORY).withColumn(CATEGORY, cleaned)
+    crowded = HotKeys(sources["products"], cleaned)
+    categories = members.categories(sources)
+    if crowded.possible:
+        # With its real size known, a short list is broadcast and the products stay where they are.
+        categories = materialize(categories)
+    named = lookup(products, categories, CATEGORY, crowded)
+    return named.select("product_id", F.col(ENGLISH_CATEGORY).alias("category"))
+
+
 def _hot_orders(sources: Sources) -> tuple[HotKeys, HotKeys]:
     return sources.hot_keys("order_items", "order_id"), sources.hot_keys("orders", "order_id")

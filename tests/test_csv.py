@@ -92,6 +92,17 @@ def test_free_text_survives_any_quoting_and_line_ending(spark, tmp_path, ending,
     assert_same_rows(from_folder.select(*columns), records)
 
 
+@pytest.mark.usefixtures("large_table_plans")
+def test_the_records_of_a_large_received_file_are_parsed_by_several_tasks(spark):
+    ids = [str(number) for number in range(10_000)]
+    texts = ["\n".join(["order_id", *ids]), "order_id\nsmall"]
+    files = [{"source_name": "orders", "csv_text": text} for text in texts]
+    orders = read_drops(source_frame(spark, "csv_drops", files), "orders", large_file_bytes=100)
+    tasks = dict(rows(orders.select("order_id", F.spark_partition_id())))
+    assert_same_rows(orders.select("order_id"), [(order,) for order in [*ids, "small"]])
+    assert len({tasks[order] for order in ids}) > 1
+
+
 def test_a_bad_value_never_costs_a_record(spark, tmp_path):
     text = (
         '\N{BYTE ORDER MARK}"review_score",extra,review_creation_date,review_id\r\n'
