@@ -15,6 +15,7 @@ from martwright.warehouse.sales import sales
 from martwright.warehouse.schemas import LEAD_FACT, ORDER_FACT
 from martwright.warehouse.store import Warehouse
 
+# The areas of the quality table, in the order that reports show them.
 AREAS = (
     "raw_rows",
     "source_notes",
@@ -49,11 +50,15 @@ _MISSING_VALUES = [
 _DIMENSION_ROWS = [Check("dimension_rows", name, name) for name in DIMENSIONS]
 
 
-def quality_table(sources: Sources, model_rows: DataFrame) -> DataFrame:
-    """All findings on the sources together with `model_rows`, with values as text."""
-    counts = model_rows.union(count_offences(sources)).withColumn("value", F.expr("string(value)"))
+def quality_table(findings: DataFrame, model_rows: DataFrame) -> DataFrame:
+    """The `source_findings` together with the rows of the dimensions and facts."""
+    return findings.union(_as_text(model_rows))
+
+
+def source_findings(sources: Sources) -> DataFrame:
+    """All findings that need only the sources, with values as text."""
     per_source = [*_ROW_COUNTS, _TRANSLATION_NOTE, *_MISSING_VALUES]
-    return evaluate(per_source, sources.table, "string").union(counts)
+    return evaluate(per_source, sources.table, "string").union(_as_text(count_offences(sources)))
 
 
 def source_rows(sources: Sources) -> DataFrame:
@@ -86,3 +91,7 @@ def expected_model_rows(sources: Sources) -> DataFrame:
         Check("fact_rows", LEAD_FACT, "leads"),
     ]
     return evaluate([*_DIMENSION_ROWS, *fact_rows], tables.get)
+
+
+def _as_text(counts: DataFrame) -> DataFrame:
+    return counts.withColumn("value", F.col("value").cast("string"))

@@ -42,6 +42,7 @@ class IdCheck:
         return f"greatest({self.source} - 1, 0)"
 
 
+# The checks, under the names that they have in the quality table.
 ORPHAN_CHECKS = (
     IdCheck("orders_without_items", "order_id", "orders", "order_items"),
     IdCheck("orders_without_payments", "order_id", "orders", "payments"),

@@ -9,13 +9,17 @@ from pyspark.sql import DataFrame
 from martwright.quality.checks import AREAS
 from martwright.storage import files
 
+# The report's title and the head of each area's table.
+_TITLE = "# Data Quality Report\n"
+_TABLE_HEAD = "| Check | Value |\n|---|---:|\n"
+
 
 def write_markdown(quality: DataFrame, path: str) -> None:
     """Write one section per area. The table has one row per check, whatever the data's size."""
     findings = sorted(quality.collect(), key=lambda row: (AREAS.index(row.area), row.check_name))
     sections = [
-        f"## {area}\n\n| Check | Value |\n|---|---:|\n"
+        f"## {area}\n\n{_TABLE_HEAD}"
         + "".join(f"| {row.check_name} | {row.value} |\n" for row in rows)
         for area, rows in groupby(findings, key=lambda row: row.area)
     ]
-    files.write_text(quality.sparkSession, path, "\n".join(["# Data Quality Report\n", *sections]))
+    files.write_text(quality.sparkSession, path, "\n".join([_TITLE, *sections]))

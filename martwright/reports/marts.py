@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from martwright.operators.combine import union_all
 from martwright.operators.dedup import keep_first
 from martwright.operators.skew import HotKeys, lookup
-from martwright.quality.checks import expected_model_rows, quality_table
+from martwright.quality.checks import expected_model_rows, quality_table, source_findings
 from martwright.sources.tables import Sources
 from martwright.warehouse import members
 from martwright.warehouse.dimensions import build_dimension, resolve_key
@@ -89,7 +89,7 @@ class SourceMart:
         return members.lead_labels(self._sources, "mql", "origin")
 
     def quality(self) -> DataFrame:
-        return quality_table(self._sources, expected_model_rows(self._sources))
+        return quality_table(source_findings(self._sources), expected_model_rows(self._sources))
 
 
 class WarehouseMart:

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from martwright.operators.combine import concurrently
-from martwright.quality.checks import quality_table, stored_model_rows
+from martwright.quality.checks import quality_table, source_findings, stored_model_rows
 from martwright.quality.markdown import write_markdown
 from martwright.sources.csv_files import CsvFolder
 from martwright.sources.schemas import SOURCES
@@ -54,10 +54,10 @@ class WarehouseLoad:
             }
         )
 
-    def write_quality_table(self) -> None:
+    def write_quality_table(self, findings: DataFrame) -> None:
         """Store the findings on the sources and the stored tables. None of them stops the load."""
         model_rows = stored_model_rows(self._draft)
-        self._write({QUALITY_TABLE: partial(quality_table, self._sources, model_rows)})
+        self._write({QUALITY_TABLE: partial(quality_table, findings, model_rows)})
 
     def publish(self) -> Warehouse:
         """Replace the earlier warehouse with this one, all tables at once."""
@@ -73,12 +73,13 @@ class WarehouseLoad:
         concurrently(self._draft.spark, {name: partial(write, name) for name in builders})
 
 
+@scratch_scope()
 def load_warehouse(sources: Sources, path: str) -> Warehouse:
     """Build all fifteen tables and make them the warehouse at `path`."""
     load = WarehouseLoad(sources, path)
     load.write_dimensions()
-    load.write_facts()
-    load.write_quality_table()
+    steps = {"facts": load.write_facts, "findings": lambda: materialize(source_findings(sources))}
+    load.write_quality_table(concurrently(sources.spark, steps)["findings"])
     return load.publish()
 
 

@@ -34,6 +34,11 @@ def home(spark, messy_folder, tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="module")
+def from_sources(spark, home):
+    return SourceMart(CsvFolder(spark, f"{home}/csv").read())
+
+
 @pytest.fixture
 def warehouse(spark, home):
     return Warehouse.open(spark, f"{home}/dw")
@@ -62,9 +67,8 @@ def test_the_quality_report_has_a_section_per_area(home):
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_reports_agree_between_warehouse_and_sources(spark, home, warehouse, name):
+def test_reports_agree_between_warehouse_and_sources(from_sources, warehouse, name):
     report = REPORTS[name]
-    from_sources = SourceMart(CsvFolder(spark, f"{home}/csv").read())
     accepted = {key: FILTERS[key] for key in inspect.signature(report).parameters if key in FILTERS}
     for filters in [{}, accepted] if accepted else [{}]:
         expected = rows(report(from_sources, **filters))
@@ -118,7 +122,7 @@ def test_a_stopped_load_is_invisible_and_a_rerun_replaces_all(spark, home, tmp_p
     assert len(superseded) == 2 and replaced.folder not in superseded
 
 
-def test_validation_names_every_problem(spark, home, warehouse, tmp_path):
+def test_validation_names_every_problem(spark, home, tmp_path):
     gone = shutil.ignore_patterns("dim_product_category", "dim_order_status")
     path = str(shutil.copytree(home / "dw", tmp_path / "dw", ignore=gone))
     damaged = Warehouse.open(spark, path)
