@@ -5,21 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def estimated_bytes(frame: DataFrame) -> int:
-    """The optimiser's estimate of a frame's size."""
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-
-
 def is_small(frame: DataFrame) -> bool:
-    """Whether a frame lies within the session's broadcast threshold."""
-    return estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether the optimiser's estimate of a frame's size lies within the broadcast threshold."""
+    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     return spark._jconf.numShufflePartitions()
-
-
-def bytes_per_scan_task(spark: SparkSession) -> int:
-    """How much of a splittable file one task reads at most."""
-    return spark._jconf.filesMaxPartitionBytes()

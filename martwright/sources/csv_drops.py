@@ -13,10 +13,12 @@ from martwright.sources.schemas import SOURCES
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-# RFC 4180 records and comma-terminated fields. Possessive repetition keeps matching linear and off
-# the call stack, however long a quoted text is.
-_RECORD = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n)|")++'
-_FIELD = r'((?:"[^"]*+"|[^",]++|")*+),'
+# RFC 4180 records and comma-terminated fields; a quote counts only at the start of a field.
+# Possessive repetition keeps matching linear and off the call stack, however long a text is.
+_QUOTED = r'(?:"[^"]*+")*+'
+_CELL = _QUOTED + r"(?:[^,\r\n]++|\r(?!\n))*+"
+_RECORD = rf"(?!\r?\n|\z){_CELL}(?:,{_CELL})*+"
+_FIELD = f"({_QUOTED}[^,]*+),"
 
 _ORIGIN = ("file_name", "received_at")
 _LINES_PER_CHUNK = 1000

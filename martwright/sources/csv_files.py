@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from martwright.operators.combine import concurrently
 from martwright.operators.ranking import number_rows
-from martwright.operators.sizing import bytes_per_scan_task, estimated_bytes
 from martwright.sources.fields import LENIENT, typed_field
 from martwright.sources.schemas import LINE_NO, SOURCES, require_source_names
 from martwright.sources.tables import Sources, empty_table
@@ -80,7 +79,7 @@ class CsvFolder:
     def _read_source(self, name: str) -> DataFrame:
         schema = SOURCES[name].schema
         text = _read_as_text(self.spark, self.path(name))
-        if text is None:
+        if not text.columns:
             return empty_table(self.spark, schema)
         present = [column for column in schema.names if column in text.columns]
         if not present:
@@ -93,34 +92,20 @@ class CsvFolder:
         return text.select(*[typed_field(column, LENIENT) for column in schema])
 
 
-def _read_as_text(spark: SparkSession, path: str) -> DataFrame | None:
-    """An export's fields under the names in its header, or None if it lacks even a header.
+def _read_as_text(spark: SparkSession, path: str) -> DataFrame:
+    """An export's fields under the names in its header. Part files must share their header.
 
-    The part files of one export share their header and line ending; a different header fails.
+    Where every line is a whole record, files are split across tasks and may mix line endings. A
+    quoted line break, though, cannot be told from a record's end in the middle of a file. Exports
+    that have any are read one file per task, and must end all records as they end the header.
     """
-    header = spark.read.text(path, lineSep="\n").where(r"value RLIKE r'\S'").first()
-    if header is None:
-        return None
-    reader = spark.read.options(**_DIALECT, enforceSchema=False)
-    if _should_split(spark, path):
+    reader = spark.read.options(**_DIALECT, enforceSchema=not files.is_folder(spark, path))
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    if spark.read.text(path).where(quotes % 2 == 1).count() == 0:
         return reader.csv(path)
     # Left to detect the line ending, the parser would also rewrite the ones inside quotes.
-    return reader.csv(path, multiLine=True, lineSep="\r\n" if header.value.endswith("\r") else "\n")
-
-
-def _should_split(spark: SparkSession, path: str) -> bool:
-    """Whether some file is too large for one task, and every line is a whole record.
-
-    A quoted line break cannot be told from a record's end in the middle of a file. Exports that
-    have any are read one file per task, and so should come as many part files.
-    """
-    lines = spark.read.text(path)
-    task_bytes = bytes_per_scan_task(spark)
-    if estimated_bytes(lines) <= task_bytes:
-        return False
-    oversized = spark.read.format("binaryFile").load(path).where(F.col("length") > task_bytes)
-    open_quotes = lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1)
-    return not oversized.isEmpty() and open_quotes.isEmpty()
+    header = spark.read.text(path, lineSep="\n").first().value
+    return reader.csv(path, multiLine=True, lineSep="\r\n" if header.endswith("\r") else "\n")
 
 
 def _number_lines(text: DataFrame, columns: list[str]) -> DataFrame:

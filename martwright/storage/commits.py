@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 from martwright.storage import files
 
 _MARKERS = "_commits"
+_PATTERN_CHARACTERS = frozenset("*?[]{}")
 
 
 class Kind(StrEnum):
@@ -49,6 +50,8 @@ class CommitLog:
     """The published writes under one path."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        if _PATTERN_CHARACTERS.intersection(path):
+            raise ValueError(f"Spark would write to {path} but read it as a pattern")
         self._spark = spark
         self._path = path.rstrip("/")
 

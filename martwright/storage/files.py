@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether what lies at `path` is a folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getFileStatus(location).isDirectory()
+
+
 def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
     """The names in a folder, greatest first; none if the folder is absent."""
     file_system, pattern = _resolve(spark, f"{folder}/*")

@@ -31,7 +31,7 @@ class StoredTable:
         self._key = key
         self._max_changes = max_changes
         self._log = CommitLog(spark, path)
-        self._schema: StructType | None = None
+        self._schemas: dict[Commit, StructType] = {}
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -46,7 +46,8 @@ class StoredTable:
         commits = self._log.current()
         if not commits:
             raise MissingTableError(f"No table at {self._path}")
-        parts = {commit: self._scan(commit) for commit in commits}
+        schema = self._schema(commits[0])
+        parts = {commit: self._scan(commit, schema) for commit in commits}
         rows = union_all(parts.values())
         upserts = [part for commit, part in parts.items() if commit.kind is Kind.UPSERT]
         if upserts:
@@ -54,7 +55,7 @@ class StoredTable:
             latest = union_all(upserts).groupBy(key).agg(F.max("_commit").alias("_latest"))
             rows = lookup(rows, latest, key, HotKeys(rows, key))
             rows = rows.where("_latest IS NULL OR _commit >= _latest")
-        return rows.select(*self._schema.names)
+        return rows.select(*schema.names)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make `rows` the whole content."""
@@ -76,21 +77,31 @@ class StoredTable:
     def _write(self, rows: DataFrame, kind: Kind, batch_id: int | None) -> None:
         if batch_id is not None and self.has_batch(batch_id):
             return
+        earlier = [] if kind is Kind.REPLACE else self._log.current()
+        if earlier:
+            self._require_columns(rows, self._schema(earlier[0]))
         commit = self._log.begin(kind, batch_id)
         rows.write.parquet(self._log.folder(commit))
         self._log.publish(commit)
-        if commit.kind is Kind.REPLACE:
-            self._schema = rows.schema
-        elif len(self._log.current()) > self._max_changes:
+        if not earlier:
+            self._schemas = {commit: rows.schema}
+        elif len(earlier) >= self._max_changes:
             self.compact()
 
-    def _scan(self, commit: Commit) -> DataFrame:
-        folder = self._log.folder(commit)
-        if self._schema is None:
-            self._schema = self._spark.read.parquet(folder).schema
-        rows = self._spark.read.schema(self._schema).parquet(folder)
+    def _schema(self, base: Commit) -> StructType:
+        if base not in self._schemas:
+            self._schemas = {base: self._spark.read.parquet(self._log.folder(base)).schema}
+        return self._schemas[base]
+
+    def _scan(self, commit: Commit, schema: StructType) -> DataFrame:
+        rows = self._spark.read.schema(schema).parquet(self._log.folder(commit))
         return rows.withColumn("_commit", F.lit(commit.number))
 
+    def _require_columns(self, rows: DataFrame, schema: StructType) -> None:
+        stored = {field.name: field.dataType.simpleString() for field in schema}
+        if dict(rows.dtypes) != stored:
+            raise ValueError(f"{self._path} has the columns {stored}, not {dict(rows.dtypes)}")
+
     def _required_key(self) -> str:
         if self._key is None:
             raise ValueError(f"The table at {self._path} takes upserts; open it with its key")

@@ -1,5 +1,5 @@
 """Tables that Structured Streaming keeps current as source files arrive.
 
-No row is ever too late, so nothing here uses a watermark. Results depend neither on the order of
-arrival nor on batch sizes or restarts.
+No row is ever too late, so nothing here uses a watermark. Results depend neither on the order in
+which streamed rows arrive nor on batch sizes or restarts.
 """

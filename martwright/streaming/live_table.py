@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martwright.session import is_local
 from martwright.sources.schemas import SOURCES
+from martwright.storage import files
 from martwright.storage.table import StoredTable
 
 MAX_BATCH_BYTES = 8 * 2**30
@@ -54,7 +55,7 @@ class LiveTable:
     key: str | None = None
 
     def read(self) -> DataFrame:
-        """The table as of the last completed batch."""
+        """The table as of the last completed batch; `MissingTableError` before the first."""
         return self._table().read()
 
     def catch_up(self) -> DataFrame:
@@ -70,7 +71,11 @@ class LiveTable:
         return StoredTable(self.stream.sparkSession, f"{self.path}/table", self.key)
 
     def _start(self, **trigger: bool | str) -> StreamingQuery:
-        table = self._table()
+        spark, table = self.stream.sparkSession, self._table()
+        checkpoint = f"{self.path}/checkpoint"
+        # A new checkpoint would count batches from 0 again, and the table would ignore them.
+        if table.exists() and not files.exists(spark, checkpoint):
+            raise RuntimeError(f"{checkpoint} is lost; start again under a new path")
 
         def process(batch: DataFrame, batch_id: int) -> None:
             if table.has_batch(batch_id):
@@ -80,8 +85,8 @@ class LiveTable:
                 self.apply(table, batch, batch_id)
 
         writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(process)
-        writer = writer.option("checkpointLocation", f"{self.path}/checkpoint").trigger(**trigger)
-        with _state_defaults(self.stream.sparkSession):
+        writer = writer.option("checkpointLocation", checkpoint).trigger(**trigger)
+        with _state_defaults(spark):
             return writer.start()
 
 

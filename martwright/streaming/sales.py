@@ -26,8 +26,11 @@ from martwright.warehouse.summaries import (
 def monthly_sales(items: DataFrame, at_rest: Sources, path: str) -> LiveTable:
     """Items sold and exact `revenue` per purchase month and customer state, as items arrive.
 
-    Orders and customers are joined once, when this is called. The stream itself holds no state:
-    each batch is added up per order, placed by its orders, and added to the stored totals.
+    Orders and customers are at rest and joined once, when this is called. Store an order before its
+    items arrive: an item without an order is no sale, and is not looked at again.
+
+    The stream itself holds no state. Each batch is added up per order, placed by its orders, and
+    added to the stored totals.
     """
     placed_orders = materialize(
         order_rows(at_rest, {"customer_state"}).select(

@@ -130,6 +130,20 @@ def test_a_bad_value_never_costs_a_record(spark, tmp_path):
     assert_same_rows(from_folder.select(*columns), expected)
 
 
+def test_stray_quotes_mixed_line_endings_and_unnamed_columns(spark, tmp_path):
+    text = ',review_id,review_comment_title,\r\n0,a,tv 32" ok\n1,b,fine\r\n2,c,tv 40" bad\n'
+    columns = ("review_id", "review_comment_title")
+    expected = [("a", 'tv 32" ok'), ("b", "fine"), ("c", 'tv 40" bad')]
+    assert parse_drop(spark, text, "reviews", *columns) == expected
+
+    exports = {"stray.csv": text.replace("\r", ""), "mixed.csv": text.replace('"', "")}
+    unquoted = [(review, title.replace('"', "")) for review, title in expected]
+    for (name, export), records in zip(exports.items(), (expected, unquoted)):
+        (tmp_path / name).write_bytes(export.encode())
+        folder = CsvFolder(spark, str(tmp_path), {"reviews": name})
+        assert rows(folder.read(["reviews"])["reviews"], *columns) == records
+
+
 def test_whole_numbers_written_as_decimals_count_in_exports_only(spark, tmp_path):
     text = "review_score,review_creation_date\n4.0,2025-01-07T09:30\n"
     (tmp_path / "order_reviews.csv").write_text(text)

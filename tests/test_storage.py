@@ -68,6 +68,21 @@ def test_an_absent_table_is_reported_by_its_path(spark, tmp_path):
         StoredTable(spark, f"{tmp_path}/nothing_here").read()
 
 
+def test_a_change_must_have_the_stored_columns_but_a_replacement_need_not(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    table.replace(spark.sql("SELECT 1 AS a"))
+    with pytest.raises(ValueError, match="bigint"):
+        table.append(spark.sql("SELECT 1L AS a"))
+
+    StoredTable(spark, str(tmp_path)).replace(spark.sql("SELECT 'x' AS b"))
+    assert table.read().first().asDict() == {"b": "x"}
+
+
+def test_a_path_that_reads_as_a_pattern_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="pattern"):
+        StoredTable(spark, f"{tmp_path}/sales[1]")
+
+
 def test_an_upsert_needs_a_key(spark, tmp_path):
     with pytest.raises(ValueError, match="key"):
         StoredTable(spark, str(tmp_path)).upsert(spark.range(1))

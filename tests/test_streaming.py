@@ -1,5 +1,7 @@
 """Live tables end up right whatever the order of arrival, the batches and the stops."""
 
+import shutil
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -57,6 +59,15 @@ def test_stops_before_and_after_a_write_neither_lose_nor_repeat_rows(
     assert_matches_sql(JOBS[job](spark, str(folder), output), sql.statement(job), str(folder))
 
 
+def test_a_table_without_its_checkpoint_is_not_resumed(spark, tmp_path):
+    add_source_file(tmp_path, "orders", [{"order_id": "a"}])
+    orders = read_source_stream(spark, str(tmp_path), "orders")
+    order_quality(orders, f"{tmp_path}/live").catch_up()
+    shutil.copytree(tmp_path / "live" / "table", tmp_path / "copy" / "table")
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        order_quality(orders, f"{tmp_path}/copy").catch_up()
+
+
 def test_a_running_stream_takes_new_files_in_bounded_batches(spark, tmp_path):
     add_source_file(tmp_path, "orders", [{"order_id": "a"}])
     add_source_file(tmp_path, "orders", [{"order_id": "a"}])
