@@ -5,11 +5,12 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import re
 import sys
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, NumberFormatException
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.plans.registry import JOBS
@@ -17,8 +18,7 @@ from martwright.reports.marts import WarehouseMart
 from martwright.reports.registry import REPORTS
 from martwright.session import build_session
 from martwright.sources.control_totals import control_totals
-from martwright.sources.csv_files import CsvFolder, MissingSourcesError, UnreadableSourceError
-from martwright.sources.schemas import UnknownSourceError
+from martwright.sources.csv_files import CsvFolder, MissingSourcesError
 from martwright.storage.commits import CommitLog
 from martwright.storage.table import MissingTableError
 from martwright.warehouse import catalog
@@ -31,11 +31,18 @@ _USER_ERRORS = (
     InvalidWarehouseError,
     MissingSourcesError,
     MissingTableError,
-    UnknownSourceError,
-    UnreadableSourceError,
+    NumberFormatException,
+    ValueError,
 )
 
 
+def _parameter(text: str) -> object:
+    """A SQL parameter: a number if written as one. A long run of digits is an id, so text."""
+    if re.fullmatch(r"-?(0|[1-9]\d{0,8})", text):
+        return int(text)
+    return float(text) if re.fullmatch(r"-?\d+\.\d+", text) else text
+
+
 def _or_all(read: Callable[[str], object]) -> Callable[[str], object]:
     """Read a filter's value, where the word 'all' switches the filter off."""
 
@@ -98,7 +105,8 @@ def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer SQL over the warehouse's tables and views."""
     warehouse = Warehouse.open(spark, args.warehouse)
-    _deliver(catalog.run_sql(warehouse, args.statement, dict(args.param)), args)
+    parameters = {name: _parameter(value) for name, value in args.param}
+    _deliver(catalog.run_sql(warehouse, args.statement, parameters), args)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -7,6 +7,7 @@ learned from the whole marketplace, and each state scales that curve to its own
 from __future__ import annotations
 
 from datetime import date
+from statistics import fmean
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,9 +24,14 @@ _HISTORY_DAYS = 3 * 365
 _RECENT_DAYS = 182
 # Enough waves per year to follow a peak that lasts a few weeks.
 _HARMONICS = 16
-# Without most of a year's days, a season cannot be told from the trend.
+# With fewer days of sales, a trend would extrapolate noise, and a season could not be told from it.
+_MIN_DAYS_FOR_TREND = 91
 _MIN_DAYS_FOR_SEASONS = 365
 
+_WEEKDAYS = {f"weekday{weekday}": f"int(weekday(day) = {weekday})" for weekday in range(6)}
+_TREND = {"trend": "offset / 365"}
+_SEASONS = 365
+
 _TREND_AND_WEEK = {
     "trend": "offset / 365",
     **{f"weekday{weekday}": f"int(weekday(day) = {weekday})" for weekday in range(6)},
@@ -65,23 +71,39 @@ def revenue_forecast(sources: Sources, start: date, days: int = 28) -> DataFrame
 
 
 def _daily_weights(history: DataFrame, start: date, days: int) -> list[float]:
-    """The marketplace's expected revenue on each forecast day, as a share of the recent days'."""
+    """The marketplace's expected revenue on each forecast day, as a share of the recent days'.
+
+    All that is collected here has one row per day of a fixed span.
+    """
     market = materialize(
         history.where(F.col("offset") >= -_HISTORY_DAYS)
         .groupBy("offset")
         .agg(F.sum("revenue").alias("revenue"))
         .where("revenue > 0")
     )
-    trading_days, first_offset = market.agg(F.count("*"), F.min("offset")).first()
-    inputs = _TREND_AND_WEEK | (_SEASONS if trading_days >= _MIN_DAYS_FOR_SEASONS else {})
+    trading_days = {row.offset for row in market.collect()}
+    inputs = dict(_WEEKDAYS)
+    if len(trading_days) >= _MIN_DAYS_FOR_TREND:
+        inputs |= _TREND
+    if len(trading_days) >= _MIN_DAYS_FOR_SEASONS:
+        inputs |= _SEASONS
 
     def with_inputs(offsets: DataFrame) -> DataFrame:
         dated = offsets.withColumn("day", F.date_add(F.lit(start), F.col("offset").cast("int")))
         return dated.withColumns({name: F.expr(value) for name, value in inputs.items()})
 
-    calendar = history.sparkSession.range(max(first_offset or -1, -_RECENT_DAYS), days)
+    recent_days = range(max(min(trading_days, default=-1), -_RECENT_DAYS), 0)
+    calendar = history.sparkSession.range(recent_days.start, days)
     training, scoring = with_inputs(market), with_inputs(calendar.toDF("offset"))
     curve = predict_value(training, scoring, F.ln("revenue"), list(inputs), ridge=0.01)
-    expected = dict(curve.select("offset", F.exp("prediction")).collect())
-    recent = sum(value for offset, value in expected.items() if offset < 0)
-    return [expected[offset] / recent for offset in range(days)]
+    expected = {
+        offset: if_trading * _chance_of_trading(offset, recent_days, trading_days)
+        for offset, if_trading in curve.select("offset", F.exp("prediction")).collect()
+    }
+    recent = sum(expected[offset] for offset in recent_days)
+    return [expected[offset] / recent if recent else 0.0 for offset in range(days)]
+
+
+def _chance_of_trading(offset: int, recent_days: range, trading_days: set[int]) -> float:
+    """How often the day's weekday had any revenue lately; 1 if it has not come up yet."""
+    return fmean([day in trading_days for day in recent_days if (day - offset) % 7 == 0] or [1])

@@ -18,7 +18,8 @@ def lead_conversion(sources: Sources, cutoff: date) -> DataFrame:
     """The chance of a deal for each lead first contacted from `cutoff` on.
 
     It is learned from the origins and landing pages of earlier leads. Nothing from the deals goes
-    into the inputs, since any of their columns would give the label away.
+    into the inputs, since any of their columns would give the label away. An earlier lead counts as
+    converted whenever its deal was won, so a past cutoff sees more than was known on that day.
     """
     contact = F.struct(
         "first_contact_date", label_or_unknown("origin").alias("origin"), "landing_page_id"

@@ -28,7 +28,10 @@ def seller_segments(sources: Sources, segments: int = 5, seed: int = 0) -> DataF
     if sellers.isEmpty():
         return sellers.withColumn("segment", F.lit(0))
     points = sellers.withColumn("features", _standardised(sellers))
-    learner = KMeans(k=segments, predictionCol="segment", seed=seed, maxIter=100, tol=0.01)
+    # The default solver fails when there are fewer sellers than axes.
+    learner = KMeans(
+        k=segments, predictionCol="segment", seed=seed, maxIter=100, tol=0.01, solver="row"
+    )
     return learner.fit(points).transform(points).drop("features")
 
 

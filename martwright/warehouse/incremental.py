@@ -73,7 +73,11 @@ class CustomerDimension:
 
     @scratch_scope()
     def merge(self, batch: DataFrame) -> None:
-        """Update known accounts and give new ones the next keys, in order of first appearance."""
+        """Update known accounts and give new ones the next keys, in order of first appearance.
+
+        `line_no` must keep rising from batch to batch, so CSV batches have to bring their own: a
+        row that is no later than its account's stored row counts as already merged.
+        """
         latest = F.struct(*self._ATTRIBUTES, F.col(LINE_NO).alias("last_line_no"))
         accounts = (
             batch.groupBy("customer_id")
@@ -118,8 +122,12 @@ class IncrementalOrderFact:
         self._table.replace(self._rows(sources))
 
     @scratch_scope()
-    def merge(self, earlier: Sources, late: Sources) -> None:
-        """Recompute just the orders that `late` touches, from their earlier and their late rows."""
+    def merge(self, earlier: Sources, late: Sources) -> Sources:
+        """Recompute just the orders that `late` touches, from their earlier and their late rows.
+
+        `earlier` must hold all rows so far, those of earlier merges too. The returned sources are
+        the `earlier` of the next merge.
+        """
         ids = union_all(late[name].select("order_id") for name in self._SOURCES)
         touched = materialize(ids.dropna().distinct())
 
@@ -130,6 +138,8 @@ class IncrementalOrderFact:
 
         steps = {name: partial(history, name) for name in self._SOURCES}
         self._table.upsert(self._rows(earlier.replace(**concurrently(earlier.spark, steps))))
+        merged = {name: earlier[name].unionByName(late[name]) for name in self._SOURCES}
+        return earlier.replace(**merged)
 
     def read(self) -> DataFrame:
         """One row per sale."""

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from martwright.operators.combine import union_all
 from martwright.warehouse import catalog
-from martwright.warehouse.schemas import LEAD_FACT, ORDER_FACT, QUALITY_TABLE, key_columns
+from martwright.warehouse.schemas import LEAD_FACT, ORDER_FACT, QUALITY_TABLE, TABLES, key_columns
 from martwright.warehouse.store import Warehouse
 
-# The tables without which a warehouse does not count as loaded.
+# The tables that an audit covers unless it is given others.
 REQUIRED_TABLES = (
     ORDER_FACT,
     LEAD_FACT,
@@ -58,7 +58,7 @@ def audit(warehouse: Warehouse, tables: Collection[str] = REQUIRED_TABLES) -> Da
 
 def validate(spark: SparkSession, path: str) -> None:
     """Raise `InvalidWarehouseError` unless the warehouse at `path` is complete and sound."""
-    faulty = audit(Warehouse.open(spark, path)).where(
+    faulty = audit(Warehouse.open(spark, path), TABLES).where(
         "NOT present OR null_keys > 0 OR duplicate_keys > 0"
     )
     problems = [

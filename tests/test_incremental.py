@@ -93,6 +93,9 @@ def test_merging_late_rows_of_every_source_equals_a_rebuild(spark, messy_folder,
 
     columns = ", ".join(fact.read().columns)
     rebuilt = sql.with_shared_relations(f"SELECT {columns} FROM allocated_sale")
+    first = late.replace(**{name: late[name].limit(0) for name in ("payments", "reviews")})
+    second = late.replace(**{name: late[name].limit(0) for name in ("orders", "order_items")})
+    so_far = fact.merge(early, first)
     for _ in range(2):
-        fact.merge(early, late)
+        fact.merge(so_far, second)
         assert_matches_sql(fact.read(), rebuilt, messy_folder)

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from datetime import timedelta
 from itertools import permutations
 
 import numpy as np
@@ -13,6 +14,7 @@ from martwright.models import orders
 from martwright.models.forecast import revenue_forecast
 from martwright.models.leads import lead_conversion
 from martwright.models.recommendations import recommend_products
+from martwright.models.segments import seller_segments
 from martwright.plans import models
 from martwright.plans.sql import with_shared_relations
 from martwright.sources.tables import Sources
@@ -93,7 +95,7 @@ def test_predictions_at_purchase_ignore_what_happened_afterwards(spark, sample_f
     assert unseen == pytest.approx(seen)
 
 
-@pytest.mark.parametrize("earlier_leads", [0, 3])
+@pytest.mark.parametrize("earlier_leads", [0, 1, 3])
 def test_leads_are_scored_without_history_or_without_any_deal(spark, earlier_leads):
     history = [{"mql_id": str(n), "first_contact_date": "2023-01-01"} for n in range(earlier_leads)]
     new = {"mql_id": "new", "first_contact_date": "2024-07-01"}
@@ -127,6 +129,40 @@ def test_every_messy_seller_gets_its_figures_and_a_segment(spark, messy_folder):
     assert {row[-1] for row in sellers} <= set(range(5))
 
 
+@pytest.mark.parametrize("sellers", [1, 2, 4])
+def test_fewer_sellers_than_segments(spark, sellers):
+    sources = make_sources(
+        spark,
+        orders=[{"order_id": str(order)} for order in range(sellers)],
+        order_items=[
+            {"order_id": str(order), "seller_id": str(seller)}
+            for seller in range(sellers)
+            for order in range(seller + 1)
+        ],
+    )
+    assert len(set(rows(seller_segments(sources), "segment"))) == sellers
+
+
+def forecast_after(spark, daily_revenue):
+    """The 28 forecasts that follow a history ending on the day before them."""
+    start = models.DEFAULT_FORECAST_START
+    days = [str(start - timedelta(ago)) for ago in range(len(daily_revenue), 0, -1)]
+    sold = [{"order_id": day, "price": price} for day, price in zip(days, daily_revenue) if price]
+    placed = [{"order_id": day, PURCHASED: day} for day in days]
+    forecast = revenue_forecast(make_sources(spark, orders=placed, order_items=sold), start)
+    return [value for (value,) in rows(forecast.orderBy("forecast_day"), "forecast_revenue")]
+
+
+def test_the_forecast_keeps_closed_weekdays_closed(spark):
+    week = [100] * 5 + [0] * 2
+    assert forecast_after(spark, week * 26) == pytest.approx(week * 4)
+
+
+@pytest.mark.parametrize("history", [[100], [100, 300, 900]])
+def test_a_short_history_is_not_extrapolated(spark, history):
+    assert max(forecast_after(spark, history)) <= 1.01 * max(history)
+
+
 def test_the_forecast_beats_the_mean_of_the_last_four_weeks(spark, full_folder):
     recent = """
         SELECT state, sum(amount)::DOUBLE / 28 FROM sale

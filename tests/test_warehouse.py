@@ -148,11 +148,12 @@ def test_the_validate_command_changes_nothing_and_signals_by_exit_status(home, t
     assert main(["validate", f"{home}/dw"]) == 0
     assert snapshot() == before
     assert main(["validate", str(tmp_path)]) == 1
-    assert capsys.readouterr().err.count("missing") == 13
+    assert capsys.readouterr().err.count("missing") == len(TABLES) + len(catalog.VIEWS)
 
 
 def test_commands_show_or_save_their_results(spark, home, messy_folder, tmp_path, capsys):
-    assert main(["sql", f"{home}/dw", "SELECT :word AS said", "--param", "word=a=b"]) == 0
+    parameters = ["--param", "word=a=b", "--param", "n=1"]
+    assert main(["sql", f"{home}/dw", "SELECT :word AS said LIMIT :n", *parameters]) == 0
     assert "a=b" in capsys.readouterr().out
 
     assert main(["totals", f"{home}/csv", "--file", "categories=absent.csv"]) == 0
