@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
@@ -31,6 +34,14 @@ def run_offsets(keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def balanced_batches(sizes: np.ndarray, batch_size: int) -> list[slice]:
+    """Consecutive groups in as few batches of about equal size as `batch_size` allows."""
+    offsets = offsets_of(sizes)
+    shares = np.linspace(0, offsets[-1], math.ceil(offsets[-1] / batch_size), endpoint=False)
+    bounds = sorted({0, *np.searchsorted(offsets, shares).tolist(), len(sizes)})
+    return [slice(start, end) for start, end in pairwise(bounds)]
+
+
 def from_lists(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The values and offsets of an Arrow array of lists; a null list is empty."""
     sizes = lists.value_lengths().fill_null(0).to_numpy()

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,14 +12,44 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from martwright.llm.columns import unused_name
+from martwright.operators.sizing import shuffle_tasks
+from martwright.storage.scratch import materialize, scratch_folder
 
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Working arrays take some thirty times the text that they are made from.
 ARROW_BATCH_BYTES = 2 << 20
 
+# Once a table is written, the shuffle files behind it are of no more use.
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+_MAX_BUCKETS = 100_000
+
 Batches = Iterator[pa.RecordBatch]
 
 
+def store(frame: DataFrame) -> DataFrame:
+    """Write `frame` to the shared checkpoint folder, free its shuffle files and go on from there."""
+    with _storing(frame.sparkSession):
+        return materialize(frame)
+
+
+def store_bucketed(frame: DataFrame, key: str) -> DataFrame:
+    """As `store`, in a layout that is joined on `key` without being shuffled.
+
+    Spark keeps bucket layouts in its catalog, so the table is listed there for a moment.
+    """
+    spark = frame.sparkSession
+    name = f"martwright_{uuid.uuid4().hex}"
+    writer = frame.write.bucketBy(min(shuffle_tasks(spark), _MAX_BUCKETS), key)
+    with _storing(spark):
+        writer.saveAsTable(name, "parquet", path=scratch_folder(spark, "buckets"))
+    stored = spark.table(name).select("*")
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def map_batches(
     frame: DataFrame, function: Callable[[Batches], Iterator[list]], schema: pa.Schema
 ) -> DataFrame:
@@ -57,3 +89,15 @@ def with_computed(
 def _limit_arrow_batches(spark: SparkSession) -> None:
     if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
         spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+
+@contextmanager
+def _storing(spark: SparkSession) -> Iterator[None]:
+    left_open = [name for name in _WHILE_STORING if spark.conf.get(name, None) is None]
+    for name in left_open:
+        spark.conf.set(name, _WHILE_STORING[name])
+    try:
+        yield
+    finally:
+        for name in left_open:
+            spark.conf.unset(name)

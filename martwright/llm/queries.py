@@ -6,15 +6,24 @@ The folder holds `documents` (doc_id, text, lang, source, n_chars), `labels` (do
 
 from __future__ import annotations
 
+import hashlib
+from itertools import pairwise
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.llm import pieces
 from martwright.llm import text_measures as measure
+from martwright.llm.arrays import from_lists
 from martwright.llm.columns import whole_text, words_of
+from martwright.llm.execution import with_computed
+from martwright.llm.language_model import train_language_model
 from martwright.llm.licenses import BASE_PHRASES, scan_licenses
 from martwright.llm.quality_rules import STYLE_RULES, exceeds, judge_documents
 from martwright.llm.token_counts import count_tokens
 from martwright.llm.tokenizer_files import tokenizer_path
+from martwright.llm.toxicity import train_toxicity_model
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -24,6 +33,47 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its log10 probability under a model trained on six in seven documents."""
+    docs, held_out = _texts(spark, folder), _in_fold(2, of=7)
+    model = train_language_model(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.predictor.tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its toxicity and offending sentences, learnt from four in five labels."""
+    docs, held_out = _texts(spark, folder), _in_fold(0, of=5)
+    model = train_toxicity_model(docs, read_table(spark, folder, "labels").where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+        F.col("offending.text").alias("offending_sentences"),
+    )
+
+
+def piece_round_trips(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
+    """Per document, checksums of its SentencePiece ids and of the text that they decode to."""
+    model_file = model_file or tokenizer_path(PIECE_MODEL)
+    encoded = pieces.decode(pieces.encode(_texts(spark, folder), model_file), model_file)
+    digest = pa.schema({"ids_sha256": pa.string()})
+    return with_computed(encoded, F.col("ids"), lambda: _digest_ids, digest).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        "ids_sha256",
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def license_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, where it names a common licence, all licences found and their restriction."""
     base = F.filter("notices", lambda notice: notice["phrase"].isin(*BASE_PHRASES))
@@ -118,3 +168,14 @@ FROM texts LEFT JOIN sums USING (row_no)
 
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """A split by id that any tool can repeat. A row without an id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
+
+
+def _digest_ids(encoded: pa.Array) -> list[list[str]]:
+    ids, offsets = from_lists(encoded)
+    ids = ids.astype("<u4")
+    return [[hashlib.sha256(ids[start:end]).hexdigest() for start, end in pairwise(offsets)]]

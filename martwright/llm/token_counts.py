@@ -7,11 +7,10 @@ Only the lengths leave Python.
 
 from __future__ import annotations
 
-import math
 import re
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain, pairwise
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.arrays import group_sums, offsets_of
+from martwright.llm.arrays import balanced_batches, group_sums, offsets_of
 from martwright.llm.columns import whole_text
 from martwright.llm.execution import with_computed
 from martwright.llm.tokenizer_files import (
@@ -55,14 +54,6 @@ def count_tokens(
     )
 
 
-def balanced_batches(sizes: list[int], batch_bytes: int) -> list[slice]:
-    """Consecutive items in as few batches of about equal bytes as `batch_bytes` allows."""
-    offsets = offsets_of(sizes)
-    shares = np.linspace(0, offsets[-1], math.ceil(offsets[-1] / batch_bytes), endpoint=False)
-    bounds = sorted({0, *np.searchsorted(offsets, shares).tolist(), len(sizes)})
-    return [slice(start, end) for start, end in pairwise(bounds)]
-
-
 class _PieceEncoder:
     # The model marks the start of each segment, which stands in for the space at the cut.
     dropped_at_cut = 1
