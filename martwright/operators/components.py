@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.skew import HotKeys, lookup
-from martwright.storage.scratch import materialize
+from martwright.storage.scratch import materialize, materialize_outcome
+
+STEPS_PER_HASH = 3
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,13 +21,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is named after one of its nodes.
     """
+    return materialize_outcome(edges.sparkSession, lambda: _contract_all(edges))
+
+
+def _contract_all(edges: DataFrame) -> DataFrame:
     edges = materialize(_simple(edges.toDF("a", "b")))
     if edges.isEmpty():
         return edges.toDF("node", "component")
 
     steps = []
     while not edges.isEmpty():
-        moves = _moves(edges, seed=len(steps))
+        # A hub that has moved to its lowest neighbour takes all others if the hashes stay.
+        moves = materialize(_moves(edges, seed=len(steps) // STEPS_PER_HASH))
         steps.append(moves)
         edges = materialize(_contract(edges, moves))
 

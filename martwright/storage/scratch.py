@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -45,9 +45,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     The result survives the loss of any executor, has no lineage to recompute, and tells the
     optimiser its true size.
     """
-    spark = frame.sparkSession
+    return materialize_outcome(frame.sparkSession, lambda: frame)
+
+
+def materialize_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `steps` returns, and give back all other scratch space that they took."""
     folder = scratch_folder(spark, "table")
-    frame.write.mode("append").parquet(folder)
+    with scratch_scope():
+        frame = steps()
+        frame.write.mode("append").parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
