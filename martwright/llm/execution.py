@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from martwright.llm.columns import unused_name
 from martwright.operators.sizing import shuffle_tasks
-from martwright.storage.scratch import materialize, scratch_folder
+from martwright.storage.scratch import materialize_outcome, scratch_folder
 
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Working arrays take some thirty times the text that they are made from.
@@ -31,8 +31,13 @@ Batches = Iterator[pa.RecordBatch]
 
 def store(frame: DataFrame) -> DataFrame:
     """Write `frame` to the shared checkpoint folder, free its shuffle files and go on from there."""
-    with _storing(frame.sparkSession):
-        return materialize(frame)
+    return store_outcome(frame.sparkSession, lambda: frame)
+
+
+def store_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Store what `steps` returns, and free the tables that they stored on the way."""
+    with _storing(spark):
+        return materialize_outcome(spark, steps)
 
 
 def store_bucketed(frame: DataFrame, key: str) -> DataFrame:
@@ -58,11 +63,23 @@ def map_batches(
 
     def run(batches: Batches) -> Batches:
         for columns in function(batch for batch in batches if batch.num_rows):
-            yield pa.record_batch(columns, schema)
+            yield pa.record_batch(columns, schema=schema)
 
     return frame.mapInArrow(run, from_arrow_schema(schema))
 
 
+def map_groups(
+    frame: DataFrame, keys: list[str], function: Callable[[pa.RecordBatch], list], schema: pa.Schema
+) -> DataFrame:
+    """Turn each group into a list of the schema's columns. The caller bounds the groups' size."""
+    _limit_arrow_batches(frame.sparkSession)
+
+    def run(group: pa.Table) -> pa.Table:
+        return pa.table(function(group.combine_chunks().to_batches()[0]), schema=schema)
+
+    return frame.groupBy(*keys).applyInArrow(run, from_arrow_schema(schema))
+
+
 def with_computed(
     frame: DataFrame,
     source: Column,
@@ -79,7 +96,7 @@ def with_computed(
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = start()
         for values in batches:
-            yield pa.record_batch(compute(values), schema).to_struct_array()
+            yield pa.record_batch(compute(values), schema=schema).to_struct_array()
 
     result = unused_name(frame, "computed")
     fields = {name: F.col(result)[name] for name in schema.names}

@@ -17,10 +17,14 @@ from martwright.llm import pieces
 from martwright.llm import text_measures as measure
 from martwright.llm.arrays import from_lists
 from martwright.llm.columns import whole_text, words_of
-from martwright.llm.execution import with_computed
+from martwright.llm.execution import store, with_computed
 from martwright.llm.language_model import train_language_model
 from martwright.llm.licenses import BASE_PHRASES, scan_licenses
+from martwright.llm.mixing import mix_sources
+from martwright.llm.near_duplicates import similarity_classes
+from martwright.llm.neighbours import build_index, draw, usable_vectors
 from martwright.llm.quality_rules import STYLE_RULES, exceeds, judge_documents
+from martwright.llm.repeated_spans import remove_repeated_spans
 from martwright.llm.token_counts import count_tokens
 from martwright.llm.tokenizer_files import tokenizer_path
 from martwright.llm.toxicity import train_toxicity_model
@@ -74,6 +78,28 @@ def piece_round_trips(spark: SparkSession, folder: str, model_file: str | None =
     )
 
 
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its class of near copies and how many documents are similar to it."""
+    return similarity_classes(_texts(spark, folder))
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its text without the passages seen before, and how much was cut."""
+    cut_bytes = F.aggregate("removed", F.lit(0), lambda total, cut: total + cut.end - cut.start)
+    return remove_repeated_spans(_texts(spark, folder)).select(
+        "doc_id",
+        "text",
+        F.size("removed").cast("long").alias("removed_passages"),
+        cut_bytes.cast("long").alias("removed_bytes"),
+    )
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """The reading schedule of a corpus with evened-out sources: a row per read of a document."""
+    mixed = mix_sources(read_table(spark, folder, "documents"))
+    return mixed.select("doc_id", "source", "epoch", "position")
+
+
 def license_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, where it names a common licence, all licences found and their restriction."""
     base = F.filter("notices", lambda notice: notice["phrase"].isin(*BASE_PHRASES))
@@ -166,6 +192,23 @@ FROM texts LEFT JOIN sums USING (row_no)
 """
 
 
+def nearest_vectors(
+    spark: SparkSession, folder: str, k: int = 20, recall: float = 0.97, sample_queries: int = 256
+) -> DataFrame:
+    """The `k` largest inner products of every twentieth vector with all others.
+
+    One sample of the queries sets how many lists are read to reach `recall`. A second draw gives
+    `measured_recall`, against brute force.
+    """
+    vectors = usable_vectors(read_table(spark, folder, "embeddings"), "vec_id", "embedding")
+    queries = vectors.where(F.col("id") % 20 == 0)
+    index = build_index(vectors)
+    ratio = index.ratio_for_recall(draw(queries, sample_queries, seed=1), k, recall)
+    found = store(index.search(queries, k, ratio))
+    measured = index.recall(found, draw(queries, sample_queries, seed=2), k)
+    return found.withColumnRenamed("id", "vec_id").withColumn("measured_recall", F.lit(measured))
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")
 
