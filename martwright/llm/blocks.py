@@ -1,8 +1,8 @@
 """A corpus as blocks of dictionary-coded documents.
 
 A join on every word of a corpus would shuffle several times its size, most of it to the tasks of a
-few words. A block lists each of its distinct words once and holds its documents as positions in that
-list. Only the lists take part in a join, where the commonest word has one row per block.
+few words. A block lists each of its distinct words once and holds its documents as positions in
+that list. Only the lists take part in a join, where the commonest word has one row per block.
 """
 
 from __future__ import annotations

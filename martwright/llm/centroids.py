@@ -35,7 +35,7 @@ def balanced_centroids(sample: np.ndarray, count: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class CentroidGraph:
-    """Each centre has `edges` to its nearest others, and one along a ring that connects them all."""
+    """Each centre has `edges` to its nearest others, and one along a ring through them all."""
 
     centres: np.ndarray
     edges: np.ndarray

@@ -30,7 +30,7 @@ Batches = Iterator[pa.RecordBatch]
 
 
 def store(frame: DataFrame) -> DataFrame:
-    """Write `frame` to the shared checkpoint folder, free its shuffle files and go on from there."""
+    """Write `frame` to the shared checkpoint folder, free its shuffle files and read it back."""
     return store_outcome(frame.sparkSession, lambda: frame)
 
 

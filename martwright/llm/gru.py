@@ -104,7 +104,8 @@ class Network:
             gradient, state = network.gradient(inputs[steps], targets[steps], state)
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient * gradient - square)
-            size = rate * (1 - start / len(inputs)) * math.sqrt(1 - 0.99**update) / (1 - 0.9**update)
+            unbiased = math.sqrt(1 - 0.99**update) / (1 - 0.9**update)
+            size = rate * (1 - start / len(inputs)) * unbiased
             network.parameters[:] -= size * mean / (np.sqrt(square) + 1)
         return network
 

@@ -104,7 +104,8 @@ class LanguageModel:
         coded = _code(docs, block_bytes)
         known = _entries(coded).join(self.word_counts, "word")
         # One list per block, no longer than its dictionary.
-        counts = known.groupBy("block").agg(F.collect_list(F.struct("slot", "count")).alias("known"))
+        listed = F.collect_list(F.struct("slot", "count"))
+        counts = known.groupBy("block").agg(listed.alias("known"))
         counted = coded.join(counts.hint("merge"), "block", "left").select(
             *coded.columns, F.col("known.slot").alias("slots"), F.col("known.count").alias("counts")
         )
@@ -120,7 +121,8 @@ def train_language_model(
     """
     coded = _code(docs, settings.block_bytes)
     word_counts = store(_entries(coded).groupBy("word").agg(F.sum("n").alias("count")))
-    predictor = _untrained(word_counts, coded.agg(F.sum(F.size("lengths"))).first()[0] or 0, settings)
+    documents = coded.agg(F.sum(F.size("lengths"))).first()[0] or 0
+    predictor = _untrained(word_counts, documents, settings)
 
     for phase in range(settings.phases):
         share = coded.where(F.pmod(F.xxhash64("block"), F.lit(settings.phases)) == phase)
@@ -129,7 +131,8 @@ def train_language_model(
         averaged = copies.groupBy("parameter").agg(mean.cast("float").alias("value")).toArrow()
         if averaged.num_rows:
             parameters = averaged.sort_by("parameter")["value"].to_numpy()
-            predictor = replace(predictor, network=replace(predictor.network, parameters=parameters))
+            network = replace(predictor.network, parameters=parameters)
+            predictor = replace(predictor, network=network)
     return LanguageModel(predictor, word_counts)
 
 

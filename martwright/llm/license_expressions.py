@@ -64,7 +64,8 @@ def evaluate(expression: str) -> Terms:
             if not (isinstance(left, str) and isinstance(right, str)):
                 raise ValueError("WITH joins one licence and one exception")
             plain = _terms(left)
-            stack.append(Terms(plain.families, _WITH_EXCEPTION.get(family(left), plain.restriction)))
+            eased = _WITH_EXCEPTION.get(family(left), plain.restriction)
+            stack.append(Terms(plain.families, eased))
         else:
             left, right = _terms(left), _terms(right)
             choose = min if token == "or" else max

@@ -25,7 +25,7 @@ class Banding:
 
     @classmethod
     def for_recall(cls, threshold: float, recall: float, max_hashes: int = 256) -> Banding:
-        """Of the bandings that find pairs at `threshold` with `recall`, the one with least waste."""
+        """Of the bandings that find pairs at `threshold` with `recall`, the most selective."""
         if not (0 < threshold <= 1 and 0 < recall < 1):
             raise ValueError("The threshold must lie in (0, 1] and the recall in (0, 1)")
         fitting = []
@@ -50,7 +50,8 @@ class Banding:
         for band, band_factors in enumerate(factors):
             hashes[band] = band << 32
             for factor in band_factors:
-                hashes[band] = _mix(hashes[band] + np.minimum.reduceat(short * factor, offsets[:-1]))
+                least = np.minimum.reduceat(short * factor, offsets[:-1])
+                hashes[band] = _mix(hashes[band] + least)
         return hashes.view(np.int64).T
 
 

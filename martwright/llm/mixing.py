@@ -1,10 +1,10 @@
 """Temperature mixing: resampling the sources of a corpus towards more even token shares.
 
-A source's weight is its share of all tokens raised to an exponent, normalised. At 1 nothing changes,
-at 0 all sources weigh the same, and bisection finds the exponent that meets the target.
+A source's weight is its share of all tokens raised to an exponent, normalised. At 1 nothing
+changes, at 0 all sources weigh the same, and bisection finds the exponent that meets the target.
 
-Each source then spends its part of the token budget. Its documents are hashed into blocks, and every
-epoch reads the blocks in a new order. The last epoch stops where the budget ends. Only the stopping
+Each source then spends its part of the token budget. Its documents are hashed into blocks, and
+every epoch reads them in a new order. The last epoch stops where the budget ends. Only the stopping
 points are joined to the documents, and no step gathers a source in one task. All work on documents
 is Spark SQL.
 """

@@ -29,7 +29,12 @@ from martwright.llm.minhash import Banding, jaccard_matrix, ngram_hashes
 from martwright.operators.components import connected_components
 
 _SIGNED = pa.schema(
-    {"doc_id": pa.int64(), "digest": pa.binary(), "bytes": pa.int32(), "bands": pa.list_(pa.int64())}
+    {
+        "doc_id": pa.int64(),
+        "digest": pa.binary(),
+        "bytes": pa.int32(),
+        "bands": pa.list_(pa.int64()),
+    }
 )
 _LINKS = pa.schema({"node": pa.int64(), "root": pa.int64(), "links": pa.int64()})
 
@@ -187,7 +192,8 @@ def _verify(tile_pairs: DataFrame, similarity: Similarity) -> DataFrame:
         similar = jaccard_matrix(*ngram_hashes(group["text"], similarity.width))
         linked = _candidates(group) & (similar >= similarity.threshold)
         node, found = group["node"].to_numpy(), linked.any(axis=1)
-        return [node[found], node[_roots(linked)][found], linked[found] @ group["copies"].to_numpy()]
+        links = linked @ group["copies"].to_numpy()
+        return [node[found], node[_roots(linked)][found], links[found]]
 
     return map_groups(tile_pairs, ["cell", "low", "high"], verify, _LINKS)
 

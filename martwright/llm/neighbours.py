@@ -1,6 +1,6 @@
 """Approximate search for largest inner products over balanced posting lists (Chen et al., 2021).
 
-Centroids come from a bounded sample, and every vector is stored in the list of its nearest centroid;
+Centroids come from a bounded sample, and every vector goes to the list of its nearest centroid;
 those near a border in several. A query walks the graph of centroids and reads the lists within a
 ratio of the distance to the nearest. Spark brings lists and queries together in tiles of bounded
 size, so neither a crowded list nor a popular one lands in a single task.
@@ -34,7 +34,7 @@ _POSTED = _LISTED.append(pa.field("is_home", pa.bool_()))
 
 @dataclass(frozen=True)
 class IndexSettings:
-    """`sample_rows` and `max_lists` bound what is fitted and held in memory, not what is indexed."""
+    """`sample_rows` and `max_lists` bound what is fitted in memory, not what is indexed."""
 
     list_rows: int = 128
     max_lists: int = 8192
@@ -48,8 +48,8 @@ def usable_vectors(table: DataFrame, id_column: str, vector_column: str) -> Data
     """`id` and `vector` of the rows that can take part in a search.
 
     Left out are null ids, vectors that are null, zero or hold a null or non-finite component, and
-    vectors of other than the commonest length. An id names one vector: the least, if it is repeated.
-    Other columns are ignored.
+    vectors of other than the commonest length. An id names one vector: the least, if it is
+    repeated. Other columns are ignored.
     """
     rows = table.select(
         F.col(id_column).cast("long").alias("id"),
@@ -125,7 +125,7 @@ class VectorIndex:
         return math.sqrt(np.quantile(needed, recall, method="higher"))
 
     def recall(self, found: DataFrame, sample: pa.RecordBatch, k: int) -> float:
-        """The share of the sample's true neighbours that a search has found; 1 if there are none."""
+        """The share of the sample's true neighbours that a search has found; 1 without any."""
         matched = self.exact_search(sample, k).select("query_id", "id")
         hits = matched.join(found, ["query_id", "id"], "left")
         return hits.agg(F.coalesce(F.avg(F.isnotnull("rank").cast("int")), F.lit(1.0))).first()[0]

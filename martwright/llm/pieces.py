@@ -1,7 +1,7 @@
 """SentencePiece encoding through a table of distinct chunks, and decoding.
 
-A chunk is a word with the space markers before it. No piece reaches into the next chunk, so a text's
-ids are those of its chunks in order. The table of distinct chunks is partitioned by hash, and the
+A chunk is a word with the space markers before it. No piece reaches into the next chunk, so a
+text's ids are those of its chunks in order. The table of chunks is partitioned by hash, and the
 task that owns a chunk segments it once for the whole corpus. Each block of documents sends its
 dictionary to the owners, and their ids are joined back and laid out by position.
 """

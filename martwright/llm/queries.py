@@ -172,7 +172,8 @@ WITH texts AS MATERIALIZED (
 ), repeats AS (
     SELECT *, len(run) = 5 AND count(*) OVER (PARTITION BY row_no, run) > 1 AS repeated FROM windows
 ), coverage AS (
-    SELECT *, bool_or(repeated) OVER (PARTITION BY row_no ORDER BY place ROWS 4 PRECEDING) AS covered
+    SELECT *,
+           bool_or(repeated) OVER (PARTITION BY row_no ORDER BY place ROWS 4 PRECEDING) AS covered
     FROM repeats
 ), sums AS (
     SELECT row_no, sum(length(word)) AS chars, count_if(covered) AS covered,

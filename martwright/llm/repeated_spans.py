@@ -58,7 +58,8 @@ class SpanRule:
         firsts = edges[-1] - self._ends(offsets[-1] - offsets[::-1])[::-1]
         forward = ends < len(offsets)
         backward = (firsts >= 0) & (ends[np.maximum(firsts, 0)] != edges)
-        return np.append(edges[forward], firsts[backward]), np.append(ends[forward], edges[backward])
+        starts = np.append(edges[forward], firsts[backward])
+        return starts, np.append(ends[forward], edges[backward])
 
     def _ends(self, offsets: np.ndarray) -> np.ndarray:
         enough_words = np.searchsorted(offsets, offsets + self.min_words)
@@ -119,7 +120,8 @@ def _hash_spans(rule: SpanRule, batches: Batches) -> Iterator[list]:
         first, end, text = first[inside], end[inside], text[inside]
 
         hashes = memoryview(words.hashes())
-        digests = (xxhash.xxh3_128_digest(hashes[a:b]) for a, b in zip(first.tolist(), end.tolist()))
+        spans = (hashes[a:b] for a, b in zip(first.tolist(), end.tolist()))
+        digests = map(xxhash.xxh3_128_digest, spans)
         halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
         next_start = np.append(words.starts, len(words.data))[end]
         yield [
@@ -133,7 +135,7 @@ def _hash_spans(rule: SpanRule, batches: Batches) -> Iterator[list]:
 
 
 def _merged(ranges: Column) -> Column:
-    """Join sorted ranges that touch. No shortest span lies strictly inside another, so ends rise."""
+    """Join sorted ranges that touch. Their ends rise, as no shortest span encloses another."""
     opening = F.filter(ranges, lambda x, i: (i == 0) | (x["start"] > F.get(ranges, i - 1)["end"]))
     closing = F.filter(
         ranges, lambda x, i: (i == F.size(ranges) - 1) | (x["end"] < F.get(ranges, i + 1)["start"])

@@ -75,7 +75,8 @@ def ranked(best: DataFrame, k: int) -> DataFrame:
             yield [column[finished] for column in top]
         yield pending
 
-    return map_batches(best.repartition("query_id").sortWithinPartitions("query_id"), merge, _RANKED)
+    by_query = best.repartition("query_id").sortWithinPartitions("query_id")
+    return map_batches(by_query, merge, _RANKED)
 
 
 def _top(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> list[np.ndarray]:

@@ -76,9 +76,9 @@ def train_toxicity_model(
     """Fit to `labels` (doc_id, toxic as 0 or 1) on a bounded, repeatable sample of whole texts.
 
     The sample has at most `max_documents` and `max_bytes`, which bound this process's memory.
-    `penalty` is the cost of a unit of weight. Labels with a null id or value, or without a document,
-    are ignored. An id counts once: with its greatest text, and as toxic if any label says so.
-    Without toxic examples, every text scores near 0.
+    `penalty` is the cost of a unit of weight. Labels with a null id or value, or without a
+    document, are ignored. An id counts once: with its greatest text, and as toxic if any label says
+    so. Without toxic examples, every text scores near 0.
     """
     sample = _labelled_sample(docs, labels, max_documents, max_bytes)
     toxic = sample["toxic"].to_numpy()
@@ -114,8 +114,8 @@ class _Sentences:
         plain = [_NOT_A_LETTER.sub("", word.lower()) for word in distinct]
         whole = [zlib.crc32(word.encode()) for word in plain]
         stems = [
-            [zlib.crc32(word[:chars].encode(), chars) if len(word) >= chars else 0 for word in plain]
-            for chars in STEM_CHARS
+            [zlib.crc32(word[:size].encode(), size) if len(word) >= size else 0 for word in plain]
+            for size in STEM_CHARS
         ]
         features = np.array([whole, *stems], np.uint32).T
         return cls(words, features, offsets, np.searchsorted(offsets, words.text_words))
