@@ -5,21 +5,15 @@ Exporters differ in column order, quoting and line endings, so each file is boun
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.sources.csv_syntax import fields_of, records_of, unquoted
 from martwright.sources.fields import STRICT, typed_field
 from martwright.sources.schemas import SOURCES
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-# RFC 4180 records and comma-terminated fields; a quote counts only at the start of a field.
-# Possessive repetition keeps matching linear and off the call stack, however long a text is.
-_QUOTED = r'(?:"[^"]*+")*+'
-_CELL = _QUOTED + r"(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"(?!\r?\n|\z){_CELL}(?:,{_CELL})*+"
-_FIELD = f"({_QUOTED}[^,]*+),"
-
 _ORIGIN = ("file_name", "received_at")
 _LINES_PER_CHUNK = 1000
 
@@ -38,11 +32,11 @@ def read_drops(drops: DataFrame, source_name: str, large_file_bytes: int = 2**22
     spread = _records(files.where(is_large), schema.names).repartition("file_name", chunk)
     records = _records(files.where(~is_large), schema.names).union(spread)
     bound = [
-        _unquote(F.expr(f"get(fields, places[{index}])")).alias(name)
+        unquoted(F.expr(f"get(fields, places[{index}])")).alias(name)
         for index, name in enumerate(schema.names)
     ]
     return (
-        records.withColumn("fields", _fields("line"))
+        records.withColumn("fields", fields_of("line"))
         .select(*_ORIGIN, *bound)
         .select(*_ORIGIN, *[typed_field(field, STRICT) for field in schema])
     )
@@ -53,19 +47,10 @@ def _records(files: DataFrame, columns: list[str]) -> DataFrame:
     text = F.ltrim("csv_text", F.lit(_BYTE_ORDER_MARK))
     places = F.array(*[F.array_position("header", name) - 1 for name in columns])
     return (
-        files.withColumn("lines", F.regexp_extract_all(text, F.lit(_RECORD), 0))
-        .withColumn("header", F.transform(_fields(F.get("lines", 0)), _unquote))
+        files.withColumn("lines", records_of(text))
+        .withColumn("header", F.transform(fields_of(F.get("lines", 0)), unquoted))
         .withColumn("places", places.cast("array<int>"))
         # For the inner form, Spark would split each file twice more just to see that it has lines.
         .select(*_ORIGIN, "places", F.posexplode_outer("lines").alias("line_no", "line"))
         .where("line_no > 0")
     )
-
-
-def _fields(line: Column | str) -> Column:
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)

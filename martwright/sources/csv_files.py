@@ -6,12 +6,15 @@ import logging
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators.combine import concurrently
 from martwright.operators.ranking import number_rows
+from martwright.sources.csv_records import CsvText, UnreadableSourceError
+from martwright.sources.csv_syntax import unquoted
 from martwright.sources.fields import LENIENT, typed_field
 from martwright.sources.schemas import LINE_NO, SOURCES, require_source_names
 from martwright.sources.tables import Sources, empty_table
@@ -28,6 +31,9 @@ _DIALECT = {
 }
 _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
+# The source columns that no table of the warehouse depends on.
+OPTIONAL_COLUMNS = (LINE_NO, "review_comment_title", "review_comment_message", "landing_page_id")
+
 
 class MissingSourcesError(FileNotFoundError):
     """Required exports are absent. `missing` holds all their paths."""
@@ -37,8 +43,12 @@ class MissingSourcesError(FileNotFoundError):
         self.missing = missing
 
 
-class UnreadableSourceError(ValueError):
-    """An export has none of its columns, as happens with a wrong file or delimiter."""
+class MissingColumnsError(ValueError):
+    """Exports lack required columns. `missing` holds all of them as (table, column)."""
+
+    def __init__(self, missing: list[tuple[str, str]]) -> None:
+        super().__init__(f"Missing required columns: {', '.join(map('.'.join, missing))}")
+        self.missing = missing
 
 
 @dataclass(frozen=True)
@@ -61,12 +71,21 @@ class CsvFolder:
 
         Fails before reading anything if required ones are absent, naming all of them.
         """
-        absent = [name for name in names if not files.exists(self.spark, self.path(name))]
-        if missing := [self.path(name) for name in absent if SOURCES[name].required]:
-            raise MissingSourcesError(missing)
-        readers = {name: partial(self._read_source, name) for name in names if name not in absent}
+        readers = {name: partial(self._read_source, name) for name in self._present(names)}
         return Sources.from_frames(self.spark, concurrently(self.spark, readers))
 
+    def require_columns(self) -> None:
+        """Fail unless every header has its required columns, exactly so spelt; names all gaps."""
+
+        def gaps(name: str) -> list[tuple[str, str]]:
+            allowed = {*CsvText(self.spark, self.path(name)).header, *OPTIONAL_COLUMNS}
+            table, columns = SOURCES[name].table, SOURCES[name].schema.names
+            return [(table, column) for column in columns if column not in allowed]
+
+        checks = {name: partial(gaps, name) for name in self._present(SOURCES)}
+        if missing := list(chain.from_iterable(concurrently(self.spark, checks).values())):
+            raise MissingColumnsError(missing)
+
     def write(self, sources: Sources, names: Collection[str] = tuple(SOURCES)) -> None:
         """Export the named sources in the form that `read` expects. Nothing is overwritten."""
 
@@ -76,41 +95,27 @@ class CsvFolder:
 
         concurrently(self.spark, {name: partial(export, name) for name in names})
 
+    def _present(self, names: Collection[str]) -> list[str]:
+        absent = [name for name in names if not files.exists(self.spark, self.path(name))]
+        if missing := [self.path(name) for name in absent if SOURCES[name].required]:
+            raise MissingSourcesError(missing)
+        return [name for name in names if name not in absent]
+
     def _read_source(self, name: str) -> DataFrame:
-        schema = SOURCES[name].schema
-        text = _read_as_text(self.spark, self.path(name))
-        if not text.columns:
+        schema, export = SOURCES[name].schema, CsvText(self.spark, self.path(name))
+        if not export.header:
             return empty_table(self.spark, schema)
-        present = [column for column in schema.names if column in text.columns]
+        present = [
+            unquoted(F.get("fields", export.header.index(column))).alias(column)
+            for column in schema.names
+            if column in export.header
+        ]
         if not present:
             raise UnreadableSourceError(f"{self.path(name)} has none of {', '.join(schema.names)}")
-        if LINE_NO in schema.names and LINE_NO not in present:
-            text = _number_lines(text, present)
+        text = export.records().select("read_at", *present)
+        if LINE_NO in schema.names and LINE_NO not in text.columns:
+            text = number_rows(text, LINE_NO, ["read_at"])
         if absent := [column for column in schema.names if column not in text.columns]:
             logger.warning("%s lacks %s; reading null", self.path(name), ", ".join(absent))
             text = text.withColumns({column: F.lit(None).cast("string") for column in absent})
         return text.select(*[typed_field(column, LENIENT) for column in schema])
-
-
-def _read_as_text(spark: SparkSession, path: str) -> DataFrame:
-    """An export's fields under the names in its header. Part files must share their header.
-
-    Where every line is a whole record, files are split across tasks and may mix line endings. A
-    quoted line break, though, cannot be told from a record's end in the middle of a file. Exports
-    that have any are read one file per task, and must end all records as they end the header.
-    """
-    reader = spark.read.options(**_DIALECT, enforceSchema=not files.is_folder(spark, path))
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    if spark.read.text(path).where(quotes % 2 == 1).count() == 0:
-        return reader.csv(path)
-    # Left to detect the line ending, the parser would also rewrite the ones inside quotes.
-    header = spark.read.text(path, lineSep="\n").first().value
-    return reader.csv(path, multiLine=True, lineSep="\r\n" if header.endswith("\r") else "\n")
-
-
-def _number_lines(text: DataFrame, columns: list[str]) -> DataFrame:
-    """Add `line_no` in reading order: by file name, then by place in the file."""
-    place = F.struct(
-        "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
-    )
-    return number_rows(text.select(*columns, place.alias("_read_at")), LINE_NO, ["_read_at"])

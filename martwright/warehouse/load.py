@@ -85,8 +85,12 @@ def load_warehouse(sources: Sources, path: str) -> Warehouse:
 
 @scratch_scope()
 def full_refresh(exports: CsvFolder, warehouse_path: str, report_path: str) -> Warehouse:
-    """Load CSV exports into the warehouse, expose it to SQL and write the quality report."""
+    """Load CSV exports into the warehouse, expose it to SQL and write the quality report.
+
+    An export that lacks a required file or column is refused before anything is written.
+    """
     spark = exports.spark
+    exports.require_columns()
     parsed = exports.read()
     # Each source feeds several tables; a columnar copy saves parsing it again for each of them.
     staged = concurrently(spark, {name: partial(materialize, parsed[name]) for name in SOURCES})

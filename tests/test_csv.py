@@ -13,11 +13,18 @@ from martwright.plans import ingest
 from martwright.quality.checks import TRANSLATIONS_MISSING, source_notes
 from martwright.sources.control_totals import control_totals
 from martwright.sources.csv_drops import read_drops
-from martwright.sources.csv_files import CsvFolder, MissingSourcesError, UnreadableSourceError
+from martwright.sources.csv_files import (
+    CsvFolder,
+    MissingColumnsError,
+    MissingSourcesError,
+    UnreadableSourceError,
+)
 from martwright.sources.fields import MISSING_MARKERS
 from martwright.sources.schemas import INT, SOURCES, TIME
 from martwright.sources.tables import Sources
+from martwright.warehouse.load import full_refresh
 from tests.support import (
+    LARGE_TABLE_SETTINGS,
     assert_same_rows,
     duckdb_over,
     make_sources,
@@ -26,7 +33,7 @@ from tests.support import (
     source_frame,
 )
 
-AWKWARD_PIECES = [",", '"', '""', "\\", "\n", "\r\n", "\r", " ", "\t", "#", "é", "\N{ROCKET}", "x"]
+AWKWARD_PIECES = ['""', "\r\n", *',"\\\n\r \t\0#é\N{ROCKET}x']
 
 
 def awkward_texts(count):
@@ -199,18 +206,57 @@ def test_absent_translations_are_an_empty_table_and_a_note(spark, tmp_path):
         assert rows(source_notes(sources), "value") == [(TRANSLATIONS_MISSING,)]
 
 
-@pytest.mark.parametrize(("message", "splits"), [("one, line", True), ("two\nlines", False)])
-def test_a_large_file_is_split_unless_a_record_spans_lines(spark, tmp_path, message, splits):
+@pytest.mark.parametrize("message", ["one, line", "two\nlines", "\n", "a\n" * 20])
+def test_a_large_file_is_split_even_where_records_span_lines(spark, tmp_path, message):
     records = [f'{number},"{message}"' for number in range(100)]
     text = "\n".join(["\N{BYTE ORDER MARK}review_id,review_comment_message", *records])
     (tmp_path / "order_reviews.csv").write_bytes(text.encode())
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 300}):
+    with settings(spark, {**LARGE_TABLE_SETTINGS, "spark.sql.files.maxPartitionBytes": 500}):
         reviews = CsvFolder(spark, str(tmp_path)).read(["reviews"])["reviews"]
         found = rows(reviews.select(F.spark_partition_id(), "review_id", "review_comment_message"))
-    assert (len({row[0] for row in found}) > 1) == splits
+    assert len({row[0] for row in found}) > 1
     assert_same_rows([row[1:] for row in found], [(str(number), message) for number in range(100)])
 
 
+@pytest.mark.parametrize(("header_end", "record_end"), [("\r\n", "\n"), ("\n", "\r\n")])
+@pytest.mark.parametrize(("written", "read"), [('"a\nb"', "a\nb"), ('5" screen', '5" screen')])
+def test_line_endings_may_differ(spark, tmp_path, header_end, record_end, written, read):
+    records = "".join(f"{text},{n}{record_end}" for n, text in enumerate(["x", written, "y"]))
+    text = f"review_comment_message,review_score{header_end}{records}"
+    (tmp_path / "order_reviews.csv").write_bytes(text.encode())
+    reviews = CsvFolder(spark, str(tmp_path)).read(["reviews"])["reviews"]
+    found = reviews.select("review_score", "review_comment_message")
+    assert_same_rows(found, enumerate(["x", read, "y"]))
+
+
+def test_records_come_out_whole_wherever_the_splits_fall(spark, tmp_path):
+    cities = [*awkward_texts(400), 'long, "quoted"\n' * 300, *awkward_texts(50), "seller_city"]
+    file = io.StringIO()
+    csv.writer(file).writerows([["seller_city", "seller_id"], *([c, "seller_id"] for c in cities)])
+    (tmp_path / "sellers.csv").write_bytes(file.getvalue().encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 331}):
+        sellers = CsvFolder(spark, str(tmp_path)).read(["sellers"])["sellers"]
+    assert rows(sellers.orderBy("line_no"), "seller_city") == [(city,) for city in cities]
+
+
+def test_a_quote_that_never_closes_is_refused_rather_than_swallowing_records(spark, tmp_path):
+    (tmp_path / "market_orders.csv").write_text('order_id\na\n"b\nc\nd\n')
+    with pytest.raises(UnreadableSourceError, match="quoted"):
+        CsvFolder(spark, str(tmp_path)).read(["orders"])
+
+
+def test_a_refresh_names_all_missing_columns_and_writes_nothing(spark, tmp_path):
+    respelt = {"order_id": "Order_ID", "won_date": " won_date", "review_comment_title": "title"}
+    for name in SOURCES.keys() - {"categories"}:
+        faulty = respelt if name in ("reviews", "closed_deals") else {}
+        header = [faulty.get(column, column) for column in SOURCES[name].schema.names]
+        (tmp_path / f"{SOURCES[name].table}.csv").write_text(",".join(["extra", *header[::-1]]))
+    with pytest.raises(MissingColumnsError) as raised:
+        full_refresh(CsvFolder(spark, str(tmp_path)), f"{tmp_path}/out", f"{tmp_path}/out/dq.md")
+    assert raised.value.missing == [("order_reviews", "order_id"), ("closed_deals", "won_date")]
+    assert not (tmp_path / "out").exists()
+
+
 def test_part_files_with_different_headers_fail_rather_than_mix_columns(spark, tmp_path):
     (tmp_path / "market_orders.csv").mkdir()
     (tmp_path / "market_orders.csv" / "a.csv").write_text("order_id,customer_id\no,c")
