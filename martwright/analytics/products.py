@@ -7,19 +7,18 @@ from pyspark.sql import functions as F
 
 from martwright.functions.labels import or_unknown
 from martwright.functions.measures import exact_revenue
-from martwright.functions.times import month_label, month_number
+from martwright.functions.times import month_label
 from martwright.operators.ranking import running_total
 from martwright.sources.tables import Sources
 from martwright.warehouse.sales import sales
-from martwright.warehouse.summaries import PURCHASED
 
 
 def category_growth(sources: Sources) -> DataFrame:
     """Monthly revenue per category beside a month before, a year before and the year to date."""
     monthly = (
-        sales(sources, "category", PURCHASED, "item_total_value")
-        .where(F.col(PURCHASED).isNotNull())
-        .groupBy(or_unknown("category").alias("category"), month_number(PURCHASED).alias("month"))
+        sales(sources, "category", "purchase_month", "item_total_value")
+        .where("purchase_month IS NOT NULL")
+        .groupBy(or_unknown("category").alias("category"), F.col("purchase_month").alias("month"))
         .agg(exact_revenue().alias("value"))
     )
     # Both windows see one row per month, however much a category sells.

@@ -5,24 +5,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.labels import or_unknown
+from martwright.functions.labels import label_or_unknown, or_unknown
 from martwright.functions.measures import (
     exact_revenue,
+    leads_count,
     mean_amount,
-    mean_over_sales,
+    mean_per_unit,
     orders_count,
     percent_of_sales,
     revenue,
 )
-from martwright.functions.times import after_flag, days_between
+from martwright.functions.times import days_between
 from martwright.operators.combine import side_by_side
 from martwright.operators.dedup import keep_first
 from martwright.operators.ranking import running_total
 from martwright.operators.skew import HotKeys, lookup
+from martwright.operators.timeline import events_from
 from martwright.sources.tables import Sources
 from martwright.storage.scratch import materialize
-from martwright.warehouse.leads import leads
-from martwright.warehouse.sales import item_rows, pair_items_with_orders, sales
+from martwright.warehouse.leads import lead_totals
+from martwright.warehouse.sales import item_rows, sales
 from martwright.warehouse.summaries import PURCHASED, SHIPPED
 
 
@@ -30,7 +32,7 @@ def service_figures() -> list[Column]:
     """A seller's orders, review score and late rate."""
     return [
         orders_count().alias("orders_count"),
-        mean_over_sales("review_score_avg").alias("avg_review_score"),
+        mean_per_unit("review_score_avg").alias("avg_review_score"),
         percent_of_sales("is_late_delivery").alias("late_rate_pct"),
     ]
 
@@ -40,18 +42,20 @@ def scorecard(sources: Sources) -> DataFrame:
 
     A limit is missed when the carrier got the order after it. Equal revenues share a rank.
     """
-    measured = ("item_total_value", "review_score_avg", "is_late_delivery")
-    cards = materialize(
-        sales(sources, "seller_id", *measured, SHIPPED, "shipping_limit_date")
+    service = (
+        sales(sources, "seller_id", "item_total_value", "review_score_avg", "is_late_delivery")
         .where("seller_id IS NOT NULL")
-        .withColumn("missed_limit", after_flag(SHIPPED, "shipping_limit_date"))
         .groupBy("seller_id")
-        .agg(
-            *service_figures(),
-            exact_revenue().alias("value"),
-            percent_of_sales("missed_limit").alias("missed_limit_pct"),
-        )
+        .agg(*service_figures(), exact_revenue().alias("value"))
+    )
+    overdue_from = F.expr("shipping_limit_date + INTERVAL 1 MICROSECOND")
+    limits = sources["order_items"].select("order_id", "seller_id", overdue_from.alias("at"))
+    missed = (
+        _order_times_from(sources, limits, SHIPPED)
+        .groupBy("seller_id")
+        .agg(F.expr("100 * sum(to_come) / sum(events) AS missed_limit_pct"))
     )
+    cards = materialize(service.join(missed, "seller_id", "left"))
     levels = running_total(cards.groupBy("value").count(), "count", [F.desc("value")])
     ranks = levels.selectExpr("value", "running - count + 1 AS revenue_rank")
     ranked = lookup(cards, ranks, "value", HotKeys(cards, "value"))
@@ -73,20 +77,26 @@ def acquired_revenue(sources: Sources) -> DataFrame:
 
     A seller with several deals is credited once, to the origin of the earliest.
     """
-    funnel = leads(sources)
+    first_origin = F.min(label_or_unknown("origin")).alias("origin")
+    origins = sources["mql"].groupBy("mql_id").agg(first_origin)
+    hot = sources.hot_keys("closed_deals", "mql_id")
     first_win = F.min(F.expr("struct(won_date IS NULL, won_date, origin)"))
     credited = materialize(
-        funnel.where("seller_id IS NOT NULL")
+        lookup(sources["closed_deals"], origins, "mql_id", hot, "inner")
+        .where("seller_id IS NOT NULL")
         .groupBy("seller_id")
         .agg(first_win["origin"].alias("origin"))
     )
+    copies = sources["orders"].groupBy("order_id").agg(F.count("*").alias("copies"))
+    hot = sources.hot_keys("order_items", "order_id")
     selling = (
-        _sales_of(sources, credited)
+        lookup(_items_of(sources, credited), copies, "order_id", hot, "inner")
+        .withColumn("item_total_value", F.expr("item_total_value * copies"))
         .groupBy("origin")
         .agg(F.count_distinct("seller_id").alias("sellers_selling"), revenue().alias("revenue"))
     )
     figures = side_by_side(
-        funnel.groupBy("origin").agg(F.count("*").alias("mql_count")),
+        lead_totals(sources, "origin").groupBy("origin").agg(leads_count().alias("mql_count")),
         credited.groupBy("origin").agg(F.count("*").alias("sellers_won")),
         selling,
         by=["origin"],
@@ -108,14 +118,15 @@ def activation(sources: Sources, first_days: int = 90) -> DataFrame:
         )
         .dropna(subset=["seller_id", "won_at"])
     )
-    early = F.col(PURCHASED) < F.col("won_at") + F.make_dt_interval(F.lit(first_days))
+    # What is bought from the deal on, less what is bought from the end of the early days on.
+    early_days = F.col("won_at") + F.make_dt_interval(F.lit(first_days))
+    bounds = F.stack(F.lit(2), F.lit(1), "won_at", F.lit(-1), early_days).alias("sign", "at")
     started = (
-        _sales_of(sources, won)
-        .where(F.col(PURCHASED) >= F.col("won_at"))
+        _order_times_from(sources, _items_of(sources, won).select("*", bounds), PURCHASED)
         .groupBy("seller_id")
         .agg(
-            F.min(PURCHASED).alias("first_sale_at"),
-            F.sum(F.when(early, F.col("item_total_value"))).alias("early_value"),
+            F.min("next_event").alias("first_sale_at"),
+            F.expr("sum(item_total_value * (sign * to_come)) AS early_value"),
         )
     )
     return won.join(started, "seller_id", "left").select(
@@ -129,9 +140,9 @@ def activation(sources: Sources, first_days: int = 90) -> DataFrame:
 def rolling_sales(sources: Sources, spans: tuple[int, ...] = (7, 28)) -> DataFrame:
     """Each seller's revenue per day with sales, and over the trailing `spans` of calendar days."""
     daily = (
-        sales(sources, "seller_id", PURCHASED, "item_total_value")
-        .where(f"seller_id IS NOT NULL AND {PURCHASED} IS NOT NULL")
-        .groupBy("seller_id", F.to_date(PURCHASED).alias("purchase_day"))
+        sales(sources, "seller_id", "purchase_day", "item_total_value")
+        .where("seller_id IS NOT NULL AND purchase_day IS NOT NULL")
+        .groupBy("seller_id", "purchase_day")
         .agg(orders_count().alias("orders_count"), exact_revenue().alias("value"))
     )
     # The window sees one row per day, so the largest seller weighs no more than the calendar.
@@ -154,14 +165,19 @@ def shipping_lanes(sources: Sources) -> DataFrame:
         .agg(
             orders_count().alias("orders_count"),
             mean_amount("freight_value").alias("avg_freight"),
-            mean_over_sales("delivery_delay_days").alias("avg_delivery_days"),
+            mean_per_unit("delivery_delay_days").alias("avg_delivery_days"),
             percent_of_sales("is_late_delivery").alias("late_rate_pct"),
         )
     )
 
 
-def _sales_of(sources: Sources, sellers: DataFrame) -> DataFrame:
-    """The sales of some sellers, with their columns. Other items never reach the order join."""
+def _items_of(sources: Sources, sellers: DataFrame) -> DataFrame:
+    """The items of some sellers, with their columns. Other items never reach the order join."""
     hot = sources.hot_keys("order_items", "seller_id")
-    items = lookup(item_rows(sources), sellers, "seller_id", hot, "inner")
-    return pair_items_with_orders(sources, items, sources["orders"])
+    return lookup(item_rows(sources), sellers, "seller_id", hot, "inner")
+
+
+def _order_times_from(sources: Sources, items: DataFrame, time: str) -> DataFrame:
+    """Place each item's moment `at` among that time of all rows of its order."""
+    times = sources["orders"].select("order_id", F.col(time).alias("at"))
+    return events_from(items, times, "order_id", sources.hot_keys("order_items", "order_id"))

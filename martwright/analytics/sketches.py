@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from martwright.functions.labels import or_unknown
 from martwright.functions.times import year_month
+from martwright.operators.combine import side_by_side
 from martwright.sources.tables import Sources
 from martwright.warehouse.sales import order_rows, sales
-from martwright.warehouse.summaries import PURCHASED
 
 _REACH = {"orders": "order_id", "customers": "customer_id", "sellers": "seller_id"}
 # 2^14 registers give a standard error of 0.8%.
@@ -23,14 +23,24 @@ _MERGE_GROUPS = 256
 
 
 def monthly_reach(sources: Sources) -> DataFrame:
-    """Per purchase month: its sales, and HyperLogLog sketches of orders, customers and sellers."""
-    sketches = [F.hll_sketch_agg(column, _HLL_BITS).alias(name) for name, column in _REACH.items()]
-    return (
-        sales(sources, PURCHASED, "customer_id", "seller_id")
-        .where(F.col(PURCHASED).isNotNull())
-        .groupBy(F.year(PURCHASED).alias("year"), F.month(PURCHASED).alias("month"))
-        .agg(F.sum("units").alias("items_count"), *sketches)
+    """Per purchase month: its sales, and HyperLogLog sketches of orders, customers and sellers.
+
+    Sellers get a pass of their own, or the customers and sellers of a repeated id would multiply.
+    """
+
+    def monthly(column: str) -> GroupedData:
+        return (
+            sales(sources, "purchase_month", column)
+            .where("purchase_month IS NOT NULL")
+            .selectExpr("*", "purchase_month div 12 AS year", "purchase_month % 12 + 1 AS month")
+            .groupBy("year", "month")
+        )
+
+    orders, customers, sellers = (
+        F.hll_sketch_agg(column, _HLL_BITS).alias(name) for name, column in _REACH.items()
     )
+    buying = monthly("customer_id").agg(F.sum("units").alias("items_count"), orders, customers)
+    return side_by_side(buying, monthly("seller_id").agg(sellers), by=["year", "month"])
 
 
 def reach_by_period(monthly: DataFrame) -> DataFrame:

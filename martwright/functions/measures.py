@@ -1,7 +1,7 @@
 """The business measures, each defined once.
 
 A row of sales stands for `units` items sold, so means weigh an order by its number of items
-whether or not those items were added up before the join.
+whether or not those items were added up before the join. A row of leads has `units` likewise.
 """
 
 from __future__ import annotations
@@ -37,8 +37,8 @@ def orders_count() -> Column:
     return F.count_distinct("order_id")
 
 
-def mean_over_sales(column: str) -> Column:
-    """Mean per item sold, skipping nulls."""
+def mean_per_unit(column: str) -> Column:
+    """Mean per unit, skipping nulls."""
     return F.expr(f"sum({column} * units) / sum(if({column} IS NULL, NULL, units))")
 
 
@@ -48,10 +48,20 @@ def percent_of_sales(flag: str) -> Column:
 
 
 def mean_amount(column: str) -> Column:
-    """Mean of a money column from its exact sum, skipping nulls."""
-    return F.expr(f"try_divide(double(sum({column})), count({column}))")
+    """Mean per unit of a money column that holds each row's total, skipping nulls."""
+    return F.expr(f"double(sum({column})) / sum(if({column} IS NULL, NULL, units))")
+
+
+def leads_count() -> Column:
+    """Leads; 0 without any."""
+    return F.expr("coalesce(sum(units), 0)")
+
+
+def converted_count() -> Column:
+    """Leads that won a deal."""
+    return F.expr("sum(is_converted * units)")
 
 
 def conversion_percent() -> Column:
     """Percentage of leads that won a deal; null without leads."""
-    return F.expr("try_divide(100 * sum(is_converted), count(*))")
+    return 100 * converted_count() / F.sum("units")

@@ -63,6 +63,11 @@ def hours_between(start: str, end: str) -> Column:
     return _elapsed(start, end, SECONDS_PER_HOUR)
 
 
+def epoch_seconds(timestamp: str) -> Column:
+    """Exact seconds since the start of 1970, so that times can be averaged."""
+    return F.expr(f"cast({timestamp} - timestamp_ntz'1970-01-01' AS decimal(20, 6))")
+
+
 def after_flag(timestamp: str, deadline: str) -> Column:
     """1 if the timestamp is strictly after the deadline, 0 if not, null if either is missing."""
     return F.expr(f"int({timestamp} > {deadline})")

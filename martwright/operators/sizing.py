@@ -1,4 +1,4 @@
-"""What Spark knows about sizes before it runs anything. PySpark has no public way to ask."""
+"""What Spark knows about a frame before it runs anything. PySpark has no public way to ask."""
 
 from __future__ import annotations
 
@@ -11,6 +11,21 @@ def is_small(frame: DataFrame) -> bool:
     return estimate <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def is_plain_scan(frame: DataFrame) -> bool:
+    """Whether a frame is exactly the content of its input files."""
+    return frame._jdf.queryExecution().analyzed().children().isEmpty() and bool(frame.inputFiles())
+
+
+def reads_parquet_rows(frame: DataFrame) -> bool:
+    """Whether a frame only filters and projects Parquet files, so that its rows have places."""
+    plan = frame._jdf.queryExecution().analyzed()
+    hidden = plan.metadataOutput()
+    types = [hidden.apply(index).dataType().catalogString() for index in range(hidden.size())]
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return plan.children().isEmpty() and any("row_index" in fields for fields in types)
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     return spark._jconf.numShufflePartitions()

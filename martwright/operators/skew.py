@@ -10,33 +10,59 @@ from __future__ import annotations
 
 import math
 import operator
-from collections.abc import Sequence
+from collections.abc import Collection
+from dataclasses import dataclass
 from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.operators.combine import union_all
-from martwright.operators.sizing import is_small, shuffle_tasks
+from martwright.operators.sizing import is_small, reads_parquet_rows, shuffle_tasks
+from martwright.storage.scratch import materialize
 
 # A key is hot when it alone fills this share of an average shuffle task.
 HOT_TASK_SHARE = 0.5
 SAMPLED_ROWS_PER_TASK = 200
 MIN_SIGHTINGS = 5
 SALTS_PER_TASK = 4
+MIN_HOT_PAIRS = 1000
+
+ROW_MARK = "_row_mark"
+
+
+def with_row_marks(rows: DataFrame) -> DataFrame:
+    """Add the number that a row is salted by. Call this before the first of a chain of joins.
+
+    The optimiser drops the column where no salt needs it.
+    """
+    return rows.withColumn(ROW_MARK, row_mark(rows))
+
+
+def row_mark(rows: DataFrame) -> Column:
+    """A number that varies from row to row, and is the same when a lost task is run again.
+
+    It comes from the row's place in its file, which also tells apart identical neighbours. Rows
+    that have no such place use their partition and their exact values.
+    """
+    if ROW_MARK in rows.columns:
+        return F.coalesce(ROW_MARK, F.lit(0))
+    if reads_parquet_rows(rows):
+        return F.hash("_metadata.file_name", "_metadata.row_index")
+    exact = [name for name, kind in rows.dtypes if "double" not in kind and "float" not in kind]
+    return F.hash(F.spark_partition_id(), *exact)
 
 
 class HotKeys:
     """The keys of a table that are too frequent for one task, found on first use.
 
     `table` should be cheap to scan. Its hot keys also serve frames filtered or widened from it.
-    Where a join multiplies the hot rows, `spread_by` names columns that cut them up more finely.
     """
 
-    def __init__(self, table: DataFrame, key: Column | str, spread_by: Sequence[str] = ()) -> None:
+    def __init__(self, table: DataFrame, key: Column | str) -> None:
         self._table = table
         self._key = key
-        self._spread_by = spread_by
+        self._pairs: dict[HotKeys, HotPairs] = {}
 
     @cached_property
     def possible(self) -> bool:
@@ -58,28 +84,80 @@ class HotKeys:
 
     def holds(self, key: str) -> Column:
         """Whether a row's `key` is hot."""
-        listed = F.col(key).isin([value for value in self.loads if value is not None])
-        return listed | F.isnull(key) if None in self.loads else listed
+        return _is_among(key, self.loads)
 
-    def salt(self, key: str) -> Column:
-        """The part of its key that a row belongs to; 0 unless the key is hot.
+    def parts(self, key: str) -> Column:
+        """Into how many parts a row's key is cut; 1 unless it is hot."""
+        salts = math.ceil(SALTS_PER_TASK * max(self.loads.values(), default=1))
+        return F.when(self.holds(key), salts).otherwise(1)
 
-        The salt comes from the row's partition: unlike a hash it also spreads identical rows, and
-        unlike a random number it is the same when a lost task is run again.
-        """
-        part = F.spark_partition_id()
-        if self._spread_by:
-            part = F.hash(part, *self._spread_by)
-        return F.when(self.holds(key), F.pmod(part, F.lit(self._salts))).otherwise(0)
+    def paired_with(self, right: HotKeys) -> HotPairs:
+        """The hot keys of the join of this table with another, counted at most once."""
+        keys = (side._table.select(side._key) for side in (self, right))
+        return self._pairs.setdefault(right, HotPairs(*keys))
 
-    def every_salt(self, key: str) -> Column:
-        """Repeats a row for each part of its key."""
-        last = F.when(self.holds(key), self._salts - 1).otherwise(0)
-        return F.explode(F.sequence(F.lit(0), last))
 
-    @property
-    def _salts(self) -> int:
-        return math.ceil(SALTS_PER_TASK * max(self.loads.values()))
+class HotPairs:
+    """The keys whose left rows times right rows are too many for one task, found on first use.
+
+    Neither a sample nor a file's size shows these, since a few thousand copies on each side make
+    millions of pairs. So the keys of both sides are counted in full.
+    """
+
+    def __init__(self, left_keys: DataFrame, right_keys: DataFrame) -> None:
+        self._keys = union_all(
+            keys.toDF("key").withColumn("is_left", F.lit(is_left))
+            for keys, is_left in ((left_keys, True), (right_keys, False))
+        )
+
+    @cached_property
+    def loads(self) -> dict[object, tuple[int, int]]:
+        """Into how many parts each hot key's two sides are cut. At most two keys per task."""
+        rows, tasks = self._keys.count(), shuffle_tasks(self._keys.sparkSession)
+        largest = (
+            self._keys.dropna()
+            .groupBy("key")
+            .agg(F.expr("count_if(is_left) AS lefts"), F.expr("count_if(NOT is_left) AS rights"))
+            .withColumn("pairs", F.expr("double(lefts) * rights"))
+            .where(F.col("pairs") > max(HOT_TASK_SHARE * rows / tasks, MIN_HOT_PAIRS))
+            .orderBy(F.desc("pairs"))
+            .limit(2 * tasks)
+            .collect()
+        )
+        per_task = (rows + sum(row.pairs for row in largest)) / tasks
+        grids = {}
+        for key, lefts, rights, pairs in largest:
+            parts = math.ceil(SALTS_PER_TASK * pairs / per_task)
+            left_parts = min(max(round(math.sqrt(parts * lefts / rights)), 1), parts)
+            grids[key] = left_parts, math.ceil(parts / left_parts)
+        return grids
+
+    def holds(self, key: str) -> Column:
+        """Whether a row's `key` is hot."""
+        return _is_among(key, self.loads)
+
+    def parts(self, key: str, side: int, otherwise: Column) -> Column:
+        """Into how many parts the left (0) or right (1) rows of a row's key are cut, if hot."""
+        if not self.loads:
+            return otherwise
+        cuts = [grid[side] for grid in self.loads.values()]
+        by_key = F.map_from_arrays(F.lit(list(self.loads)), F.lit(cuts))
+        return F.when(self.holds(key), by_key[F.col(key)]).otherwise(otherwise)
+
+
+@dataclass(frozen=True)
+class Totals:
+    """The aggregates `figures` of `rows`, whose hot keys are `hot`, per join key and `by`."""
+
+    rows: DataFrame
+    hot: HotKeys
+    by: list[Column | str]
+    figures: list[Column]
+
+    def per(self, key: str, gather_first: bool = False) -> DataFrame:
+        """The aggregates. With `gather_first` they stay partitioned by `key` alone."""
+        rows = self.rows.repartition(key) if gather_first else self.rows
+        return rows.groupBy(key, *self.by).agg(*self.figures)
 
 
 def lookup(
@@ -91,8 +169,8 @@ def lookup(
     """
     if not hot.possible or is_small(table) or not hot.loads:
         return rows.join(table, key, how)
-    salted = rows.withColumn("_salt", hot.salt(key))
-    repeated = table.withColumn("_salt", hot.every_salt(key))
+    salted = rows.withColumn("_salt", F.pmod(row_mark(rows), hot.parts(key)))
+    repeated = table.withColumn("_salt", _every_part(hot.parts(key)))
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
@@ -104,22 +182,38 @@ def pair_rows(
     right_hot: HotKeys,
     how: str = "inner",
 ) -> DataFrame:
-    """Join two tables in which keys may repeat. `how` is 'inner' or 'left'."""
-    if not right_hot.loads:
-        return lookup(left, right, key, left_hot, how)
-    if how == "left":
+    """Join two tables in which keys may repeat. `how` is 'inner' or 'left'.
+
+    If the left rows are marked, so are the pairs.
+    """
+    hot = left_hot.paired_with(right_hot)
+    if how == "left" and (hot.loads or right_hot.loads):
         unmatched = lookup(left, right.select(key).distinct(), key, left_hot, "left_anti")
         return union_all([pair_rows(left, right, key, left_hot, right_hot), unmatched])
 
-    left, right = left.dropna(subset=key), right.dropna(subset=key)
-    salts = ["_right_salt"]
-    left = left.withColumn("_right_salt", right_hot.every_salt(key))
-    right = right.withColumn("_right_salt", right_hot.salt(key))
-    if left_hot.loads:
-        salts.append("_left_salt")
-        left = left.withColumn("_left_salt", left_hot.salt(key))
-        right = right.withColumn("_left_salt", left_hot.every_salt(key))
-    return left.join(right, [key, *salts]).drop(*salts)
+    marked = with_row_marks(left)
+    right = with_row_marks(right).withColumnRenamed(ROW_MARK, "_right_mark")
+    if hot.loads or right_hot.loads:
+        # A key that is frequent on one side may have no pairs at all, yet must be spread.
+        left_parts, right_parts = (
+            hot.parts(key, side, own.parts(key)) for side, own in enumerate((left_hot, right_hot))
+        )
+        paired = _join_by_parts(marked, right, key, left_parts, right_parts)
+    else:
+        paired = lookup(marked, right, key, left_hot, how)
+    paired = paired.withColumn(ROW_MARK, F.hash(ROW_MARK, "_right_mark")).drop("_right_mark")
+    return paired if ROW_MARK in left.columns else paired.drop(ROW_MARK)
+
+
+def pair_totals(left: Totals, right: Totals, key: str, how: str = "inner") -> DataFrame:
+    """Add up each side, then join the sums. Repeated rows thus never multiply.
+
+    Without hot keys, one shuffle per side serves both its sums and the join.
+    """
+    if not (left.hot.loads or right.hot.loads):
+        return left.per(key, gather_first=True).join(right.per(key, gather_first=True), key, how)
+    sums = [materialize(side.per(key)) for side in (left, right)]
+    return pair_rows(*sums, key, *(HotKeys(side, key) for side in sums), how)
 
 
 def with_group_total(
@@ -127,7 +221,7 @@ def with_group_total(
     key: str,
     value: Column | str,
     name: str,
-    *hot: HotKeys,
+    *hot: HotKeys | HotPairs,
     subtotals: DataFrame | None = None,
 ) -> DataFrame:
     """Add as `name` the sum of `value` over all rows with the same non-null key.
@@ -143,6 +237,33 @@ def with_group_total(
     hot_rows = (rows if subtotals is None else subtotals).where(is_hot)
     # One row per hot key: a few per shuffle task at most, whatever the size of the table.
     hot_totals = F.broadcast(hot_rows.groupBy(key).agg(F.sum(value).alias("_total")))
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id()))
+    salted = rows.withColumn("_salt", F.when(is_hot, row_mark(rows)))
     total = F.coalesce("_total", F.sum(value).over(Window.partitionBy(key, "_salt")))
     return salted.join(hot_totals, key, "left").select(*rows.columns, total.alias(name))
+
+
+def _is_among(key: str, values: Collection[object]) -> Column:
+    listed = F.col(key).isin([value for value in values if value is not None])
+    return listed | F.isnull(key) if None in values else listed
+
+
+def _every_part(parts: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), parts - 1))
+
+
+def _join_by_parts(
+    left: DataFrame, right: DataFrame, key: str, left_parts: Column, right_parts: Column
+) -> DataFrame:
+    """Join each part of a key's left rows with each part of its right rows."""
+    cell = [key, "_left_part", "_right_part"]
+    left = left.withColumn("_left_part", F.pmod(ROW_MARK, left_parts))
+    right = right.withColumn("_right_part", F.pmod("_right_mark", right_parts))
+    # Judging by their size, Spark would broadcast or merge inputs that yield a great many rows.
+    left, right = (
+        side.dropna(subset=key).repartition(shuffle_tasks(side.sparkSession), *cell)
+        for side in (
+            left.withColumn("_right_part", _every_part(right_parts)),
+            right.withColumn("_left_part", _every_part(left_parts)),
+        )
+    )
+    return left.join(right, cell).drop(*cell[1:])

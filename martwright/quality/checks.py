@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.operators.combine import union_all
 from martwright.quality.findings import Check, evaluate
-from martwright.quality.ids import count_offences
+from martwright.quality.ids import DUPLICATE_CHECKS, ORPHAN_CHECKS, count_offences
 from martwright.sources.schemas import SOURCES
 from martwright.sources.tables import Sources
 from martwright.warehouse.dimensions import DIMENSIONS
-from martwright.warehouse.leads import leads
+from martwright.warehouse.leads import lead_totals
 from martwright.warehouse.sales import sales
 from martwright.warehouse.schemas import LEAD_FACT, ORDER_FACT
 from martwright.warehouse.store import Warehouse
@@ -48,6 +51,10 @@ _MISSING_VALUES = [
     )
 ]
 _DIMENSION_ROWS = [Check("dimension_rows", name, name) for name in DIMENSIONS]
+_PER_SOURCE = [*_ROW_COUNTS, _TRANSLATION_NOTE, *_MISSING_VALUES]
+_MODEL_ROWS = _DIMENSION_ROWS + [
+    Check("fact_rows", name, name, "coalesce(sum(units), 0)") for name in (ORDER_FACT, LEAD_FACT)
+]
 
 
 def quality_table(findings: DataFrame, model_rows: DataFrame) -> DataFrame:
@@ -55,10 +62,21 @@ def quality_table(findings: DataFrame, model_rows: DataFrame) -> DataFrame:
     return findings.union(_as_text(model_rows))
 
 
+def expected_quality_table(sources: Sources, areas: Collection[str] = AREAS) -> DataFrame:
+    """The chosen areas of the table that a load would store. No other area is computed."""
+    per_source = [check for check in _PER_SOURCE if check.area in areas] or [_TRANSLATION_NOTE]
+    parts = [evaluate(per_source, sources.table, "string")]
+    on_ids = {"relationships": ORPHAN_CHECKS, "duplicates": DUPLICATE_CHECKS}
+    if id_checks := [check for area in on_ids if area in areas for check in on_ids[area]]:
+        parts.append(_as_text(count_offences(sources, id_checks)))
+    if any(check.area in areas for check in _MODEL_ROWS):
+        parts.append(_as_text(expected_model_rows(sources, areas)))
+    return union_all(parts).where(F.col("area").isin(*areas))
+
+
 def source_findings(sources: Sources) -> DataFrame:
     """All findings that need only the sources, with values as text."""
-    per_source = [*_ROW_COUNTS, _TRANSLATION_NOTE, *_MISSING_VALUES]
-    return evaluate(per_source, sources.table, "string").union(_as_text(count_offences(sources)))
+    return evaluate(_PER_SOURCE, sources.table, "string").union(_as_text(count_offences(sources)))
 
 
 def source_rows(sources: Sources) -> DataFrame:
@@ -82,15 +100,12 @@ def stored_model_rows(warehouse: Warehouse) -> DataFrame:
     return evaluate([*_DIMENSION_ROWS, *fact_rows], warehouse.table)
 
 
-def expected_model_rows(sources: Sources) -> DataFrame:
+def expected_model_rows(sources: Sources, areas: Collection[str] = AREAS) -> DataFrame:
     """The rows that a load of these sources gives each dimension and fact, without writing any."""
-    tables = {name: dimension.members(sources) for name, dimension in DIMENSIONS.items()}
-    tables.update(sales=sales(sources), leads=leads(sources))
-    fact_rows = [
-        Check("fact_rows", ORDER_FACT, "sales", "coalesce(sum(units), 0)"),
-        Check("fact_rows", LEAD_FACT, "leads"),
-    ]
-    return evaluate([*_DIMENSION_ROWS, *fact_rows], tables.get)
+    tables = {name: dimension.members for name, dimension in DIMENSIONS.items()}
+    tables |= {ORDER_FACT: sales, LEAD_FACT: lead_totals}
+    chosen = [check for check in _MODEL_ROWS if check.area in areas]
+    return evaluate(chosen, lambda name: tables[name](sources))
 
 
 def _as_text(counts: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martwright.functions.measures import leads_count
 from martwright.operators.combine import union_all
 from martwright.quality.checks import AREAS
 from martwright.reports.marts import Mart
@@ -31,8 +32,7 @@ def checks_by_area(mart: Mart) -> DataFrame:
 def area_values(mart: Mart, areas: Collection[str] = AREAS) -> DataFrame:
     """The checks of the chosen areas as numbers for charts, lowest first. Notes count as 0."""
     return (
-        mart.quality()
-        .where(F.col("area").isin(*areas))
+        mart.quality(areas)
         .withColumn("value_num", F.expr("coalesce(try_cast(value AS double), 0)"))
         .withColumn("checks_count", F.count("*").over(Window.partitionBy("area")))
         .orderBy("value_num", "area", "check_name")
@@ -49,13 +49,13 @@ def completeness(mart: Mart) -> DataFrame:
         .select("order_id", "unpaid", "unreviewed")
         .distinct()
     )
-    converted = mart.leads("seller_ref").where("is_converted = 1")
+    unassigned = mart.leads("seller_ref").where("is_converted = 1 AND seller_ref IS NULL")
     gaps = [
         incomplete_orders.selectExpr(
             "count_if(unpaid) AS orders_without_payment",
             "count_if(unreviewed) AS orders_without_review",
         ),
         mart.products().selectExpr("count_if(category_key IS NULL) AS products_without_category"),
-        converted.selectExpr("count_if(seller_ref IS NULL) AS converted_leads_without_seller_key"),
+        unassigned.agg(leads_count().alias("converted_leads_without_seller_key")),
     ]
     return union_all(gap.unpivot([], gap.columns, "check_name", "value") for gap in gaps)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.labels import or_unknown
-from martwright.functions.measures import mean_over_sales, orders_count, percent_of_sales, rounded
+from martwright.functions.measures import mean_per_unit, orders_count, percent_of_sales, rounded
 from martwright.reports.marts import Mart
 
 # The two delivery outcomes, as the dashboards show them.
@@ -22,7 +22,7 @@ def delivery_kpis(mart: Mart, state: str | None = None) -> DataFrame:
     sold = mart.sales("review_score_avg", "delivery_delay_days", "is_late_delivery", state=state)
     return sold.where("is_late_delivery IS NOT NULL").agg(
         _review_score().alias("avg_review_score"),
-        rounded(mean_over_sales("delivery_delay_days")).alias("avg_delivery_days"),
+        rounded(mean_per_unit("delivery_delay_days")).alias("avg_delivery_days"),
         rounded(percent_of_sales("is_late_delivery")).alias("late_rate"),
         orders_count().alias("orders_count"),
     )
@@ -41,7 +41,7 @@ def late_vs_review(mart: Mart, state: str | None = None) -> DataFrame:
 
 def delivery_time_by_state(mart: Mart, min_orders: int = MIN_ORDERS) -> DataFrame:
     """Average delivery days per customer state with enough orders, slowest first."""
-    days = rounded(mean_over_sales("delivery_delay_days")).alias("avg_delivery_days")
+    days = rounded(mean_per_unit("delivery_delay_days")).alias("avg_delivery_days")
     states = _measured(mart, "customer_state", "delivery_delay_days", days, min_orders)
     return states.orderBy(F.desc("avg_delivery_days"), "customer_state")
 
@@ -77,7 +77,7 @@ def review_score_distribution(
 
 
 def _review_score() -> Column:
-    return rounded(mean_over_sales("review_score_avg"))
+    return rounded(mean_per_unit("review_score_avg"))
 
 
 def _measured(

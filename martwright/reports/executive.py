@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from martwright.functions.measures import (
     conversion_percent,
-    mean_over_sales,
+    leads_count,
+    mean_per_unit,
     orders_count,
     percent_of_sales,
     revenue,
@@ -19,13 +20,17 @@ from martwright.reports.sales import active_sellers
 
 
 def executive_kpis(mart: Mart) -> DataFrame:
-    """Sales, satisfaction, lateness and lead conversion in one row. Customers are accounts."""
+    """Sales, satisfaction, lateness and lead conversion in one row. Customers are accounts.
+
+    Sellers are counted in a pass of their own: together, the accounts and the sellers of one
+    repeated order id would multiply.
+    """
     sold = mart.sales("customer_ref", "item_total_value", "review_score_avg", "is_late_delivery")
     totals = sold.agg(
         revenue().alias("total_revenue"),
         orders_count().alias("orders_count"),
         F.count_distinct("customer_ref").alias("customers_count"),
-        rounded(mean_over_sales("review_score_avg")).alias("avg_review_score"),
+        rounded(mean_per_unit("review_score_avg")).alias("avg_review_score"),
         rounded(percent_of_sales("is_late_delivery")).alias("late_delivery_rate_pct"),
     )
     return side_by_side(totals, active_sellers(mart), lead_kpis(mart)).select(
@@ -43,5 +48,5 @@ def executive_kpis(mart: Mart) -> DataFrame:
 def lead_kpis(mart: Mart) -> DataFrame:
     """All leads and their conversion rate, in one row."""
     return mart.leads().agg(
-        F.count("*").alias("mql_count"), rounded(conversion_percent()).alias("conversion_rate_pct")
+        leads_count().alias("mql_count"), rounded(conversion_percent()).alias("conversion_rate_pct")
     )

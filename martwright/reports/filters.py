@@ -6,18 +6,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.measures import exact_revenue
-from martwright.functions.times import key_year
-from martwright.operators.combine import side_by_side, union_all
+from martwright.operators.combine import union_all
 from martwright.reports.marts import Mart
-from martwright.reports.sales import order_figures, value_by_seller
+from martwright.reports.sales import KPI_COLUMNS, kpi_figures, value_by_seller
 
 _CHOICE = ("year", "customer_state")
 
 
 def purchase_years(mart: Mart) -> DataFrame:
     """The years with sales, ascending."""
-    years = mart.sales("purchase_date_key").select(key_year("purchase_date_key").alias("year"))
-    return _listed(years, "year")
+    return _listed(mart.sales("purchase_year").selectExpr("purchase_year AS year"), "year")
 
 
 def ordering_states(mart: Mart) -> DataFrame:
@@ -37,33 +35,20 @@ def lead_origins(mart: Mart) -> DataFrame:
 
 def filter_values(mart: Mart) -> DataFrame:
     """All four lists as `filter_name` and `filter_value`."""
-    lists = {
-        "purchase_year": purchase_years,
-        "ordering_state": ordering_states,
-        "customer_state": customer_states,
-        "lead_origin": lead_origins,
-    }
-    return union_all(
-        values(mart)
-        .toDF("value")
-        .select(F.lit(name).alias("filter_name"), F.expr("string(value) AS filter_value"))
-        for name, values in lists.items()
-    ).orderBy("filter_name", "filter_value")
+    sold = _dated_sales(mart)
+    lists = [
+        sold.selectExpr("string(year) AS purchase_year", "customer_state AS ordering_state"),
+        mart.customers().select("customer_state"),
+        mart.origins().selectExpr("origin AS lead_origin"),
+    ]
+    values = union_all(rows.unpivot([], None, "filter_name", "filter_value") for rows in lists)
+    return values.dropna().distinct().orderBy("filter_name", "filter_value")
 
 
 def sales_kpis_for_every_filter(mart: Mart) -> DataFrame:
     """The sales figures for each choice of year and state; null means that filter is off."""
-    sold = _dated_sales(mart, "item_total_value", "payment_value_total")
-    totals = _under_every_choice(sold).groupBy(*_CHOICE).agg(*order_figures())
-
-    selling = _dated_sales(mart, "seller_ref").select(*_CHOICE, "seller_ref").distinct()
-    sellers = (
-        _under_every_choice(selling.join(mart.sellers(), "seller_ref"))
-        .groupBy(*_CHOICE)
-        .agg(F.count_distinct("seller_ref").alias("sellers_count"))
-    )
-    figures = side_by_side(totals, sellers, by=_CHOICE).fillna({"sellers_count": 0})
-    return figures.select(*_CHOICE, "revenue", "orders_count", "sellers_count", "avg_payment")
+    sold = _under_every_choice(_dated_sales(mart, *KPI_COLUMNS))
+    return sold.groupBy(*_CHOICE).agg(*kpi_figures())
 
 
 def top_sellers_for_every_filter(mart: Mart, k: int = 10) -> DataFrame:
@@ -86,8 +71,8 @@ def _listed(rows: DataFrame, column: str) -> DataFrame:
 
 
 def _dated_sales(mart: Mart, *columns: str) -> DataFrame:
-    sold = mart.sales("purchase_date_key", "customer_state", *columns)
-    return sold.withColumn("year", key_year("purchase_date_key"))
+    sold = mart.sales("purchase_year", "customer_state", *columns)
+    return sold.withColumnRenamed("purchase_year", "year")
 
 
 def _under_every_choice(rows: DataFrame) -> DataFrame:

@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.labels import or_unknown
-from martwright.functions.measures import conversion_percent, mean_amount, rounded
+from martwright.functions.measures import (
+    conversion_percent,
+    converted_count,
+    leads_count,
+    mean_amount,
+    mean_per_unit,
+    rounded,
+)
 from martwright.functions.times import key_month, key_year, year_month
 from martwright.reports.marts import Mart
 
@@ -79,7 +86,7 @@ def top_sales_reps(mart: Mart, origin: str | None = None, k: int = 15) -> DataFr
     return (
         mart.leads("sr_id", origin=origin)
         .groupBy(or_unknown("sr_id").alias("sr_id"))
-        .agg(F.sum("is_converted").alias("converted_count"))
+        .agg(converted_count().alias("converted_count"))
         .orderBy(F.desc("converted_count"), "sr_id")
         .limit(k)
     )
@@ -87,14 +94,14 @@ def top_sales_reps(mart: Mart, origin: str | None = None, k: int = 15) -> DataFr
 
 def _conversion(rate_name: str = "conversion_rate_pct") -> list[Column]:
     return [
-        F.count("*").alias("mql_count"),
-        F.sum("is_converted").alias("converted_count"),
+        leads_count().alias("mql_count"),
+        converted_count().alias("converted_count"),
         rounded(conversion_percent()).alias(rate_name),
     ]
 
 
 def _days_to_convert() -> Column:
-    return rounded(F.avg("conversion_delay_days"))
+    return rounded(mean_per_unit("conversion_delay_days"))
 
 
 def _declared_revenue() -> Column:

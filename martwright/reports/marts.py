@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.combine import union_all
+from martwright.functions.times import key_year
 from martwright.operators.dedup import keep_first
-from martwright.operators.skew import HotKeys, lookup
-from martwright.quality.checks import expected_model_rows, quality_table, source_findings
+from martwright.operators.skew import HotKeys, lookup, with_row_marks
+from martwright.quality.checks import AREAS, expected_quality_table
 from martwright.sources.tables import Sources
+from martwright.storage.commits import CommitLog
 from martwright.warehouse import members
 from martwright.warehouse.dimensions import build_dimension, resolve_key
-from martwright.warehouse.leads import leads
+from martwright.warehouse.leads import lead_totals
 from martwright.warehouse.members import CATEGORY, ENGLISH_CATEGORY
-from martwright.warehouse.sales import sales
-from martwright.warehouse.schemas import LEAD_FACT, QUALITY_TABLE, column_names
+from martwright.warehouse.sales import sales, seller_ids, single_sales
+from martwright.warehouse.schemas import LEAD_FACT, ORDER_FACT, QUALITY_TABLE, column_names
 from martwright.warehouse.store import Warehouse
 
 
@@ -27,17 +29,19 @@ class Mart(Protocol):
     def sales(self, *columns: str, year: int | None = None, state: str | None = None) -> DataFrame:
         """`order_id`, `units` and `columns` for the sales of a purchase year and customer state.
 
-        A row stands for `units` sales. `columns` may name `order_item_id`, `purchase_date_key`,
-        `item_total_value`, `payment_value_total`, `payment_type_group`, `review_score_avg`,
-        `review_count`, the delivery measures, `customer_state` and `category`. `customer_ref`
-        tells known customers apart and is null for others; `seller_ref` leads to `sellers`.
+        A row stands for `units` sales; for one, if `order_item_id` is wanted. `columns` may also
+        name `purchase_year`, `purchase_date_key`, `item_total_value`, `payment_value_total`,
+        `payment_type_group`, `review_score_avg`, `review_count`, the delivery measures,
+        `customer_state` and `category`. `customer_ref` and `known_seller_id` tell known customers
+        and sellers apart and are null for others; `seller_ref` leads to `sellers`.
         """
 
     def leads(self, *columns: str, origin: str | None = None) -> DataFrame:
-        """`is_converted` and `columns` for the leads of an origin.
+        """`units`, `is_converted` and `columns` for the leads of an origin.
 
-        `columns` may name `first_contact_date_key`, `conversion_delay_days`,
-        `declared_monthly_revenue`, `origin`, `business_segment`, `sr_id` and `seller_ref`.
+        A row stands for `units` leads. `columns` may name their mean `conversion_delay_days`, their
+        total `declared_monthly_revenue`, `first_contact_date_key`, `origin`, `business_segment`,
+        `sr_id` and `seller_ref`.
         """
 
     def sellers(self) -> DataFrame:
@@ -52,8 +56,8 @@ class Mart(Protocol):
     def origins(self) -> DataFrame:
         """One row per `origin` of leads."""
 
-    def quality(self) -> DataFrame:
-        """The quality table: `area`, `check_name` and `value`."""
+    def quality(self, areas: Collection[str] = AREAS) -> DataFrame:
+        """The quality table's rows in these areas: `area`, `check_name` and `value`."""
 
 
 class SourceMart:
@@ -64,19 +68,17 @@ class SourceMart:
 
     def sales(self, *columns: str, year: int | None = None, state: str | None = None) -> DataFrame:
         raw = ["seller_id" if column == "seller_ref" else column for column in columns]
-        rows = sales(self._sources, *raw, year=year, state=state)
+        read = single_sales if "order_item_id" in columns else sales
+        rows = read(self._sources, *raw, year=year, state=state).select("order_id", "units", *raw)
         return rows.withColumnRenamed("seller_id", "seller_ref")
 
     def leads(self, *columns: str, origin: str | None = None) -> DataFrame:
-        rows = leads(self._sources).withColumnRenamed("seller_id", "seller_ref")
-        if origin is not None:
-            rows = rows.where(F.col("origin") == origin)
-        return rows.select("is_converted", *columns)
+        raw = ["seller_id" if column == "seller_ref" else column for column in columns]
+        rows = lead_totals(self._sources, *raw, origin=origin)
+        return rows.withColumnRenamed("seller_id", "seller_ref")
 
     def sellers(self) -> DataFrame:
-        tables = (self._sources["sellers"], self._sources["closed_deals"])
-        known = union_all(table.select("seller_id") for table in tables).distinct()
-        return known.withColumn("seller_ref", F.col("seller_id"))
+        return seller_ids(self._sources).withColumn("seller_ref", F.col("seller_id"))
 
     def customers(self) -> DataFrame:
         return keep_first(self._sources["customers"], "customer_id", "customer_state")
@@ -88,8 +90,8 @@ class SourceMart:
     def origins(self) -> DataFrame:
         return members.lead_labels(self._sources, "mql", "origin")
 
-    def quality(self) -> DataFrame:
-        return quality_table(source_findings(self._sources), expected_model_rows(self._sources))
+    def quality(self, areas: Collection[str] = AREAS) -> DataFrame:
+        return expected_quality_table(self._sources, areas)
 
 
 class WarehouseMart:
@@ -108,14 +110,21 @@ class WarehouseMart:
 
     def __init__(self, warehouse: Warehouse) -> None:
         self._warehouse = warehouse
+        self._hot_keys: dict[str, HotKeys] = {}
 
     def sales(self, *columns: str, year: int | None = None, state: str | None = None) -> DataFrame:
-        rows = self._star(self._warehouse.order_fact(year), columns, customer_state=state)
-        return rows.select("order_id", F.expr("1L AS units"), *columns)
+        sold = self._warehouse.order_fact(year)
+        rows = self._star(ORDER_FACT, sold, columns, customer_state=state)
+        derived = {
+            "units": F.expr("1L"),
+            "purchase_year": key_year("purchase_date_key"),
+            "known_seller_id": F.col("seller_ref"),
+        }
+        return rows.withColumns(derived).select("order_id", "units", *columns)
 
     def leads(self, *columns: str, origin: str | None = None) -> DataFrame:
-        rows = self._star(self._warehouse.table(LEAD_FACT), columns, origin=origin)
-        return rows.select("is_converted", *columns)
+        rows = self._star(LEAD_FACT, self._warehouse.table(LEAD_FACT), columns, origin=origin)
+        return rows.select(F.expr("1L AS units"), "is_converted", *columns)
 
     def sellers(self) -> DataFrame:
         return self._warehouse.table("dim_seller").selectExpr("seller_id", "seller_key seller_ref")
@@ -129,12 +138,14 @@ class WarehouseMart:
     def origins(self) -> DataFrame:
         return self._warehouse.table("dim_lead_origin")
 
-    def quality(self) -> DataFrame:
-        return self._warehouse.table(QUALITY_TABLE)
+    def quality(self, areas: Collection[str] = AREAS) -> DataFrame:
+        return self._warehouse.table(QUALITY_TABLE).where(F.col("area").isin(*areas))
 
-    def _star(self, fact: DataFrame, columns: tuple[str, ...], **filters: str | None) -> DataFrame:
-        """Join the dimensions that the columns and the set filters need."""
-        rows = fact
+    def _star(
+        self, fact: str, rows: DataFrame, columns: tuple[str, ...], **filters: str | None
+    ) -> DataFrame:
+        """Join to a fact's rows the dimensions that the columns and the set filters need."""
+        rows = with_row_marks(rows)
         for name, (dimension, column) in self._ATTRIBUTES.items():
             chosen = filters.get(name)
             if name not in columns and chosen is None:
@@ -144,5 +155,13 @@ class WarehouseMart:
             if chosen is not None:
                 labels = labels.where(F.col(name) == chosen)
             how = "left" if chosen is None else "inner"
-            rows = lookup(rows, labels, key, HotKeys(fact, key), how)
+            hot = self._hot_keys.setdefault(key, HotKeys(self._warehouse.table(fact), key))
+            rows = lookup(rows, labels, key, hot, how)
         return rows.withColumnsRenamed(self._REFS)
+
+
+def open_mart(spark: SparkSession, folder: str) -> Mart:
+    """The warehouse that has been loaded into `folder`, or else the Parquet sources in it."""
+    if CommitLog(spark, folder).current():
+        return WarehouseMart(Warehouse.open(spark, folder))
+    return SourceMart(Sources.from_parquet(spark, folder))

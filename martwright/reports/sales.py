@@ -11,16 +11,17 @@ from pyspark.sql import functions as F
 from martwright.functions.labels import or_unknown
 from martwright.functions.measures import (
     exact_revenue,
-    mean_over_sales,
+    mean_per_unit,
     orders_count,
     percent_of_sales,
     revenue,
     rounded,
 )
 from martwright.functions.times import key_month, key_year, year_month
-from martwright.operators.combine import side_by_side
 from martwright.reports.marts import Mart
 
+KPI_COLUMNS = ("item_total_value", "known_seller_id", "payment_value_total")
+
 
 def slice_sales(mart: Mart, year: int | None = None, state: str | None = None) -> DataFrame:
     """The single sales that the year and state filters select."""
@@ -46,8 +47,8 @@ def monthly_sales(mart: Mart) -> DataFrame:
             year_month("year", "month").alias("year_month"),
             orders_count().alias("orders_count"),
             revenue().alias("revenue"),
-            rounded(mean_over_sales("review_score_avg")).alias("avg_review_score"),
-            rounded(mean_over_sales("delivery_delay_days")).alias("avg_delivery_days"),
+            rounded(mean_per_unit("review_score_avg")).alias("avg_review_score"),
+            rounded(mean_per_unit("delivery_delay_days")).alias("avg_delivery_days"),
             rounded(percent_of_sales("is_late_delivery")).alias("late_delivery_rate_pct"),
         )
         .orderBy("year", "month")
@@ -74,7 +75,7 @@ def category_performance(mart: Mart) -> DataFrame:
         .agg(
             orders_count().alias("orders_count"),
             revenue().alias("revenue"),
-            rounded(mean_over_sales("review_score_avg")).alias("avg_review_score"),
+            rounded(mean_per_unit("review_score_avg")).alias("avg_review_score"),
             rounded(percent_of_sales("is_late_delivery")).alias("late_delivery_rate_pct"),
         )
         .orderBy(exact_revenue().desc(), "category")
@@ -83,23 +84,22 @@ def category_performance(mart: Mart) -> DataFrame:
 
 def sales_kpis(mart: Mart, year: int | None = None, state: str | None = None) -> DataFrame:
     """Revenue, orders, active sellers and the average payment, in one row."""
-    sold = mart.sales("item_total_value", "payment_value_total", year=year, state=state)
-    figures = side_by_side(sold.agg(*order_figures()), active_sellers(mart, year, state))
-    return figures.select("revenue", "orders_count", "sellers_count", "avg_payment")
+    return mart.sales(*KPI_COLUMNS, year=year, state=state).agg(*kpi_figures())
 
 
-def order_figures() -> list[Column]:
-    """The sales figures that need no seller."""
+def kpi_figures() -> list[Column]:
+    """The four sales figures, over sales with `KPI_COLUMNS`."""
     return [
         revenue().alias("revenue"),
         orders_count().alias("orders_count"),
-        rounded(mean_over_sales("double(payment_value_total)")).alias("avg_payment"),
+        F.count_distinct("known_seller_id").alias("sellers_count"),
+        rounded(mean_per_unit("double(payment_value_total)")).alias("avg_payment"),
     ]
 
 
-def active_sellers(mart: Mart, year: int | None = None, state: str | None = None) -> DataFrame:
+def active_sellers(mart: Mart) -> DataFrame:
     """The number of known sellers with sales, in one row."""
-    selling = mart.sales("seller_ref", year=year, state=state).select("seller_ref").distinct()
+    selling = mart.sales("seller_ref").select("seller_ref").distinct()
     known = selling.join(mart.sellers(), "seller_ref")
     return known.agg(F.count("*").alias("sellers_count"))
 

@@ -10,7 +10,7 @@ from martwright.functions.labels import clean_label
 from martwright.functions.measures import item_total_value
 from martwright.functions.times import date_key
 from martwright.operators.ranking import number_rows
-from martwright.operators.skew import lookup
+from martwright.operators.skew import lookup, with_row_marks
 from martwright.sources.tables import Sources
 from martwright.warehouse import summaries
 from martwright.warehouse.dimensions import LEAD_LABEL_DIMENSIONS, resolve_key
@@ -58,9 +58,8 @@ def lead_fact(sources: Sources, dimensions: Dimensions) -> DataFrame:
     A missing label looks up 'unknown', which gives a null key where no deal made that a member.
     """
     sellers = dimensions["dim_seller"].select("seller_id", "seller_key")
-    deals = lookup(
-        sources["closed_deals"], sellers, "seller_id", sources.hot_keys("closed_deals", "seller_id")
-    )
+    deals = with_row_marks(sources["closed_deals"])
+    deals = lookup(deals, sellers, "seller_id", sources.hot_keys("closed_deals", "seller_id"))
     rows = leads(sources, deals)
     for name, dimension in LEAD_LABEL_DIMENSIONS.items():
         rows = resolve_key(rows, dimensions[name], *dimension.key_order)
@@ -74,7 +73,7 @@ def _keyed_items(sources: Sources, dimensions: Dimensions) -> DataFrame:
         "seller_id": dimensions["dim_seller"].select("seller_id", "seller_key"),
         "product_id": dimensions["dim_product"].select("product_id", "product_key", "category_key"),
     }
-    items = sources["order_items"]
+    items = with_row_marks(sources["order_items"])
     for column, table in keys.items():
         items = lookup(items, table, column, sources.hot_keys("order_items", column))
     return items.withColumns(
@@ -86,7 +85,7 @@ def _keyed_items(sources: Sources, dimensions: Dimensions) -> DataFrame:
 
 
 def _keyed_orders(sources: Sources, dimensions: Dimensions) -> DataFrame:
-    orders = sources["orders"].withColumns(
+    orders = with_row_marks(sources["orders"]).withColumns(
         {
             "order_status": clean_label("order_status"),
             **{key: date_key(time) for key, time in _ORDER_DATE_KEYS.items()},

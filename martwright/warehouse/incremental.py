@@ -15,7 +15,7 @@ from martwright.sources.schemas import LINE_NO, SOURCES
 from martwright.sources.tables import Sources
 from martwright.storage.scratch import materialize, scratch_scope
 from martwright.storage.table import StoredTable
-from martwright.warehouse.sales import allocate_payments, sales
+from martwright.warehouse.sales import allocate_payments, single_sales
 from martwright.warehouse.schemas import column_names
 
 
@@ -148,7 +148,7 @@ class IncrementalOrderFact:
     @staticmethod
     def _rows(sources: Sources) -> DataFrame:
         plain = ("order_item_id", "purchase_date_key", "item_total_value")
-        sold = sales(sources, *plain, "payment_value_total", "review_score_avg")
+        sold = single_sales(sources, *plain, "payment_value_total", "review_score_avg")
         return allocate_payments(sources, sold).select(
             "order_id", *plain, "allocated_payment_value", "review_score_avg"
         )

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.labels import label_or_unknown, or_unknown
-from martwright.functions.times import date_key, days_between
-from martwright.operators.skew import pair_rows
+from martwright.functions.times import SECONDS_PER_DAY, date_key, days_between, epoch_seconds
+from martwright.operators.skew import Totals, pair_rows, pair_totals
 from martwright.sources.tables import Sources
 
 LEAD_LABELS = ("origin", "business_segment", "lead_type", "lead_behaviour_profile")
 STAFF = ("sdr_id", "sr_id")
+_OF_THE_LEAD = {"origin", "first_contact_date_key"}
+_DELAY, _DECLARED = "conversion_delay_days", "declared_monthly_revenue"
 
 
 def leads(sources: Sources, deals: DataFrame | None = None) -> DataFrame:
@@ -40,3 +42,56 @@ def leads(sources: Sources, deals: DataFrame | None = None) -> DataFrame:
             "won_date_key": date_key("won_date"),
         }
     )
+
+
+def lead_totals(sources: Sources, *columns: str, origin: str | None = None) -> DataFrame:
+    """`units`, `is_converted` and `columns`, where a row stands for `units` rows of `leads`.
+
+    Leads and deals are added up before the join, so a repeated id never multiplies. The declared
+    revenue is a total and the conversion delay a mean; each is known for all units or for none.
+    """
+    contacts = sources["mql"].withColumns(
+        {
+            "origin": label_or_unknown("origin"),
+            "first_contact_date_key": date_key("first_contact_date"),
+        }
+    )
+    if origin is not None:
+        contacts = contacts.where(F.col("origin") == origin)
+    deals = sources["closed_deals"].withColumns(
+        {
+            **{label: label_or_unknown(label) for label in set(LEAD_LABELS) - _OF_THE_LEAD},
+            **{role: or_unknown(role) for role in STAFF},
+        }
+    )
+    lead_by = sorted(_OF_THE_LEAD.intersection(columns))
+    deal_by = sorted(set(columns) - _OF_THE_LEAD - {_DELAY, _DECLARED})
+    if _DELAY in columns:
+        lead_by.append(F.isnull("first_contact_date"))
+        deal_by.append(F.isnull("won_date"))
+    if _DECLARED in columns:
+        deal_by.append(F.isnull(_DECLARED))
+
+    lead_figures = [
+        F.count("*").alias("leads"),
+        F.avg(epoch_seconds("first_contact_date")).alias("contacted"),
+    ]
+    deal_figures = [
+        F.count("*").alias("deals"),
+        F.avg(epoch_seconds("won_date")).alias("won"),
+        F.sum(_DECLARED).alias(_DECLARED),
+    ]
+    paired = pair_totals(
+        Totals(contacts, sources.hot_keys("mql", "mql_id"), lead_by, lead_figures),
+        Totals(deals, sources.hot_keys("closed_deals", "mql_id"), deal_by, deal_figures),
+        "mql_id",
+        how="left",
+    )
+    return paired.withColumns(
+        {
+            "units": F.expr("leads * coalesce(deals, 1)"),
+            "is_converted": F.expr("int(deals IS NOT NULL)"),
+            _DELAY: F.expr("double(won - contacted)") / SECONDS_PER_DAY,
+            _DECLARED: F.col(_DECLARED) * F.col("leads"),
+        }
+    ).select("units", "is_converted", *columns)

@@ -13,9 +13,17 @@ from pyspark.sql import functions as F
 
 from martwright.functions.labels import clean_label
 from martwright.functions.measures import item_total_value
-from martwright.functions.times import date_key, in_year
+from martwright.functions.times import date_key, in_year, month_number
 from martwright.operators.dedup import keep_first
-from martwright.operators.skew import HotKeys, lookup, pair_rows, with_group_total
+from martwright.operators.skew import (
+    HotKeys,
+    Totals,
+    lookup,
+    pair_rows,
+    pair_totals,
+    with_group_total,
+    with_row_marks,
+)
 from martwright.sources.tables import Sources
 from martwright.storage.scratch import materialize
 from martwright.warehouse import members
@@ -31,6 +39,10 @@ from martwright.warehouse.summaries import (
 _CUSTOMER_COLUMNS = {"customer_ref", "customer_state", "customer_unique_id"}
 _PAYMENT_COLUMNS = {"payment_value_total", "payment_type_group"}
 _REVIEW_COLUMNS = {"review_score_avg", "review_count"}
+_LOOKED_UP_ITEM_COLUMNS = {"seller_state", "known_seller_id", "category"}
+# Measures that are added up or averaged over the sales of a row, instead of telling rows apart.
+_SUMMED = {"item_total_value", "freight_value"}
+_AVERAGED = {"delivery_delay_days"}
 
 
 def sales(
@@ -38,26 +50,52 @@ def sales(
 ) -> DataFrame:
     """`order_id`, `units` and `columns` for the sales of a purchase year and customer state.
 
-    `columns` may name any order or item column, the delivery measures, `purchase_date_key`,
-    `item_total_value`, `category`, `seller_state`, and the customer, payment and review columns
-    listed above. Unless one of them tells items apart, an order's items are added up before the
-    join, and `units` says how many sales a row stands for.
+    A row stands for `units` sales. Each side is added up before the join, so an id that is repeated
+    on both costs its rows and not their product. `item_total_value` and `freight_value` are totals
+    over the row's sales and `delivery_delay_days` is their mean; each is known for all or for none.
+
+    `columns` may also name any other order or item column, the delivery measures, `purchase_year`,
+    `purchase_month`, `purchase_day`, `purchase_date_key`, and the columns listed above.
     """
     wanted = set(columns)
     orders = order_rows(sources, wanted, year, state)
-    if wanted & {*sources["order_items"].columns, "seller_state", "category"}:
-        sold = pair_items_with_orders(sources, item_rows(sources, wanted), orders)
-    else:
-        repeated = sources.hot_keys("orders", "order_id")
-        sold = lookup(orders, item_summary(sources["order_items"]), "order_id", repeated, "inner")
-    return sold.select("order_id", "units", *columns)
+    hot_items, hot_orders = _hot_orders(sources)
+    item_level = {*sources["order_items"].columns, *_LOOKED_UP_ITEM_COLUMNS}
+    if not wanted & item_level:
+        sold = lookup(orders, item_summary(sources["order_items"]), "order_id", hot_orders, "inner")
+        return sold.select("order_id", "units", *columns)
+
+    summed, averaged = sorted(wanted & _SUMMED | {"units"}), sorted(wanted & _AVERAGED)
+    per_items = Totals(
+        item_rows(sources, wanted),
+        hot_items,
+        by=[*sorted((wanted & item_level) - _SUMMED), *map(F.isnull, summed)],
+        figures=[F.sum(name).alias(name) for name in summed],
+    )
+    per_orders = Totals(
+        orders,
+        hot_orders,
+        by=[*sorted(wanted - item_level - _SUMMED - _AVERAGED), *map(F.isnull, averaged)],
+        figures=[F.count("*").alias("copies"), *(F.avg(name).alias(name) for name in averaged)],
+    )
+    sold = pair_totals(per_items, per_orders, "order_id")
+    multiplied = sold.withColumns({name: F.col(name) * F.col("copies") for name in summed})
+    return multiplied.select("order_id", "units", *columns)
+
+
+def single_sales(
+    sources: Sources, *wanted: str, year: int | None = None, state: str | None = None
+) -> DataFrame:
+    """One row per sale, with at least the wanted columns of `sales`."""
+    orders = order_rows(sources, set(wanted), year, state)
+    return pair_items_with_orders(sources, item_rows(sources, wanted), orders)
 
 
 def order_rows(
     sources: Sources, wanted: set[str], year: int | None = None, state: str | None = None
 ) -> DataFrame:
     """The order rows that pass the filters, with at least the wanted order-level columns."""
-    orders = sources["orders"]
+    orders = with_row_marks(sources["orders"])
     if year is not None:
         orders = orders.where(in_year(PURCHASED, year))
     if state is not None:
@@ -71,12 +109,21 @@ def order_rows(
         orders = lookup(orders, payment_summary(sources["payments"]), "order_id", repeated)
     if wanted & _REVIEW_COLUMNS:
         orders = lookup(orders, review_summary(sources["reviews"]), "order_id", repeated)
-    return orders.withColumns({"purchase_date_key": date_key(PURCHASED), **delivery_measures()})
+    periods = {
+        "purchase_year": F.year(PURCHASED),
+        "purchase_month": month_number(PURCHASED),
+        "purchase_day": F.to_date(PURCHASED),
+        "purchase_date_key": date_key(PURCHASED),
+    }
+    return orders.withColumns({**periods, **delivery_measures()})
 
 
 def item_rows(sources: Sources, wanted: Collection[str] = ()) -> DataFrame:
     """The items with `units`, `item_total_value` and at least the wanted item-level columns."""
-    items = sources["order_items"]
+    items = with_row_marks(sources["order_items"])
+    if "known_seller_id" in wanted:
+        known = seller_ids(sources).withColumn("known_seller_id", F.col("seller_id"))
+        items = lookup(items, known, "seller_id", sources.hot_keys("order_items", "seller_id"))
     if "seller_state" in wanted:
         states = keep_first(sources["sellers"], "seller_id", "seller_state")
         items = lookup(items, states, "seller_id", sources.hot_keys("order_items", "seller_id"))
@@ -86,6 +133,12 @@ def item_rows(sources: Sources, wanted: Collection[str] = ()) -> DataFrame:
     return items.withColumns({"units": F.expr("1L"), "item_total_value": item_total_value()})
 
 
+def seller_ids(sources: Sources) -> DataFrame:
+    """The `seller_id` of each seller known from the marketplace or a deal."""
+    listed, won = (sources[name].select("seller_id") for name in ("sellers", "closed_deals"))
+    return listed.union(won).distinct()
+
+
 def pair_items_with_orders(sources: Sources, items: DataFrame, orders: DataFrame) -> DataFrame:
     """Join frames derived from the items and from the orders."""
     return pair_rows(items, orders, "order_id", *_hot_orders(sources))
@@ -94,15 +147,16 @@ def pair_items_with_orders(sources: Sources, items: DataFrame, orders: DataFrame
 def allocate_payments(sources: Sources, sold: DataFrame) -> DataFrame:
     """Add `allocated_payment_value`: each sale's share of what was paid for its order.
 
-    `sold` holds all sales of `sources`. Shares follow `item_total_value` and are not rounded. An
-    order that is not worth more than 0 has no shares.
+    `sold` holds all single sales of `sources`. Shares follow `item_total_value` and are not
+    rounded. An order that is not worth more than 0 has no shares.
     """
+    hot_items, hot_orders = _hot_orders(sources)
     rows = with_group_total(
         sold,
         "order_id",
         "item_total_value",
         "order_value",
-        *_hot_orders(sources),
+        hot_items.paired_with(hot_orders),
         subtotals=sales(sources, "item_total_value"),
     )
     share = F.expr("double(payment_value_total) * double(item_total_value) / double(order_value)")

@@ -72,3 +72,36 @@ def test_group_totals_are_whole_although_the_hot_group_is_cut_up(spark):
         totalled = with_group_total(facts, "key", "value", "total", HotKeys(facts, "key"))
         assert_same_rows(totalled, expected)
         assert largest_task_share(totalled.where("total >= 0")) < 0.1
+
+
+def in_one_file(frame, path):
+    frame.coalesce(1).sortWithinPartitions("key").write.parquet(str(path))
+    return frame.sparkSession.read.parquet(str(path))
+
+
+def test_identical_rows_that_lie_together_in_one_file_are_spread(spark, tmp_path):
+    copies = in_one_file(table(spark, 60_000, "'7'").select("key"), tmp_path / "copies")
+    with settings(spark, {"spark.sql.shuffle.partitions": 32}):
+        hot = HotKeys(copies, "key")
+        joined = lookup(copies, copies.groupBy("key").count(), "key", hot, "inner")
+        assert largest_task_share(joined) < 0.1
+        totalled = with_group_total(copies, "key", F.lit(1), "total", hot)
+        assert largest_task_share(totalled.where("total > 0")) < 0.1
+
+
+def test_a_key_repeated_on_both_sides_of_small_files_is_spread(spark, tmp_path):
+    keys = spark.range(200_000).selectExpr("if(id < 2000, 0, id) AS key")
+    left, right = (in_one_file(keys, tmp_path / side) for side in ("left", "right"))
+    usual = {"spark.sql.shuffle.partitions": 32, "spark.sql.autoBroadcastJoinThreshold": "10MB"}
+    with settings(spark, {**usual, "spark.sql.adaptive.coalescePartitions.enabled": True}):
+        pairs = pair_rows(left, right, "key", HotKeys(left, "key"), HotKeys(right, "key"))
+        assert pairs.count() == 2000**2 + 198_000
+        assert largest_task_share(pairs) < 0.1
+
+
+def test_filters_reach_the_scan_through_a_salted_join(spark, tmp_path, capsys):
+    facts = in_one_file(table(spark, 6000, "'7'"), tmp_path / "facts")
+    salted = lookup(facts, facts.groupBy("key").count(), "key", HotKeys(facts, "key"))
+    salted.where("value > 10").explain("formatted")
+    plan = capsys.readouterr().out
+    assert "_salt" in plan and "GreaterThan(value,10)" in plan
