@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.skew import HotKeys, lookup, with_group_total
 from martwright.sources.tables import Sources
-from martwright.storage.scratch import materialize
+from martwright.storage.scratch import materialize, materialize_outcome
 
 _ITERATIONS_PER_CHECKPOINT = 5
 
@@ -62,9 +62,15 @@ class Baskets:
         Scores flow through orders instead of along pairs: an order pools what its products send,
         and hands each of them the pool less its own part.
         """
+        spark = self.lines.sparkSession
+        scores = materialize_outcome(spark, lambda: self._scores(iterations, damping))
+        share = (F.col("score") / max(scores.count(), 1)).alias("score")
+        return self._neighbours().join(scores.select("product_id", share), "product_id")
+
+    def _scores(self, iterations: int, damping: float) -> DataFrame:
+        """Each linked product's `score`, multiplied by the number of such products."""
         links = self.lines.where("size > 1")
         weight = F.sum(F.col("size") - 1).alias("weight")
-        # Scores are kept multiplied by the number of products until the end.
         scores = links.groupBy("product_id").agg(F.lit(1.0).alias("score"), weight)
         score = (1 - damping + damping * F.sum(F.col("pool") - F.col("sent"))).alias("score")
         # Pooling a hot order reads the scores twice, which would double the plan each time.
@@ -74,10 +80,9 @@ class Baskets:
             flows = lookup(links, sent, "product_id", self._hot_products, "inner")
             pooled = with_group_total(flows, "order_id", "sent", "pool", self._hot_orders)
             scores = pooled.groupBy("product_id").agg(score, weight)
-            if remaining % interval == 0:
+            if remaining and remaining % interval == 0:
                 scores = materialize(scores)
-        share = (F.col("score") / max(scores.count(), 1)).alias("score")
-        return self._neighbours().join(scores.select("product_id", share), "product_id")
+        return scores
 
     def _recurring_pairs(self) -> DataFrame:
         """`product_a`, `product_b` and their `shared_orders`, where those are two or more.
@@ -106,23 +111,58 @@ class Baskets:
         return checked.select("product_a", "product_b", shared).where("shared_orders > 1")
 
     def _neighbours(self) -> DataFrame:
-        """Per product, the others in the order it set aside plus those it meets only elsewhere."""
-        met = (
-            self._pair(self._marked.where("is_open"), self._marked.where("open_size > 0"), "size")
-            .where("product_id != partner")
-            .selectExpr("product_id", "partner", "aside.order_id")
-            .distinct()
-        )
+        """Per product, the others in its large orders plus those that it meets only in small ones.
+
+        Twins meet the same products in their large orders, so only one of them is paired there.
+        """
+        twins = self._twins()
+        leaders = twins.where("product_id = leader").select("product_id", "members")
+        lines = lookup(self._large_lines, leaders, "product_id", self._hot_products, "inner")
+        lines = lines.drop("size", "open_size")
+        for name, value in (("size", F.lit(1)), ("open_size", F.expr("int(is_open)"))):
+            lines = materialize(with_group_total(lines, "order_id", value, name, self._hot_orders))
         inside = self._large_lines.selectExpr("order_id", "product_id AS partner")
-        elsewhere = met.join(inside, ["order_id", "partner"], "left_anti")
+
+        def beyond_the_aside(pairs: DataFrame) -> DataFrame:
+            met = pairs.select("product_id", "partner", "aside.order_id").distinct()
+            others = met.where("product_id != partner")
+            return others.join(inside, ["order_id", "partner"], "left_anti").drop("order_id")
+
+        in_large = self._pair(lines.where("is_open"), lines.where("open_size > 0"), "size")
+        in_large = materialize(beyond_the_aside(in_large).select("product_id", "partner"))
+        reach = (
+            in_large.join(leaders.toDF("partner", "members"), "partner")
+            .select("product_id", "members")
+            .union(lines.where("NOT is_open").selectExpr("product_id", "aside.size - 1"))
+            .groupBy(F.col("product_id").alias("leader"))
+            .agg(F.sum("members").alias("others"))
+        )
+
+        small = self._marked.where(F.col("size") <= self._large)
+        in_small = beyond_the_aside(self._pair(small, small, "size"))
+        for end, leader in (("product_id", "leader"), ("partner", "partner_leader")):
+            led = twins.select(F.col("product_id").alias(end), F.col("leader").alias(leader))
+            in_small = in_small.join(led, end, "left")
+        led_pair = ["leader", "partner_leader"]
+        only_in_small = in_small.join(in_large.toDF(*led_pair), led_pair, "left_anti")
         return (
-            self._large_lines.where("NOT is_open")
-            .selectExpr("product_id", "size - 1 AS others")
-            .union(elsewhere.selectExpr("product_id", "1L AS others"))
+            lookup(twins, reach, "leader", HotKeys(twins, "leader"))
+            .select("product_id", "others")
+            .union(only_in_small.selectExpr("product_id", "1L"))
             .groupBy("product_id")
             .agg(F.sum("others").alias("neighbours"))
         )
 
+    def _twins(self) -> DataFrame:
+        """Per product of a large order, the `leader` and `members` of all in the same ones."""
+        fingerprint = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "order_id")) for seed in (1, 2)))
+        products = self._large_lines.groupBy("product_id").agg(fingerprint.alias("set"))
+        products = materialize(products)
+        groups = products.groupBy("set").agg(
+            F.min("product_id").alias("leader"), F.count("*").alias("members")
+        )
+        return materialize(products.join(materialize(groups), "set").drop("set"))
+
     def _pair(self, open_lines: DataFrame, partners: DataFrame, partners_size: str) -> DataFrame:
         """Each open line beside each `partner` line of its order, joined tile by tile."""
 

@@ -76,3 +76,13 @@ def test_an_order_with_billions_of_pairs_is_never_paired(spark):
     assert rows(baskets.bought_together()) == [("1", "2", 2, 2, 2, 1.0)]
     neighbours = baskets.copurchase_rank(iterations=1).groupBy("neighbours").count()
     assert_same_rows(neighbours, [(2, 1), (size - 1, size - 2), (size, 2)])
+
+
+def test_two_huge_orders_of_the_same_products_are_not_paired(spark):
+    size = 100_000
+    products = spark.range(size).selectExpr("string(id) AS product_id")
+    both = products.selectExpr("explode(array('a', 'b')) AS order_id", "product_id")
+    items = both.union(spark.sql("VALUES ('a', 'only in a'), ('b', 'only in b')"))
+    baskets = Baskets(Sources.from_frames(spark, {"order_items": items}))
+    ranked = baskets.copurchase_rank(iterations=1)
+    assert_same_rows(ranked.groupBy("neighbours").count(), [(size, 2), (size + 1, size)])
