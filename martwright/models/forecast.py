@@ -1,65 +1,56 @@
 """Daily revenue forecasts per customer state.
 
 Most states sell too little to show a pattern of their own. So trend, weekdays and seasons are
-learned from the whole marketplace, and each state scales that curve to its own recent revenue.
+learned from the whole marketplace, and each state scales that curve to its own revenue.
+
+Every past day counts, with a weight that fades with its age. One ridge regression serves any length
+of history: its fixed penalties hold trend and seasons near zero until enough days outweigh them.
 """
 
 from __future__ import annotations
 
 from datetime import date
-from statistics import fmean
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.labels import or_unknown
 from martwright.functions.measures import revenue
-from martwright.models.linear import predict_value
 from martwright.sources.tables import Sources
 from martwright.storage.scratch import materialize
 from martwright.warehouse.sales import sales
-from martwright.warehouse.summaries import PURCHASED
 
-_HISTORY_DAYS = 3 * 365
-_RECENT_DAYS = 182
+# The ages in days at which a day counts half: for the shape of the curve, and for a state's level.
+_SHAPE_HALF_LIFE = 3 * 365
+_LEVEL_HALF_LIFE = 91
 # Enough waves per year to follow a peak that lasts a few weeks.
 _HARMONICS = 16
-# With fewer days of sales, a trend would extrapolate noise, and a season could not be told from it.
-_MIN_DAYS_FOR_TREND = 91
-_MIN_DAYS_FOR_SEASONS = 365
-
-_WEEKDAYS = {f"weekday{weekday}": f"int(weekday(day) = {weekday})" for weekday in range(6)}
-_TREND = {"trend": "offset / 365"}
-_SEASONS = 365
+_YEAR = 365.25
 
-_TREND_AND_WEEK = {
-    "trend": "offset / 365",
-    **{f"weekday{weekday}": f"int(weekday(day) = {weekday})" for weekday in range(6)},
-}
-_SEASONS = {
-    f"{wave}{harmonic}": f"{wave}({harmonic} * 2 * pi() * unix_date(day) / 365.25)"
-    for harmonic in range(1, _HARMONICS + 1)
-    for wave in ("sin", "cos")
-}
+_WEEKDAY_PENALTY = 1.0
+_TREND_PENALTY = 1.0
+_SEASON_PENALTY = 20.0
 
 
 def revenue_forecast(sources: Sources, start: date, days: int = 28) -> DataFrame:
     """Forecast and actual revenue per state for `days` days, learned from sales before `start`."""
     daily = materialize(
-        sales(sources, "customer_state", PURCHASED, "item_total_value")
+        sales(sources, "customer_state", "purchase_day", "item_total_value")
         .groupBy(
             or_unknown("customer_state").alias("customer_state"),
-            F.date_diff(PURCHASED, F.lit(start)).alias("offset"),
+            F.date_diff("purchase_day", F.lit(start)).alias("offset"),
         )
         .agg(revenue().alias("revenue"))
     )
     history = daily.where("offset < 0")
-    weights = _daily_weights(history, start, days)
-    recent = F.sum(F.when(F.col("offset") >= -_RECENT_DAYS, F.col("revenue")))
+    # One row per calendar day.
+    market = dict(history.groupBy("offset").agg(F.sum("revenue")).collect())
+    recent = F.sum(F.col("revenue") * _fading(F.col("offset"), _LEVEL_HALF_LIFE))
     return (
         history.groupBy("customer_state")
         .agg(F.greatest(recent, F.lit(0.0)).alias("recent"))
-        .select("*", F.posexplode(F.lit(weights)).alias("offset", "weight"))
+        .select("*", F.posexplode(F.lit(_daily_weights(market, days))).alias("offset", "weight"))
         .join(daily, ["customer_state", "offset"], "left")
         .select(
             "customer_state",
@@ -70,40 +61,42 @@ def revenue_forecast(sources: Sources, start: date, days: int = 28) -> DataFrame
     )
 
 
-def _daily_weights(history: DataFrame, start: date, days: int) -> list[float]:
-    """The marketplace's expected revenue on each forecast day, as a share of the recent days'.
-
-    All that is collected here has one row per day of a fixed span.
-    """
-    market = materialize(
-        history.where(F.col("offset") >= -_HISTORY_DAYS)
-        .groupBy("offset")
-        .agg(F.sum("revenue").alias("revenue"))
-        .where("revenue > 0")
-    )
-    trading_days = {row.offset for row in market.collect()}
-    inputs = dict(_WEEKDAYS)
-    if len(trading_days) >= _MIN_DAYS_FOR_TREND:
-        inputs |= _TREND
-    if len(trading_days) >= _MIN_DAYS_FOR_SEASONS:
-        inputs |= _SEASONS
-
-    def with_inputs(offsets: DataFrame) -> DataFrame:
-        dated = offsets.withColumn("day", F.date_add(F.lit(start), F.col("offset").cast("int")))
-        return dated.withColumns({name: F.expr(value) for name, value in inputs.items()})
-
-    recent_days = range(max(min(trading_days, default=-1), -_RECENT_DAYS), 0)
-    calendar = history.sparkSession.range(recent_days.start, days)
-    training, scoring = with_inputs(market), with_inputs(calendar.toDF("offset"))
-    curve = predict_value(training, scoring, F.ln("revenue"), list(inputs), ridge=0.01)
-    expected = {
-        offset: if_trading * _chance_of_trading(offset, recent_days, trading_days)
-        for offset, if_trading in curve.select("offset", F.exp("prediction")).collect()
-    }
-    recent = sum(expected[offset] for offset in recent_days)
-    return [expected[offset] / recent if recent else 0.0 for offset in range(days)]
-
-
-def _chance_of_trading(offset: int, recent_days: range, trading_days: set[int]) -> float:
-    """How often the day's weekday had any revenue lately; 1 if it has not come up yet."""
-    return fmean([day in trading_days for day in recent_days if (day - offset) % 7 == 0] or [1])
+def _daily_weights(market: dict[int, float], days: int) -> list[float]:
+    """The marketplace's expected revenue on each forecast day, as a share of its faded past."""
+    trading = np.array(sorted(offset for offset, value in market.items() if value > 0))
+    if not len(trading):
+        return [0.0] * days
+    inputs, penalties = _inputs(trading)
+    weighted = inputs.T * _fading(trading - trading[-1], _SHAPE_HALF_LIFE)
+    logs = np.log([market[offset] for offset in trading])
+    coefficients = np.linalg.solve(weighted @ inputs + np.diag(penalties), weighted @ logs)
+
+    past = np.arange(trading[0], 0)
+    faded = _fading(past, _LEVEL_HALF_LIFE)
+    seen, traded = (np.bincount(past % 7, w, 7) for w in (faded, faded * np.isin(past, trading)))
+    # A weekday that has not come up yet is taken to be a trading day.
+    chance_of_trading = np.divide(traded, seen, out=np.ones(7), where=seen > 0)
+
+    def expected(offsets: np.ndarray) -> np.ndarray:
+        return np.exp(_inputs(offsets)[0] @ coefficients) * chance_of_trading[offsets % 7]
+
+    recent = expected(past) @ faded
+    return (expected(np.arange(days)) / recent).tolist() if recent > 0 else [0.0] * days
+
+
+def _inputs(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A row of level, weekdays, trend and seasonal waves per day, and each column's penalty."""
+    days = offsets[:, None]
+    angles = 2 * np.pi * days / _YEAR * np.arange(1, _HARMONICS + 1)
+    groups = [
+        (np.ones(days.shape), 0.0),
+        (days % 7 == np.arange(7), _WEEKDAY_PENALTY),
+        (days / _YEAR, _TREND_PENALTY),
+        (np.hstack([np.sin(angles), np.cos(angles)]), _SEASON_PENALTY),
+    ]
+    penalties = [np.full(columns.shape[1], penalty) for columns, penalty in groups]
+    return np.hstack([columns for columns, _ in groups]), np.concatenate(penalties)
+
+
+def _fading(offset: Column | np.ndarray, half_life: int) -> Column | np.ndarray:
+    return 2.0 ** (offset / half_life)

@@ -19,8 +19,6 @@ from martwright.operators.skew import HotKeys, lookup
 
 _HASH_BUCKETS = 512
 _MAX_ITERATIONS = 30
-# Numeric inputs are meant to be of the order of 1; anything beyond this is a data error.
-_MAX_MAGNITUDE = 20
 
 
 def predict_probability(
@@ -71,7 +69,7 @@ def _encode(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
     """Add the vector column `features`."""
     types = dict(rows.dtypes)
     categories = [name for name in inputs if types[name] == "string"]
-    numbers = [_bounded(name) for name in inputs if name not in categories]
+    numbers = [_known(name) for name in inputs if name not in categories]
     vector = array_to_vector(F.array(*numbers))
     if not categories:
         return rows.withColumn("features", vector)
@@ -83,6 +81,6 @@ def _encode(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
     return assembler.transform(hasher.transform(parts)).select(*rows.columns, "features")
 
 
-def _bounded(number: str) -> Column:
-    known = f"coalesce(nanvl(double({number}), NULL), 0)"
-    return F.expr(f"greatest(least({known}, {_MAX_MAGNITUDE}), -{_MAX_MAGNITUDE})")
+def _known(number: str) -> Column:
+    """The number, or 0 where it is missing or not finite."""
+    return F.expr(f"if(abs(double({number})) < double('inf'), double({number}), 0)")

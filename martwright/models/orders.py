@@ -33,14 +33,17 @@ from martwright.warehouse.summaries import (
 
 LOW_SCORE = 2
 
+# Training rows, scoring rows and the names of their inputs.
+_Examples = tuple[DataFrame, DataFrame, list[str]]
+
 # Inputs that are known when the order is placed.
 _AT_PURCHASE = {
     "promised_time": "ln(promised_days / 20)",
     "heaviest_weight": "ln(heaviest_g / 1000)",
-    "first_weight": "ln(first_item.product_weight_g / 1000)",
+    "typical_weight": "ln(typical_g / 1000)",
     "size": "ln(units)",
     "freight_per_unit": "ln(freight / units / 15)",
-    "same_state": "int(first_item.seller_state = customer_state) - 0.5",
+    "same_state": "local_share - 0.5",
     "destination": "customer_state",
     "season": f"string(weekofyear({PURCHASED}))",
 }
@@ -53,30 +56,26 @@ _AFTER_DELIVERY = {
     "time_overdue": "ln(1 + greatest(delivery_difference_days, 0))",
     "size": "ln(units)",
     "status": "order_status",
-    "category": "first_item.category",
 }
 
 
 def late_delivery(sources: Sources, cutoff: date) -> DataFrame:
     """How likely each order is to arrive after its promised day, as seen at purchase."""
-    orders = _shipments(sources).withColumnRenamed("is_late_delivery", "is_late")
-    training, scoring = _examples(orders, "is_late", _AT_PURCHASE, cutoff, prior_rows=3)
-    scored = predict_probability(training, scoring, "is_late", [*_AT_PURCHASE, "track_record"])
-    return scored.selectExpr("order_id", "is_late", "probability AS late_probability")
+    training, scoring, inputs = _shipment_examples(sources, "is_late_delivery", cutoff)
+    scored = predict_probability(training, scoring, "label", inputs)
+    return scored.selectExpr("order_id", "label AS is_late", "probability AS late_probability")
 
 
 def delivery_days(sources: Sources, cutoff: date) -> DataFrame:
     """How many days each order's delivery will take, as seen at purchase.
 
-    The fit is on a logarithmic scale, so it aims at the typical delivery and shrugs off stragglers.
+    The fit is on a signed logarithmic scale, so it aims at the typical delivery and shrugs off
+    stragglers.
     """
-    orders = _shipments(sources).withColumnRenamed("delivery_delay_days", "delivery_days")
-    training, scoring = _examples(orders, "delivery_days", _AT_PURCHASE, cutoff, prior_rows=3)
-    plausible = training.where("delivery_days >= 0")
-    inputs = [*_AT_PURCHASE, "track_record"]
-    scored = predict_value(plausible, scoring, F.log1p("delivery_days"), inputs)
-    predicted = "greatest(expm1(prediction), 0) AS predicted_days"
-    return scored.selectExpr("order_id", "delivery_days", predicted)
+    training, scoring, inputs = _shipment_examples(sources, "delivery_delay_days", cutoff)
+    scored = predict_value(training, scoring, F.asinh("label"), inputs)
+    predicted = "greatest(sinh(prediction), 0) AS predicted_days"
+    return scored.selectExpr("order_id", "label AS delivery_days", predicted)
 
 
 def low_review(sources: Sources, cutoff: date) -> DataFrame:
@@ -84,22 +83,21 @@ def low_review(sources: Sources, cutoff: date) -> DataFrame:
     is_low = (F.col("review_score_avg") <= LOW_SCORE).cast("int")
     orders = (
         _orders(sources["orders"], clean_label("order_status").alias("order_status"))
-        .join(_contents(sources, item_rows(sources)), "order_id", "left")
         .join(review_summary(sources["reviews"]), "order_id", "left")
-        .withColumns({"is_low": is_low, "seller_outcome": is_low})
+        .withColumns({"label": is_low, "outcome": is_low})
     )
-    training, scoring = _examples(orders, "is_low", _AFTER_DELIVERY, cutoff, prior_rows=30)
-    scored = predict_probability(training, scoring, "is_low", [*_AFTER_DELIVERY, "track_record"])
-    return scored.selectExpr("order_id", "is_low", "probability AS low_probability")
+    records = {"seller_id": 30, "category": 30}
+    training, scoring, inputs = _examples(sources, orders, _AFTER_DELIVERY, records, cutoff)
+    scored = predict_probability(training, scoring, "label", inputs)
+    return scored.selectExpr("order_id", "label AS is_low", "probability AS low_probability")
 
 
-def _shipments(sources: Sources) -> DataFrame:
-    """Orders with their contents, their route, and their handling time as `seller_outcome`."""
+def _shipment_examples(sources: Sources, label: str, cutoff: date) -> _Examples:
+    """Orders as seen at purchase. Their sellers' track records are on handling time."""
     orders = _orders(order_rows(sources, {"customer_state"}), F.col("customer_state"))
-    contents = _contents(sources, item_rows(sources, {"seller_state"}), "seller_state")
-    handling_days = days_between(PURCHASED, SHIPPED)
-    handling = F.when(handling_days >= 0, F.log1p(handling_days))
-    return orders.join(contents, "order_id", "left").withColumn("seller_outcome", handling)
+    handling = F.asinh(days_between(PURCHASED, SHIPPED))
+    orders = orders.withColumns({"label": F.col(label), "outcome": handling})
+    return _examples(sources, orders, _AT_PURCHASE, {"seller_id": 3}, cutoff)
 
 
 def _orders(rows: DataFrame, attribute: Column) -> DataFrame:
@@ -111,35 +109,50 @@ def _orders(rows: DataFrame, attribute: Column) -> DataFrame:
     return orders.withColumns({**delivery_measures(), "promised_days": promised_days})
 
 
-def _contents(sources: Sources, items: DataFrame, *details: str) -> DataFrame:
-    """Per order: its units, freight and heaviest item, and the details of its `first_item`."""
-    products = keep_first(sources["products"], "product_id", CATEGORY, "product_weight_g")
-    products = products.withColumn("category", clean_label(CATEGORY))
-    items = lookup(items, products, "product_id", sources.hot_keys("order_items", "product_id"))
-    place = (F.isnull("order_item_id"), "order_item_id")
-    item = F.struct(*place, "seller_id", "category", "product_weight_g", *details)
-    return items.groupBy("order_id").agg(
+def _examples(
+    sources: Sources,
+    orders: DataFrame,
+    inputs: Mapping[str, str],
+    records: Mapping[str, int],
+    cutoff: date,
+) -> _Examples:
+    """The inputs over all items of each order, with track records on `outcome`.
+
+    `records` names the item columns that get one, with their prior rows.
+    """
+    before = F.col(PURCHASED) < midnight(cutoff)
+    orders = orders.where(~before | F.isnotnull("label")).withColumn("is_training", before)
+    orders = materialize(orders)
+    items = materialize(_items_of(sources, orders))
+    contents = items.groupBy("order_id").agg(
         F.count("*").alias("units"),
         F.sum("freight_value").cast("double").alias("freight"),
         F.max("product_weight_g").alias("heaviest_g"),
-        F.min(item).alias("first_item"),
+        F.exp(F.avg(F.ln("product_weight_g"))).alias("typical_g"),
+        F.avg("is_local").alias("local_share"),
     )
-
-
-def _examples(
-    orders: DataFrame, label: str, inputs: Mapping[str, str], cutoff: date, prior_rows: int
-) -> tuple[DataFrame, DataFrame]:
-    """Training and scoring rows: the inputs, and the seller's track record on `seller_outcome`."""
-    before = F.col(PURCHASED) < midnight(cutoff)
-    examples = materialize(
-        orders.where(~before | F.col(label).isNotNull()).select(
-            "order_id",
-            label,
-            before.alias("is_training"),
-            "first_item.seller_id",
-            "seller_outcome",
-            *[F.expr(value).alias(name) for name, value in inputs.items()],
-        )
+    values = [F.expr(value).alias(name) for name, value in inputs.items()]
+    examples = orders.join(contents, "order_id", "left")
+    examples = examples.select("order_id", "label", "is_training", *values)
+    for key, prior_rows in records.items():
+        links = materialize(items.select("order_id", key, "is_training", "outcome").distinct())
+        links = with_track_record(links, key, F.col("outcome"), prior_rows)
+        record = links.groupBy("order_id").agg(F.avg("track_record").alias(f"{key}_record"))
+        examples = examples.join(record, "order_id", "left")
+    examples = materialize(examples)
+    names = [*inputs, *(f"{key}_record" for key in records)]
+    return examples.where("is_training"), examples.where("NOT is_training"), names
+
+
+def _items_of(sources: Sources, orders: DataFrame) -> DataFrame:
+    """The orders' items, with what is known of their product, their route and their order."""
+    products = keep_first(sources["products"], "product_id", CATEGORY, "product_weight_g")
+    routed = "customer_state" in orders.columns
+    items = item_rows(sources, {"seller_state"} if routed else ())
+    items = lookup(items, products, "product_id", sources.hot_keys("order_items", "product_id"))
+    items = lookup(items, orders, "order_id", sources.hot_keys("order_items", "order_id"), "inner")
+    return items.select(
+        *("order_id", "is_training", "outcome", "seller_id", "freight_value", "product_weight_g"),
+        clean_label(CATEGORY).alias("category"),
+        F.expr("int(seller_state = customer_state)" if routed else "int(NULL)").alias("is_local"),
     )
-    examples = with_track_record(examples, "seller_id", F.col("seller_outcome"), prior_rows)
-    return examples.where("is_training"), examples.where("NOT is_training")

@@ -163,6 +163,37 @@ def test_a_short_history_is_not_extrapolated(spark, history):
     assert max(forecast_after(spark, history)) <= 1.01 * max(history)
 
 
+def seasonal_history(days, is_peak):
+    start = models.DEFAULT_FORECAST_START
+    return [500 if is_peak(start - timedelta(ago)) else 100 for ago in range(days, 0, -1)]
+
+
+def test_sales_of_any_age_shape_the_forecast(spark):
+    old_peaks = seasonal_history(6 * 365, lambda day: day.month == 12 and day.year < 2021)
+    assert sum(forecast_after(spark, old_peaks)) > 1.1 * 2800
+
+
+def test_a_marketplace_that_has_paused_is_not_forecast_to_sell_nothing(spark):
+    assert min(forecast_after(spark, [100] * 365 + [0] * 200)) > 0
+
+
+@pytest.mark.parametrize("days", [91, 365])
+def test_one_more_day_of_history_moves_the_forecast_little(spark, days):
+    history = seasonal_history(days, lambda day: day.month in (10, 12))
+    shorter, longer = (sum(forecast_after(spark, given)) for given in (history[1:], history))
+    assert shorter == pytest.approx(longer, rel=0.07)
+
+
+def test_every_item_of_an_order_counts_alike(spark, sample_folder):
+    sources = Sources.from_parquet(spark, sample_folder)
+    backwards = sources["order_items"].withColumn("order_item_id", -F.col("order_item_id"))
+    as_given, reordered = (
+        dict(rows(orders.delivery_days(given, models.DEFAULT_CUTOFF), "order_id", "predicted_days"))
+        for given in (sources, sources.replace(order_items=backwards))
+    )
+    assert reordered == pytest.approx(as_given)
+
+
 def test_the_forecast_beats_the_mean_of_the_last_four_weeks(spark, full_folder):
     recent = """
         SELECT state, sum(amount)::DOUBLE / 28 FROM sale
