@@ -5,11 +5,15 @@ They go through Spark's Hadoop configuration, so a path may be local, HDFS or an
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from martwright.operators.sizing import is_plain_scan
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -31,6 +35,19 @@ def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
         yield entry.getPath().getName()
 
 
+def fingerprint(*tables: DataFrame) -> str:
+    """A name that stays the same as long as the tables' files do; a new one for derived frames."""
+    if not all(map(is_plain_scan, tables)):
+        return uuid.uuid4().hex
+    digest = hashlib.sha256()
+    for table in tables:
+        for path in sorted(table.inputFiles()):
+            file_system, location = _resolve(table.sparkSession, unquote(path))
+            status = file_system.getFileStatus(location)
+            digest.update(f"{path} {status.getLen()} {status.getModificationTime()}\n".encode())
+    return digest.hexdigest()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file, creating its parent folders."""
     file_system, location = _resolve(spark, path)

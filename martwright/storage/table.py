@@ -24,12 +24,18 @@ class StoredTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: str | None = None, max_changes: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        key: str | None = None,
+        max_changes: int = 32,
+        row_group_bytes: int = 128 << 20,
     ) -> None:
         self._spark = spark
         self._path = path
         self._key = key
         self._max_changes = max_changes
+        self._row_group_bytes = row_group_bytes
         self._log = CommitLog(spark, path)
         self._schemas: dict[Commit, StructType] = {}
 
@@ -81,7 +87,8 @@ class StoredTable:
         if earlier:
             self._require_columns(rows, self._schema(earlier[0]))
         commit = self._log.begin(kind, batch_id)
-        rows.write.parquet(self._log.folder(commit))
+        writer = rows.write.option("parquet.block.size", self._row_group_bytes)
+        writer.parquet(self._log.folder(commit))
         self._log.publish(commit)
         if not earlier:
             self._schemas = {commit: rows.schema}

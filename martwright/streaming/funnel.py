@@ -2,7 +2,7 @@
 
 A deal changes how every earlier row of its lead counts, and may itself come first. Instead of
 pairing rows in a stream-to-stream join, a ledger counts the leads and deals seen per id. Each batch
-adds to the funnel the difference that it makes to the ids it touches.
+fetches the entries of the ids it touches, and adds to the funnel the difference it makes to them.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from martwright.functions.labels import label_or_unknown
 from martwright.functions.times import year_month
 from martwright.operators.combine import union_all
+from martwright.storage.keyed_rows import KeyedRows
+from martwright.storage.scratch import materialize
 from martwright.storage.table import StoredTable
 from martwright.streaming.live_table import LiveTable, add_to_totals
 
@@ -33,21 +35,20 @@ def lead_conversion(leads: DataFrame, deals: DataFrame, path: str) -> LiveTable:
             deals.select("mql_id").dropna(),
         ]
     )
-    ledger = StoredTable(leads.sparkSession, f"{path}/ledger")
+    ledger = KeyedRows(leads.sparkSession, f"{path}/ledger", "mql_id")
 
     def add_batch(funnel: StoredTable, batch: DataFrame, batch_id: int) -> None:
-        counted = batch.groupBy("mql_id", *_CELL).count()
-        ledger.append(counted.withColumn("batch_id", F.lit(batch_id)), batch_id)
-        add_to_totals(funnel, _changes(ledger.read(), batch_id), _CELL, batch_id)
+        new = materialize(batch.groupBy("mql_id", *_CELL).count())
+        ledger.append(new.withColumn("batch_id", F.lit(batch_id)), batch_id)
+        old = ledger.near(new).where(F.col("batch_id") < batch_id)
+        add_to_totals(funnel, _changes(old, new), _CELL, batch_id)
 
     return LiveTable(arrivals, "append", add_batch, path)
 
 
-def _changes(ledger: DataFrame, batch_id: int) -> DataFrame:
-    """What the ledger's last batch adds to the two counts of each cell."""
-    new = ledger.where(F.col("batch_id") == batch_id)
-    touched = new.select("mql_id")
-    old = ledger.where(F.col("batch_id") < batch_id).join(touched, "mql_id", "left_semi")
+def _changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """What a batch's `new` entries add to the two counts of each cell."""
+    old = old.join(new.select("mql_id"), "mql_id", "left_semi")
     entries = (
         union_all([new.selectExpr("*", "0L AS before"), old.selectExpr("*", "count AS before")])
         .groupBy("mql_id", *_CELL)

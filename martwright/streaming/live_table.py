@@ -10,12 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from martwright.operators.skew import row_mark
 from martwright.session import is_local
 from martwright.sources.schemas import SOURCES
 from martwright.storage import files
+from martwright.storage.scratch import scratch_scope
 from martwright.storage.table import StoredTable
 
 MAX_BATCH_BYTES = 8 * 2**30
+# Part of the keys of stored state, so it must stay the same for the life of a table.
+DEDUPLICATION_SALTS = 1024
 
 # State that is never expired has to live on disk rather than on the heap.
 _STATE_ON_DISK = {
@@ -31,8 +35,7 @@ def read_source_stream(
 ) -> DataFrame:
     """The Parquet files of a source as they appear at `<folder>/<table>.parquet`.
 
-    A backlog is worked off in batches of about `max_batch_bytes`, which also bounds the rows that
-    one repeated key can send to a task.
+    A backlog is worked off in batches of about `max_batch_bytes`.
     """
     source = SOURCES[name]
     reader = spark.readStream.schema(source.schema).option("maxBytesPerTrigger", max_batch_bytes)
@@ -40,6 +43,16 @@ def read_source_stream(
     return reader.parquet(f"{folder}/{{{source.table}.parquet}}")
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, once.
+
+    Streaming deduplication has no partial step. So copies are first thinned to one per salt, and no
+    task of the second step sees more copies of a row than there are salts.
+    """
+    salted = stream.withColumn("_salt", F.pmod(row_mark(stream), F.lit(DEDUPLICATION_SALTS)))
+    return salted.dropDuplicates().drop("_salt").dropDuplicates()
+
+
 @dataclass(frozen=True)
 class LiveTable:
     """A stream and the table it maintains, both kept under `path`.
@@ -82,7 +95,8 @@ class LiveTable:
                 # Stateful operators commit their state only when the batch is read to its end.
                 batch.write.format("noop").mode("append").save()
             else:
-                self.apply(table, batch, batch_id)
+                with scratch_scope():
+                    self.apply(table, batch, batch_id)
 
         writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(process)
         writer = writer.option("checkpointLocation", checkpoint).trigger(**trigger)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.storage.table import StoredTable
-from martwright.streaming.live_table import LiveTable
+from martwright.streaming.live_table import LiveTable, first_sightings
 from martwright.warehouse.summaries import DELIVERED, PROMISED, PURCHASED
 
 
@@ -16,10 +16,10 @@ def order_quality(orders: DataFrame, path: str) -> LiveTable:
         f"date({PURCHASED}) AS purchase_day", "order_id", f"{DELIVERED} IS NULL AS undelivered"
     )
     # Each id also comes through a second branch, but only once per day: the rest are repeats.
-    first_sightings = rows.select("purchase_day", "order_id").dropDuplicates()
+    firsts = first_sightings(rows.select("purchase_day", "order_id"))
     counts = (
         rows.withColumn("is_row", F.lit(True))
-        .unionByName(first_sightings.withColumn("is_row", F.lit(False)), allowMissingColumns=True)
+        .unionByName(firsts.withColumn("is_row", F.lit(False)), allowMissingColumns=True)
         .groupBy("purchase_day")
         .agg(
             F.expr("count_if(is_row) AS rows_count"),
@@ -38,17 +38,10 @@ def late_review_alerts(
     Only late orders and bad reviews enter the join, each once. An order's reviews are spread over
     `salts` state keys, which must stay the same for the life of the table.
     """
-    late = (
-        orders.where(f"order_id IS NOT NULL AND {DELIVERED} > {PROMISED}")
-        .select("order_id")
-        .dropDuplicates()
-        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
-    )
-    bad = (
-        reviews.where(F.col("order_id").isNotNull() & (F.col("review_score") <= max_score))
-        .select("order_id", "review_id", "review_score")
-        .dropDuplicates()
-        .withColumn("salt", F.pmod(F.hash("review_id"), F.lit(salts)))
-    )
+    late = orders.where(f"order_id IS NOT NULL AND {DELIVERED} > {PROMISED}").select("order_id")
+    late = first_sightings(late).withColumn("salt", F.explode(F.lit(list(range(salts)))))
+    bad = reviews.where(F.col("order_id").isNotNull() & (F.col("review_score") <= max_score))
+    bad = first_sightings(bad.select("order_id", "review_id", "review_score"))
+    bad = bad.withColumn("salt", F.pmod(F.hash("review_id"), F.lit(salts)))
     alerts = bad.join(late, ["order_id", "salt"]).drop("salt")
     return LiveTable(alerts, "append", StoredTable.append, path)

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.labels import or_unknown
-from martwright.functions.measures import exact_revenue
 from martwright.functions.times import year_month
-from martwright.operators.skew import lookup
 from martwright.sources.tables import Sources
+from martwright.storage import files
+from martwright.storage.keyed_rows import KeyedRows
 from martwright.storage.scratch import materialize
 from martwright.storage.table import StoredTable
-from martwright.streaming.live_table import LiveTable, add_to_totals
+from martwright.streaming.live_table import LiveTable, add_to_totals, first_sightings
 from martwright.warehouse.sales import order_rows
 from martwright.warehouse.summaries import (
     PURCHASED,
@@ -22,35 +22,33 @@ from martwright.warehouse.summaries import (
     typed_payments,
 )
 
+_CELL = ["year_month", "customer_state"]
+
 
 def monthly_sales(items: DataFrame, at_rest: Sources, path: str) -> LiveTable:
     """Items sold and exact `revenue` per purchase month and customer state, as items arrive.
 
-    Orders and customers are at rest and joined once, when this is called. Store an order before its
-    items arrive: an item without an order is no sale, and is not looked at again.
+    Orders and customers are at rest. They are joined and stored when this is first called, and
+    again only if their files have changed. Store an order before its items arrive: an item without
+    an order is no sale, and is not looked at again.
 
-    The stream itself holds no state. Each batch is added up per order, placed by its orders, and
-    added to the stored totals.
+    The stream itself holds no state. Each batch is added up per order, placed by the stored rows of
+    just those orders, and added to the totals.
     """
-    placed_orders = materialize(
-        order_rows(at_rest, {"customer_state"}).select(
-            "order_id",
-            F.year(PURCHASED).alias("year"),
-            F.month(PURCHASED).alias("month"),
-            or_unknown("customer_state").alias("customer_state"),
-        )
-    )
-    repeated = at_rest.hot_keys("orders", "order_id")
+    version = files.fingerprint(at_rest["orders"], at_rest["customers"])
+    placed = KeyedRows(at_rest.spark, f"{path}/orders/{version}", "order_id")
+    if not placed.exists():
+        month = year_month(F.year(PURCHASED), F.month(PURCHASED)).alias("year_month")
+        state = or_unknown("customer_state").alias("customer_state")
+        orders = order_rows(at_rest, {"customer_state"})
+        placed.append(orders.groupBy("order_id", month, state).count())
 
     def add_batch(table: StoredTable, batch: DataFrame, batch_id: int) -> None:
-        changes = (
-            lookup(placed_orders, item_summary(batch), "order_id", repeated, "inner")
-            .groupBy("year", "month", "customer_state")
-            .agg(F.sum("units").alias("items_count"), exact_revenue().alias("revenue"))
-            .withColumn("year_month", year_month("year", "month"))
-            .drop("year", "month")
+        sold = materialize(item_summary(batch))
+        changes = sold.join(placed.near(sold), "order_id").selectExpr(
+            *_CELL, "units * count AS items_count", "item_total_value * count AS revenue"
         )
-        add_to_totals(table, changes, ["year_month", "customer_state"], batch_id)
+        add_to_totals(table, changes, _CELL, batch_id)
 
     return LiveTable(items, "append", add_batch, path)
 
@@ -58,7 +56,7 @@ def monthly_sales(items: DataFrame, at_rest: Sources, path: str) -> LiveTable:
 def payment_summary(payments: DataFrame, path: str) -> LiveTable:
     """One current summary per order. A payment that is sent again exactly as before counts once."""
     summaries = (
-        typed_payments(payments.where("order_id IS NOT NULL").dropDuplicates())
+        typed_payments(first_sightings(payments.where("order_id IS NOT NULL")))
         .groupBy("order_id")
         .agg(
             F.count("*").alias("payments_count"),

@@ -8,7 +8,8 @@ from pyspark.errors import StreamingQueryException
 from martwright.plans import sql
 from martwright.plans.registry import JOBS
 from martwright.storage.commits import CommitLog
-from martwright.streaming.live_table import read_source_stream
+from martwright.storage.keyed_rows import KeyedRows
+from martwright.streaming.live_table import DEDUPLICATION_SALTS, read_source_stream
 from martwright.streaming.monitoring import order_quality
 from tests.messy_tables import messy_tables
 from tests.support import add_source_file, assert_matches_sql, rows
@@ -80,3 +81,39 @@ def test_a_running_stream_takes_new_files_in_bounded_batches(spark, tmp_path):
         assert [step.batchId for step in query.recentProgress if step.numInputRows] == [0, 1]
     finally:
         query.stop()
+
+
+def test_copies_of_one_row_are_thinned_before_they_meet(spark, tmp_path):
+    add_source_file(tmp_path, "orders", [{"order_id": "hot"}] * 50_000)
+    live = order_quality(read_source_stream(spark, str(tmp_path), "orders"), f"{tmp_path}/live")
+    query = live.follow("100 milliseconds")
+    try:
+        query.processAllAvailable()
+        states = [state.numRowsTotal for state in query.recentProgress[0].stateOperators]
+    finally:
+        query.stop()
+    assert sorted(states) == [1, 1, DEDUPLICATION_SALTS]
+    assert rows(live.read()) == [(None, 50_000, 49_999, 50_000)]
+
+
+def test_orders_at_rest_are_stored_again_only_when_they_change(spark, tmp_path):
+    def arrive_and_count(**tables):
+        for name, order in tables.items():
+            add_source_file(tmp_path, name, [{"order_id": order}])
+        totals = JOBS["stream_monthly_sales"](spark, str(tmp_path), f"{tmp_path}/live")
+        return rows(totals, "items_count"), len(list((tmp_path / "live" / "orders").iterdir()))
+
+    add_source_file(tmp_path, "customers", [])
+    assert arrive_and_count(orders="a", order_items="a") == ([(1,)], 1)
+    assert arrive_and_count(order_items="a") == ([(2,)], 1)
+    assert arrive_and_count(orders="b", order_items="b") == ([(3,)], 2)
+
+
+def test_a_few_keys_are_fetched_without_reading_all_rows(spark, tmp_path):
+    stored = KeyedRows(spark, str(tmp_path), "key", row_group_bytes=16_000)
+    stored.append(spark.range(400_000).selectExpr("string(id div 4) AS key", "id"))
+    wanted = spark.range(20).selectExpr("string(id) AS key")
+    near = stored.near(wanted)
+    assert {row.id for row in near.collect()} >= set(range(80))
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 40_000
