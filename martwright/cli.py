@@ -14,11 +14,14 @@ from pyspark.errors import AnalysisException, NumberFormatException
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.plans.registry import JOBS
+from martwright.quality.reconciliation import reconcile
+from martwright.reports.dashboard import dashboard
 from martwright.reports.marts import WarehouseMart
 from martwright.reports.registry import REPORTS
 from martwright.session import build_session
 from martwright.sources.control_totals import control_totals
 from martwright.sources.csv_files import CsvFolder, MissingSourcesError
+from martwright.sources.tables import Sources
 from martwright.storage.commits import CommitLog
 from martwright.storage.table import MissingTableError
 from martwright.warehouse import catalog
@@ -115,6 +118,17 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(REPORTS[args.name](mart, **_options(args)), args)
 
 
+def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Give every figure of the dashboard pages from the warehouse."""
+    _deliver(dashboard(Warehouse.open(spark, args.warehouse), **_options(args)), args)
+
+
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Compare the warehouse's facts with the Parquet sources that they were loaded from."""
+    sources = Sources.from_parquet(spark, args.sources)
+    _deliver(reconcile(sources, Warehouse.open(spark, args.warehouse)), args)
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a job on a folder of Parquet sources."""
     _deliver(JOBS[args.name](spark, args.sources, **_options(args)), args)
@@ -157,6 +171,10 @@ def _parser() -> argparse.ArgumentParser:
     sql = add("sql", _sql, "warehouse", "statement")
     _add_assignments(sql, "--param", "NAME=VALUE", "the value of a :NAME marker")
     _add_delivery(sql)
+    pages = add("dashboard", _dashboard, "warehouse")
+    _add_options(pages, dashboard)
+    _add_delivery(pages)
+    _add_delivery(add("reconcile", _reconcile, "sources", "warehouse"))
     _add_choices(add("report", _report), REPORTS, "warehouse")
     _add_choices(add("run", _run), JOBS, "sources")
     return parser
@@ -171,17 +189,24 @@ def _add_choices(
         purpose = inspect.getdoc(function)
         choice = choices.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         choice.add_argument(path)
-        for option in inspect.signature(function).parameters.values():
-            if option.name in _OPTION_TYPES:
-                choice.add_argument(
-                    f"--{option.name.replace('_', '-')}",
-                    type=_OPTION_TYPES[option.name],
-                    default=option.default,
-                    help="default: %(default)s",
-                )
+        _add_options(choice, function)
         _add_delivery(choice)
 
 
+def _add_options(parser: argparse.ArgumentParser, function: Callable[..., DataFrame]) -> None:
+    for option in inspect.signature(function).parameters.values():
+        if option.name == "output":
+            # Left to its default, a job stores its tables in scratch space that ends with it.
+            parser.add_argument("--output", required=True, help="where the job keeps its tables")
+        elif option.name in _OPTION_TYPES:
+            parser.add_argument(
+                f"--{option.name.replace('_', '-')}",
+                type=_OPTION_TYPES[option.name],
+                default=option.default,
+                help="default: %(default)s",
+            )
+
+
 def _add_assignments(parser: argparse.ArgumentParser, flag: str, form: str, purpose: str) -> None:
     def assignment(text: str) -> tuple[str, str]:
         name, value = text.split("=", 1)

@@ -1,4 +1,7 @@
-"""Quality checks that run on the sources alone, so they can be read before a load."""
+"""Quality checks that run on the sources alone, so they can be read before a load.
+
+The reports on the quality table and on completeness also take a stored warehouse as their folder.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.quality import audits, checks, ids
 from martwright.reports import data_quality
-from martwright.reports.marts import SourceMart
+from martwright.reports.marts import open_mart
 from martwright.sources.tables import Sources
 from martwright.storage.scratch import scratch_folder
 
@@ -38,29 +41,29 @@ def quality_missing(spark: SparkSession, folder: str) -> DataFrame:
 
 def etl_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """The whole quality table that a load of these sources would store."""
-    return _mart(spark, folder).quality()
+    return open_mart(spark, folder).quality()
 
 
 def quality_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """The quality table summed up in one row."""
-    return data_quality.quality_kpis(_mart(spark, folder))
+    return data_quality.quality_kpis(open_mart(spark, folder))
 
 
 def quality_checks_by_area(spark: SparkSession, folder: str) -> DataFrame:
     """The number of checks in each area of the quality table."""
-    return data_quality.checks_by_area(_mart(spark, folder))
+    return data_quality.checks_by_area(open_mart(spark, folder))
 
 
 def quality_area_values(
     spark: SparkSession, folder: str, areas: tuple[str, ...] = checks.AREAS
 ) -> DataFrame:
     """The checks of the chosen areas as numbers for charts."""
-    return data_quality.area_values(_mart(spark, folder), areas)
+    return data_quality.area_values(open_mart(spark, folder), areas)
 
 
 def warehouse_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, products and converted leads that reach the warehouse with something missing."""
-    return data_quality.completeness(_mart(spark, folder))
+    return data_quality.completeness(open_mart(spark, folder))
 
 
 def quality_offending_rows(
@@ -79,7 +82,3 @@ def normalize_labels(spark: SparkSession, folder: str) -> DataFrame:
 def order_timeline_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Orders whose times contradict each other or their status."""
     return audits.timeline_issues(Sources.from_parquet(spark, folder)["orders"])
-
-
-def _mart(spark: SparkSession, folder: str) -> SourceMart:
-    return SourceMart(Sources.from_parquet(spark, folder))

@@ -1,12 +1,11 @@
-"""The standing reports, answered straight from the sources. A filter set to None is off."""
+"""The standing reports, from a folder of sources or a stored warehouse. A filter of None is off."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.reports import delivery, executive, filters, funnel, sales
-from martwright.reports.marts import SourceMart
-from martwright.sources.tables import Sources
+from martwright.reports.marts import open_mart
 
 # The selection that filtered reports open with.
 DEFAULT_YEAR = 2024
@@ -16,27 +15,27 @@ DEFAULT_ORIGIN = "search_ads"
 
 def vw_sales_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly trend of orders, revenue, review score, delivery time and lateness."""
-    return sales.monthly_sales(_mart(spark, folder))
+    return sales.monthly_sales(open_mart(spark, folder))
 
 
 def vw_category_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, revenue, review score and lateness per category."""
-    return sales.category_performance(_mart(spark, folder))
+    return sales.category_performance(open_mart(spark, folder))
 
 
 def vw_lead_funnel(spark: SparkSession, folder: str, origin: str | None = None) -> DataFrame:
     """Leads, deals, time to convert and declared revenue per origin."""
-    return funnel.lead_funnel(_mart(spark, folder), origin)
+    return funnel.lead_funnel(open_mart(spark, folder), origin)
 
 
 def executive_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """The headline figures of sales and marketing in one row."""
-    return executive.executive_kpis(_mart(spark, folder))
+    return executive.executive_kpis(open_mart(spark, folder))
 
 
 def executive_lead_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """The two headline figures of marketing alone, which need no sales data."""
-    return executive.lead_kpis(_mart(spark, folder))
+    return executive.lead_kpis(open_mart(spark, folder))
 
 
 def slice_order_fact(
@@ -46,14 +45,14 @@ def slice_order_fact(
     state: str | None = DEFAULT_STATE,
 ) -> DataFrame:
     """The single sales of a purchase year and customer state."""
-    return sales.slice_sales(_mart(spark, folder), year, state)
+    return sales.slice_sales(open_mart(spark, folder), year, state)
 
 
 def sales_kpis(
     spark: SparkSession, folder: str, year: int | None = None, state: str | None = None
 ) -> DataFrame:
     """Revenue, orders, active sellers and average payment in one row."""
-    return sales.sales_kpis(_mart(spark, folder), year, state)
+    return sales.sales_kpis(open_mart(spark, folder), year, state)
 
 
 def top_categories(
@@ -63,106 +62,102 @@ def top_categories(
     state: str | None = DEFAULT_STATE,
 ) -> DataFrame:
     """The fifteen categories with most revenue in a purchase year and customer state."""
-    return sales.top_categories(_mart(spark, folder), year, state)
+    return sales.top_categories(open_mart(spark, folder), year, state)
 
 
 def top_sellers(
     spark: SparkSession, folder: str, year: int | None = None, state: str | None = None
 ) -> DataFrame:
     """The ten sellers with most revenue."""
-    return sales.top_sellers(_mart(spark, folder), year, state)
+    return sales.top_sellers(open_mart(spark, folder), year, state)
 
 
 def orders_by_state(spark: SparkSession, folder: str, year: int | None = None) -> DataFrame:
     """Orders per customer state."""
-    return sales.orders_by_state(_mart(spark, folder), year)
+    return sales.orders_by_state(open_mart(spark, folder), year)
 
 
 def payment_type_mix(
     spark: SparkSession, folder: str, year: int | None = None, state: str | None = None
 ) -> DataFrame:
     """Orders per way of paying."""
-    return sales.payment_type_mix(_mart(spark, folder), year, state)
+    return sales.payment_type_mix(open_mart(spark, folder), year, state)
 
 
 def delivery_kpis(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Review score, delivery time, late rate and orders in one row."""
-    return delivery.delivery_kpis(_mart(spark, folder), state)
+    return delivery.delivery_kpis(open_mart(spark, folder), state)
 
 
 def late_vs_review(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Review scores of late and of punctual deliveries."""
-    return delivery.late_vs_review(_mart(spark, folder), state)
+    return delivery.late_vs_review(open_mart(spark, folder), state)
 
 
 def delivery_time_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Average delivery time per customer state with enough orders."""
-    return delivery.delivery_time_by_state(_mart(spark, folder))
+    return delivery.delivery_time_by_state(open_mart(spark, folder))
 
 
 def late_rate_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Share of late deliveries per customer state with enough orders."""
-    return delivery.late_rate_by_state(_mart(spark, folder))
+    return delivery.late_rate_by_state(open_mart(spark, folder))
 
 
 def review_score_distribution(
     spark: SparkSession, folder: str, state: str | None = None
 ) -> DataFrame:
     """A histogram of review scores over the items sold."""
-    return delivery.review_score_distribution(_mart(spark, folder), state)
+    return delivery.review_score_distribution(open_mart(spark, folder), state)
 
 
 def lowest_rated_categories(
     spark: SparkSession, folder: str, state: str | None = None
 ) -> DataFrame:
     """The fifteen worst reviewed categories among those with enough orders."""
-    return delivery.lowest_rated_categories(_mart(spark, folder), state)
+    return delivery.lowest_rated_categories(open_mart(spark, folder), state)
 
 
 def monthly_lead_conversion(spark: SparkSession, folder: str) -> DataFrame:
     """Leads and their conversion rate by month of first contact."""
-    return funnel.monthly_lead_conversion(_mart(spark, folder))
+    return funnel.monthly_lead_conversion(open_mart(spark, folder))
 
 
 def funnel_kpis(spark: SparkSession, folder: str, origin: str | None = DEFAULT_ORIGIN) -> DataFrame:
     """Leads, deals, conversion rate and time to convert for one origin."""
-    return funnel.funnel_kpis(_mart(spark, folder), origin)
+    return funnel.funnel_kpis(open_mart(spark, folder), origin)
 
 
 def leads_by_origin(spark: SparkSession, folder: str, origin: str | None = None) -> DataFrame:
     """Leads per origin."""
-    return funnel.leads_by_origin(_mart(spark, folder), origin)
+    return funnel.leads_by_origin(open_mart(spark, folder), origin)
 
 
 def conversion_by_origin(spark: SparkSession, folder: str, origin: str | None = None) -> DataFrame:
     """Conversion rate and time to convert per origin."""
-    return funnel.conversion_by_origin(_mart(spark, folder), origin)
+    return funnel.conversion_by_origin(open_mart(spark, folder), origin)
 
 
 def conversion_by_segment(spark: SparkSession, folder: str, origin: str | None = None) -> DataFrame:
     """Conversion and declared revenue for the top fifteen business segments."""
-    return funnel.conversion_by_segment(_mart(spark, folder), origin)
+    return funnel.conversion_by_segment(open_mart(spark, folder), origin)
 
 
 def top_sales_reps(spark: SparkSession, folder: str, origin: str | None = None) -> DataFrame:
     """The fifteen sales representatives with most deals won."""
-    return funnel.top_sales_reps(_mart(spark, folder), origin)
+    return funnel.top_sales_reps(open_mart(spark, folder), origin)
 
 
 def report_filter_values(spark: SparkSession, folder: str) -> DataFrame:
     """The years, states and origins that reports can be filtered by."""
-    return filters.filter_values(_mart(spark, folder))
+    return filters.filter_values(open_mart(spark, folder))
 
 
 def sales_kpis_every_filter(spark: SparkSession, folder: str) -> DataFrame:
     """The sales figures for every choice of year and state, for a dashboard to look up."""
-    return filters.sales_kpis_for_every_filter(_mart(spark, folder))
+    return filters.sales_kpis_for_every_filter(open_mart(spark, folder))
 
 
 def top_sellers_every_filter(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best sellers for every choice of year and state, for a dashboard to look up."""
-    return filters.top_sellers_for_every_filter(_mart(spark, folder))
-
-
-def _mart(spark: SparkSession, folder: str) -> SourceMart:
-    return SourceMart(Sources.from_parquet(spark, folder))
+    return filters.top_sellers_for_every_filter(open_mart(spark, folder))

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from martwright.functions.times import date_key
 from martwright.operators.combine import union_all
+from martwright.plans.reports import DEFAULT_ORIGIN, DEFAULT_STATE, DEFAULT_YEAR
+from martwright.quality.reconciliation import reconcile
+from martwright.reports.dashboard import dashboard
 from martwright.sources.tables import Sources
 from martwright.storage.scratch import scratch_folder, scratch_scope
 from martwright.storage.table import StoredTable
@@ -101,10 +104,9 @@ def review_summary(spark: SparkSession, folder: str) -> DataFrame:
 def allocate_payments(spark: SparkSession, folder: str) -> DataFrame:
     """Each order's payments spread over its items in proportion to their value."""
     sources = Sources.from_parquet(spark, folder)
-    sold = sales.sales(
-        sources, "order_item_id", "product_id", "item_total_value", "payment_value_total"
-    )
-    return sales.allocate_payments(sources, sold.drop("units"))
+    columns = ("order_id", "order_item_id", "product_id", "item_total_value", "payment_value_total")
+    allocated = sales.allocate_payments(sources, sales.single_sales(sources, *columns))
+    return allocated.select(*columns, "allocated_payment_value")
 
 
 def delivery_measures(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,6 +161,25 @@ def warehouse_key_audit(spark: SparkSession, folder: str, output: str | None = N
     return findings.drop("kind").withColumnRenamed("object_name", "table_name")
 
 
+def warehouse_dashboard(
+    spark: SparkSession,
+    folder: str,
+    year: int | None = DEFAULT_YEAR,
+    state: str | None = DEFAULT_STATE,
+    origin: str | None = DEFAULT_ORIGIN,
+    output: str | None = None,
+) -> DataFrame:
+    """Load the warehouse, then answer every report of the dashboard pages from it alone."""
+    return dashboard(_load(spark, folder, output), year, state, origin)
+
+
+def warehouse_reconciliation(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """Load the warehouse, then show what it carried, lost or multiplied, and why."""
+    return reconcile(Sources.from_parquet(spark, folder), _load(spark, folder, output))
+
+
 def _load(spark: SparkSession, folder: str, output: str | None) -> Warehouse:
     path = output or scratch_folder(spark, "warehouse")
     return load_warehouse(Sources.from_parquet(spark, folder), path)

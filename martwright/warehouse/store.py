@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +34,11 @@ class Warehouse:
         """Whether the table is stored."""
         return name in TABLES and files.exists(self.spark, f"{self.folder}/{name}")
 
+    def require(self, names: Iterable[str]) -> None:
+        """Fail unless all these tables are stored, naming each that is not."""
+        if absent := [name for name in names if not self.has_table(name)]:
+            raise MissingTableError(f"The warehouse at {self.folder} has no {', '.join(absent)}")
+
     def table(self, name: str) -> DataFrame:
         """A stored table by name."""
         return self._scan(name).select(*column_names(name))
@@ -51,7 +58,6 @@ class Warehouse:
         writer.parquet(f"{self.folder}/{name}")
 
     def _scan(self, name: str) -> DataFrame:
-        if not self.has_table(name):
-            raise MissingTableError(f"The warehouse at {self.folder} has no table {name}")
+        self.require([name])
         schema = f"{ddl(name)}, {_YEAR} int" if name == ORDER_FACT else ddl(name)
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}")

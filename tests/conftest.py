@@ -13,6 +13,12 @@ from tests.messy_tables import messy_tables
 from tests.support import ALL_SOURCES, LARGE_TABLE_SETTINGS, add_source_file, settings
 
 
+def data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     session = build_session(
@@ -37,12 +43,12 @@ def large_table_plans(spark: SparkSession) -> Iterator[None]:
 
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def full_folder() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -12,6 +12,7 @@ from tests.support import LARGE_TABLE_SETTINGS, assert_matches_sql, rows, settin
 
 UNSCALABLE_STEPS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython")
 JOBS_AT_ONCE = 6
+DASHBOARD = "warehouse_dashboard"
 
 
 def check_job(spark, job, folder):
@@ -38,6 +39,12 @@ def test_the_result_equals_the_statement(outcomes, job):
     outcomes[job].result()
 
 
-@pytest.mark.parametrize("job", sorted(JOBS.keys() - sql.stated_jobs()))
+def test_an_empty_dashboard_has_only_totals_and_checks(spark, empty_folder):
+    figures = rows(JOBS[DASHBOARD](spark, empty_folder))
+    checks = ("quality_area_values", "warehouse_completeness")
+    assert {label for report, label, _, _ in figures if report not in checks} == {"all"}
+
+
+@pytest.mark.parametrize("job", sorted(JOBS.keys() - sql.stated_jobs() - {DASHBOARD}))
 def test_other_jobs_give_no_rows_for_empty_tables(spark, empty_folder, job):
     assert rows(JOBS[job](spark, empty_folder)) == []

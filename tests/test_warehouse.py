@@ -7,8 +7,10 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from martwright.cli import main
+from martwright.plans import sql
 from martwright.plans.registry import JOBS
 from martwright.quality.checks import AREAS
+from martwright.reports.dashboard import dashboard
 from martwright.reports.marts import SourceMart, WarehouseMart
 from martwright.reports.registry import REPORTS
 from martwright.sources.csv_files import CsvFolder
@@ -20,7 +22,7 @@ from martwright.warehouse.load import WarehouseLoad, load_warehouse
 from martwright.warehouse.schemas import ORDER_FACT, QUALITY_TABLE, TABLES
 from martwright.warehouse.store import Warehouse
 from martwright.warehouse.validation import InvalidWarehouseError, validate
-from tests.support import assert_same_rows, make_sources, rows
+from tests.support import assert_matches_sql, assert_same_rows, duckdb_over, make_sources, rows
 
 FILTERS = {"year": 2024, "state": "KAV", "origin": "social", "min_orders": 1, "min_leads": 1}
 
@@ -35,8 +37,17 @@ def home(spark, messy_folder, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def from_sources(spark, home):
-    return SourceMart(CsvFolder(spark, f"{home}/csv").read())
+def parsed_folder(spark, home):
+    """The CSV exports as they are read, stored as Parquet sources."""
+    parsed = CsvFolder(spark, f"{home}/csv").read()
+    for name, source in SOURCES.items():
+        parsed[name].write.parquet(f"{home}/parsed/{source.table}.parquet")
+    return f"{home}/parsed"
+
+
+@pytest.fixture(scope="module")
+def from_sources(spark, parsed_folder):
+    return SourceMart(Sources.from_parquet(spark, parsed_folder))
 
 
 @pytest.fixture
@@ -75,6 +86,45 @@ def test_reports_agree_between_warehouse_and_sources(from_sources, warehouse, na
         assert_same_rows(report(WarehouseMart(warehouse), **filters), expected)
 
 
+@pytest.mark.usefixtures("large_table_plans")
+@pytest.mark.parametrize(
+    "job", ["executive_kpis", "top_categories", "conversion_by_segment", "warehouse_completeness"]
+)
+def test_report_jobs_take_a_stored_warehouse_as_their_folder(spark, home, parsed_folder, job):
+    assert_matches_sql(JOBS[job](spark, f"{home}/dw"), sql.statement(job), parsed_folder)
+
+
+def test_the_dashboard_holds_the_figures_of_its_reports(warehouse, parsed_folder):
+    shown = rows(dashboard(warehouse, 2024, "KAV", "search_ads"))
+    assert len({row[:3] for row in shown}) == len(shown)
+    assert len({row[0] for row in shown}) == 21
+    labels = {
+        "executive_kpis": "'all'",
+        "funnel_kpis": "'all'",
+        "vw_sales_monthly": "year_month",
+        "warehouse_completeness": "check_name",
+    }
+    for report, label in labels.items():
+        stated = duckdb_over(parsed_folder).sql(f"SELECT {label}, * FROM ({sql.statement(report)})")
+        numeric = [place for place, kind in enumerate(stated.types) if str(kind) != "VARCHAR"]
+        names = stated.columns
+        expected = [(row[0], names[at], row[at]) for row in stated.fetchall() for at in numeric]
+        assert_same_rows([row[1:] for row in shown if row[0] == report], expected)
+
+
+def test_the_dashboard_names_every_table_that_it_misses(spark, home, tmp_path):
+    gone = shutil.ignore_patterns("dim_seller", "dim_sales_team", "dim_date")
+    path = str(shutil.copytree(home / "dw", tmp_path / "dw", ignore=gone))
+    with pytest.raises(MissingTableError, match="no dim_seller, dim_sales_team$"):
+        dashboard(Warehouse.open(spark, path))
+
+
+def test_a_job_that_stores_tables_must_be_told_where(messy_folder, capsys):
+    with pytest.raises(SystemExit):
+        main(["run", "quality_offending_rows", messy_folder])
+    assert "required: --output" in capsys.readouterr().err
+
+
 def test_a_year_filter_reads_only_that_year(warehouse, capsys):
     WarehouseMart(warehouse).sales(year=2024).explain("formatted")
     plan = capsys.readouterr().out
