@@ -14,7 +14,7 @@ from martwright.llm.columns import WORD, unused_name
 from martwright.llm.execution import store_outcome
 from martwright.llm.mixing import mix_sources
 from martwright.llm.near_duplicates import drop_near_duplicates
-from martwright.llm.pieces import encode
+from martwright.llm.pieces import decode, encode
 from martwright.llm.quality_rules import keep_good_documents
 from martwright.llm.queries import PIECE_MODEL, read_table
 from martwright.llm.repeated_spans import remove_repeated_spans
@@ -48,8 +48,9 @@ def even_out_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """`doc_id`, the SentencePiece `ids` and their number `n_tokens` for each row."""
-    encoded = encode(docs, tokenizer_path(PIECE_MODEL))
+    """For each row: `doc_id`, SentencePiece `ids`, their number and the text they decode to."""
+    model_file = tokenizer_path(PIECE_MODEL)
+    encoded = decode(encode(docs, model_file), model_file)
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 

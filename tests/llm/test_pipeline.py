@@ -48,9 +48,10 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, piece_file):
     model = SentencePieceProcessor(model_file=piece_file)
     decoded = [(doc_id, model.decode(own)) for doc_id, own in rows(encoded, "doc_id", "ids")]
     assert_same_rows(mixed.select("doc_id", "text"), decoded)
+    assert_same_rows(encoded.select("doc_id", "decoded"), decoded)
 
 
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     frame_of(spark, [], COLUMNS).write.parquet(f"{tmp_path}/documents.parquet")
     encoded = corpus_pipeline.run(spark, str(tmp_path))
-    assert (encoded.columns, rows(encoded)) == (["doc_id", "ids", "n_tokens"], [])
+    assert (encoded.columns, rows(encoded)) == (["doc_id", "ids", "decoded", "n_tokens"], [])
