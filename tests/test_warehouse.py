@@ -22,7 +22,14 @@ from martwright.warehouse.load import WarehouseLoad, load_warehouse
 from martwright.warehouse.schemas import ORDER_FACT, QUALITY_TABLE, TABLES
 from martwright.warehouse.store import Warehouse
 from martwright.warehouse.validation import InvalidWarehouseError, validate
-from tests.support import assert_matches_sql, assert_same_rows, duckdb_over, make_sources, rows
+from tests.support import (
+    add_source_file,
+    assert_matches_sql,
+    assert_same_rows,
+    duckdb_over,
+    make_sources,
+    rows,
+)
 
 FILTERS = {"year": 2024, "state": "KAV", "origin": "social", "min_orders": 1, "min_leads": 1}
 
@@ -42,6 +49,7 @@ def parsed_folder(spark, home):
     parsed = CsvFolder(spark, f"{home}/csv").read()
     for name, source in SOURCES.items():
         parsed[name].write.parquet(f"{home}/parsed/{source.table}.parquet")
+    add_source_file(home / "parsed", "csv_drops", [])
     return f"{home}/parsed"
 
 
@@ -97,7 +105,9 @@ def test_report_jobs_take_a_stored_warehouse_as_their_folder(spark, home, parsed
 def test_the_dashboard_holds_the_figures_of_its_reports(warehouse, parsed_folder):
     shown = rows(dashboard(warehouse, 2024, "KAV", "search_ads"))
     assert len({row[:3] for row in shown}) == len(shown)
-    assert len({row[0] for row in shown}) == 21
+    # Of the 21 reports one is empty: no category has 20 reviewed orders in this state.
+    assert rows(REPORTS["lowest_rated_categories"](WarehouseMart(warehouse), "KAV")) == []
+    assert len({row[0] for row in shown}) == 20
     labels = {
         "executive_kpis": "'all'",
         "funnel_kpis": "'all'",
