@@ -66,26 +66,20 @@ class CsvFolder:
         """The file or folder of a source."""
         return f"{self.folder}/{self.file_names.get(name, SOURCES[name].table + '.csv')}"
 
-    def read(self, names: Collection[str] = tuple(SOURCES)) -> Sources:
+    def read(self, names: Collection[str] = tuple(SOURCES), strict: bool = False) -> Sources:
         """The named sources as typed tables; an absent optional source is empty.
 
-        Fails before reading anything if required ones are absent, naming all of them.
+        Fails before reading any record if required sources are absent, naming all of them. Absent
+        columns are null; if `strict`, required ones fail likewise. Names must match exactly.
         """
-        readers = {name: partial(self._read_source, name) for name in self._present(names)}
+        exports = {name: CsvText(self.spark, self.path(name)) for name in self._present(names)}
+        if strict:
+            checks = {name: partial(_missing_columns, name, exports[name]) for name in exports}
+            if missing := list(chain.from_iterable(concurrently(self.spark, checks).values())):
+                raise MissingColumnsError(missing)
+        readers = {name: partial(self._read_source, name, exports[name]) for name in exports}
         return Sources.from_frames(self.spark, concurrently(self.spark, readers))
 
-    def require_columns(self) -> None:
-        """Fail unless every header has its required columns, exactly so spelt; names all gaps."""
-
-        def gaps(name: str) -> list[tuple[str, str]]:
-            allowed = {*CsvText(self.spark, self.path(name)).header, *OPTIONAL_COLUMNS}
-            table, columns = SOURCES[name].table, SOURCES[name].schema.names
-            return [(table, column) for column in columns if column not in allowed]
-
-        checks = {name: partial(gaps, name) for name in self._present(SOURCES)}
-        if missing := list(chain.from_iterable(concurrently(self.spark, checks).values())):
-            raise MissingColumnsError(missing)
-
     def write(self, sources: Sources, names: Collection[str] = tuple(SOURCES)) -> None:
         """Export the named sources in the form that `read` expects. Nothing is overwritten."""
 
@@ -101,8 +95,8 @@ class CsvFolder:
             raise MissingSourcesError(missing)
         return [name for name in names if name not in absent]
 
-    def _read_source(self, name: str) -> DataFrame:
-        schema, export = SOURCES[name].schema, CsvText(self.spark, self.path(name))
+    def _read_source(self, name: str, export: CsvText) -> DataFrame:
+        schema = SOURCES[name].schema
         if not export.header:
             return empty_table(self.spark, schema)
         present = [
@@ -119,3 +113,8 @@ class CsvFolder:
             logger.warning("%s lacks %s; reading null", self.path(name), ", ".join(absent))
             text = text.withColumns({column: F.lit(None).cast("string") for column in absent})
         return text.select(*[typed_field(column, LENIENT) for column in schema])
+
+
+def _missing_columns(name: str, export: CsvText) -> list[tuple[str, str]]:
+    source, allowed = SOURCES[name], {*export.header, *OPTIONAL_COLUMNS}
+    return [(source.table, column) for column in source.schema.names if column not in allowed]

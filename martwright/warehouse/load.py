@@ -90,8 +90,7 @@ def full_refresh(exports: CsvFolder, warehouse_path: str, report_path: str) -> W
     An export that lacks a required file or column is refused before anything is written.
     """
     spark = exports.spark
-    exports.require_columns()
-    parsed = exports.read()
+    parsed = exports.read(strict=True)
     # Each source feeds several tables; a columnar copy saves parsing it again for each of them.
     staged = concurrently(spark, {name: partial(materialize, parsed[name]) for name in SOURCES})
     warehouse = load_warehouse(Sources.from_frames(spark, staged), warehouse_path)
