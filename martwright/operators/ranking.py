@@ -31,6 +31,17 @@ def number_rows(frame: DataFrame, name: str, order_by: Ordering = ()) -> DataFra
     return placed.select(number.alias(name), *frame.columns)
 
 
+def number_by_sizes(frame: DataFrame, name: str, key: str, sizes: DataFrame) -> DataFrame:
+    """Put 1..N in a new first column, given the `size` of each non-null `key`; none may be hot.
+
+    Only the sizes are written. A frame that is partitioned by `key` is not even shuffled.
+    """
+    placed = running_total(sizes, "size", ())
+    earlier = placed.select(key, (F.col("running") - F.col("size")).alias("_earlier"))
+    number = F.col("_earlier") + F.row_number().over(Window.partitionBy(key).orderBy(key))
+    return frame.join(earlier, key).select(number.alias(name), *frame.columns)
+
+
 def number_within(frame: DataFrame, name: str, group: str, order_by: Ordering) -> DataFrame:
     """Add 1..N within each non-null `group`, however much of the table one group holds."""
     numbered = number_rows(frame, name, [group, *order_by])

@@ -5,17 +5,23 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from martwright.functions.labels import clean_label
 from martwright.functions.measures import item_total_value
 from martwright.functions.times import date_key
-from martwright.operators.ranking import number_rows
+from martwright.operators.ranking import number_by_sizes, number_rows
 from martwright.operators.skew import lookup, with_row_marks
 from martwright.sources.tables import Sources
 from martwright.warehouse import summaries
 from martwright.warehouse.dimensions import LEAD_LABEL_DIMENSIONS, resolve_key
 from martwright.warehouse.leads import STAFF, leads
-from martwright.warehouse.sales import allocate_payments, pair_items_with_orders
+from martwright.warehouse.sales import (
+    allocate_payments,
+    orders_with_many_sales,
+    pair_items_with_orders,
+    sales,
+)
 from martwright.warehouse.schemas import LEAD_FACT, ORDER_FACT, column_names
 
 Dimensions = Mapping[str, DataFrame]
@@ -43,13 +49,17 @@ def order_fact(sources: Sources, dimensions: Dimensions) -> DataFrame:
 
     Order-level figures repeat on every item of the order: add up `allocated_payment_value`, never
     `payment_value_total`. Items and orders get their keys separately and meet last, so the wide
-    rows are never shuffled.
+    rows are never shuffled. Unless an order is hot, they need no writing to be numbered either.
     """
     sold = pair_items_with_orders(
         sources, _keyed_items(sources, dimensions), _keyed_orders(sources, dimensions)
     )
     key, *columns = column_names(ORDER_FACT)
-    return number_rows(allocate_payments(sources, sold).select(*columns), key)
+    rows = allocate_payments(sources, sold).select(*columns)
+    if orders_with_many_sales(sources).loads:
+        return number_rows(rows, key)
+    sizes = sales(sources).groupBy("order_id").agg(F.sum("units").alias("size"))
+    return number_by_sizes(rows, key, "order_id", sizes)
 
 
 def lead_fact(sources: Sources, dimensions: Dimensions) -> DataFrame:

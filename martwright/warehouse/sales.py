@@ -17,6 +17,7 @@ from martwright.functions.times import date_key, in_year, month_number
 from martwright.operators.dedup import keep_first
 from martwright.operators.skew import (
     HotKeys,
+    HotPairs,
     Totals,
     lookup,
     pair_rows,
@@ -144,19 +145,24 @@ def pair_items_with_orders(sources: Sources, items: DataFrame, orders: DataFrame
     return pair_rows(items, orders, "order_id", *_hot_orders(sources))
 
 
+def orders_with_many_sales(sources: Sources) -> HotPairs:
+    """The order ids whose sales are too many for one task."""
+    hot_items, hot_orders = _hot_orders(sources)
+    return hot_items.paired_with(hot_orders)
+
+
 def allocate_payments(sources: Sources, sold: DataFrame) -> DataFrame:
     """Add `allocated_payment_value`: each sale's share of what was paid for its order.
 
     `sold` holds all single sales of `sources`. Shares follow `item_total_value` and are not
     rounded. An order that is not worth more than 0 has no shares.
     """
-    hot_items, hot_orders = _hot_orders(sources)
     rows = with_group_total(
         sold,
         "order_id",
         "item_total_value",
         "order_value",
-        hot_items.paired_with(hot_orders),
+        orders_with_many_sales(sources),
         subtotals=sales(sources, "item_total_value"),
     )
     share = F.expr("double(payment_value_total) * double(item_total_value) / double(order_value)")
