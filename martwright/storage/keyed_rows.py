@@ -18,7 +18,7 @@ class KeyedRows:
     def __init__(
         self, spark: SparkSession, path: str, key: str, row_group_bytes: int = 4 << 20
     ) -> None:
-        self._table = StoredTable(spark, path, row_group_bytes=row_group_bytes)
+        self._table = StoredTable(spark, path, sorted_by="_slot", row_group_bytes=row_group_bytes)
         self._slot = F.pmod(F.hash(key), F.lit(_SLOTS))
 
     def exists(self) -> bool:
@@ -27,7 +27,7 @@ class KeyedRows:
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add `rows`; once, if they carry the `batch_id` of a stream."""
-        self._table.append(rows.withColumn("_slot", self._slot).orderBy("_slot"), batch_id)
+        self._table.append(rows.withColumn("_slot", self._slot), batch_id)
 
     def near(self, keys: DataFrame) -> DataFrame:
         """All rows with one of the frame's keys, and others that share their slots."""

@@ -29,12 +29,14 @@ class StoredTable:
         path: str,
         key: str | None = None,
         max_changes: int = 32,
+        sorted_by: str | None = None,
         row_group_bytes: int = 128 << 20,
     ) -> None:
         self._spark = spark
         self._path = path
         self._key = key
         self._max_changes = max_changes
+        self._sorted_by = sorted_by
         self._row_group_bytes = row_group_bytes
         self._log = CommitLog(spark, path)
         self._schemas: dict[Commit, StructType] = {}
@@ -87,7 +89,8 @@ class StoredTable:
         if earlier:
             self._require_columns(rows, self._schema(earlier[0]))
         commit = self._log.begin(kind, batch_id)
-        writer = rows.write.option("parquet.block.size", self._row_group_bytes)
+        ordered = rows.orderBy(self._sorted_by) if self._sorted_by else rows
+        writer = ordered.write.option("parquet.block.size", self._row_group_bytes)
         writer.parquet(self._log.folder(commit))
         self._log.publish(commit)
         if not earlier:
