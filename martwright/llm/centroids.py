@@ -15,6 +15,7 @@ MIN_BEAM = 16
 _SPLIT_STEPS = 8
 _REFINEMENTS = 4
 _ROWS_PER_PRODUCT = 512
+_TINY = 1e-6
 
 
 def balanced_centroids(sample: np.ndarray, count: int) -> np.ndarray:
@@ -35,20 +36,34 @@ def balanced_centroids(sample: np.ndarray, count: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class CentroidGraph:
-    """Each centre has `edges` to its nearest others, and one along a ring through them all."""
+    """Each centre has `edges` to its nearest others, and one along a ring through them all.
+
+    `usual_distance` is the squared distance from a typical point to its nearest centre.
+    """
 
     centres: np.ndarray
     edges: np.ndarray
+    usual_distance: float
 
     @classmethod
-    def over(cls, centres: np.ndarray) -> CentroidGraph:
-        """The graph of the distinct centres."""
+    def over(cls, centres: np.ndarray, sample: np.ndarray) -> CentroidGraph:
+        """The graph of the distinct centres that were fitted to `sample`."""
         centres = np.unique(centres, axis=0)
         nearest = _exact_nearest(centres, centres, min(DEGREE + 1, len(centres)))
         ring = np.roll(np.arange(len(centres)), -1)
         lacks_ring = (nearest != ring[:, None]).all(axis=1)
         nearest[lacks_ring, -1] = ring[lacks_ring]
-        return cls(centres, nearest)
+        gaps = sample - centres[_exact_nearest(sample, centres, 1)[:, 0]]
+        return cls(centres, nearest, max(float(np.median(np.square(gaps).sum(axis=1))), _TINY))
+
+    def ratios(self, distances: np.ndarray) -> np.ndarray:
+        """Each point's squared `distances` to centres, as plain multiples of that to its nearest.
+
+        The nearest counts as no closer than usual. Otherwise points in a dense spot would need a
+        ratio at which all other points read every list.
+        """
+        nearest = np.maximum(distances.min(axis=1, keepdims=True), self.usual_distance)
+        return np.sqrt(distances / nearest)
 
     def nearest(self, points: np.ndarray, beam: int = MIN_BEAM) -> tuple[np.ndarray, np.ndarray]:
         """For each point, the best `beam` centres found and their squared distances, nearest first.
@@ -106,7 +121,7 @@ class CentroidGraph:
         while len(rows):
             found, distance = self.nearest(points[rows], beam)
             before = np.cumsum(sizes[found], axis=1) - sizes[found]
-            chosen = (distance <= ratio**2 * distance[:, :1]) | (before < least)
+            chosen = (self.ratios(distance) <= ratio) | (before < least)
             settled = ~chosen[:, -1] | (beam >= len(self.centres))
             row, column = np.nonzero(chosen & settled[:, None])
             pairs.append((rows[row], found[row, column]))

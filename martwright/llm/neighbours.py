@@ -26,7 +26,7 @@ from martwright.llm.execution import Batches, map_batches, map_groups, store
 from martwright.llm.top_scores import BEST, as_matrix, best_in_tile, ranked
 
 _ROWS_PER_STEP = 512
-_TINY = 1e-12
+_ROUNDING_ALLOWANCE = 1.00001
 
 _LISTED = pa.schema({"list": pa.int32(), "id": pa.int64(), "vector": pa.list_(pa.float64())})
 _POSTED = _LISTED.append(pa.field("is_home", pa.bool_()))
@@ -119,10 +119,10 @@ class VectorIndex:
         homes = homes.agg(F.collect_list("list")).collect()
         if not homes:
             return 1.0
-        distances = squared_distances(_query_points(sample), self.graph.centres) + _TINY
-        ratios = dict(zip(sample["id"].to_pylist(), distances / distances.min(1, keepdims=True)))
+        distances = squared_distances(_query_points(sample), self.graph.centres)
+        ratios = dict(zip(sample["id"].to_pylist(), self.graph.ratios(distances)))
         needed = [ratios[query][lists].min() for query, _, lists in homes]
-        return math.sqrt(np.quantile(needed, recall, method="higher"))
+        return float(np.quantile(needed, recall, method="higher")) * _ROUNDING_ALLOWANCE
 
     def recall(self, found: DataFrame, sample: pa.RecordBatch, k: int) -> float:
         """The share of the sample's true neighbours that a search has found; 1 without any."""
@@ -135,12 +135,12 @@ def build_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -
     """Index every row of a table from `usable_vectors`, which may be empty."""
     length = F.aggregate("vector", F.lit(0.0), lambda total, x: F.hypot(total, x))
     count, longest = vectors.agg(F.count("*"), F.max(length)).first()
-    centres = np.zeros((1, 1), np.float32)
+    centres = sample = np.zeros((1, 1), np.float32)
     if count:
         sample = _stored_points(draw(vectors, settings.sample_rows), longest)
         lists = min(math.ceil(count / settings.list_rows), settings.max_lists, len(sample))
         centres = balanced_centroids(sample, lists)
-    graph = CentroidGraph.over(centres)
+    graph = CentroidGraph.over(centres, sample)
 
     postings = store(map_batches(vectors, partial(_post, graph, longest, settings), _POSTED))
     sizes = _counts_by_list(postings, len(graph.centres))

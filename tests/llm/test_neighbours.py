@@ -65,7 +65,7 @@ def test_varied_lengths_and_a_crowd_of_copies_in_small_tiles(spark):
 
 def test_lists_are_balanced_and_the_graph_finds_and_prunes_them():
     points = clustered(4000).astype(np.float32)
-    graph = CentroidGraph.over(balanced_centroids(points, 200))
+    graph = CentroidGraph.over(balanced_centroids(points, 200), points)
     nearest = squared_distances(points, graph.centres).argmin(axis=1)
     assert np.bincount(nearest).max() <= 4 * 20
     assert (graph.nearest(points)[0][:, 0] == nearest).mean() > 0.97
@@ -73,6 +73,14 @@ def test_lists_are_balanced_and_the_graph_finds_and_prunes_them():
     assert len(set(probes)) == 4000 and len(probes) < 0.05 * 200 * 4000
 
 
+def test_a_dense_spot_needs_no_larger_ratio_than_other_places():
+    points = clustered(4000).astype(np.float32)
+    points[:400] = points[0] + 0.01 * points[400:800]
+    graph = CentroidGraph.over(balanced_centroids(points, 200), points)
+    distances = squared_distances(points[:400], graph.centres)
+    assert graph.ratios(distances)[:, distances.argmin(axis=1)].max() <= 1
+
+
 def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark, tmp_path):
     sound = {0: [1.0, 0.0], 1: [2.0, 1.0], 2: [2.0, 1.0], 3: [-1.0, 5.0], -20: [0.0, 1e-3]}
     broken = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0]]
