@@ -88,7 +88,8 @@ def remove_repeated_spans(
         removed_column: F.coalesce(cuts, no_ranges),
     }
     keyed = docs.withColumn(key, F.struct(*_identity()))
-    return keyed.join(by_document, key, "left").withColumns(changes).drop(key, cuts)
+    # The cuts grow with the corpus, and their packed size is no bound for a broadcast.
+    return keyed.join(by_document.hint("merge"), key, "left").withColumns(changes).drop(key, cuts)
 
 
 def _identity() -> list[Column]:
