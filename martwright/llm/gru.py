@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +19,8 @@ from martwright.llm.arrays import group_of_each, offsets_of, run_offsets
 MAX_LANES = 512
 MIN_UPDATES = 200
 SCORING_WINDOW_UNITS = 8192
+# States lie in [-1, 1], so bounding the output weights keeps every exponential within 32-bit range.
+MAX_LOGIT_SHIFT = 48
 
 
 class Layers(NamedTuple):
@@ -35,7 +38,7 @@ class _Step(NamedTuple):
     inputs: np.ndarray
     before: np.ndarray
     gates: np.ndarray
-    recalled: np.ndarray
+    admitted: np.ndarray
     candidate: np.ndarray
     after: np.ndarray
 
@@ -82,7 +85,7 @@ class Network:
         layers = self.layers(self.parameters)
         result = np.empty(len(units), self.parameters.dtype)
         for places, states in self._windows(layers, units, lengths):
-            result[places] = self._predict(layers, states, units[places])[0]
+            result[places] = self._predict(layers, states, units[places])
         return result
 
     def trained_on(self, units: np.ndarray, window: int, rate: float) -> Network:
@@ -99,14 +102,15 @@ class Network:
         mean, square = np.zeros_like(self.parameters), np.zeros_like(self.parameters)
         # Fewer lanes give noisier gradients, and so smaller steps.
         rate *= (lanes / MAX_LANES) ** 0.125
+        outputs, limit = network.layers(network.parameters)[-2:], MAX_LOGIT_SHIFT / self.hidden
         for update, start in enumerate(range(0, len(inputs), window), 1):
             steps = slice(start, start + window)
             gradient, state = network.gradient(inputs[steps], targets[steps], state)
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient * gradient - square)
             unbiased = math.sqrt(1 - 0.99**update) / (1 - 0.9**update)
             size = rate * (1 - start / len(inputs)) * unbiased
-            network.parameters[:] -= size * mean / (np.sqrt(square) + 1)
+            network.parameters[:] -= size * _adam_direction(gradient, mean, square)
+            for weights in outputs:
+                np.clip(weights[:, :-1], -limit, limit, out=weights[:, :-1])
         return network
 
     def gradient(
@@ -115,33 +119,40 @@ class Network:
         """The gradient of a window's negative log-likelihood, and the state after it."""
         layers, hidden = self.layers(self.parameters), self.hidden
         continues = (inputs != self.end_unit).astype(state.dtype)
+        recurrence = _Recurrence(layers)
+        features = np.ones((*inputs.shape, hidden + 1), state.dtype)
         steps = []
-        for units, kept in zip(inputs, continues):
-            steps.append(_advance(layers, units, state * kept))
+        for units, kept, seen in zip(inputs, continues, features):
+            steps.append(recurrence.advance(units, state * kept))
             state = steps[-1].after
+            seen[:, :-1] = state.T
 
         flat = np.zeros_like(self.parameters)
         grads = self.layers(flat)
-        states = np.hstack([step.after for step in steps])
-        d_states = self._predict(layers, states, targets.ravel(), grads)[1]
-        d_states = d_states.reshape(*inputs.shape, hidden)
+        d_states = self._output_gradient(layers, features.reshape(-1, hidden + 1), targets, grads)
+        d_states = d_states.reshape(features.shape)[:, :, :-1]
 
         d_inputs = np.empty((hidden, *inputs.shape), state.dtype)
         d_state, d_sums = np.zeros_like(state), np.empty((3 * hidden, state.shape[1]), state.dtype)
         d_update, d_reset, d_candidate = np.split(d_sums, 3)
+        every_lane = np.ones((state.shape[1], 1), state.dtype)
         for time, step in reversed(list(enumerate(steps))):
             update, reset = step.gates[:hidden], step.gates[hidden:]
             d_state += d_states[time].T
-            d_candidate[:] = d_state * (1 - update) * (1 - step.candidate**2)
-            d_update[:] = d_state * (step.before - step.candidate)
-            d_reset[:] = d_candidate * step.recalled
-            d_sums[: 2 * hidden] *= step.gates * (1 - step.gates)
+            d_kept = d_state * update
+            d_state -= d_kept
+            np.multiply(d_state, step.after - step.candidate, out=d_update)
+            np.multiply(d_state, 1 - step.candidate * step.candidate, out=d_candidate)
+            d_recalled = d_candidate * reset
+            np.multiply(d_candidate - d_recalled, step.admitted, out=d_reset)
             grads.from_input[:] += d_sums @ step.inputs
-            grads.gate_bias[:, 0] += d_sums.sum(axis=1)
+            grads.gate_bias[:] += d_sums @ every_lane
             d_inputs[:, time] = layers.from_input.T @ d_sums
-            d_candidate *= reset
+            d_candidate[:] = d_recalled
             grads.from_state[:] += d_sums @ step.before.T
-            d_state = (d_state * update + layers.from_state.T @ d_sums) * continues[time]
+            d_state = layers.from_state.T @ d_sums
+            d_state += d_kept
+            d_state *= continues[time]
 
         read = inputs.ravel().astype(np.intp)
         for feature, values in enumerate(d_inputs):
@@ -152,45 +163,87 @@ class Network:
         self, layers: Layers, units: np.ndarray, lengths: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Read all documents side by side; yields places in the stream and the states there."""
-        inputs = np.roll(units, 1)
+        recurrence, inputs = _Recurrence(layers), np.roll(units, 1)
         longest_first = offsets_of(lengths)[:-1][np.argsort(-lengths, kind="stable")]
         unfinished = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
         state = np.zeros((self.hidden, len(lengths)), self.parameters.dtype)
         places, states, held = [], [], 0
         for time, active in enumerate(unfinished.tolist()):
             places.append(longest_first[:active] + time)
-            state = _advance(layers, inputs[places[-1]], state[:, :active]).after
+            state = recurrence.advance(inputs[places[-1]], state[:, :active]).after
             states.append(state)
             held += active
             if held >= SCORING_WINDOW_UNITS or time == len(unfinished) - 1:
                 yield np.concatenate(places), np.hstack(states)
                 places, states, held = [], [], 0
 
-    def _predict(
-        self, layers: Layers, states: np.ndarray, targets: np.ndarray, grads: Layers | None = None
-    ) -> tuple[np.ndarray, np.ndarray | None]:
-        """The targets' log probabilities and, given `grads` to add to, the states' gradient."""
-        classes = group_of_each(self.class_units).astype(np.uint16)[targets]
-        order = np.argsort(classes, kind="stable")
-        classes, targets = classes[order], targets[order]
+    def _predict(self, layers: Layers, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """The log probability of each target in the state before it."""
+        order, classes, groups = self._by_class(targets)
         features = np.ones((len(order), self.hidden + 1), states.dtype)
         features[:, :-1] = states.T
         features = features.take(order, axis=0)
+        log_p = _log_softmax(layers.to_class, features, classes)
+        for rows, members, chosen in groups:
+            log_p[rows] += _log_softmax(layers.to_unit[members], features[rows], chosen)
+        return log_p.take(_inverse(order))
+
+    def _output_gradient(
+        self, layers: Layers, features: np.ndarray, targets: np.ndarray, grads: Layers
+    ) -> np.ndarray:
+        """Fill in the gradient of both output layers, and return that of their features."""
+        order, classes, groups = self._by_class(targets.ravel())
+        features = features.take(order, axis=0)
+        grads.to_class[:], d_features = _softmax_gradients(layers.to_class, features, classes)
+        for rows, members, chosen in groups:
+            weights = layers.to_unit[members]
+            grads.to_unit[members], d_within = _softmax_gradients(weights, features[rows], chosen)
+            d_features[rows] += d_within
+        return d_features.take(_inverse(order), axis=0)
 
-        log_p, d_features = _softmax(layers.to_class, features, classes, grads and grads.to_class)
-        runs = run_offsets(classes).tolist()
-        for rows in map(slice, runs[:-1], runs[1:]):
-            first, last = self.class_units[classes[rows.start] :][:2]
-            if last - first > 1:
-                weights, grad = layers.to_unit[first:last], grads and grads.to_unit[first:last]
-                within, d_within = _softmax(weights, features[rows], targets[rows] - first, grad)
-                log_p[rows] += within
-                if grads:
-                    d_features[rows] += d_within
+    def _by_class(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple]]:
+        """The order that sorts targets by class, and their classes in it.
 
-        back = np.empty_like(order)
-        back[order] = np.arange(len(order))
-        return log_p[back], d_features[:, :-1].take(back, axis=0) if grads else None
+        Then, for each class of several units: its rows, its units and the targets among those.
+        """
+        classes = group_of_each(self.class_units).astype(np.uint16).take(targets)
+        order = np.argsort(classes, kind="stable")
+        classes = classes.take(order).astype(np.intp)
+        chosen = targets.take(order) - self.class_units.take(classes)
+        rows = pairwise(np.searchsorted(classes, np.arange(len(self.class_units))).tolist())
+        groups = [
+            (slice(start, end), slice(first, last), chosen[start:end])
+            for (start, end), (first, last) in zip(rows, pairwise(self.class_units.tolist()))
+            if end > start and last - first > 1
+        ]
+        return order, classes, groups
+
+
+class _Recurrence:
+    """One time step. The gates' sums are halved in the weights, as sigmoid(x) uses tanh(x / 2)."""
+
+    def __init__(self, layers: Layers) -> None:
+        halves = np.repeat(np.float32([0.5, 0.5, 1]), layers.embedding.shape[1])[:, None]
+        self._embedding = layers.embedding
+        self._from_input, self._bias, self._from_state = (halves * part for part in layers[1:4])
+
+    def advance(self, units: np.ndarray, state: np.ndarray) -> _Step:
+        hidden = len(state)
+        inputs = self._embedding.take(units, axis=0)
+        sums, recalled = self._from_input @ inputs.T, self._from_state @ state
+        sums += self._bias
+        gates, candidate, admitted = sums[: 2 * hidden], sums[2 * hidden :], recalled[2 * hidden :]
+        gates += recalled[: 2 * hidden]
+        np.tanh(gates, out=gates)
+        gates += 1
+        gates *= 0.5
+        admitted *= gates[hidden:]
+        candidate += admitted
+        np.tanh(candidate, out=candidate)
+        after = np.subtract(state, candidate, out=recalled[:hidden])
+        after *= gates[:hidden]
+        after += candidate
+        return _Step(inputs, state, gates, admitted, candidate, after)
 
 
 def _shapes(hidden: int, class_units: np.ndarray) -> list[tuple[int, int]]:
@@ -199,31 +252,43 @@ def _shapes(hidden: int, class_units: np.ndarray) -> list[tuple[int, int]]:
     return [*recurrent, (classes, hidden + 1), (units, hidden + 1)]
 
 
-def _advance(layers: Layers, units: np.ndarray, state: np.ndarray) -> _Step:
-    hidden = len(state)
-    inputs = layers.embedding.take(units, axis=0)
-    fed = layers.from_input @ inputs.T
-    fed += layers.gate_bias
-    recalled = layers.from_state @ state
-    gates = 0.5 + 0.5 * np.tanh(0.5 * (fed[: 2 * hidden] + recalled[: 2 * hidden]))
-    candidate = np.tanh(fed[2 * hidden :] + gates[hidden:] * recalled[2 * hidden :])
-    after = candidate + gates[:hidden] * (state - candidate)
-    return _Step(inputs, state, gates, recalled[2 * hidden :], candidate, after)
-
-
-def _softmax(
-    weights: np.ndarray, features: np.ndarray, chosen: np.ndarray, grad: np.ndarray | None
-) -> tuple[np.ndarray, np.ndarray | None]:
-    logits = weights @ features.T
-    logits -= logits.max(axis=0)
-    picked = chosen, np.arange(len(chosen))
-    log_p = logits[picked]
-    odds = np.exp(logits, out=logits)
-    total = odds.sum(axis=0)
-    log_p -= np.log(total)
-    if grad is None:
-        return log_p, None
-    odds[picked] -= total
-    odds *= 1 / total
-    grad += odds @ features
-    return log_p, odds.T @ weights
+def _inverse(order: np.ndarray) -> np.ndarray:
+    inverse = np.empty_like(order)
+    inverse[order] = np.arange(len(order))
+    return inverse
+
+
+def _odds(
+    weights: np.ndarray, features: np.ndarray, chosen: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The exponentiated logits, their totals, and the flat places of the chosen ones."""
+    odds = weights @ features.T
+    np.exp(odds, out=odds)
+    totals = np.ones(len(odds), odds.dtype) @ odds
+    return odds, totals, chosen * len(chosen) + np.arange(len(chosen))
+
+
+def _log_softmax(weights: np.ndarray, features: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    odds, totals, picked = _odds(weights, features, chosen)
+    return np.log(odds.take(picked)) - np.log(totals)
+
+
+def _softmax_gradients(
+    weights: np.ndarray, features: np.ndarray, chosen: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    errors, totals, picked = _odds(weights, features, chosen)
+    errors *= 1 / totals
+    errors.ravel()[picked] -= 1
+    return errors @ features, errors.T @ weights
+
+
+def _adam_direction(gradient: np.ndarray, mean: np.ndarray, square: np.ndarray) -> np.ndarray:
+    """Update the moments in place. They are kept as plain sums: 10 and 100 times the averages."""
+    mean *= 0.9
+    mean += gradient
+    square *= 0.99
+    square += np.square(gradient, out=gradient)
+    scale = np.sqrt(square, out=gradient)
+    # Parameters that few tokens touch move less.
+    scale += 10
+    return np.divide(mean, scale, out=scale)

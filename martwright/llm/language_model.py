@@ -92,6 +92,7 @@ class LanguageModel:
 
     predictor: Predictor
     word_counts: DataFrame
+    training_blocks: DataFrame
 
     def score(self, docs: DataFrame, block_bytes: int = 16 << 20) -> DataFrame:
         """One row per document, with the log10 probability of its whole text.
@@ -101,7 +102,13 @@ class LanguageModel:
         training corpus. A null or empty text is the end token alone. Rows with null or repeated ids
         each get their own result, other columns are ignored, and an empty table gives no rows.
         """
-        coded = _code(docs, block_bytes)
+        return self._score_blocks(_code(docs, block_bytes))
+
+    def score_training_documents(self) -> DataFrame:
+        """As `score` for the documents that the model learnt from, without reading them again."""
+        return self._score_blocks(self.training_blocks)
+
+    def _score_blocks(self, coded: DataFrame) -> DataFrame:
         known = _entries(coded).join(self.word_counts, "word")
         # One list per block, no longer than its dictionary.
         listed = F.collect_list(F.struct("slot", "count"))
@@ -133,7 +140,7 @@ def train_language_model(
             parameters = averaged.sort_by("parameter")["value"].to_numpy()
             network = replace(predictor.network, parameters=parameters)
             predictor = replace(predictor, network=network)
-    return LanguageModel(predictor, word_counts)
+    return LanguageModel(predictor, word_counts, coded)
 
 
 def _untrained(word_counts: DataFrame, documents: int, settings: TrainingSettings) -> Predictor:

@@ -41,7 +41,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its log10 probability under a model trained on six in seven documents."""
     docs, held_out = _texts(spark, folder), _in_fold(2, of=7)
     model = train_language_model(docs.where(~held_out))
-    return model.score(docs).select(
+    scores = model.score_training_documents().union(model.score(docs.where(held_out)))
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",
