@@ -9,7 +9,7 @@ dictionary to the owners, and their ids are joined back and laid out by position
 from __future__ import annotations
 
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 from pathlib import Path
@@ -90,13 +90,13 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
 
     Other columns pass through, except that a `decoded` is replaced.
     """
-    content = Path(model_file).read_bytes()
-    return with_computed(
-        encoded,
-        F.col("ids"),
-        lambda: partial(_decode, piece_model(content)),
-        pa.schema({"decoded": pa.string()}),
-    )
+    start = partial(decoder, Path(model_file).read_bytes())
+    return with_computed(encoded, F.col("ids"), start, pa.schema({"decoded": pa.string()}))
+
+
+def decoder(content: bytes) -> Callable[[pa.Array], list[list[str]]]:
+    """What `decode` applies to each batch of ids, for a task that has more to do with them."""
+    return partial(_decode, piece_model(content))
 
 
 def _split_chunks(marked: pa.Array) -> Coded:

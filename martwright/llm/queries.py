@@ -7,13 +7,15 @@ The folder holds `documents` (doc_id, text, lang, source, n_chars), `labels` (do
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
+from functools import partial
 from itertools import pairwise
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.llm import pieces
 from martwright.llm import text_measures as measure
 from martwright.llm.arrays import from_lists
 from martwright.llm.columns import whole_text, words_of
@@ -23,6 +25,7 @@ from martwright.llm.licenses import BASE_PHRASES, scan_licenses
 from martwright.llm.mixing import mix_sources
 from martwright.llm.near_duplicates import similarity_classes
 from martwright.llm.neighbours import build_index, draw, usable_vectors
+from martwright.llm.pieces import decoder, encode
 from martwright.llm.quality_rules import STYLE_RULES, exceeds, judge_documents
 from martwright.llm.repeated_spans import remove_repeated_spans
 from martwright.llm.token_counts import count_tokens
@@ -69,9 +72,10 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def piece_round_trips(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
     """Per document, checksums of its SentencePiece ids and of the text that they decode to."""
     model_file = model_file or tokenizer_path(PIECE_MODEL)
-    encoded = pieces.decode(pieces.encode(_texts(spark, folder), model_file), model_file)
-    digest = pa.schema({"ids_sha256": pa.string()})
-    return with_computed(encoded, F.col("ids"), lambda: _digest_ids, digest).select(
+    encoded = encode(_texts(spark, folder), model_file)
+    start = partial(_decoder_with_digests, Path(model_file).read_bytes())
+    results = pa.schema({"decoded": pa.string(), "ids_sha256": pa.string()})
+    return with_computed(encoded, F.col("ids"), start, results).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         "ids_sha256",
@@ -220,7 +224,14 @@ def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
 
 
-def _digest_ids(encoded: pa.Array) -> list[list[str]]:
-    ids, offsets = from_lists(encoded)
-    ids = ids.astype("<u4")
-    return [[hashlib.sha256(ids[start:end]).hexdigest() for start, end in pairwise(offsets)]]
+def _decoder_with_digests(content: bytes) -> Callable[[pa.Array], list[list[str]]]:
+    """Both in one step, since each step in Python takes a process of its own per task."""
+    decode = decoder(content)
+
+    def compute(encoded: pa.Array) -> list[list[str]]:
+        ids, offsets = from_lists(encoded)
+        ids = ids.astype("<u4")
+        digests = [hashlib.sha256(ids[start:end]).hexdigest() for start, end in pairwise(offsets)]
+        return [*decode(encoded), digests]
+
+    return compute
