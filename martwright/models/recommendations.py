@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from martwright.analytics.baskets import Baskets
 from martwright.analytics.customers import PERSON
+from martwright.functions.measures import mean_per_unit
 from martwright.operators.ranking import number_within
 from martwright.operators.skew import HotKeys, lookup
 from martwright.sources.tables import Sources
@@ -33,7 +34,8 @@ _PAGE_SIZE = 16
 
 def recommend_products(sources: Sources, k: int = 5) -> DataFrame:
     """Each buyer's `k` best catalogue products among those not yet bought, with the `reason`."""
-    stars = F.expr(f"greatest(least(coalesce(avg(review_score_avg), {_USUAL_STARS}), 5), 1)")
+    score = F.coalesce(mean_per_unit("review_score_avg"), F.lit(_USUAL_STARS))
+    stars = F.greatest(F.least(score, F.lit(5)), F.lit(1))
     purchases = materialize(
         sales(sources, PERSON, "product_id", "review_score_avg")
         .where(f"{PERSON} IS NOT NULL AND product_id IS NOT NULL")
