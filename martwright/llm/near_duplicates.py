@@ -27,6 +27,8 @@ from martwright.llm.columns import text_digest, unused_name, whole_text
 from martwright.llm.execution import Batches, map_batches, map_groups, store, store_outcome
 from martwright.llm.minhash import Banding, jaccard_matrix, ngram_hashes
 from martwright.operators.components import connected_components
+from martwright.operators.ranking import running_total
+from martwright.operators.sizing import shuffle_tasks
 
 _SIGNED = pa.schema(
     {
@@ -161,25 +163,32 @@ def _cell_members(nodes: DataFrame) -> DataFrame:
     return store(members.agg(F.collect_list("band").alias("own_bands")))
 
 
+def _tiled_cells(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each cell's number of `tiles`, and how many pairs of tiles the cells before it have."""
+    load = F.greatest(F.count("*") / similarity.tile_texts, F.sum("bytes") / similarity.tile_bytes)
+    cells = members.groupBy("cell").agg(F.least(F.ceil(load), F.count("*")).alias("tiles"))
+    cells = cells.withColumn("pairs", F.expr("tiles * (tiles + 1) DIV 2"))
+    ordered = running_total(cells, "pairs", ["tiles", "cell"])
+    return store(ordered.selectExpr("cell", "tiles", "running - pairs AS earlier_pairs"))
+
+
 def _tile_pairs(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """Each member of a cell with its text, once for every pair of tiles that it is part of."""
     members = _cell_members(nodes)
-    load = F.greatest(F.count("*") / similarity.tile_texts, F.sum("bytes") / similarity.tile_bytes)
-    cells = store(members.groupBy("cell").agg(F.least(F.ceil(load), F.count("*")).alias("tiles")))
-
     wanted = nodes.join(members.select("node").distinct(), "node").drop("doc_id")
     texts = _texts(docs).join(wanted, "digest").select("node", "copies", "bands", "text")
     candidates = store(texts.dropDuplicates(["node"]))
 
     tile = F.pmod(F.xxhash64("node"), F.col("tiles"))
     return (
-        members.join(cells, "cell")
+        members.join(_tiled_cells(members, similarity), "cell")
         .join(candidates, "node")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .select(
             *candidates.columns,
             "cell",
             "own_bands",
+            "earlier_pairs",
             tile.alias("tile"),
             F.least(tile, "other").alias("low"),
             F.greatest(tile, "other").alias("high"),
@@ -195,7 +204,11 @@ def _verify(tile_pairs: DataFrame, similarity: Similarity) -> DataFrame:
         links = linked @ group["copies"].to_numpy()
         return [node[found], node[_roots(linked)][found], links[found]]
 
-    return map_groups(tile_pairs, ["cell", "low", "high"], verify, _LINKS)
+    # Hashing would put several large groups in some tasks, so they are dealt out in turn.
+    tasks = shuffle_tasks(tile_pairs.sparkSession)
+    turn = F.expr("earlier_pairs + high * (high + 1) DIV 2 + low")
+    dealt = tile_pairs.withColumn("task", (turn % tasks).cast("int")).repartitionById(tasks, "task")
+    return map_groups(dealt, ["task", "cell", "low", "high"], verify, _LINKS)
 
 
 def _candidates(group: pa.RecordBatch) -> np.ndarray:
