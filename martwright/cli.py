@@ -26,6 +26,7 @@ from martwright.storage.commits import CommitLog
 from martwright.storage.table import MissingTableError
 from martwright.warehouse import catalog
 from martwright.warehouse.load import full_refresh
+from martwright.warehouse.merge import merge_late_rows
 from martwright.warehouse.store import Warehouse
 from martwright.warehouse.validation import InvalidWarehouseError, validate
 
@@ -85,7 +86,12 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the warehouse with one built from a folder of CSV exports."""
-    full_refresh(_exports(spark, args), args.warehouse, args.quality_report)
+    full_refresh(_exports(spark, args), args.warehouse, args.quality_report, args.mergeable)
+
+
+def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge a Parquet table of late rows into a mergeable warehouse, keeping all its keys."""
+    merge_late_rows(args.warehouse, spark.read.parquet(args.late_rows))
 
 
 def _totals(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -162,6 +168,8 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     refresh = add("refresh", _refresh, "sources", "warehouse", "quality_report")
+    refresh.add_argument("--mergeable", action="store_true", help="keep the sources, for merges")
+    add("merge", _merge, "late_rows", "warehouse")
     totals = add("totals", _totals, "sources")
     _add_delivery(totals)
     for reader in (refresh, totals):

@@ -18,8 +18,8 @@ def stated_jobs() -> list[str]:
 
 
 def statement(job: str) -> str:
-    """The complete statement for a job."""
-    return with_shared_relations(_read(job))
+    """The complete statement for a job. It may include the shared relations again, further in."""
+    return with_shared_relations(_read(job).replace(f"-- include {_SHARED}\n", _read(_SHARED)))
 
 
 def with_shared_relations(query: str) -> str:

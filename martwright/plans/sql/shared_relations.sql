@@ -105,6 +105,27 @@ keyed_team AS (
         FROM closed_deals
     )
 ),
+dimension_member(table_name, member_key, id, detail) AS (
+    SELECT 'dim_customer', customer_key, [customer_id], customer_state FROM keyed_customer
+    UNION ALL SELECT 'dim_seller', seller_key, [seller_id], seller_state FROM keyed_seller
+    UNION ALL SELECT 'dim_product', product_key, [product_id], NULL FROM keyed_product
+    UNION ALL SELECT 'dim_sales_team', sales_team_key, [sdr_id, sr_id], sr_id FROM keyed_team
+    UNION ALL SELECT 'dim_date', strftime(full_date, '%Y%m%d')::INT, [full_date::VARCHAR], NULL
+    FROM observed_day
+    UNION ALL SELECT 'dim_product_category', category_key, [product_category_name],
+                     product_category_name_english
+    FROM keyed_category
+    UNION ALL SELECT 'dim_payment_type', payment_type_key, [payment_type], payment_type
+    FROM keyed_payment_type
+    UNION ALL SELECT 'dim_order_status', order_status_key, [order_status], order_status
+    FROM keyed_status
+    UNION ALL SELECT dimension, label_key, [label], label
+    FROM keyed_label
+    JOIN (
+        VALUES ('dim_lead_origin', 'origin'), ('dim_business_segment', 'business_segment'),
+               ('dim_lead_type', 'lead_type'), ('dim_lead_profile', 'lead_behaviour_profile')
+    ) named(dimension, column_name) USING (column_name)
+),
 paid AS (
     SELECT order_id,
            coalesce(sum(payment_value), 0)::DECIMAL(28, 2) AS payment_value_total,

@@ -12,7 +12,9 @@ from martwright.operators.combine import union_all
 from martwright.plans.reports import DEFAULT_ORIGIN, DEFAULT_STATE, DEFAULT_YEAR
 from martwright.quality.reconciliation import reconcile
 from martwright.reports.dashboard import dashboard
-from martwright.sources.tables import Sources
+from martwright.reports.usage import member_usage
+from martwright.sources.schemas import LATE_ROWS, LINE_NO
+from martwright.sources.tables import Sources, read_parquet_source
 from martwright.storage.scratch import scratch_folder, scratch_scope
 from martwright.storage.table import StoredTable
 from martwright.warehouse import catalog, facts, sales, summaries, validation
@@ -23,6 +25,7 @@ from martwright.warehouse.dimensions import (
 )
 from martwright.warehouse.leads import leads
 from martwright.warehouse.load import load_warehouse
+from martwright.warehouse.merge import merge_late_rows
 from martwright.warehouse.schemas import TABLES
 from martwright.warehouse.store import Warehouse
 
@@ -180,6 +183,21 @@ def warehouse_reconciliation(
     return reconcile(Sources.from_parquet(spark, folder), _load(spark, folder, output))
 
 
+def warehouse_incremental_load(
+    spark: SparkSession, folder: str, batches: int = 3, output: str | None = None
+) -> DataFrame:
+    """Load the warehouse, merge in the late rows batch by batch, and list what it then holds."""
+    path = output or scratch_folder(spark, "warehouse")
+    load_warehouse(Sources.from_parquet(spark, folder), path, mergeable=True)
+    late = read_parquet_source(spark, folder, LATE_ROWS)
+    first, last = (line or 0 for line in late.agg(F.min(LINE_NO), F.max(LINE_NO)).first())
+    width = (last - first) // batches + 1
+    for start in range(first, last + 1, width):
+        end = min(start + width - 1, last)
+        merge_late_rows(path, late.where(F.col(LINE_NO).between(start, end)))
+    return member_usage(Warehouse.open(spark, path))
+
+
 def _load(spark: SparkSession, folder: str, output: str | None) -> Warehouse:
     path = output or scratch_folder(spark, "warehouse")
     return load_warehouse(Sources.from_parquet(spark, folder), path)

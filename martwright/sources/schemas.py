@@ -163,6 +163,16 @@ CSV_DROPS = Source(
     "csv_drops", _columns(file_name=TEXT, source_name=TEXT, received_at=TIME, csv_text=TEXT)
 )
 
+# Single rows that arrived after the main export, in the order of `line_no`. `source_name` is the
+# table that a row belongs to; the columns of the other tables are null.
+LATE_ROWS = Source(
+    "late_rows",
+    _columns(
+        source_name=TEXT,
+        **{field.name: field.dataType for source in SOURCES.values() for field in source.schema},
+    ),
+)
+
 
 class UnknownSourceError(ValueError):
     """A name is not that of a source."""

@@ -51,31 +51,40 @@ def order_fact(sources: Sources, dimensions: Dimensions) -> DataFrame:
     `payment_value_total`. Items and orders get their keys separately and meet last, so the wide
     rows are never shuffled. Unless an order is hot, they need no writing to be numbered either.
     """
-    sold = pair_items_with_orders(
-        sources, _keyed_items(sources, dimensions), _keyed_orders(sources, dimensions)
-    )
     key, *columns = column_names(ORDER_FACT)
-    rows = allocate_payments(sources, sold).select(*columns)
+    rows = order_fact_rows(sources, dimensions).select(*columns)
     if orders_with_many_sales(sources).loads:
         return number_rows(rows, key)
     sizes = sales(sources).groupBy("order_id").agg(F.sum("units").alias("size"))
     return number_by_sizes(rows, key, "order_id", sizes)
 
 
+def order_fact_rows(sources: Sources, dimensions: Dimensions) -> DataFrame:
+    """The order fact before it is numbered, still with all columns of the items and orders."""
+    sold = pair_items_with_orders(
+        sources, _keyed_items(sources, dimensions), _keyed_orders(sources, dimensions)
+    )
+    return allocate_payments(sources, sold)
+
+
 def lead_fact(sources: Sources, dimensions: Dimensions) -> DataFrame:
     """One row per lead, converted or not, with dimension keys and what its deal declared.
 
     A missing label looks up 'unknown', which gives a null key where no deal made that a member.
     """
+    key, *columns = column_names(LEAD_FACT)
+    rows = lead_fact_rows(sources, dimensions, with_row_marks(sources["closed_deals"]))
+    return number_rows(rows.select(*columns), key)
+
+
+def lead_fact_rows(sources: Sources, dimensions: Dimensions, deals: DataFrame) -> DataFrame:
+    """The lead fact before it is numbered, still with all columns of the leads and of `deals`."""
     sellers = dimensions["dim_seller"].select("seller_id", "seller_key")
-    deals = with_row_marks(sources["closed_deals"])
     deals = lookup(deals, sellers, "seller_id", sources.hot_keys("closed_deals", "seller_id"))
     rows = leads(sources, deals)
     for name, dimension in LEAD_LABEL_DIMENSIONS.items():
         rows = resolve_key(rows, dimensions[name], *dimension.key_order)
-    rows = resolve_key(rows, dimensions["dim_sales_team"], *STAFF)
-    key, *columns = column_names(LEAD_FACT)
-    return number_rows(rows.select(*columns), key)
+    return resolve_key(rows, dimensions["dim_sales_team"], *STAFF)
 
 
 def _keyed_items(sources: Sources, dimensions: Dimensions) -> DataFrame:

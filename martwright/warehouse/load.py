@@ -16,7 +16,7 @@ from martwright.sources.schemas import SOURCES
 from martwright.sources.tables import Sources
 from martwright.storage.commits import CommitLog, Kind
 from martwright.storage.scratch import materialize, scratch_scope
-from martwright.warehouse import catalog
+from martwright.warehouse import catalog, history
 from martwright.warehouse.dimensions import DIMENSIONS, build_dimensions
 from martwright.warehouse.facts import lead_fact, order_fact
 from martwright.warehouse.schemas import LEAD_FACT, ORDER_FACT, QUALITY_TABLE
@@ -59,6 +59,10 @@ class WarehouseLoad:
         model_rows = stored_model_rows(self._draft)
         self._write({QUALITY_TABLE: partial(quality_table, findings, model_rows)})
 
+    def keep_sources(self) -> None:
+        """Store the source rows as well, without which no late rows can be merged in."""
+        history.keep_sources(self._draft, self._sources)
+
     def publish(self) -> Warehouse:
         """Replace the earlier warehouse with this one, all tables at once."""
         self._log.publish(self._commit)
@@ -74,9 +78,14 @@ class WarehouseLoad:
 
 
 @scratch_scope()
-def load_warehouse(sources: Sources, path: str) -> Warehouse:
-    """Build all fifteen tables and make them the warehouse at `path`."""
+def load_warehouse(sources: Sources, path: str, mergeable: bool = False) -> Warehouse:
+    """Build all fifteen tables and make them the warehouse at `path`.
+
+    A `mergeable` warehouse keeps a copy of its sources, and so can take late rows.
+    """
     load = WarehouseLoad(sources, path)
+    if mergeable:
+        load.keep_sources()
     load.write_dimensions()
     steps = {"facts": load.write_facts, "findings": lambda: materialize(source_findings(sources))}
     load.write_quality_table(concurrently(sources.spark, steps)["findings"])
@@ -84,7 +93,9 @@ def load_warehouse(sources: Sources, path: str) -> Warehouse:
 
 
 @scratch_scope()
-def full_refresh(exports: CsvFolder, warehouse_path: str, report_path: str) -> Warehouse:
+def full_refresh(
+    exports: CsvFolder, warehouse_path: str, report_path: str, mergeable: bool = False
+) -> Warehouse:
     """Load CSV exports into the warehouse, expose it to SQL and write the quality report.
 
     An export that lacks a required file or column is refused before anything is written.
@@ -93,7 +104,7 @@ def full_refresh(exports: CsvFolder, warehouse_path: str, report_path: str) -> W
     parsed = exports.read(strict=True)
     # Each source feeds several tables; a columnar copy saves parsing it again for each of them.
     staged = concurrently(spark, {name: partial(materialize, parsed[name]) for name in SOURCES})
-    warehouse = load_warehouse(Sources.from_frames(spark, staged), warehouse_path)
+    warehouse = load_warehouse(Sources.from_frames(spark, staged), warehouse_path, mergeable)
     catalog.register(warehouse)
     write_markdown(warehouse.table(QUALITY_TABLE), report_path)
     return warehouse

@@ -1,8 +1,8 @@
-"""The stored warehouse: one folder of Parquet tables per load."""
+"""The stored warehouse: one folder of Parquet tables per load, and one per merge since."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,24 +11,28 @@ from martwright.functions.times import key_year
 from martwright.storage import files
 from martwright.storage.commits import CommitLog
 from martwright.storage.table import MissingTableError
-from martwright.warehouse.schemas import ORDER_FACT, TABLES, column_names, ddl
+from martwright.warehouse.schemas import ORDER_FACT, QUALITY_TABLE, TABLES, column_names, ddl
 
 _YEAR = "purchase_year"
 
 
 class Warehouse:
-    """The tables of one load. They stay as they are while later loads replace them."""
+    """The tables of one load after some merges. Later loads and merges leave them as they are.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    A merge's folder holds the whole quality table, and the new and revised rows of the others.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, merges: Sequence[str] = ()) -> None:
         self.spark = spark
         self.folder = folder
+        self.merges = tuple(merges)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Warehouse:
-        """The last complete load under `path`; without one, a warehouse that has no tables."""
+        """The last complete state under `path`; without one, a warehouse that has no tables."""
         log = CommitLog(spark, path)
-        loads = log.current()
-        return cls(spark, log.folder(loads[-1]) if loads else path)
+        load, *merges = [log.folder(commit) for commit in log.current()] or [path]
+        return cls(spark, load, merges)
 
     def has_table(self, name: str) -> bool:
         """Whether the table is stored."""
@@ -48,16 +52,35 @@ class Warehouse:
         rows = self._scan(ORDER_FACT)
         return (rows if year is None else rows.where(F.col(_YEAR) == year)).drop(_YEAR)
 
+    def last_changes(self, name: str) -> DataFrame:
+        """The rows of a table that the latest merge wrote."""
+        return self._written_by(self.merges[-1:], name)
+
     def write(self, name: str, rows: DataFrame) -> None:
-        """Store a table of a load that is under way. The order fact is laid out by year."""
+        """Store a table of the load or merge under way. A load lays the order fact out by year."""
         rows = rows.select(*column_names(name))
-        if name == ORDER_FACT:
+        if name == ORDER_FACT and not self.merges:
             writer = rows.withColumn(_YEAR, key_year("purchase_date_key")).write.partitionBy(_YEAR)
         else:
             writer = rows.write
-        writer.parquet(f"{self.folder}/{name}")
+        writer.parquet(f"{self.merges[-1] if self.merges else self.folder}/{name}")
 
     def _scan(self, name: str) -> DataFrame:
         self.require([name])
         schema = f"{ddl(name)}, {_YEAR} int" if name == ORDER_FACT else ddl(name)
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}")
+        loaded = self.spark.read.schema(schema).parquet(f"{self.folder}/{name}")
+        if not self.merges:
+            return loaded
+        if name == QUALITY_TABLE:
+            return self.last_changes(name)
+
+        changes, key = self._written_by(self.merges, name), column_names(name)[0]
+        # The folders of merges sort in the order of their writing.
+        newest = F.max_by(F.struct(*changes.columns), "_metadata.file_path").alias("row")
+        revised = changes.groupBy(key).agg(newest).select("row.*")
+        if name == ORDER_FACT:
+            revised = revised.withColumn(_YEAR, key_year("purchase_date_key"))
+        return loaded.join(changes.select(key), key, "left_anti").unionByName(revised)
+
+    def _written_by(self, merges: Sequence[str], name: str) -> DataFrame:
+        return self.spark.read.schema(ddl(name)).parquet(*(f"{merge}/{name}" for merge in merges))

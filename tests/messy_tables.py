@@ -64,7 +64,24 @@ def messy_tables(seed: int = 7) -> dict[str, list[Record]]:
             records = [{**record, LINE_NO: line} for record, line in zip(records, lines)]
         chance.shuffle(records)
         tables[name] = records
-    return tables
+    return {**tables, "late_rows": _late_rows(chance)}
+
+
+def _late_rows(chance: random.Random) -> list[Record]:
+    """More rows for every source, in which some ids and labels are new, and two for no source."""
+    records: list[Record] = [{"source_name": name, "order_id": "hot"} for name in ("orders", "")]
+    for name, count in _ROWS.items():
+        source = SOURCES[name]
+        for _ in range(10 + count // 10):
+            record = {"source_name": source.table}
+            for field in source.schema:
+                value = _value(chance, field.name, field.dataType)
+                is_new = isinstance(value, str) and chance.random() < 0.25
+                record[field.name] = f"New{chance.randrange(4)}" if is_new else value
+            records.append(record)
+    records += chance.sample(records, 20)
+    lines = chance.sample(range(-(10**6), 10**6), len(records))
+    return [{**record, LINE_NO: line} for record, line in zip(records, lines)]
 
 
 def _value(chance: random.Random, column: str, data_type: object) -> object:

@@ -15,12 +15,12 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from martwright.sources.schemas import CSV_DROPS, MONEY, SOURCES, TIME
+from martwright.sources.schemas import CSV_DROPS, LATE_ROWS, MONEY, SOURCES, TIME
 from martwright.sources.tables import Sources
 
 Record = Mapping[str, object]
 
-ALL_SOURCES = {**SOURCES, "csv_drops": CSV_DROPS}
+ALL_SOURCES = {**SOURCES, "csv_drops": CSV_DROPS, "late_rows": LATE_ROWS}
 
 # Plan small tables like huge ones: no broadcasts, several partitions, hot keys salted.
 LARGE_TABLE_SETTINGS = {
