@@ -9,17 +9,18 @@
 5. Tasks return link counts and a spanning forest, never pairs. The forests give the classes.
 
 No bucket is capped. Counting the links of n different near copies takes n * n comparisons, which
-are spread over tasks of bounded size.
+are spread over tasks of bounded size. Classes alone take far fewer: one tile of a large cell meets
+all the others first, and the nodes that this connects are not compared with each other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.llm.arrays import from_lists, to_lists
@@ -66,7 +67,9 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     copies like any other, other columns are ignored, and an empty table gives no rows.
     """
     signed = _sign(docs, similarity)
-    classes = store_outcome(docs.sparkSession, lambda: _classes_of_texts(docs, signed, similarity))
+    classes = store_outcome(
+        docs.sparkSession, lambda: _classes_of_texts(docs, signed, similarity, _all_links)
+    )
     return signed.join(classes, "digest", "left").select(
         "doc_id",
         F.coalesce("class_id", "doc_id").alias("class_id"),
@@ -82,7 +85,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
     digest, place = unused_name(docs, "digest"), unused_name(docs, "place")
     classes = store_outcome(
-        docs.sparkSession, lambda: _classes_of_texts(docs, _sign(docs, similarity), similarity)
+        docs.sparkSession,
+        lambda: _classes_of_texts(docs, _sign(docs, similarity), similarity, _connecting_links),
     )
     outranked = classes.where(~F.col("leads")).select(F.col("digest").alias(digest))
     # Spark applies this limit in each task before the shuffle, so copies never gather.
@@ -117,8 +121,10 @@ def _texts(docs: DataFrame) -> DataFrame:
     )
 
 
-def _classes_of_texts(docs: DataFrame, signed: DataFrame, similarity: Similarity) -> DataFrame:
-    """`digest`, `class_id`, `n_links` and `leads` for each text that has a copy or a link."""
+def _classes_of_texts(
+    docs: DataFrame, signed: DataFrame, similarity: Similarity, find_links: Callable[..., DataFrame]
+) -> DataFrame:
+    """`digest`, `class_id`, the `n_links` found and `leads` for each text with a copy or a link."""
     nodes = store(
         signed.groupBy("digest")
         .agg(
@@ -128,7 +134,8 @@ def _classes_of_texts(docs: DataFrame, signed: DataFrame, similarity: Similarity
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
-    links = store(_verify(_tile_pairs(docs, nodes, similarity), similarity))
+    members = _cell_members(nodes)
+    links = find_links(members, _candidate_texts(docs, nodes, members), similarity)
     components = connected_components(links.select("node", "root"))
 
     linked = store(
@@ -163,32 +170,80 @@ def _cell_members(nodes: DataFrame) -> DataFrame:
     return store(members.agg(F.collect_list("band").alias("own_bands")))
 
 
+def _candidate_texts(docs: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
+    wanted = nodes.join(members.select("node").distinct(), "node").drop("doc_id")
+    texts = _texts(docs).join(wanted, "digest").select("node", "copies", "bands", "text")
+    return store(texts.dropDuplicates(["node"]))
+
+
+def _all_links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Every link, each counted once at both of its ends."""
+    return _links(members.withColumn("open", F.lit(True)), texts, similarity)
+
+
+def _connecting_links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links that give the classes of `_all_links`: only pairs already connected are left out."""
+    large = members.groupBy("cell").agg(_tiles(F.lit(True), similarity).alias("stride"))
+    crowds = members.join(store(large.where(F.col("stride") > 2)), "cell")
+    is_probe = F.pmod(F.hash("node"), F.col("stride")) == 0
+    probed = _links(crowds.withColumn("open", is_probe), texts, similarity)
+
+    connected = members.join(connected_components(probed.select("node", "root")), "node", "left")
+    sizes = connected.dropna(subset="component").groupBy("cell", "component").count()
+    largest = F.max(F.struct("count", "component"))["component"].alias("largest")
+    marked = connected.join(store(sizes.groupBy("cell").agg(largest)), "cell", "left")
+    is_open = F.isnull("component") | (F.col("component") != F.col("largest"))
+    rest = store(marked.select(*members.columns, is_open.alias("open")))
+    return probed.union(_links(rest, texts, similarity))
+
+
+def _links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The links within cells that have an `open` member at one end or both."""
+    return store(_verify(_tile_pairs(members, texts, similarity), similarity))
+
+
+def _tiles(among: Column, similarity: Similarity) -> Column:
+    """How many tiles some of a cell's members fill."""
+    count, size = F.count_if(among), F.sum(F.when(among, F.col("bytes")))
+    load = F.greatest(count / similarity.tile_texts, size / similarity.tile_bytes)
+    return F.least(F.ceil(load), count)
+
+
 def _tiled_cells(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each cell's number of `tiles`, and how many pairs of tiles the cells before it have."""
-    load = F.greatest(F.count("*") / similarity.tile_texts, F.sum("bytes") / similarity.tile_bytes)
-    cells = members.groupBy("cell").agg(F.least(F.ceil(load), F.count("*")).alias("tiles"))
-    cells = cells.withColumn("pairs", F.expr("tiles * (tiles + 1) DIV 2"))
-    ordered = running_total(cells, "pairs", ["tiles", "cell"])
-    return store(ordered.selectExpr("cell", "tiles", "running - pairs AS earlier_pairs"))
+    """Each cell's `tiles`, the `open_tiles` first, and the pairs of tiles in earlier cells."""
+    open_tiles, others = (_tiles(among, similarity) for among in (F.col("open"), ~F.col("open")))
+    cells = (
+        members.groupBy("cell")
+        .agg(open_tiles.alias("open_tiles"), (open_tiles + others).alias("tiles"))
+        .where(F.col("open_tiles") > 0)
+    )
+    counted = cells.withColumn("pairs", _pairs_among_first("tiles"))
+    ordered = running_total(counted, "pairs", ["tiles", "cell"])
+    return store(ordered.selectExpr(*cells.columns, "running - pairs AS earlier_pairs"))
 
 
-def _tile_pairs(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each member of a cell with its text, once for every pair of tiles that it is part of."""
-    members = _cell_members(nodes)
-    wanted = nodes.join(members.select("node").distinct(), "node").drop("doc_id")
-    texts = _texts(docs).join(wanted, "digest").select("node", "copies", "bands", "text")
-    candidates = store(texts.dropDuplicates(["node"]))
+def _pairs_among_first(tiles: str) -> Column:
+    opened = f"least({tiles}, open_tiles)"
+    return F.expr(f"{opened} * {tiles} - {opened} * ({opened} - 1) DIV 2")
 
-    tile = F.pmod(F.xxhash64("node"), F.col("tiles"))
+
+def _tile_pairs(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each member of a cell with its text, once for every pair of tiles that it is part of."""
+    is_open, open_tiles, tiles = map(F.col, ("open", "open_tiles", "tiles"))
+    draw = F.xxhash64("node")
+    later_tile = open_tiles + F.pmod(draw, F.greatest(tiles - open_tiles, F.lit(1)))
+    tile = F.when(is_open, F.pmod(draw, open_tiles)).otherwise(later_tile)
+    partners = F.when(is_open, tiles).otherwise(open_tiles)
     return (
         members.join(_tiled_cells(members, similarity), "cell")
-        .join(candidates, "node")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        .join(texts, "node")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         .select(
-            *candidates.columns,
+            *texts.columns,
             "cell",
             "own_bands",
             "earlier_pairs",
+            "open_tiles",
             tile.alias("tile"),
             F.least(tile, "other").alias("low"),
             F.greatest(tile, "other").alias("high"),
@@ -206,7 +261,7 @@ def _verify(tile_pairs: DataFrame, similarity: Similarity) -> DataFrame:
 
     # Hashing would put several large groups in some tasks, so they are dealt out in turn.
     tasks = shuffle_tasks(tile_pairs.sparkSession)
-    turn = F.expr("earlier_pairs + high * (high + 1) DIV 2 + low")
+    turn = F.col("earlier_pairs") + _pairs_among_first("high") + F.col("low")
     dealt = tile_pairs.withColumn("task", (turn % tasks).cast("int")).repartitionById(tasks, "task")
     return map_groups(dealt, ["task", "cell", "low", "high"], verify, _LINKS)
 

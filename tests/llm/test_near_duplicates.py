@@ -1,11 +1,13 @@
 """The Jaccard join against a comparison of all pairs."""
 
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from martwright.llm import near_duplicates
 from martwright.llm.minhash import Banding, ngram_hashes
 from martwright.llm.near_duplicates import Similarity, drop_near_duplicates, similarity_classes
 from tests.llm.corpora import CLASHING, frame_of, odd_rows, prose
@@ -55,14 +57,30 @@ def test_classes_and_links_are_exact_across_tiles(spark):
     assert_same_rows(found, by_brute_force(corpus()))
 
 
-def test_exactly_the_first_row_of_each_class_stays(spark):
+@pytest.mark.parametrize("similarity", [Similarity(), Similarity(tile_texts=3)])
+def test_exactly_the_first_row_of_each_class_stays(spark, similarity):
     docs = frame_of(spark, corpus())
-    kept = drop_near_duplicates(docs)
+    kept = drop_near_duplicates(docs, similarity)
     assert kept.columns == docs.columns
     classes = {(class_id, n_links == 0) for _, class_id, n_links in by_brute_force(corpus())}
     assert_same_rows(kept.drop("text"), [(class_id, *CLASHING) for class_id, _ in classes])
 
 
+def test_dropping_a_crowd_of_near_copies_moves_each_text_only_a_few_times(spark):
+    crowd = [(n, f"{prose('crowd', 400)} x{n}") for n in range(1600)]
+    verify, moved = near_duplicates._verify, []
+
+    def counting(tile_pairs, similarity):
+        moved.append(tile_pairs.count())
+        return verify(tile_pairs, similarity)
+
+    with patch.object(near_duplicates, "_verify", counting):
+        kept = drop_near_duplicates(frame_of(spark, crowd), Similarity(tile_texts=16))
+    assert rows(kept, "doc_id") == [(0,)]
+    # Comparing all 100 tiles with each other would move each text 100 times.
+    assert sum(moved) < 10 * len(crowd)
+
+
 @pytest.mark.parametrize("recall", [0.5, 0.9, 0.999])
 def test_the_banding_reaches_its_recall_at_the_threshold(recall):
     banding = Banding.for_recall(0.8, recall)
@@ -77,3 +95,4 @@ def test_the_banding_reaches_its_recall_at_the_threshold(recall):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert rows(similarity_classes(frame_of(spark, []))) == []
+    assert rows(drop_near_duplicates(frame_of(spark, []))) == []
