@@ -113,17 +113,21 @@ class HotPairs:
     @cached_property
     def loads(self) -> dict[object, tuple[int, int]]:
         """Into how many parts each hot key's two sides are cut. At most two keys per task."""
-        rows, tasks = self._keys.count(), shuffle_tasks(self._keys.sparkSession)
-        largest = (
+        tasks = shuffle_tasks(self._keys.sparkSession)
+        candidates = (
             self._keys.dropna()
             .groupBy("key")
             .agg(F.expr("count_if(is_left) AS lefts"), F.expr("count_if(NOT is_left) AS rights"))
             .withColumn("pairs", F.expr("double(lefts) * rights"))
-            .where(F.col("pairs") > max(HOT_TASK_SHARE * rows / tasks, MIN_HOT_PAIRS))
+            .where(F.col("pairs") > MIN_HOT_PAIRS)
             .orderBy(F.desc("pairs"))
             .limit(2 * tasks)
             .collect()
         )
+        if not candidates:
+            return {}
+        rows = self._keys.count()
+        largest = [row for row in candidates if row.pairs > HOT_TASK_SHARE * rows / tasks]
         per_task = (rows + sum(row.pairs for row in largest)) / tasks
         grids = {}
         for key, lefts, rights, pairs in largest:

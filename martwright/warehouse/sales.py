@@ -157,13 +157,10 @@ def allocate_payments(sources: Sources, sold: DataFrame) -> DataFrame:
     `sold` holds all single sales of `sources`. Shares follow `item_total_value` and are not
     rounded. An order that is not worth more than 0 has no shares.
     """
+    hot = orders_with_many_sales(sources)
+    subtotals = sales(sources, "item_total_value") if hot.loads else None
     rows = with_group_total(
-        sold,
-        "order_id",
-        "item_total_value",
-        "order_value",
-        orders_with_many_sales(sources),
-        subtotals=sales(sources, "item_total_value"),
+        sold, "order_id", "item_total_value", "order_value", hot, subtotals=subtotals
     )
     share = F.expr("double(payment_value_total) * double(item_total_value) / double(order_value)")
     allocated = F.when(F.col("order_value") > 0, share)

@@ -99,6 +99,12 @@ def test_a_key_repeated_on_both_sides_of_small_files_is_spread(spark, tmp_path):
         assert largest_task_share(pairs) < 0.1
 
 
+@pytest.mark.parametrize(("copies", "hot_keys"), [(1, set()), (50, set()), (500, {0})])
+def test_a_repeated_key_is_hot_only_if_its_pairs_would_fill_a_task(spark, copies, hot_keys):
+    keys = spark.range(30_000).selectExpr(f"if(id < {copies}, 0, id) AS key")
+    assert HotKeys(keys, "key").paired_with(HotKeys(keys, "key")).loads.keys() == hot_keys
+
+
 def test_filters_reach_the_scan_through_a_salted_join(spark, tmp_path, capsys):
     facts = in_one_file(table(spark, 6000, "'7'"), tmp_path / "facts")
     salted = lookup(facts, facts.groupBy("key").count(), "key", HotKeys(facts, "key"))
