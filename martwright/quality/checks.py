@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.combine import union_all
 from martwright.quality.findings import Check, evaluate
-from martwright.quality.ids import DUPLICATE_CHECKS, ORPHAN_CHECKS, count_offences
+from martwright.quality.ids import DUPLICATE_CHECKS, ID_CHECKS, ORPHAN_CHECKS, count_offences
 from martwright.sources.schemas import SOURCES
 from martwright.sources.tables import Sources
 from martwright.warehouse.dimensions import DIMENSIONS
@@ -56,6 +57,9 @@ _MODEL_ROWS = _DIMENSION_ROWS + [
     Check("fact_rows", name, name, "coalesce(sum(units), 0)") for name in (ORDER_FACT, LEAD_FACT)
 ]
 
+# Every check gives one row, whatever the sources hold.
+CHECKS_PER_AREA = Counter(check.area for check in (*_PER_SOURCE, *_MODEL_ROWS, *ID_CHECKS))
+
 
 def quality_table(findings: DataFrame, model_rows: DataFrame) -> DataFrame:
     """The `source_findings` together with the rows of the dimensions and facts."""

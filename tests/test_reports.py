@@ -151,3 +151,15 @@ def test_chosen_quality_areas_come_as_numbers_lowest_first(spark):
     chosen = data_quality.area_values(shop, ["missing", "source_notes"])
     expected = [(0.0, 4), (0.0, 4), (0.0, 1), (9.0, 4), (10.0, 4)]
     assert rows(chosen, "value_num", "checks_count") == expected
+
+
+def test_the_quality_summary_opens_only_the_sources_of_its_orphan_checks(spark):
+    tables, opened = make_sources(spark, orders=[{"order_id": "alone"}]), set()
+
+    def open_table(name):
+        opened.add(name)
+        return tables[name]
+
+    summary = data_quality.quality_kpis(SourceMart(Sources(spark, open_table)))
+    assert rows(summary) == [(39, 7, 3, 4)]
+    assert not opened & {"customers", "products"}
