@@ -171,9 +171,10 @@ def _cell_members(nodes: DataFrame) -> DataFrame:
 
 
 def _candidate_texts(docs: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
+    """One text per member. Each task drops its copies before the shuffle, so they never gather."""
     wanted = nodes.join(members.select("node").distinct(), "node").drop("doc_id")
-    texts = _texts(docs).join(wanted, "digest").select("node", "copies", "bands", "text")
-    return store(texts.dropDuplicates(["node"]))
+    texts = _texts(docs).dropDuplicates(["digest"])
+    return store(texts.join(wanted, "digest").select("node", "copies", "bands", "text"))
 
 
 def _all_links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
