@@ -82,6 +82,8 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for source in ALL_SOURCES.values():
         path = Path(folder) / f"{source.table}.parquet"
+        if not path.exists():
+            continue
         files = path / "*.parquet" if path.is_dir() else path
         connection.execute(f"CREATE VIEW {source.table} AS FROM read_parquet('{files}')")
     return connection
