@@ -1,8 +1,13 @@
-"""Removing passages that a corpus has already seen, by sliding spans of sentences.
+"""Removing passages that a corpus has already seen, by sliding spans of sentences and of words.
 
-Every run of several sentences is hashed, the hashes are joined across the corpus, and the sentences
-of each occurrence but the first are cut out (Raffel et al., 2020). Texts are shuffled only once, to
-meet their cuts.
+Spans are hashed, the hashes are joined across the corpus, and each occurrence but the first is cut
+out (Raffel et al., 2020).
+
+A window of words starts at every word, and a row for each would be several times the corpus. So a
+window gets a seed, the least hash of a few words in a row within it (Schleimer et al., 2003), and
+the neighbouring windows around one seed form a stretch, which is matched as one span. Equal windows
+have equal seeds, so none is missed if only the different stretches of one seed are compared window
+by window. Texts are shuffled twice: to meet those stretches, and to meet their cuts.
 """
 
 from __future__ import annotations
@@ -17,15 +22,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.arrays import group_of_each
+from martwright.llm.arrays import group_of_each, run_offsets
 from martwright.llm.columns import let, unused_name, whole_text
 from martwright.llm.execution import Batches, map_batches, store, store_outcome
 from martwright.llm.words import Words
 
 _SPAN = pa.schema(
     {
+        "seed": pa.int64(),
         "hash": pa.int64(),
-        "check": pa.int32(),
         "doc_id": pa.int64(),
         "text_hash": pa.int64(),
         "start": pa.int32(),
@@ -33,6 +38,7 @@ _SPAN = pa.schema(
     }
 )
 _LAST_ID = 2**63 - 1
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -40,7 +46,7 @@ class SpanRule:
     """A span is a run of at least `sentences` sentences that has at least `min_words` words.
 
     Short sentences recur by chance, hence `min_words`. So that a passage cannot hide in a few long
-    sentences, any run of `long_words` words is a span too.
+    sentences, any window of `long_words` words is a span too, wherever it begins and ends.
     """
 
     sentences: int = 3
@@ -70,10 +76,10 @@ class SpanRule:
 def remove_repeated_spans(
     docs: DataFrame, rule: SpanRule = SpanRule(), removed_column: str = "removed"
 ) -> DataFrame:
-    """Cut from `text` each sentence of a span that occurred before, and add the `removed` ranges.
+    """Cut from `text` each word of a span that occurred before, and add the `removed` ranges.
 
     Spans match if their words do. "Before" goes by `doc_id`, null last, then by a hash of the text,
-    then by place in the text. A sentence goes with the white space after it; `removed` lists
+    then by place in the text. A word goes with the white space after it; `removed` lists
     `start` and `end` in the original's UTF-8 bytes.
 
     Every row stays, and texts of any length are treated whole. Null and empty texts are unchanged.
@@ -98,52 +104,134 @@ def _identity() -> list[Column]:
 
 
 def _cuts(docs: DataFrame, rule: SpanRule) -> DataFrame:
-    """Each document that repeats a span, with the ranges to cut: at most one per sentence."""
+    """Each document that repeats a span, with the ranges to cut."""
     texts = docs.select(*_identity(), whole_text().cast("binary").alias("text"))
-    spans = store(map_batches(texts, partial(_hash_spans, rule), _SPAN))
-    place = F.struct("doc_id", "text_hash", "start")
-    # The aggregates are stored, so that Spark can split the joins on a span that is everywhere.
-    repeated = store(spans.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
-    occurrences = store(spans.join(repeated, "hash"))
-    firsts = store(occurrences.groupBy("hash", "check").agg(F.min(place).alias("first")))
-    later = occurrences.join(firsts, ["hash", "check"]).where(place != F.col("first"))
-    ranges = let(F.sort_array(F.collect_set(F.struct("start", "end"))), _merged)
+    spans = map_batches(texts, partial(_hash_spans, rule), _SPAN)
+    shared = store_outcome(docs.sparkSession, lambda: _sharing_a_seed(store(spans)))
+    firsts, later_spans = _first_and_later(shared)
+    # A later stretch goes whole, and holds no window that its first occurrence lacks.
+    stretches = _excerpts(texts, _sharing_a_seed(firsts))
+    windows = store(map_batches(stretches, partial(_hash_windows, rule.long_words), _SPAN))
+    _, later_windows = _first_and_later(windows)
+    later = later_spans.unionByName(later_windows)
+    ranges = let(F.collect_set(F.struct("start", "end")), _merged)
     return later.groupBy(F.struct("doc_id", "text_hash").alias("key")).agg(ranges.alias("cuts"))
 
 
+def _sharing_a_seed(spans: DataFrame) -> DataFrame:
+    # The aggregates are stored, so that Spark can split the joins on a span that is everywhere.
+    repeated = store(spans.groupBy("seed").count().where(F.col("count") > 1).select("seed"))
+    return spans.join(repeated.hint("merge"), "seed")
+
+
+def _first_and_later(spans: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The first occurrence of each distinct span, and all other occurrences."""
+    place = F.struct("doc_id", "text_hash", "start", "end")
+    firsts = store(spans.groupBy("seed", "hash").agg(F.min(place).alias("first")))
+    later = spans.join(firsts.hint("merge"), ["seed", "hash"]).where(place != F.col("first"))
+    return firsts.select("seed", "first.*"), later.drop("first")
+
+
+def _excerpts(texts: DataFrame, spans: DataFrame) -> DataFrame:
+    """A row for each span, with its own `text` and the `offset` of that in its document."""
+
+    def excerpts(data: Column) -> Column:
+        def excerpt(span: Column) -> Column:
+            text = F.substring(data, span["start"] + 1, span["end"] - span["start"])
+            return F.struct(span["start"].alias("offset"), text.alias("text"))
+
+        return F.transform("spans", excerpt)
+
+    key = ["doc_id", "text_hash"]
+    wanted = spans.groupBy(*key).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    found = texts.join(wanted.hint("merge"), key)
+    return found.select(*key, F.inline(let(F.col("text"), excerpts)))
+
+
 def _hash_spans(rule: SpanRule, batches: Batches) -> Iterator[list]:
+    """All stretches, and the spans of sentences that are too short to hold a window."""
     for batch in batches:
         words = Words.of(batch["text"])
-        offsets = words.sentence_words()
+        hashes, offsets = words.hashes(), words.sentence_words()
+        words_left = _words_left(words)
         first, end = (offsets[edge] for edge in rule.shortest_spans(offsets))
-        text = group_of_each(words.text_words)[first]
-        inside = end <= words.text_words[text + 1]
-        first, end, text = first[inside], end[inside], text[inside]
-
-        hashes = memoryview(words.hashes())
-        spans = (hashes[a:b] for a, b in zip(first.tolist(), end.tolist()))
-        digests = map(xxhash.xxh3_128_digest, spans)
-        halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
-        next_start = np.append(words.starts, len(words.data))[end]
-        yield [
-            halves[:, 0],
-            halves[:, 1].astype(np.int32),
-            batch["doc_id"].take(text),
-            batch["text_hash"].take(text),
-            words.starts[first] - words.text_bytes[text],
-            np.minimum(next_start, words.text_bytes[text + 1]) - words.text_bytes[text],
-        ]
+        short = (end - first <= words_left[first]) & (end - first < rule.long_words)
+        yield _span_columns(batch, words, hashes, first[short], end[short])
+
+        windows = np.flatnonzero(words_left >= rule.long_words)
+        if len(windows):
+            seeds, first, end = _stretches(hashes, windows, rule.long_words)
+            _, *columns = _span_columns(batch, words, hashes, first, end)
+            yield [seeds, *columns]
+
+
+def _hash_windows(length: int, batches: Batches) -> Iterator[list]:
+    for batch in batches:
+        words = Words.of(batch["text"])
+        first = np.flatnonzero(_words_left(words) >= length)
+        *columns, start, end = _span_columns(batch, words, words.hashes(), first, first + length)
+        offset = batch["offset"].to_numpy()[group_of_each(words.text_words)[first]]
+        yield [*columns, start + offset, end + offset]
+
+
+def _words_left(words: Words) -> np.ndarray:
+    """For each word, the number of words from it to the end of its text."""
+    return words.text_words[group_of_each(words.text_words) + 1] - np.arange(len(words.starts))
+
+
+def _stretches(hashes: np.ndarray, windows: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """The seeds, first words and ends of the stretches that the windows from these words form."""
+    # Any size finds the same repeats. Shorter seeds meet by chance, longer ones make more rows.
+    seed_words = max(length // 3, 1)
+    seeds = hashes
+    for step in range(1, seed_words):
+        seeds = seeds[:-1] * _MULTIPLIER + hashes[step:]
+
+    count = len(hashes) - length + 1
+    least, steps = seeds[:count].copy(), np.zeros(count, np.int32)
+    for step in range(1, length - seed_words + 1):
+        candidates = seeds[step : step + count]
+        np.putmask(steps, candidates < least, step)
+        np.minimum(least, candidates, out=least)
+    runs = run_offsets(windows + steps[windows])
+    first, last = windows[runs[:-1]], windows[runs[1:] - 1]
+    return least[first].view(np.int64), first, last + length
+
+
+def _span_columns(
+    batch: pa.RecordBatch, words: Words, hashes: np.ndarray, first: np.ndarray, end: np.ndarray
+) -> list:
+    """The columns of these spans, with half of each one's digest for a seed."""
+    view = memoryview(hashes)
+    digests = map(xxhash.xxh3_128_digest, (view[a:b] for a, b in zip(first.tolist(), end.tolist())))
+    halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
+    text = group_of_each(words.text_words)[first]
+    next_start = np.append(words.starts, len(words.data))[end]
+    return [
+        halves[:, 0],
+        halves[:, 1],
+        batch["doc_id"].take(text),
+        batch["text_hash"].take(text),
+        words.starts[first] - words.text_bytes[text],
+        np.minimum(next_start, words.text_bytes[text + 1]) - words.text_bytes[text],
+    ]
 
 
 def _merged(ranges: Column) -> Column:
-    """Join sorted ranges that touch. Their ends rise, as no shortest span encloses another."""
-    opening = F.filter(ranges, lambda x, i: (i == 0) | (x["start"] > F.get(ranges, i - 1)["end"]))
-    closing = F.filter(
-        ranges, lambda x, i: (i == F.size(ranges) - 1) | (x["end"] < F.get(ranges, i + 1)["start"])
-    )
-    return F.zip_with(
-        opening, closing, lambda a, b: F.struct(a["start"].alias("start"), b["end"].alias("end"))
-    )
+    """Join ranges that touch. Sorted apart, starts and ends cover the same bytes and never nest."""
+
+    def joined(pairs: Column) -> Column:
+        opening = F.filter(pairs, lambda x, i: (i == 0) | (x["start"] > F.get(pairs, i - 1)["end"]))
+        closing = F.filter(
+            pairs, lambda x, i: (i == F.size(pairs) - 1) | (x["end"] < F.get(pairs, i + 1)["start"])
+        )
+        return _paired(opening["start"], closing["end"])
+
+    return let(_paired(F.sort_array(ranges["start"]), F.sort_array(ranges["end"])), joined)
+
+
+def _paired(starts: Column, ends: Column) -> Column:
+    return F.zip_with(starts, ends, lambda a, b: F.struct(a.alias("start"), b.alias("end")))
 
 
 def _without(ranges: Column) -> Column:

@@ -54,6 +54,44 @@ def test_a_shared_passage_stays_only_where_it_came_first(spark):
     assert_extras_untouched(cut)
 
 
+@pytest.mark.parametrize("stops", [(), (25,), (12, 37)])
+def test_a_passage_that_begins_and_ends_inside_sentences_goes_whole(spark, stops):
+    passage = " ".join(f"wörd{n}" + "." * (n in stops) for n in range(51))
+    first = (1, f"It opens with {passage} and closes.")
+    cut = remove_repeated_spans(frame_of(spark, [first, (2, f"Thén {passage} once more.")]))
+    assert_same_rows(cut.select("doc_id", "text"), [first, (2, "Thén once more.")])
+    assert rows(cut.where("doc_id = 2"), "removed") == [([(6, 7 + len(passage.encode()))],)]
+
+
+def by_every_window(records, length):
+    seen = set()
+    for doc_id, text in records:
+        words, covered = text.split(), set()
+        for start in range(len(words) - length + 1):
+            window = tuple(words[start : start + length])
+            if window in seen:
+                covered.update(range(start, start + length))
+            seen.add(window)
+        spaced = re.findall(r"\S+\s*", text)
+        yield doc_id, "".join(word for n, word in enumerate(spaced) if n not in covered)
+
+
+@pytest.mark.usefixtures("large_table_plans")
+@pytest.mark.parametrize("rule", [SpanRule(), SpanRule(long_words=7)])
+def test_every_word_of_a_repeated_window_goes_and_no_other(spark, rule):
+    chance = random.Random(8)
+    sources = [prose(size, 3000, size).replace(".", "é").split() for size in (1, 2, 4, 5000)]
+    records = []
+    for doc_id in range(250):
+        words = []
+        for source in chance.choices(sources, k=chance.randint(1, 4)):
+            start = chance.randrange(len(source))
+            words += source[start : start + chance.randint(1, 70)]
+        records.append((doc_id, "".join(word + chance.choice([" ", " \t"]) for word in words)))
+    cut = remove_repeated_spans(frame_of(spark, records[::-1]), rule)
+    assert_same_rows(cut.select("doc_id", "text"), by_every_window(records, rule.long_words))
+
+
 @pytest.mark.parametrize("records", [[], [(1, None), (2, " ")]])
 def test_a_table_without_words_is_unchanged(spark, records):
     cut = remove_repeated_spans(frame_of(spark, records))
