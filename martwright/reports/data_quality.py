@@ -9,20 +9,18 @@ from pyspark.sql import functions as F
 
 from martwright.functions.measures import leads_count
 from martwright.operators.combine import union_all
-from martwright.quality.checks import AREAS, CHECKS_PER_AREA
+from martwright.quality.checks import AREAS
 from martwright.reports.marts import Mart
 
 
 def quality_kpis(mart: Mart) -> DataFrame:
-    """Checks, areas, orphaned rows and the number of checks for missing values, in one row.
-
-    Only the orphaned rows depend on the data, so no other check is run.
-    """
-    return mart.quality(["relationships"]).selectExpr(
-        f"{CHECKS_PER_AREA.total()}L AS total_checks",
-        f"{len(CHECKS_PER_AREA)}L AS areas_count",
-        "coalesce(sum(try_cast(value AS bigint)), 0) AS relationship_issues",
-        f"{CHECKS_PER_AREA['missing']}L AS missing_checks",
+    """Checks, areas, orphaned rows and the number of checks for missing values, in one row."""
+    return mart.quality_outline(["relationships"]).selectExpr(
+        "count(*) AS total_checks",
+        "count(DISTINCT area) AS areas_count",
+        "coalesce(sum(if(area = 'relationships', try_cast(value AS bigint), 0)), 0)"
+        " AS relationship_issues",
+        "count_if(area = 'missing') AS missing_checks",
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from martwright.functions.times import key_year
 from martwright.operators.dedup import keep_first
 from martwright.operators.skew import HotKeys, lookup, with_row_marks
-from martwright.quality.checks import AREAS, expected_quality_table
+from martwright.quality.checks import AREAS, CHECKS_PER_AREA, expected_quality_table
 from martwright.sources.tables import Sources
 from martwright.storage.commits import CommitLog
 from martwright.warehouse import members
@@ -59,6 +59,9 @@ class Mart(Protocol):
     def quality(self, areas: Collection[str] = AREAS) -> DataFrame:
         """The quality table's rows in these areas: `area`, `check_name` and `value`."""
 
+    def quality_outline(self, measured: Collection[str]) -> DataFrame:
+        """`area` and `value` of every check. Outside the `measured` areas, `value` may be null."""
+
 
 class SourceMart:
     """A mart over the raw tables, for answers without a load."""
@@ -93,6 +96,13 @@ class SourceMart:
     def quality(self, areas: Collection[str] = AREAS) -> DataFrame:
         return expected_quality_table(self._sources, areas)
 
+    def quality_outline(self, measured: Collection[str]) -> DataFrame:
+        found = self.quality(measured).select("area", "value")
+        # Every check gives one row, so the others are listed without being run.
+        others = F.lit([area for area in CHECKS_PER_AREA.elements() if area not in measured])
+        listed = found.sparkSession.range(1, numPartitions=1).select(F.explode(others), F.lit(None))
+        return found.union(listed)
+
 
 class WarehouseMart:
     """A mart over the stored star schema, for answering many questions from one load."""
@@ -141,6 +151,9 @@ class WarehouseMart:
     def quality(self, areas: Collection[str] = AREAS) -> DataFrame:
         return self._warehouse.table(QUALITY_TABLE).where(F.col("area").isin(*areas))
 
+    def quality_outline(self, measured: Collection[str]) -> DataFrame:
+        return self._warehouse.table(QUALITY_TABLE).select("area", "value")
+
     def _star(
         self, fact: str, rows: DataFrame, columns: tuple[str, ...], **filters: str | None
     ) -> DataFrame:

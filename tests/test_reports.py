@@ -4,8 +4,10 @@ import pytest
 
 from martwright.quality import ids
 from martwright.reports import data_quality, delivery, funnel, sales
-from martwright.reports.marts import SourceMart
+from martwright.reports.marts import SourceMart, WarehouseMart
 from martwright.sources.tables import Sources
+from martwright.warehouse.schemas import QUALITY_TABLE, ddl
+from martwright.warehouse.store import Warehouse
 from martwright.warehouse.summaries import DELIVERED, PROMISED, PURCHASED
 from tests.support import make_sources, rows
 
@@ -163,3 +165,17 @@ def test_the_quality_summary_opens_only_the_sources_of_its_orphan_checks(spark):
     summary = data_quality.quality_kpis(SourceMart(Sources(spark, open_table)))
     assert rows(summary) == [(39, 7, 3, 4)]
     assert not opened & {"customers", "products"}
+
+
+@pytest.mark.parametrize(
+    ("areas", "expected"),
+    [
+        ([], (0, 0, 0, 0)),
+        (["relationships", "relationships", "missing", "freshness"], (4, 3, 10, 1)),
+    ],
+)
+def test_the_quality_summary_of_a_warehouse_counts_what_is_stored(spark, tmp_path, areas, expected):
+    warehouse = Warehouse(spark, str(tmp_path))
+    findings = [(area, f"check_{n}", "5") for n, area in enumerate(areas)]
+    warehouse.write(QUALITY_TABLE, spark.createDataFrame(findings, ddl(QUALITY_TABLE)))
+    assert rows(data_quality.quality_kpis(WarehouseMart(warehouse))) == [expected]
