@@ -14,6 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martwright.operators.dedup import keep_first
 from martwright.operators.sizing import is_small
 from martwright.operators.skew import HotKeys, lookup
 from martwright.storage.scratch import materialize
@@ -31,13 +32,34 @@ def number_rows(frame: DataFrame, name: str, order_by: Ordering = ()) -> DataFra
     return placed.select(number.alias(name), *frame.columns)
 
 
+def number_first_rows(frame: DataFrame, name: str, key: str, line: str) -> DataFrame:
+    """The row with the lowest integer `line` of each `key`, with 1..N by line in a first column.
+
+    Only keys and lines are sorted out. The lines kept become one 64-bit mask per 64 lines, in which
+    a row finds its number, so whole rows are shuffled at most once and never written.
+    """
+    block, offset = F.shiftright(line, 6).alias("_block"), f"int({line} & 63)"
+    mask = F.expr(f"bit_or(shiftleft(1L, {offset}))")
+    clashes = frame.groupBy(block).agg(F.bit_count(mask).eqNullSafe(F.count("*")).alias("unique"))
+    # A repeated or null line does not name one row.
+    if is_small(frame) or not clashes.where("NOT unique").isEmpty():
+        return number_rows(keep_first(frame, key, order_by=line), name, [F.asc_nulls_last(line)])
+
+    firsts = frame.groupBy(key).agg(F.min(line).alias(line))
+    blocks = firsts.groupBy(block).agg(mask.alias("_kept"), F.bit_count(mask).alias("size"))
+    blocks = running_total(blocks, "size", ["_block"])
+    blocks = materialize(blocks.selectExpr("_block", "_kept", "running - size AS _earlier"))
+    kept = frame.select("*", block).join(blocks, "_block").where(f"getbit(_kept, {offset}) = 1")
+    number = F.expr(f"_earlier + bit_count(shiftleft(_kept, 63 - {offset}))")
+    return kept.select(number.alias(name), key, *frame.drop(key).columns)
+
+
 def number_by_sizes(frame: DataFrame, name: str, key: str, sizes: DataFrame) -> DataFrame:
-    """Put 1..N in a new first column, given the `size` of each non-null `key`; none may be hot.
+    """Put 1..N in a new first column, given the `running_sizes` of the groups of each `key`.
 
-    Only the sizes are written. A frame that is partitioned by `key` is not even shuffled.
+    No key may be null or hot. A frame that is partitioned by `key` is neither written nor shuffled.
     """
-    placed = running_total(sizes, "size", ())
-    earlier = placed.select(key, (F.col("running") - F.col("size")).alias("_earlier"))
+    earlier = sizes.select(key, (F.col("running") - F.col("size")).alias("_earlier"))
     number = F.col("_earlier") + F.row_number().over(Window.partitionBy(key).orderBy(key))
     return frame.join(earlier, key).select(number.alias(name), *frame.columns)
 
@@ -71,6 +93,19 @@ def running_total(frame: DataFrame, value: str, order_by: Ordering) -> DataFrame
     )
 
 
+def running_sizes(groups: DataFrame) -> DataFrame:
+    """Write `groups` and add the `running` sum of their `size`, in an order that needs no shuffle.
+
+    Groups of one size stand together in their range, so a group's place in that run gives its sum.
+    """
+    placed = _place(groups.sortWithinPartitions("size"), ()).withColumnRenamed("_range", "_part")
+    run = ["_part", "size"]
+    runs = placed.groupBy(*run).agg(F.max("_place").alias("_last"), F.sum("size").alias("_sum"))
+    runs = materialize(running_total(runs, "_sum", ()).select(*run, "_last", "running"))
+    running = F.expr("running - (_last - _place) * size")
+    return placed.join(runs, run).select(*groups.columns, running.alias("running"))
+
+
 def _place(frame: DataFrame, order_by: Ordering) -> DataFrame:
     ordered = frame.orderBy(*order_by) if order_by else frame
     return materialize(

@@ -91,10 +91,13 @@ class HotKeys:
         salts = math.ceil(SALTS_PER_TASK * max(self.loads.values(), default=1))
         return F.when(self.holds(key), salts).otherwise(1)
 
-    def paired_with(self, right: HotKeys) -> HotPairs:
-        """The hot keys of the join of this table with another, counted at most once."""
+    def paired_with(self, right: HotKeys, counts: DataFrame | None = None) -> HotPairs:
+        """The hot keys of the join of this table with another, counted at most once.
+
+        `counts` saves the counting: each key, with its rows in this table and in the other.
+        """
         keys = (side._table.select(side._key) for side in (self, right))
-        return self._pairs.setdefault(right, HotPairs(*keys))
+        return self._pairs.setdefault(right, HotPairs(*keys, counts))
 
 
 class HotPairs:
@@ -104,7 +107,10 @@ class HotPairs:
     millions of pairs. So the keys of both sides are counted in full.
     """
 
-    def __init__(self, left_keys: DataFrame, right_keys: DataFrame) -> None:
+    def __init__(
+        self, left_keys: DataFrame, right_keys: DataFrame, counts: DataFrame | None = None
+    ) -> None:
+        self._counts = counts
         self._keys = union_all(
             keys.toDF("key").withColumn("is_left", F.lit(is_left))
             for keys, is_left in ((left_keys, True), (right_keys, False))
@@ -114,10 +120,13 @@ class HotPairs:
     def loads(self) -> dict[object, tuple[int, int]]:
         """Into how many parts each hot key's two sides are cut. At most two keys per task."""
         tasks = shuffle_tasks(self._keys.sparkSession)
+        counts = self._counts
+        if counts is None:
+            is_left = F.col("is_left")
+            counts = self._keys.groupBy("key").agg(F.count_if(is_left), F.count_if(~is_left))
         candidates = (
-            self._keys.dropna()
-            .groupBy("key")
-            .agg(F.expr("count_if(is_left) AS lefts"), F.expr("count_if(NOT is_left) AS rights"))
+            counts.toDF("key", "lefts", "rights")
+            .dropna()
             .withColumn("pairs", F.expr("double(lefts) * rights"))
             .where(F.col("pairs") > MIN_HOT_PAIRS)
             .orderBy(F.desc("pairs"))

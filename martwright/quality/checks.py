@@ -78,9 +78,10 @@ def expected_quality_table(sources: Sources, areas: Collection[str] = AREAS) ->
     return union_all(parts).where(F.col("area").isin(*areas))
 
 
-def source_findings(sources: Sources) -> DataFrame:
-    """All findings that need only the sources, with values as text."""
-    return evaluate(_PER_SOURCE, sources.table, "string").union(_as_text(count_offences(sources)))
+def source_findings(sources: Sources, **counted: DataFrame) -> DataFrame:
+    """All findings that need only the sources, as text. For `counted`, see `count_offences`."""
+    offences = count_offences(sources, **counted)
+    return evaluate(_PER_SOURCE, sources.table, "string").union(_as_text(offences))
 
 
 def source_rows(sources: Sources) -> DataFrame:

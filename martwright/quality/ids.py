@@ -62,14 +62,21 @@ DUPLICATE_CHECKS = (
 ID_CHECKS = ORPHAN_CHECKS + DUPLICATE_CHECKS
 
 
-def count_offences(sources: Sources, checks: Sequence[IdCheck] = ID_CHECKS) -> DataFrame:
-    """`area`, `check_name` and the number of failing rows as `value`, 0 included."""
+def count_offences(
+    sources: Sources, checks: Sequence[IdCheck] = ID_CHECKS, **counted: DataFrame
+) -> DataFrame:
+    """`area`, `check_name` and the number of failing rows as `value`, 0 included.
+
+    `counted` holds the `rows_per_id` of those id columns for which they are at hand.
+    """
     totals = [
         Check(check.area, check.name, check.id_column, f"coalesce(sum({check.offending_rows}), 0)")
         for check in checks
     ]
-    groups = _by_id_column(checks)
-    return evaluate(totals, lambda column: _census(sources, column, groups[column]))
+    for column, group in _by_id_column(checks).items():
+        if column not in counted:
+            counted[column] = _census(sources, column, group)
+    return evaluate(totals, counted.get)
 
 
 def offending_ids(sources: Sources, checks: Sequence[IdCheck] = ID_CHECKS) -> DataFrame:
@@ -129,9 +136,4 @@ def _by_id_column(checks: Sequence[IdCheck]) -> dict[str, list[IdCheck]]:
 def _census(sources: Sources, column: str, checks: Sequence[IdCheck]) -> DataFrame:
     """One row per `id`, with its row count in each source that the checks involve."""
     names = sorted({name for check in checks for name in (check.source, check.partner) if name})
-    sightings = union_all(
-        sources[name].selectExpr(f"{column} AS id", f"{index} AS seen_in")
-        for index, name in enumerate(names)
-    )
-    counts = [F.expr(f"count_if(seen_in = {index}) AS {name}") for index, name in enumerate(names)]
-    return sightings.groupBy("id").agg(*counts)
+    return sources.rows_per_id(column, names)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martwright.operators.combine import union_all
 from martwright.operators.skew import HotKeys
 from martwright.sources.schemas import SOURCES, Source, require_source_names
 from martwright.storage import files
@@ -49,6 +50,15 @@ class Sources:
         """The dominant values of a source column, sampled at most once."""
         return self._hot_keys.setdefault((name, column), HotKeys(self[name], column))
 
+    def rows_per_id(self, column: str, names: Sequence[str]) -> DataFrame:
+        """One row per value of a column, as `id`, with its row count in each named source."""
+        sightings = union_all(
+            self[name].selectExpr(f"{column} AS id", f"{index} AS seen_in")
+            for index, name in enumerate(names)
+        )
+        counts = [f"count_if(seen_in = {index}) AS {name}" for index, name in enumerate(names)]
+        return sightings.groupBy("id").agg(*map(F.expr, counts))
+
 
 def read_parquet_source(spark: SparkSession, folder: str, source: Source) -> DataFrame:
     """Scan one source with its declared schema; an absent optional source is empty."""

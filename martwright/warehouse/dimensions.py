@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.combine import concurrently
-from martwright.operators.ranking import number_rows
+from martwright.operators.ranking import number_first_rows, number_rows
 from martwright.sources.schemas import LINE_NO
 from martwright.sources.tables import Sources
 from martwright.warehouse import members
@@ -81,9 +81,14 @@ def resolve_key(rows: DataFrame, dimension: DataFrame, *labels: str) -> DataFram
 
 
 def _keyed(sources: Sources, name: str) -> DataFrame:
-    dimension = DIMENSIONS[name]
+    dimension, key = DIMENSIONS[name], column_names(name)[0]
+    if name == "dim_customer":
+        return number_first_rows(sources["customers"], key, "customer_id", LINE_NO)
+    if name == "dim_product":
+        products = number_first_rows(sources["products"], key, "product_id", LINE_NO)
+        return members.tidy_products(products)
     rows = dimension.members(sources)
     if not dimension.key_order:
         return rows
     order = [F.asc_nulls_last(column) for column in dimension.key_order]
-    return number_rows(rows, column_names(name)[0], order)
+    return number_rows(rows, key, order)

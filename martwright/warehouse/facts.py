@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from martwright.functions.labels import clean_label
 from martwright.functions.measures import item_total_value
@@ -18,9 +17,9 @@ from martwright.warehouse.dimensions import LEAD_LABEL_DIMENSIONS, resolve_key
 from martwright.warehouse.leads import STAFF, leads
 from martwright.warehouse.sales import (
     allocate_payments,
+    order_census,
     orders_with_many_sales,
     pair_items_with_orders,
-    sales,
 )
 from martwright.warehouse.schemas import LEAD_FACT, ORDER_FACT, column_names
 
@@ -44,27 +43,29 @@ _ORDER_DATE_KEYS = {
 }
 
 
-def order_fact(sources: Sources, dimensions: Dimensions) -> DataFrame:
+def order_fact(
+    sources: Sources, dimensions: Dimensions, census: DataFrame | None = None
+) -> DataFrame:
     """One row per item sold, with dimension keys and payment, review and delivery measures.
 
     Order-level figures repeat on every item of the order: add up `allocated_payment_value`, never
     `payment_value_total`. Items and orders get their keys separately and meet last, so the wide
     rows are never shuffled. Unless an order is hot, they need no writing to be numbered either.
+    `census` is the `order_census` of the sources, if it has been taken already.
     """
     key, *columns = column_names(ORDER_FACT)
+    if census is None:
+        census = order_census(sources)
+    if orders_with_many_sales(sources, census).loads:
+        return number_rows(order_fact_rows(sources, dimensions).select(*columns), key)
+    sizes = census.withColumnRenamed("id", "order_id")
     rows = order_fact_rows(sources, dimensions).select(*columns)
-    if orders_with_many_sales(sources).loads:
-        return number_rows(rows, key)
-    sizes = sales(sources).groupBy("order_id").agg(F.sum("units").alias("size"))
     return number_by_sizes(rows, key, "order_id", sizes)
 
 
 def order_fact_rows(sources: Sources, dimensions: Dimensions) -> DataFrame:
     """The order fact before it is numbered, still with all columns of the items and orders."""
-    sold = pair_items_with_orders(
-        sources, _keyed_items(sources, dimensions), _keyed_orders(sources, dimensions)
-    )
-    return allocate_payments(sources, sold)
+    return allocate_payments(sources, _keyed_sales(sources, dimensions))
 
 
 def lead_fact(sources: Sources, dimensions: Dimensions) -> DataFrame:
@@ -87,37 +88,41 @@ def lead_fact_rows(sources: Sources, dimensions: Dimensions, deals: DataFrame) -
     return resolve_key(rows, dimensions["dim_sales_team"], *STAFF)
 
 
+def _keyed_sales(sources: Sources, dimensions: Dimensions) -> DataFrame:
+    """Measures take more room than what they are derived from, so they come after the shuffles."""
+    sold = pair_items_with_orders(
+        sources, _keyed_items(sources, dimensions), _keyed_orders(sources, dimensions)
+    )
+    return sold.withColumn("item_total_value", item_total_value())
+
+
 def _keyed_items(sources: Sources, dimensions: Dimensions) -> DataFrame:
     keys = {
         "seller_id": dimensions["dim_seller"].select("seller_id", "seller_key"),
         "product_id": dimensions["dim_product"].select("product_id", "product_key", "category_key"),
     }
     items = with_row_marks(sources["order_items"])
+    items = items.withColumn("shipping_limit_date_key", date_key("shipping_limit_date"))
     for column, table in keys.items():
         items = lookup(items, table, column, sources.hot_keys("order_items", column))
-    return items.withColumns(
-        {
-            "item_total_value": item_total_value(),
-            "shipping_limit_date_key": date_key("shipping_limit_date"),
-        }
-    )
+    return items
 
 
 def _keyed_orders(sources: Sources, dimensions: Dimensions) -> DataFrame:
-    orders = with_row_marks(sources["orders"]).withColumns(
-        {
-            "order_status": clean_label("order_status"),
-            **{key: date_key(time) for key, time in _ORDER_DATE_KEYS.items()},
-            **summaries.delivery_measures(),
-        }
-    )
+    orders = with_row_marks(sources["orders"])
+    orders = orders.withColumn("order_status", clean_label("order_status"))
     orders = resolve_key(orders, dimensions["dim_order_status"], "order_status")
     customers = dimensions["dim_customer"].select("customer_id", "customer_key")
     orders = lookup(orders, customers, "customer_id", sources.hot_keys("orders", "customer_id"))
 
-    payments = summaries.payment_summary(sources["payments"])
+    payments = sources["payments"]
+    if not sources.hot_keys("payments", "order_id").loads:
+        # One shuffle of the rows then serves the count of distinct types, the sums and the join.
+        payments = payments.repartition("order_id")
+    payments = summaries.payment_summary(payments)
     payments = payments.withColumnRenamed("payment_type_group", "payment_type")
     payments = resolve_key(payments, dimensions["dim_payment_type"], "payment_type")
     for summary in (payments, summaries.review_summary(sources["reviews"])):
         orders = lookup(orders, summary, "order_id", sources.hot_keys("orders", "order_id"))
-    return orders
+    days = {key: date_key(time) for key, time in _ORDER_DATE_KEYS.items()}
+    return orders.withColumns({**days, **summaries.delivery_measures()})

@@ -19,6 +19,7 @@ from martwright.storage.scratch import materialize, scratch_scope
 from martwright.warehouse import catalog, history
 from martwright.warehouse.dimensions import DIMENSIONS, build_dimensions
 from martwright.warehouse.facts import lead_fact, order_fact
+from martwright.warehouse.sales import order_census
 from martwright.warehouse.schemas import LEAD_FACT, ORDER_FACT, QUALITY_TABLE
 from martwright.warehouse.store import Warehouse
 
@@ -44,12 +45,12 @@ class WarehouseLoad:
         self._write({name: partial(dimensions.get, name) for name in dimensions})
 
     @scratch_scope()
-    def write_facts(self) -> None:
-        """Store both facts, with the keys of the stored dimensions."""
+    def write_facts(self, census: DataFrame | None = None) -> None:
+        """Store both facts, with the keys of the stored dimensions; see `order_fact`."""
         dimensions = {name: self._draft.table(name) for name in DIMENSIONS}
         self._write(
             {
-                ORDER_FACT: partial(order_fact, self._sources, dimensions),
+                ORDER_FACT: partial(order_fact, self._sources, dimensions, census),
                 LEAD_FACT: partial(lead_fact, self._sources, dimensions),
             }
         )
@@ -86,8 +87,15 @@ def load_warehouse(sources: Sources, path: str, mergeable: bool = False) -> Ware
     load = WarehouseLoad(sources, path)
     if mergeable:
         load.keep_sources()
-    load.write_dimensions()
-    steps = {"facts": load.write_facts, "findings": lambda: materialize(source_findings(sources))}
+    steps = {
+        "dimensions": load.write_dimensions,
+        "census": partial(order_census, sources, "payments", "reviews"),
+    }
+    census = concurrently(sources.spark, steps)["census"]
+    steps = {
+        "facts": partial(load.write_facts, census),
+        "findings": lambda: materialize(source_findings(sources, order_id=census)),
+    }
     load.write_quality_table(concurrently(sources.spark, steps)["findings"])
     return load.publish()
 

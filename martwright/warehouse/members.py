@@ -53,9 +53,13 @@ def sellers(sources: Sources) -> DataFrame:
 
 def products(sources: Sources) -> DataFrame:
     """The first row of each product, with a cleaned category and corrected column names."""
+    return tidy_products(keep_first(sources["products"], "product_id"))
+
+
+def tidy_products(rows: DataFrame) -> DataFrame:
+    """Product rows with a cleaned category and corrected column names."""
     return (
-        keep_first(sources["products"], "product_id")
-        .withColumn(CATEGORY, clean_label(CATEGORY))
+        rows.withColumn(CATEGORY, clean_label(CATEGORY))
         .withColumnRenamed("product_name_lenght", "product_name_length")
         .withColumnRenamed("product_description_lenght", "product_description_length")
     )

@@ -13,6 +13,9 @@ from martwright.storage.commits import CommitLog
 from martwright.storage.table import MissingTableError
 from martwright.warehouse.schemas import ORDER_FACT, QUALITY_TABLE, TABLES, column_names, ddl
 
+# Spark's default, Snappy, hardly shrinks ids and keys, which make up most of a warehouse.
+COMPRESSION = "zstd"
+
 _YEAR = "purchase_year"
 
 
@@ -63,7 +66,8 @@ class Warehouse:
             writer = rows.withColumn(_YEAR, key_year("purchase_date_key")).write.partitionBy(_YEAR)
         else:
             writer = rows.write
-        writer.parquet(f"{self.merges[-1] if self.merges else self.folder}/{name}")
+        folder = self.merges[-1] if self.merges else self.folder
+        writer.parquet(f"{folder}/{name}", compression=COMPRESSION)
 
     def _scan(self, name: str) -> DataFrame:
         self.require([name])

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -68,6 +69,13 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in (frame.select(*columns) if columns else frame).collect()]
 
 
+def plan_of(frame: DataFrame) -> list[str]:
+    """The lines of a frame's physical plan."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue().splitlines()
+
+
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Compare in any order, repeats included, allowing only for floating-point noise."""
     found = sorted(rows(actual) if isinstance(actual, DataFrame) else actual, key=_sort_key)
