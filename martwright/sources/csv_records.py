@@ -47,7 +47,7 @@ class CsvText:
         return first[0] if first else []
 
     def records(self) -> DataFrame:
-        """The quoted `fields` of each record, and `read_at`, which sorts them into reading order.
+        """The raw `fields` of each record, and `read_at`, which sorts them into reading order.
 
         Where no line breaks off inside quotes, each is a record and nothing needs to be shuffled.
         """

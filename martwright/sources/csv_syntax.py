@@ -22,16 +22,30 @@ def records_of(text: Column) -> Column:
 
 
 def fields_of(record: Column | str) -> Column:
-    """The fields of a record, still quoted."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
+    """The fields of a record, to be read by `unquoted`.
+
+    Most records quote no field, or all fields with no quote inside. These are simply split.
+    """
+    record = F.col(record) if isinstance(record, str) else record
+    one_per_line = F.replace(_inside(record), F.lit('","'), F.lit("\n"))
+    all_quoted = record.like('"%"') & ~record.contains("\n") & ~one_per_line.contains('"')
+    return (
+        F.when(~record.contains('"'), F.split(record, ","))
+        .when(all_quoted, F.split(one_per_line, "\n"))
+        .otherwise(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1))
+    )
 
 
 def unquoted(field: Column) -> Column:
     """The text that a field stands for."""
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    inner = F.replace(_inside(field), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).otherwise(field)
 
 
 def ends_in_quotes(start_of_record: Column) -> Column:
     """Whether the text breaks off inside a quoted field."""
     return start_of_record.contains('"') & start_of_record.rlike(_UNCLOSED)
+
+
+def _inside(quoted: Column) -> Column:
+    return F.substr(quoted, F.lit(2), F.length(quoted) - 2)

@@ -5,12 +5,14 @@ import io
 import random
 import re
 from datetime import datetime
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from martwright.plans import ingest
 from martwright.quality.checks import TRANSLATIONS_MISSING, source_notes
+from martwright.sources import csv_syntax
 from martwright.sources.control_totals import control_totals
 from martwright.sources.csv_drops import read_drops
 from martwright.sources.csv_files import (
@@ -291,3 +293,22 @@ def test_control_totals_by_column_type(spark):
     assert found["order_items", "shipping_limit_date"] == (3, 1, None, None, first, last)
     assert found["order_items", "freight_value"] == (3, 3, None, None, None, None)
     assert found["sellers", "seller_id"] == (0, 0, None, None, None, None)
+
+
+def test_plainly_quoted_fields_need_no_unquoting_one_by_one(spark):
+    lines = spark.createDataFrame([('"a","","b,c"',), ('"a""","b"',)], "line string")
+    assert rows(lines.select(csv_syntax.fields_of("line"))) == [
+        (["a", "", "b,c"],),
+        (['"a"""', '"b"'],),
+    ]
+
+
+@pytest.mark.parametrize("quoting", [csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
+def test_fields_that_look_like_separators_are_read_as_written(spark, quoting):
+    records = []
+    for fields in product(["", "é", ",", '"', '","', "\n", '",', ',"'], repeat=3):
+        csv.writer(written := io.StringIO(), quoting=quoting).writerow(fields)
+        records.append((written.getvalue().removesuffix("\r\n"), list(fields)))
+    read = F.transform(csv_syntax.fields_of("line"), csv_syntax.unquoted)
+    lines = spark.createDataFrame(records, "line string, fields array<string>")
+    assert rows(lines.select("line", read)) == records
