@@ -60,7 +60,9 @@ def number_by_sizes(frame: DataFrame, name: str, key: str, sizes: DataFrame) ->
     No key may be null or hot. A frame that is partitioned by `key` is neither written nor shuffled.
     """
     earlier = sizes.select(key, (F.col("running") - F.col("size")).alias("_earlier"))
-    number = F.col("_earlier") + F.row_number().over(Window.partitionBy(key).orderBy(key))
+    # Unlike row_number, a running count needs no order, so the rows are not sorted once more.
+    so_far = Window.partitionBy(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    number = F.col("_earlier") + F.count("*").over(so_far)
     return frame.join(earlier, key).select(number.alias(name), *frame.columns)
 
 

@@ -59,8 +59,9 @@ def order_fact(
     if orders_with_many_sales(sources, census).loads:
         return number_rows(order_fact_rows(sources, dimensions).select(*columns), key)
     sizes = census.withColumnRenamed("id", "order_id")
-    rows = order_fact_rows(sources, dimensions).select(*columns)
-    return number_by_sizes(rows, key, "order_id", sizes)
+    # In this order, numbering and allocating are one pass over each order's sales.
+    numbered = number_by_sizes(_keyed_sales(sources, dimensions), key, "order_id", sizes)
+    return allocate_payments(sources, numbered).select(key, *columns)
 
 
 def order_fact_rows(sources: Sources, dimensions: Dimensions) -> DataFrame:

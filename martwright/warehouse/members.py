@@ -83,7 +83,8 @@ def categories(sources: Sources) -> DataFrame:
 
 def payment_types(sources: Sources) -> DataFrame:
     """Each cleaned payment type, null included, and the fixed members 'mixed' and 'unknown'."""
-    used = sources["payments"].select(clean_label("payment_type").alias("payment_type"))
+    spellings = sources["payments"].select("payment_type").distinct()
+    used = spellings.select(clean_label("payment_type").alias("payment_type"))
     fixed = sources.spark.sql("VALUES (?), (?) AS fixed(payment_type)", [MIXED, UNKNOWN])
     return used.union(fixed).distinct()
 

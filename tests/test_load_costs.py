@@ -73,3 +73,10 @@ def test_payments_are_not_shuffled_by_type_as_well_as_by_order(fact_plan):
 def test_stored_tables_are_compressed_tightly(load):
     files = [Path(urlparse(file).path) for file in load[0].table(ORDER_FACT).inputFiles()]
     assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+def test_sales_are_numbered_and_allocated_in_one_pass_without_another_sort(fact_plan):
+    (window,) = [place for place, line in enumerate(fact_plan) if "AS order_value" in line]
+    assert "count(1)" in fact_plan[window]
+    below = next(line for line in fact_plan[window + 1 :] if "Project" not in line)
+    assert "SortMergeJoin" in below
