@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.labels import clean_label, label_or_unknown, or_unknown
+from martwright.operators.membership import narrow
 from martwright.operators.ranking import number_rows
 from martwright.sources.tables import Sources
 from martwright.warehouse import members
@@ -84,8 +85,8 @@ def _with_keys(
     member, content = F.struct(*identity), F.struct(*columns)
     rows = candidates.withColumn("member", member)
     known = stored.select(key, member.alias("member"), content.alias("stored"))
-    # Narrowing the stored rows first lets a small batch be broadcast instead of shuffling them.
-    matched = rows.join(known.join(rows, "member", "left_semi"), "member", "left")
+    # Narrowing the stored rows first saves shuffling those that the batch does not name.
+    matched = rows.join(narrow(known, rows.select("member")), "member", "left")
     news = matched.where(~content.eqNullSafe(F.col("stored")) if revise else F.isnull(key))
     placed = number_rows(
         news.select(key, *columns, ARRIVAL), "place", [F.asc_nulls_first(key), ARRIVAL]

@@ -15,7 +15,7 @@ from martwright.sources.schemas import LATE_ROWS, LINE_NO, LONG, SOURCES
 from martwright.sources.tables import Sources, empty_table
 from martwright.storage import files
 from martwright.storage.table import MissingTableError
-from martwright.warehouse.store import Warehouse
+from martwright.warehouse.store import COMPRESSION, Warehouse
 
 # The `line_no` that a late row came with; in its source it has another.
 ARRIVAL = "arrival"
@@ -25,11 +25,12 @@ _MERGED = StructType([*LATE_ROWS.schema, StructField(ARRIVAL, LONG)])
 
 def keep_sources(draft: Warehouse, sources: Sources) -> None:
     """Store the sources with a load that is under way."""
-    writes = {
-        name: partial(sources[name].write.parquet, f"{_loaded(draft)}/{source.table}.parquet")
-        for name, source in SOURCES.items()
-    }
-    concurrently(draft.spark, writes)
+
+    def keep(name: str) -> None:
+        path = f"{_loaded(draft)}/{SOURCES[name].table}.parquet"
+        sources[name].write.parquet(path, compression=COMPRESSION)
+
+    concurrently(draft.spark, {name: partial(keep, name) for name in SOURCES})
 
 
 def kept_sources(warehouse: Warehouse) -> Sources:

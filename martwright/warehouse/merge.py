@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.labels import UNKNOWN
 from martwright.operators.combine import concurrently, union_all
+from martwright.operators.membership import narrow
 from martwright.quality.checks import source_findings, source_notes
 from martwright.quality.findings import Check, evaluate
 from martwright.sources.schemas import LATE_ROWS, LINE_NO
@@ -71,9 +72,12 @@ class _Merge:
         ids = self._touched_ids()
         touched = self._rows_of(ids)
         dimensions = {name: self._draft.table(name) for name in DIMENSIONS}
+        for name in ("dim_customer", "dim_product"):
+            needed = touched[_AWAITED[name]].select(column_names(name)[1])
+            dimensions[name] = narrow(dimensions[name], needed)
 
         def write_fact(name: str, column: str, changes: Callable[..., DataFrame]) -> None:
-            stored = _narrow(self._stored.table(name), ids[column])
+            stored = narrow(self._stored.table(name), ids[column])
             self._draft.write(name, changes(stored, self._last_keys, touched, dimensions))
 
         steps = {
@@ -114,7 +118,7 @@ class _Merge:
         }
         for dimension, source in _AWAITED.items():
             arrived = self._new_members(dimension).select(column_names(dimension)[1]).dropna()
-            named["order_id"].append(_narrow(self._earlier[source], arrived))
+            named["order_id"].append(narrow(self._earlier[source], arrived))
         if self._brings_unknown_deal_label():
             named["mql_id"].append(self._stored.table(LEAD_FACT).where("is_converted = 0"))
 
@@ -143,8 +147,8 @@ class _Merge:
             parts, rest = [self._late[name]], self._earlier[name]
             for column, names in _SOURCES_BY_ID.items():
                 if name in names:
-                    parts.append(_narrow(rest, ids[column]))
-                    rest = _narrow(rest, ids[column], "left_anti")
+                    parts.append(narrow(rest, ids[column]))
+                    rest = narrow(rest, ids[column], "left_anti")
             return materialize(union_all(parts))
 
         steps = {name: partial(gather, name) for names in _SOURCES_BY_ID.values() for name in names}
@@ -175,15 +179,6 @@ def _require_late_rows(batch: DataFrame) -> None:
         raise ValueError(f"Every late row needs a {LINE_NO}, by which a repeat is recognised")
 
 
-def _narrow(rows: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
-    """The rows with one of the ids, null being an id.
-
-    The ids are a written table, so Spark broadcasts them if their real size allows, and otherwise
-    splits a dominant id itself.
-    """
-    return rows.join(ids.toDF("_id"), F.col(ids.columns[0]).eqNullSafe(F.col("_id")), how)
-
-
 def _changes_in_findings(touched: Sources) -> DataFrame:
     """Every count is a sum over ids, so it moves by as much as it does on the touched ids."""
     before = Sources(touched.spark, lambda name: touched[name].where(F.isnull(ARRIVAL)))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.times import key_year
+from martwright.operators.membership import narrow
 from martwright.storage import files
 from martwright.storage.commits import CommitLog
 from martwright.storage.table import MissingTableError
@@ -84,7 +85,7 @@ class Warehouse:
         revised = changes.groupBy(key).agg(newest).select("row.*")
         if name == ORDER_FACT:
             revised = revised.withColumn(_YEAR, key_year("purchase_date_key"))
-        return loaded.join(changes.select(key), key, "left_anti").unionByName(revised)
+        return narrow(loaded, changes.select(key), "left_anti").unionByName(revised)
 
     def _written_by(self, merges: Sequence[str], name: str) -> DataFrame:
         return self.spark.read.schema(ddl(name)).parquet(*(f"{merge}/{name}" for merge in merges))
