@@ -169,7 +169,11 @@ class Totals:
 
     def per(self, key: str, gather_first: bool = False) -> DataFrame:
         """The aggregates. With `gather_first` they stay partitioned by `key` alone."""
-        rows = self.rows.repartition(key) if gather_first else self.rows
+        rows = self.rows
+        if gather_first:
+            # Spark would merge partitions by their size, blind to the sums and sorts that follow.
+            tasks = [shuffle_tasks(rows.sparkSession)] if self.hot.possible else []
+            rows = rows.repartition(*tasks, key)
         return rows.groupBy(key, *self.by).agg(*self.figures)
 
 

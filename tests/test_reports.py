@@ -3,13 +3,13 @@
 import pytest
 
 from martwright.quality import ids
-from martwright.reports import data_quality, delivery, funnel, sales
+from martwright.reports import data_quality, delivery, filters, funnel, sales
 from martwright.reports.marts import SourceMart, WarehouseMart
 from martwright.sources.tables import Sources
 from martwright.warehouse.schemas import QUALITY_TABLE, ddl
 from martwright.warehouse.store import Warehouse
 from martwright.warehouse.summaries import DELIVERED, PROMISED, PURCHASED
-from tests.support import make_sources, rows
+from tests.support import assert_same_rows, make_sources, plan_of, rows
 
 
 def mart(spark, **tables):
@@ -179,3 +179,26 @@ def test_the_quality_summary_of_a_warehouse_counts_what_is_stored(spark, tmp_pat
     findings = [(area, f"check_{n}", "5") for n, area in enumerate(areas)]
     warehouse.write(QUALITY_TABLE, spark.createDataFrame(findings, ddl(QUALITY_TABLE)))
     assert rows(data_quality.quality_kpis(WarehouseMart(warehouse))) == [expected]
+
+
+def test_figures_for_every_filter_count_an_order_once_and_keep_all_tasks(spark, large_table_plans):
+    shop = mart(
+        spark,
+        orders=[
+            {"order_id": "a", "customer_id": "c", PURCHASED: "2023-05-01"},
+            {"order_id": "a", "customer_id": "c", PURCHASED: "2024-05-01"},
+            {"order_id": "b"},
+        ],
+        order_items=[
+            {"order_id": "a", "seller_id": "s", "price": 10},
+            {"order_id": "b", "seller_id": "stranger", "price": 1},
+        ],
+        payments=[{"order_id": "a", "payment_value": 7}],
+        customers=[{"line_no": 1, "customer_id": "c", "customer_state": "KAV"}],
+        sellers=[{"line_no": 1, "seller_id": "s"}],
+    )
+    figures = filters.sales_kpis_for_every_filter(shop)
+    assert any("REPARTITION_BY_NUM" in line for line in plan_of(figures))
+    years = [(year, state, 10.0, 1, 1, 7.0) for year in (2023, 2024) for state in ("KAV", None)]
+    all_years = [(None, "KAV", 20.0, 1, 1, 7.0), (None, None, 21.0, 2, 1, 7.0)]
+    assert_same_rows(figures, years + all_years)
