@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from martwright.operators.combine import union_all
+from martwright.operators.sizing import is_small
 from martwright.reports import data_quality, delivery, executive, funnel, sales
 from martwright.reports.marts import WarehouseMart
+from martwright.storage.scratch import materialize
 from martwright.warehouse.schemas import LEAD_FACT, ORDER_FACT, QUALITY_TABLE
 from martwright.warehouse.store import Warehouse
 
@@ -26,6 +30,37 @@ NEEDED_TABLES = (
     QUALITY_TABLE,
 )
 
+# What the reports that group or filter by state ask of a sale.
+_BY_STATE = (
+    "purchase_year",
+    "customer_state",
+    "category",
+    "payment_type_group",
+    "seller_ref",
+    "item_total_value",
+    "payment_value_total",
+    "review_score_avg",
+    "delivery_delay_days",
+    "is_late_delivery",
+)
+
+
+class _SharedJoinMart(WarehouseMart):
+    """A mart that joins sales to their customers once, for all reports that need the state."""
+
+    def sales(self, *columns: str, year: int | None = None, state: str | None = None) -> DataFrame:
+        if state is None and "customer_state" not in columns:
+            return super().sales(*columns, year=year)
+        rows = self._with_states.withColumn("known_seller_id", F.col("seller_ref"))
+        for name, chosen in (("purchase_year", year), ("customer_state", state)):
+            if chosen is not None:
+                rows = rows.where(F.col(name) == chosen)
+        return rows.select("order_id", "units", *columns)
+
+    @cached_property
+    def _with_states(self) -> DataFrame:
+        return materialize(super().sales(*_BY_STATE))
+
 
 def dashboard(
     warehouse: Warehouse,
@@ -38,7 +73,9 @@ def dashboard(
     Raises `MissingTableError`, naming them all, if the warehouse lacks tables that reports need.
     """
     warehouse.require(NEEDED_TABLES)
-    mart, whole = WarehouseMart(warehouse), F.lit("all")
+    states = warehouse.table("dim_customer").select("customer_key", "customer_state")
+    mart = WarehouseMart(warehouse) if is_small(states) else _SharedJoinMart(warehouse)
+    whole = F.lit("all")
     scores = delivery.review_score_distribution(mart, state)
     scores = scores.withColumn("bin_start", F.format_string("%.1f", "bin_start"))
     reports: dict[str, tuple[DataFrame, Column | str]] = {

@@ -8,12 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from martwright.operators.ranking import number_first_rows
+from martwright.reports.dashboard import dashboard
 from martwright.sources.tables import Sources
 from martwright.warehouse.dimensions import build_dimension
 from martwright.warehouse.facts import ORDER_FACT_DIMENSIONS, order_fact
 from martwright.warehouse.load import load_warehouse
 from martwright.warehouse.schemas import ORDER_FACT
-from tests.support import assert_same_rows, plan_of, rows
+from tests.support import assert_same_rows, make_sources, plan_of, rows
 
 pytestmark = pytest.mark.usefixtures("large_table_plans")
 
@@ -29,9 +30,11 @@ def load(spark, messy_folder, tmp_path_factory):
 
 
 @pytest.fixture
-def fact_plan(spark, messy_folder, load):
+def fact_plan(spark, load):
     dimensions = {name: load[0].table(name) for name in ORDER_FACT_DIMENSIONS}
-    return plan_of(order_fact(Sources.from_parquet(spark, messy_folder), dimensions))
+    ids = [{"order_id": "a"}, {"order_id": "b"}]
+    sources = make_sources(spark, orders=ids, order_items=ids, payments=ids)
+    return plan_of(order_fact(sources, dimensions))
 
 
 def test_first_rows_are_numbered_across_gaps_and_negative_lines(spark):
@@ -80,3 +83,10 @@ def test_sales_are_numbered_and_allocated_in_one_pass_without_another_sort(fact_
     assert "count(1)" in fact_plan[window]
     below = next(line for line in fact_plan[window + 1 :] if "Project" not in line)
     assert "SortMergeJoin" in below
+
+
+def test_dashboard_reports_share_one_join_with_the_customers(load):
+    figures = dashboard(load[0], 2024, "KAV", "search_ads")
+    assert not any("/dim_customer/" in file for file in figures.inputFiles())
+    with patch("martwright.reports.dashboard.is_small", return_value=True):
+        assert_same_rows(figures, rows(dashboard(load[0], 2024, "KAV", "search_ads")))
